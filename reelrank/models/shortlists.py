@@ -1,0 +1,139 @@
+"""Approximate recommendations whose cost grows with users plus movies, not their product.
+
+Users with similar vectors want the same movies. Users are clustered, each cluster gets a
+shortlist of the movies that are most promising for it, and a user is scored exactly against
+the shortlist of their cluster. Recall is not assumed: it is measured against exact lists for a
+random sample of users, and the shortlists are lengthened until it is high enough.
+"""
+
+from __future__ import annotations
+
+import logging
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.defaults import LIST_LENGTH, SEED
+from reelrank.execution import broadcast_if_small, local_table
+from reelrank.functions.arrays import list_starts, to_matrix
+from reelrank.functions.randomness import hashed_integers, hashed_uniform
+from reelrank.models.factor_model import FactorModel
+from reelrank.models.recommend import RECOMMENDATION_COLUMNS, recommend_from_catalog
+from reelrank.operators.nearest import VECTORS_PER_BLOCK, Vectors, best_matches, match_within_cells
+from reelrank.sources.storage import materialize, materialize_counted
+
+logger = logging.getLogger(__name__)
+
+_SAMPLED_PER_CLUSTER = 40
+_CLUSTERING_PASSES = 10
+_PROBED_USERS = 500
+# A movie's promise is its score for a user this many standard deviations in its favour.
+_OPTIMISM = 2.0
+
+
+class _Clusters(NamedTuple):
+    """Per cluster: its centre, the deviation of its users per factor, and its number of cells."""
+
+    centres: np.ndarray
+    deviations: np.ndarray
+    num_cells: np.ndarray
+
+
+def recommend_from_shortlists(
+    model: FactorModel,
+    rated: DataFrame,
+    k: int = LIST_LENGTH,
+    min_recall: float = 0.94,
+    max_clusters: int = 128,
+    seed: int = SEED,
+) -> DataFrame:
+    """Like `recommend_from_catalog`, but only about `min_recall` of the rows are the very best.
+
+    Scores are exact, and a user whose shortlist runs out gets an exact list, so no list is
+    shorter than it would be.
+    """
+    length = 16 * k
+    clusters = None
+    while model.num_users and length < min(model.num_movies, VECTORS_PER_BLOCK):
+        clusters = clusters or _cluster_users(model, max_clusters, seed)
+        lists = materialize(_best_of_shortlists(model, rated, clusters, length, k), "shortlisted")
+        exact, recall = _check(model, rated, lists, k, seed)
+        logger.info("shortlists of %d movies reach a recall of %.3f", length, recall)
+        if recall >= min_recall:
+            return lists.join(exact, "user_id", "left_anti").union(exact)
+        length *= 4
+    return recommend_from_catalog(model, rated, k)
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(vectors @ centres.T - np.sum(centres**2, axis=1) / 2, axis=1)
+
+
+def _cluster_users(model: FactorModel, max_clusters: int, seed: int) -> _Clusters:
+    """K-means on a sample whose size is set by the number of clusters, not of users."""
+    shuffled = model.side("user").orderBy(F.expr(f"xxhash64({seed}L, id)"), "id")
+    sampled = shuffled.limit(max_clusters * _SAMPLED_PER_CLUSTER).select("factors").toArrow()
+    sample = to_matrix(sampled["factors"]).astype(float)
+    centres = sample[:max_clusters]
+    for _ in range(_CLUSTERING_PASSES):
+        nearest = _nearest_centre(sample, centres)
+        members = [sample[nearest == cluster] for cluster in np.unique(nearest)]
+        centres = np.array([vectors.mean(axis=0) for vectors in members])
+    deviations = np.array([np.sqrt(vectors.var(axis=0).mean()) for vectors in members])
+    users = np.array([len(vectors) for vectors in members]) * (model.num_users / len(sample))
+    return _Clusters(centres, deviations, np.ceil(users / VECTORS_PER_BLOCK).astype(np.int64))
+
+
+def _best_of_shortlists(
+    model: FactorModel, rated: DataFrame, clusters: _Clusters, length: int, k: int
+) -> DataFrame:
+    spark = rated.sparkSession
+    centres, deviations, num_cells = clusters
+    first_cells = list_starts(num_cells)
+
+    # With the movie's length as one more factor, the promise is a dot product too.
+    tastes = np.c_[centres, _OPTIMISM * deviations].tolist()
+    cells = zip(first_cells.tolist(), (first_cells + num_cells - 1).tolist(), tastes)
+    cells = local_table(spark, list(cells), "id bigint, last_cell int, factors array<double>")
+    length_of_movie = "sqrt(aggregate(factors, 0D, (total, value) -> total + value * value))"
+    movies = model.side("movie")
+    extended = movies.withColumn("factors", F.expr(f"concat(factors, array({length_of_movie}))"))
+    chosen = best_matches(Vectors(cells, len(centres)), Vectors(extended, model.num_movies), length)
+    chosen = chosen.selectExpr("query_id AS id", "target_id").join(cells.drop("factors"), "id")
+    chosen = broadcast_if_small(materialize(chosen, "shortlists"), len(centres) * length)
+
+    targets = movies.join(chosen.toDF("first_cell", "id", "last_cell"), "id").withColumn(
+        "cell", F.expr("explode(sequence(int(first_cell), last_cell))")
+    )
+    excluded = (
+        rated.join(chosen.selectExpr("target_id AS item_id"), "item_id", "left_semi")
+        .groupBy(F.expr("user_id AS id"))
+        .agg(F.expr("collect_set(item_id) AS excluded"))
+    )
+
+    @F.arrow_udf("int", F.ArrowUDFType.SCALAR)
+    def cell_of(ids: pa.Array, factors: pa.Array) -> pa.Array:
+        cluster = _nearest_centre(to_matrix(factors), centres)
+        return pa.array(first_cells[cluster] + hashed_integers(num_cells[cluster], ids), pa.int32())
+
+    users = model.side("user").join(excluded, "id", "left")
+    queries = users.withColumn("cell", cell_of("id", "factors"))
+    return match_within_cells(queries, targets, int(num_cells.sum()), k).toDF(*RECOMMENDATION_COLUMNS)
+
+
+def _check(
+    model: FactorModel, rated: DataFrame, lists: DataFrame, k: int, seed: int
+) -> tuple[DataFrame, float]:
+    """Exact lists for probed users and for users with a short list, and the probed recall."""
+    probed = f"{hashed_uniform(seed, 'user_id', '1')} < {_PROBED_USERS / model.num_users!r}D"
+    settled = lists.where(f"rank = {k} AND NOT {probed}").selectExpr("user_id AS id")
+    users = Vectors(*materialize_counted(model.side("user").join(settled, "id", "left_anti"), "users"))
+    ids = broadcast_if_small(users.rows.selectExpr("id AS user_id"), users.count)
+    exact = recommend_from_catalog(model, rated.join(ids, "user_id", "left_semi"), k, users)
+    exact = materialize(exact, "exact-lists")
+    listed = lists.where(probed).selectExpr("user_id", "item_id", "1 AS found")
+    compared = exact.where(probed).join(listed, ["user_id", "item_id"], "left")
+    return exact, compared.selectExpr("coalesce(avg(coalesce(found, 0)), 1)").first()[0]
