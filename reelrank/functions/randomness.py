@@ -7,8 +7,6 @@ after the loss of an executor draws exactly what it drew before.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def hashed_uniform(seed: int, *keys: str) -> str:
@@ -17,14 +15,6 @@ def hashed_uniform(seed: int, *keys: str) -> str:
     return f"(({bits} + 0.5D) / {2**52})"
 
 
-def hashed_normal_vector(size: int, deviation: float, seed: int, *keys: str) -> Column:
-    """An array of independent normal values with mean 0, by the Box-Muller transform."""
-    radius = f"sqrt(-2 * ln({hashed_uniform(seed, *keys, '2 * place')}))"
-    angle = f"2 * pi() * {hashed_uniform(seed, *keys, '2 * place + 1')}"
-    value = f"{float(deviation)!r}D * {radius} * cos({angle})"
-    return F.expr(f"transform(sequence(1, {int(size)}), place -> {value})")
-
-
 def hashed_integers(bounds: np.ndarray, *keys: int | np.ndarray) -> np.ndarray:
     """Uniform integers from 0 up to but excluding `bounds`; all arguments broadcast."""
     state = np.zeros(1, np.uint64)
@@ -35,3 +25,9 @@ def hashed_integers(bounds: np.ndarray, *keys: int | np.ndarray) -> np.ndarray:
         state = (state ^ (state >> 27)) * 0x94D049BB133111EB
         state ^= state >> 31
     return (state % bounds.astype(np.uint64)).view(np.int64)
+
+
+def hashed_normals(*keys: int | np.ndarray) -> np.ndarray:
+    """Standard normal values, by the Box-Muller transform; the keys broadcast."""
+    first, second = ((hashed_integers(np.array(2**52), n, *keys) + 0.5) / 2**52 for n in (1, 2))
+    return np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
 from reelrank.execution import broadcast_if_small, local_table
-from reelrank.functions.randomness import hashed_normal_vector
+from reelrank.functions.arrays import from_matrix
+from reelrank.functions.randomness import hashed_normals
 from reelrank.functions.vectors import dot
+from reelrank.sources.storage import write_parquet
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_columns
 
@@ -21,6 +26,7 @@ RATING_MODEL = "rating"
 # A ranking model scores movie bias + dot product, and falls back to 0.
 RANKING_MODEL = "ranking"
 
+PARAMETERS_SCHEMA = "side string, id bigint, bias float, factors array<float>"
 RANK = 64
 START_DEVIATION = 0.1
 
@@ -103,7 +109,7 @@ class FactorModel:
         store = VersionedFolder(self.parameters.sparkSession, path)
 
         def write(folder: str) -> dict[str, Any]:
-            self.parameters.write.parquet(folder)
+            write_parquet(self.parameters, folder)
             return {part.name: getattr(self, part.name) for part in fields(self)[1:]}
 
         version = store.next_version()
@@ -126,10 +132,15 @@ def as_parameters(factor_table: DataFrame, side: str) -> DataFrame:
 
 def starting_parameters(ids: DataFrame, rank: int = RANK, seed: int = SEED) -> DataFrame:
     """Zero biases and small normal factors that depend only on the seed, `side` and `id`."""
-    factors = hashed_normal_vector(rank, START_DEVIATION, seed, "side", "id")
-    return ids.select(
-        "side", "id", F.expr("float(0) AS bias"), factors.cast("array<float>").alias("factors")
-    )
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = (np.asarray(key)[:, None] for key in (pc.equal(batch["side"], "user"), batch["id"]))
+            factors = START_DEVIATION * hashed_normals(seed, *keys, np.arange(rank))
+            with_bias = batch.append_column("bias", pa.array(np.zeros(len(batch), np.float32)))
+            yield with_bias.append_column("factors", from_matrix(factors.astype(np.float32)))
+
+    return ids.select("side", "id").mapInArrow(draw, PARAMETERS_SCHEMA)
 
 
 def in_double_precision(parameters: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,11 +11,11 @@ from reelrank.execution import broadcast_if_small, group_by_block
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
 from reelrank.models.sgd import EVERY_EPOCH, SgdSettings, Shards, descend
-from reelrank.models.shard_descent import SHARD_SCHEMA, StepResult, pack_shard
+from reelrank.models.shard_descent import SHARD_SCHEMA, Gradient, pack_shard
 from reelrank.operators.indexing import distinct_ids
 from reelrank.operators.ordering import cut_into_pieces
 from reelrank.operators.split import Split
-from reelrank.sources.storage import new_folder, scratch_folder, write_measured
+from reelrank.sources.storage import scratch_folder, write_measured
 from reelrank.validation import require_columns
 
 MF_SETTINGS = SgdSettings(learning_rate=0.01, regularization=0.1, epochs=15)
@@ -55,33 +53,23 @@ def fit_mf(
             global_mean = totals["sum"] / totals["count"]
         num_shards = settings.num_shards(totals["count"])
         packed = _pack(counted, totals["count"], num_shards, global_mean or 0.0)
-        parameters, notes = descend(
-            _start(distinct_ids(counted), settings, start_from),
-            Shards.store(packed, num_shards, f"{scratch}/shards"),
-            rating_step,
-            settings,
-            progress_dir or new_folder(spark, "mf-progress"),
-        )
-    sizes = (settings.rank, notes["num_users"], notes["num_movies"])
-    return FactorModel(parameters, RATING_MODEL, *sizes, global_mean, asdict(settings), notes["history"])
-
-
-def rating_step(
-    bias: np.ndarray,
-    factors: np.ndarray,
-    rows: np.ndarray,
-    targets: np.ndarray,
-    rate: float,
-    regularization: float,
-) -> StepResult:
-    """One SGD step per (user, movie) example; `targets` are ratings minus the global mean."""
-    biases, vectors = bias[rows], factors[rows]
-    product = np.einsum("ij,ij->i", vectors[:, 0], vectors[:, 1])
-    error = targets - biases[:, 0] - biases[:, 1] - product
-    push, decay = (rate * error)[:, None], 1 - rate * regularization
-    bias[rows] = decay * biases + push
-    factors[rows] = decay * vectors + push[:, None] * vectors[:, ::-1]
-    return StepResult(error**2, 1.0, product[:, None])
+        shards = Shards.store(packed, num_shards, f"{scratch}/shards")
+        start = _start(distinct_ids(counted), settings, start_from)
+        fitted = descend(start, shards, squared_error, settings, progress_dir)
+    return FactorModel(kind=RATING_MODEL, rank=settings.rank, global_mean=global_mean, **fitted)
+
+
+def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
+    """The objective for (user, movie) examples whose targets are ratings minus the mean.
+
+    Steps follow half the squared error, while the reported loss is the squared error itself.
+    """
+    user, movie = values[:, 0], values[:, 1]
+    product = np.einsum("ij,ij->i", user[:, 1:], movie[:, 1:])
+    error = targets - user[:, 0] - movie[:, 0] - product
+    slopes = values[:, ::-1].copy()
+    slopes[:, :, 0] = 1
+    return Gradient(error**2, error, 1.0, slopes, product[:, None])
 
 
 def training_rmse(model: FactorModel) -> DataFrame:
@@ -124,6 +112,6 @@ def _pack(counted: DataFrame, num_ratings: int, num_shards: int, mean: float) ->
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in _EXAMPLE])
         users, movies, ratings = (np.repeat(rows[name], rows["copies"]) for name in _EXAMPLE)
-        return pack_shard(EVERY_EPOCH, key[0].as_py(), users, movies, ratings - mean)
+        return pack_shard(EVERY_EPOCH, key[0].as_py(), num_shards, users, movies, ratings - mean)
 
     return group_by_block(sharded, "shard", num_shards).applyInArrow(pack, SHARD_SCHEMA)

@@ -1,0 +1,145 @@
+"""Blocks of parameters in `sgd`, and the parcels that carry them to the shards and back.
+
+A parameter is a row of float32 values: its bias, then its factors. Parameters travel in
+parcels, one per block and shard, with ids and values packed into binary columns; Spark would
+otherwise spend far longer converting single vectors than SGD spends on them.
+
+Copies of a parameter that start from the same value are merged by how far each has come. SGD
+steps of total `pull` (learning rate times curvature, summed over the steps) close the share
+1 - exp(-pull) of the distance to the optimum, here called `progress`. Taken one after another,
+all copies' steps would have closed 1 - exp(-sum of pulls), so the sum of the moves is scaled to
+that. A parameter with one copy moves exactly as in sequential SGD, the moves of a rarely used
+one add up, and those of a hot one are averaged instead of overshooting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.functions.arrays import (
+    flat_values,
+    from_blobs,
+    from_matrix,
+    list_entries,
+    list_lengths,
+    sum_rows,
+    to_blobs,
+    to_matrix,
+)
+from reelrank.functions.randomness import hashed_integers
+
+# The kinds of parcel. An OWN parcel is the block itself; it rides along with one shard so that
+# an epoch is a plain chain of shuffles. A MOVE has the TRAVEL_COLUMNS after each row's values.
+OWN, COPY, MOVE = "own", "copy", "move"
+TRAVEL_COLUMNS = ("bias pull", "factor pull", "bias progress", "factor progress")
+
+# `visits` and `loss` total the examples per epoch; each shard adds them to one of its moves.
+PARCEL_SCHEMA = (
+    "kind string, side string, block int, shard int, ids binary, values binary, "
+    "visits array<bigint>, loss array<double>"
+)
+_PARCEL_TYPES = {
+    "kind": pa.string(),
+    "side": pa.string(),
+    "block": pa.int32(),
+    "shard": pa.int32(),
+    "ids": pa.binary(),
+    "values": pa.binary(),
+    "visits": pa.list_(pa.int64()),
+    "loss": pa.list_(pa.float64()),
+}
+
+
+def block_of(ids: np.ndarray, side: str, num_shards: int) -> np.ndarray:
+    """The block of each id. There are as many user blocks as shards, then as many for movies."""
+    return hashed_integers(np.array(num_shards), ids) + (num_shards if side == "movie" else 0)
+
+
+def parcels(count: int, **columns: Any) -> pa.Table:
+    """A table of parcels. A column is null if not given, and a single value applies to all."""
+    arrays = {}
+    for name, kind in _PARCEL_TYPES.items():
+        column = columns.get(name)
+        is_single = column is None or np.isscalar(column)
+        arrays[name] = pa.array([column] * count if is_single else column, kind)
+    return pa.table(arrays)
+
+
+def of_kind(arrived: pa.Table, kind: str) -> pa.Table:
+    """The parcels of one kind, in an order that does not depend on the shuffle."""
+    chosen = arrived.filter(pc.equal(arrived["kind"], kind))
+    return chosen.sort_by([("block", "ascending"), ("shard", "ascending")])
+
+
+def unpack(some_parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in one or more parcels, and their rows of values."""
+    ids = from_blobs(some_parcels["ids"], np.int64)
+    return ids, from_blobs(some_parcels["values"], np.float32).reshape(len(ids), -1)
+
+
+def to_parcels(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[pa.RecordBatch]:
+    """Pack parameter rows into pieces of their blocks."""
+    for batch in batches:
+        for side in batch["side"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["side"], side))
+            ids = rows["id"].to_numpy()
+            values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])].astype(np.float32)
+            homes = block_of(ids, side, num_shards)
+            order = np.argsort(homes)
+            blocks, sizes = np.unique(homes, return_counts=True)
+            packed = {"ids": to_blobs(ids[order], sizes), "values": to_blobs(values[order], sizes)}
+            yield from parcels(len(blocks), kind=OWN, side=side, block=blocks, **packed).to_batches()
+
+
+def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack blocks into parameter rows."""
+    for batch in batches:
+        for place, side in enumerate(batch["side"]):
+            ids, values = unpack(batch.slice(place, 1))
+            vectors = {"bias": values[:, 0], "factors": from_matrix(values[:, 1:])}
+            yield pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, **vectors})
+
+
+def settle_block(arrived: pa.Table, requests: pa.Table, carrier: int) -> pa.Table:
+    """Merge the moves that have come back to a block, and hand out the copies requested next."""
+    ids, values = unpack(of_kind(arrived, OWN))
+    order = np.argsort(ids)
+    ids, values = ids[order], values[order]
+    moves = of_kind(arrived, MOVE)
+    if len(moves):
+        moved_ids, moved_by = unpack(moves)
+        values += merge_moves(sum_rows(moved_by, np.searchsorted(ids, moved_ids), len(ids)))
+    if not np.isfinite(values).all():
+        raise FloatingPointError("training diverged; lower the learning rate")
+
+    address = {name: arrived[name][0].as_py() for name in ("side", "block")}
+    totals = {name: [_add_lists(arrived[name])] for name in ("visits", "loss")}
+    packed = {"ids": [ids.tobytes()], "values": [values.tobytes()]}
+    own = parcels(1, kind=OWN, shard=carrier, **address, **packed, **totals)
+
+    sizes = pc.binary_length(requests["ids"]).to_numpy() // ids.itemsize
+    wanted = from_blobs(requests["ids"], np.int64)
+    packed = {
+        "ids": to_blobs(wanted, sizes),
+        "values": to_blobs(values[np.searchsorted(ids, wanted)], sizes),
+    }
+    requesters = requests["requester"].to_numpy()
+    return pa.concat_tables([own, parcels(len(sizes), kind=COPY, shard=requesters, **address, **packed)])
+
+
+def merge_moves(summed: np.ndarray) -> np.ndarray:
+    """Each parameter's move, from the sums of its copies' moves and TRAVEL_COLUMNS."""
+    moves, pull, progress = np.split(summed, [-len(TRAVEL_COLUMNS), -2], axis=1)
+    scale = -np.expm1(-pull) / np.maximum(progress, np.finfo(np.float32).tiny)
+    return np.c_[moves[:, 0] * scale[:, 0], moves[:, 1:] * scale[:, 1:]]
+
+
+def _add_lists(lists: pa.ChunkedArray) -> list[float]:
+    """Add lists place by place, in an order that does not depend on the shuffle."""
+    places, values = list_entries(list_lengths(lists))[1], flat_values(lists)
+    return [np.sort(values[places == place]).sum() for place in range(places.max(initial=-1) + 1)]

@@ -1,16 +1,15 @@
 """Stochastic gradient descent over shards of examples, shared by both factor models.
 
-Examples are packed into shards of bounded size once. An epoch is then two shuffles:
+Examples are packed once into shards of bounded size, and parameters are hashed into blocks.
+An epoch is then two shuffles:
 
-1. Every parameter row goes to the shards that use it, and each shard runs plain sequential SGD
-   on its own copy.
-2. The moves of all copies go back to the row and are merged; see `shard_descent`.
+1. Each block sends every shard the parameters that it uses, and the shard runs plain
+   sequential SGD on that copy (`shard_descent`).
+2. Each shard sends its moves back, and the block merges them (`parameter_blocks`).
 
 No task and no collected result ever holds the whole model, a user or movie with a third of all
 examples is simply present in more shards, and the number of shuffles per epoch does not grow
-with the cluster. Each epoch is written to shared storage, which cuts the lineage and is where
-a stopped job resumes. The shards follow from the data alone, so the result does not depend on
-the size of the cluster.
+with the cluster. The shards follow from the data alone, so neither does the result.
 """
 
 from __future__ import annotations
@@ -27,15 +26,10 @@ from pyspark.sql import functions as F
 from reelrank.defaults import SEED
 from reelrank.execution import group_by_block
 from reelrank.functions.ratings import stable_sum
-from reelrank.models.factor_model import RANK
-from reelrank.models.shard_descent import (
-    MOVES_SCHEMA,
-    STATE_SCHEMA,
-    Step,
-    descend_shard,
-    merge_moves,
-)
-from reelrank.sources.storage import write_measured
+from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
+from reelrank.models.parameter_blocks import PARCEL_SCHEMA, settle_block, to_parcels, to_rows
+from reelrank.models.shard_descent import Objective, descend_shard
+from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import Notes, VersionedFolder
 from reelrank.validation import require_at_least
 
@@ -43,6 +37,8 @@ logger = logging.getLogger(__name__)
 
 EVERY_EPOCH = 0
 _SHARD_STEP = 8
+# A fit that need not be resumable writes its state this often, just to cut the lineage.
+_EPOCHS_PER_WRITE = 5
 
 
 @dataclass(frozen=True)
@@ -57,9 +53,10 @@ class SgdSettings:
     examples_per_shard: int = 750_000
 
     def __post_init__(self) -> None:
-        require_at_least(1, rank=self.rank, examples_per_shard=self.examples_per_shard)
         require_at_least(0, learning_rate=self.learning_rate, regularization=self.regularization)
-        require_at_least(0, epochs=self.epochs, seed=self.seed)
+        require_at_least(0, seed=self.seed)
+        require_at_least(1, epochs=self.epochs, rank=self.rank)
+        require_at_least(1, examples_per_shard=self.examples_per_shard)
 
     def num_shards(self, num_examples: int) -> int:
         """Enough shards for one epoch's examples, in steps that fill common machines evenly."""
@@ -72,98 +69,123 @@ class Shards(NamedTuple):
     rows: DataFrame
     count: int
     checksum: int | None
+    same_every_epoch: bool
 
     @classmethod
     def store(cls, packed: DataFrame, count: int, path: str) -> Shards:
         """Write packed shards so that each epoch reads only its own."""
-        checksum = F.expr(f"bit_xor(xxhash64({', '.join(packed.columns)}))")
-        rows, measured = write_measured(packed, path, partition_by="epoch", checksum=checksum)
-        return cls(rows, count, measured["checksum"])
+        rows, measured = write_measured(
+            packed,
+            path,
+            partition_by="epoch",
+            checksum=F.expr(f"bit_xor(xxhash64({', '.join(packed.columns)}))"),
+            same_every_epoch=F.expr(f"count_if(epoch != {EVERY_EPOCH}) = 0"),
+        )
+        return cls(rows, count, **measured)
 
     def of_epoch(self, epoch: int) -> DataFrame:
         """The shards to visit in one epoch."""
-        return self.rows.where(f"epoch IN ({EVERY_EPOCH}, {epoch})")
-
-    def requests(self, epoch: int) -> DataFrame:
-        """Which `shard` needs which (`side`, `id`) in one epoch."""
-        sides = "stack(2, 'user', users, 'movie', movies) AS (side, ids)"
-        return self.of_epoch(epoch).selectExpr("shard", sides).selectExpr(
-            "side", "explode(ids) AS id", "shard"
-        )
+        return self.rows.where(f"epoch = {EVERY_EPOCH if self.same_every_epoch else epoch}")
 
 
 def descend(
-    start: DataFrame, shards: Shards, step: Step, settings: SgdSettings, progress_dir: str
-) -> tuple[DataFrame, Notes]:
-    """Run the epochs that `progress_dir` does not hold yet, beginning from the rows of `start`.
-
-    Returns the final parameter rows and notes with `num_users`, `num_movies` and `history`.
+    start: DataFrame,
+    shards: Shards,
+    objective: Objective,
+    settings: SgdSettings,
+    progress_dir: str | None = None,
+) -> dict[str, Any]:
+    """Train from the parameter rows in `start`, and return the fields of a `FactorModel`.
+
+    With `progress_dir`, every epoch is stored there, and epochs that it already holds from a
+    stopped run on the same examples and settings are not run again.
     """
     spark = start.sparkSession
-    progress = VersionedFolder(spark, progress_dir)
-    run = {"settings": asdict(settings), "examples": shards.checksum}
-    finished = progress.latest_version()
-    notes = {"run": run, "history": []} if finished is None else progress.notes()
-    if notes["run"] != run:
-        raise ValueError(f"{progress_dir} holds progress of other settings or other training data")
-    state = None if finished is None else spark.read.parquet(progress.folder())
-
-    def write_epoch(folder: str) -> Notes:
+    progress = VersionedFolder(spark, progress_dir or new_folder(spark, "progress"))
+    identity = {"settings": asdict(settings), "examples": shards.checksum}
+    if progress.folders():
+        state, notes = spark.read.parquet(progress.folder()), progress.notes()
+        if notes["identity"] != identity:
+            raise ValueError(f"{progress_dir} holds progress of other settings or training data")
+    else:
+        num_shards = shards.count
+        state = start.mapInArrow(lambda batches: to_parcels(batches, num_shards), PARCEL_SCHEMA)
+        notes = {"identity": identity, "history": []}
+
+    def run_and_write(folder: str) -> Notes:
         nonlocal state, notes
-        rows = start if epoch == 0 else _with_moves(state, shards, step, settings, epoch)
-        if epoch < settings.epochs:
-            rows = rows.unionByName(shards.requests(epoch + 1), allowMissingColumns=True)
-        state, measured = write_measured(
-            _merge(rows, shards.count),
-            folder,
-            num_users=F.expr("count_if(side = 'user')"),
-            num_movies=F.expr("count_if(side = 'movie')"),
-            diverged=F.expr("count_if(isnan(bias - bias + factors[0] - factors[0]))"),
-            examples=F.expr("coalesce(sum(examples), 0)"),
-            loss=stable_sum("loss"),
-        )
-        notes = _next_notes(notes, epoch, **measured)
+        first = len(notes["history"]) + 1
+        epochs = range(first, settings.epochs + 1)[: 1 if progress_dir else _EPOCHS_PER_WRITE]
+        state, measured = _write(_run(state, shards, objective, settings, epochs), folder, epochs)
+        notes = {**notes, **measured, "history": notes["history"] + measured["history"]}
         return notes
 
     superseded = None
-    for epoch in range(0 if finished is None else finished + 1, settings.epochs + 1):
-        written = progress.publish(epoch, write_epoch)
+    while len(notes["history"]) < settings.epochs:
+        written = progress.publish(len(notes["history"]), run_and_write)
         if superseded:
             superseded.remove()
         superseded = written
-    return state.select("side", "id", "bias", "factors"), notes
+    parameters = state.mapInArrow(to_rows, PARAMETERS_SCHEMA)
+    return {"parameters": parameters, "settings": notes.pop("identity")["settings"], **notes}
 
 
-def _with_moves(
-    state: DataFrame, shards: Shards, step: Step, settings: SgdSettings, epoch: int
+def _run(
+    parcels: DataFrame, shards: Shards, objective: Objective, settings: SgdSettings, epochs: range
 ) -> DataFrame:
-    """The current parameter rows, together with the moves that each shard makes on them."""
-    rate, regularization, seed = settings.learning_rate, settings.regularization, settings.seed
+    """The blocks after some epochs, as one plan."""
+    for epoch in epochs:
+        work = shards.of_epoch(epoch)
+        copies = _settle(parcels, work, shards.count)
+        parcels = _visit(copies, work, shards.count, objective, settings, epoch)
+    return _settle(parcels, shards.rows.limit(0), shards.count)
+
+
+def _settle(parcels: DataFrame, work: DataFrame, num_shards: int) -> DataFrame:
+    def settle(key: tuple[pa.Scalar, ...], arrived: pa.Table, requests: pa.Table) -> pa.Table:
+        return settle_block(arrived, requests, carrier=key[0].as_py() % num_shards)
+
+    requests = work.selectExpr("shard AS requester", "inline(requests)")
+    return (
+        group_by_block(parcels, "block", num_shards)
+        .cogroup(group_by_block(requests, "block", num_shards))
+        .applyInArrow(settle, PARCEL_SCHEMA)
+    )
 
-    def visit(shard: pa.Table, parameters: pa.Table) -> pa.Table:
-        return descend_shard(shard, parameters, step, rate, regularization, (seed, epoch))
 
-    copies = state.selectExpr("explode(shards) AS shard", "side", "id", "bias", "factors")
-    moves = (
-        group_by_block(shards.of_epoch(epoch).drop("users", "movies"), "shard", shards.count)
-        .cogroup(group_by_block(copies, "shard", shards.count))
-        .applyInArrow(visit, MOVES_SCHEMA)
-    )
-    return moves.unionByName(state.select("side", "id", "bias", "factors"), allowMissingColumns=True)
+def _visit(
+    copies: DataFrame,
+    work: DataFrame,
+    num_shards: int,
+    objective: Objective,
+    settings: SgdSettings,
+    epoch: int,
+) -> DataFrame:
+    steps = (objective, settings.learning_rate, settings.regularization, (settings.seed, epoch))
 
+    def visit(arrived: pa.Table, shard: pa.Table) -> pa.Table:
+        return descend_shard(arrived, shard, *steps)
 
-def _merge(rows: DataFrame, num_blocks: int) -> DataFrame:
-    owned = rows.withColumn("block", F.expr(f"pmod(hash(id), {num_blocks})"))
-    return group_by_block(owned, "block", num_blocks).applyInArrow(merge_moves, STATE_SCHEMA)
+    return (
+        group_by_block(copies, "shard", num_shards)
+        .cogroup(group_by_block(work.drop("requests"), "shard", num_shards))
+        .applyInArrow(visit, PARCEL_SCHEMA)
+    )
 
 
-def _next_notes(
-    notes: Notes, epoch: int, diverged: int, examples: int, loss: float | None, **sizes: Any
-) -> Notes:
-    if diverged:
-        raise FloatingPointError(f"training diverged in epoch {epoch}; lower the learning rate")
-    if epoch == 0:
-        return {**notes, **sizes}
-    mean_loss = loss / examples if examples else None
-    logger.info("epoch %d: %d examples, mean loss %s", epoch, examples, mean_loss)
-    return {**notes, **sizes, "history": [*notes["history"], [epoch, examples, mean_loss]]}
+def _write(blocks: DataFrame, folder: str, epochs: range) -> tuple[DataFrame, Notes]:
+    """Store the blocks, and total up their sizes and what they noted about each epoch."""
+    measures = {
+        "num_users": F.expr("sum(if(side = 'user', length(ids) div 8, 0))"),
+        "num_movies": F.expr("sum(if(side = 'movie', length(ids) div 8, 0))"),
+    }
+    for epoch in epochs:
+        measures[f"visits_{epoch}"] = F.expr(f"sum(get(visits, {epoch - 1}))")
+        measures[f"loss_{epoch}"] = stable_sum(f"get(loss, {epoch - 1})")
+    stored, totals = write_measured(blocks, folder, **measures)
+    history = []
+    for epoch in epochs:
+        visits, loss = totals.pop(f"visits_{epoch}") or 0, totals.pop(f"loss_{epoch}")
+        history.append([epoch, visits, loss / visits if visits else None])
+        logger.info("epoch %d: %d examples, mean loss %s", *history[-1])
+    return stored, {"history": history, **{name: size or 0 for name, size in totals.items()}}

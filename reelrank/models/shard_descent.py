@@ -1,12 +1,4 @@
-"""What a task does in an epoch of `sgd`: descend on one shard, or merge the shards' moves.
-
-Copies of a parameter that start from the same value are merged by how far each has come. SGD
-steps of total `pull` (learning rate times curvature, summed over the steps) close the share
-1 - exp(-pull) of the distance to the optimum, here called `progress`. Taken one after another,
-all copies' steps would have closed 1 - exp(-sum of pulls), so the sum of the moves is scaled to
-that. A parameter with one copy moves exactly as in sequential SGD, the moves of a rarely used
-one add up, and those of a hot one are averaged instead of overshooting.
-"""
+"""What a task does with one shard of examples in `sgd`: pack it once, then descend on it."""
 
 from __future__ import annotations
 
@@ -15,67 +7,144 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from reelrank.functions.arrays import (
-    from_matrix,
-    list_entries,
-    list_starts,
-    run_starts,
-    to_lists,
-    to_matrix,
-)
+
+from reelrank.functions.arrays import list_entries, list_starts, run_starts, sum_rows, to_blobs
+from reelrank.models.parameter_blocks import COPY, MOVE, OWN, block_of, of_kind, parcels, unpack
 
 SHARD_SCHEMA = (
-    "epoch int, shard int, users array<bigint>, movies array<bigint>, width int, "
-    "examples binary, targets binary"
-)
-MOVES_SCHEMA = (
-    "side string, id bigint, shard int, bias float, factors array<float>, "
-    "pull array<float>, progress array<float>, examples bigint, loss double"
-)
-STATE_SCHEMA = (
-    "side string, id bigint, bias float, factors array<float>, shards array<int>, "
-    "examples bigint, loss double"
+    "epoch int, shard int, requests array<struct<block: int, ids: binary>>, "
+    "width int, examples binary, targets binary"
 )
 
-# Steps on one row cannot run side by side, so a busier row gets several copies in its shard.
+# Steps on one parameter cannot run side by side, so a busier one gets more copies in its shard.
 STEPS_PER_COPY = 128
+# Keeps the values of a batch in the processor's cache.
+_LARGEST_BATCH = 384
 
 
-class StepResult(NamedTuple):
-    """Per example: its loss before the step, the loss's second derivative by the score, and for
-    each of its rows the part of the score that depends on that row's factors."""
+class Gradient(NamedTuple):
+    """How the loss of each example depends on its parameters, by way of the example's score."""
 
     loss: np.ndarray
-    curvature: np.ndarray | float
-    products: np.ndarray
+    push: np.ndarray  # minus the first derivative of the loss by the score
+    curvature: np.ndarray | float  # the second derivative
+    slopes: np.ndarray  # the derivative of the score by every value of every parameter
+    products: np.ndarray  # per parameter, the part of the score that depends on its factors
 
 
-# step(bias, factors, rows, targets, rate, regularization) updates bias and factors in place
-# for examples that share no row; `rows` has a user column and one column per movie.
-Step = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float, float], StepResult]
+# Takes the examples' values, shaped (examples, parameters, bias and factors), and their targets.
+Objective = Callable[[np.ndarray, np.ndarray], Gradient]
 
 
 def pack_shard(
-    epoch: int, shard: int, users: np.ndarray, movies: np.ndarray, targets: np.ndarray | None = None
+    epoch: int,
+    shard: int,
+    num_shards: int,
+    users: np.ndarray,
+    movies: np.ndarray,
+    targets: np.ndarray | None = None,
 ) -> pa.Table:
-    """One row holding a shard's sorted ids and its examples as positions among those ids."""
-    user_ids, user_rows = np.unique(users, return_inverse=True)
-    movie_ids, movie_rows = np.unique(movies, return_inverse=True)
-    examples = np.c_[user_rows, len(user_ids) + movie_rows.reshape(movies.shape)].astype("<i4")
+    """One row: the ids a shard requests from each block, and its examples as places among them.
+
+    An example is a user, one movie or a row of movies, and an optional target.
+    """
+    user_ids, user_places = np.unique(users, return_inverse=True)
+    movie_ids, movie_places = np.unique(movies, return_inverse=True)
+    homes = np.r_[block_of(user_ids, "user", num_shards), block_of(movie_ids, "movie", num_shards)]
+    order = np.argsort(homes, kind="stable")
+    places = np.c_[user_places, len(user_ids) + movie_places.reshape(movies.shape)]
+    blocks, sizes = np.unique(homes, return_counts=True)
+    requests = pa.StructArray.from_arrays(
+        [blocks.astype(np.int32), to_blobs(np.r_[user_ids, movie_ids][order], sizes)], ["block", "ids"]
+    )
     columns = {
         "epoch": pa.array([epoch], pa.int32()),
         "shard": pa.array([shard], pa.int32()),
-        "users": [user_ids],
-        "movies": [movie_ids],
-        "width": pa.array([examples.shape[1]], pa.int32()),
-        "examples": [examples.tobytes()],
-        "targets": [b"" if targets is None else targets.astype("<f4").tobytes()],
+        "requests": pa.ListArray.from_arrays([0, len(requests)], requests),
+        "width": pa.array([places.shape[1]], pa.int32()),
+        "examples": [np.argsort(order).astype(np.int32)[places].tobytes()],
+        "targets": [b"" if targets is None else targets.astype(np.float32).tobytes()],
     }
     return pa.table(columns)
 
 
+def descend_shard(
+    arrived: pa.Table,
+    shard: pa.Table,
+    objective: Objective,
+    rate: float,
+    regularization: float,
+    seed_and_epoch: tuple[int, int],
+) -> pa.Table:
+    """Visit a shard's examples in a fresh random order, and return its copies' moves as parcels."""
+    if not len(shard):
+        return arrived
+    packed, copies = shard.to_pylist()[0], of_kind(arrived, COPY)
+    random = np.random.default_rng([*seed_and_epoch, packed["shard"]])
+    examples = np.frombuffer(packed["examples"], np.int32).reshape(-1, packed["width"])
+    targets = np.resize(np.frombuffer(packed["targets"], np.float32), len(examples))
+    order = random.permutation(len(examples))
+    examples, targets = examples.take(order, axis=0), targets[order]
+
+    ids, start = unpack(copies)
+    extra_copies = (np.bincount(examples.ravel()) - 1) // STEPS_PER_COPY
+    originals = list_entries(extra_copies)[0]
+    chosen = random.integers(extra_copies[examples] + 1)
+    examples = np.where(chosen, len(ids) + list_starts(extra_copies)[examples] + chosen - 1, examples)
+    start = np.r_[start, start[originals]]
+
+    moves, loss = sequential_pass(start, examples, targets, objective, rate, regularization)
+    moves = moves[: len(ids)] + sum_rows(moves[len(ids) :], originals, len(ids))
+
+    sizes = np.array([len(blob) // ids.itemsize for blob in copies["ids"].to_pylist()])
+    earlier_epochs, other_parcels = [0] * (seed_and_epoch[1] - 1), [None] * (len(copies) - 1)
+    returned = parcels(
+        len(copies),
+        kind=MOVE,
+        **{name: copies[name].to_pylist() for name in ("side", "block", "shard", "ids")},
+        values=to_blobs(moves, sizes),
+        visits=[[*earlier_epochs, len(examples)], *other_parcels],
+        loss=[[*earlier_epochs, loss], *other_parcels],
+    )
+    return pa.concat_tables([returned, of_kind(arrived, OWN).cast(returned.schema)])
+
+
+def sequential_pass(
+    start: np.ndarray,
+    examples: np.ndarray,
+    targets: np.ndarray,
+    objective: Objective,
+    rate: float,
+    regularization: float,
+) -> tuple[np.ndarray, float]:
+    """One SGD step per example, in order. Examples name rows of `start`.
+
+    Returns each row's move followed by its TRAVEL_COLUMNS, and the sum of the losses, each taken
+    just before its step.
+    """
+    values, loss = start.copy(), 0.0
+    curvature, products = np.empty(len(examples)), np.empty(examples.shape)
+    for batch in independent_batches(examples):
+        rows = examples.take(batch, axis=0)
+        current = values.take(rows, axis=0)
+        losses, push, curvature[batch], slopes, products[batch] = objective(current, targets[batch])
+        current *= 1 - rate * regularization
+        slopes *= rate * push[:, None, None]
+        values[rows] = np.add(current, slopes, out=current)
+        loss += losses.sum(dtype=float)
+
+    def per_row(per_use: np.ndarray | float) -> np.ndarray:
+        weights = np.broadcast_to(per_use, examples.shape).ravel()
+        return np.bincount(examples.ravel(), weights, len(values))
+
+    # The curvature of a vector is measured along the vector itself, where its signal lies.
+    squared_length = sum(np.einsum("ij,ij->i", at[:, 1:], at[:, 1:]) for at in (start, values)) / 2
+    along_factors = per_row(curvature[:, None] * products**2) / np.maximum(squared_length, 1e-12)
+    decay = regularization * per_row(1.0)
+    pull = (rate * np.c_[per_row(curvature[:, None]) + decay, along_factors + decay]).astype(np.float32)
+    return np.concatenate([values - start, pull, -np.expm1(-pull)], axis=1), loss
+
+
 def independent_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
     """Batches of examples that share no row, such that every row sees its examples in order.
 
@@ -83,8 +152,9 @@ def independent_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
     """
     count, width = examples.shape
     rows = examples.ravel()
-    uses = np.sort(rows.astype(np.int64) * len(rows) + np.arange(len(rows))) % max(len(rows), 1)
-    used_again = rows[uses[1:]] == rows[uses[:-1]]
+    bits = len(rows).bit_length()
+    by_row = np.sort((rows.astype(np.int64) << bits) + np.arange(len(rows)))
+    uses, used_again = by_row & (2**bits - 1), np.diff(by_row >> bits) == 0
     follower = np.full(len(rows), count)
     follower[uses[:-1][used_again]] = uses[1:][used_again] // width
     waiting_for = np.bincount(follower, minlength=count + 1)
@@ -93,107 +163,9 @@ def independent_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
     follower = follower.reshape(count, width)
     ready = np.flatnonzero(waiting_for == 0)
     while len(ready):
-        yield ready
-        released = follower[ready].ravel()
+        for first in range(0, len(ready), _LARGEST_BATCH):
+            yield ready[first : first + _LARGEST_BATCH]
+        released = follower.take(ready, axis=0).ravel()
         np.subtract.at(waiting_for, released, 1)
         ready = np.sort(released[waiting_for[released] == 0])
         ready = ready[run_starts(ready)]
-
-
-def descend_shard(
-    shard: pa.Table,
-    parameters: pa.Table,
-    step: Step,
-    rate: float,
-    regularization: float,
-    seed: tuple[int, ...],
-) -> pa.Table:
-    """Visit a shard's examples in a fresh random order; return one row of moves per parameter."""
-    packed = shard.to_pylist()[0]
-    parameters = parameters.sort_by([("side", "descending"), ("id", "ascending")])
-    random = np.random.default_rng([*seed, packed["shard"]])
-    examples = np.frombuffer(packed["examples"], "<i4").reshape(-1, packed["width"])
-    order = random.permutation(len(examples))
-    targets = np.resize(np.frombuffer(packed["targets"], "<f4"), len(examples))[order]
-    examples = examples[order]
-
-    num_copies = -(-np.bincount(examples.ravel()) // STEPS_PER_COPY)
-    first_copies, originals = list_starts(num_copies), list_entries(num_copies)[0]
-    copies = first_copies[examples] + random.integers(num_copies[examples])
-    old_bias = parameters["bias"].to_numpy()[originals]
-    old_factors = to_matrix(parameters["factors"])[originals]
-    bias, factors = old_bias.copy(), old_factors.copy()
-
-    loss, curvature, products = np.empty(len(copies)), np.empty(copies.shape), np.empty(copies.shape)
-    for batch in independent_batches(copies):
-        result = step(bias, factors, copies[batch], targets[batch], rate, regularization)
-        loss[batch], curvature[batch], products[batch] = result
-
-    def per_copy(values: np.ndarray) -> np.ndarray:
-        return np.bincount(copies.ravel(), values.ravel(), len(bias))
-
-    # The curvature of a vector is measured along the vector itself, where its signal lies.
-    squared_length = (_row_squares(factors) + _row_squares(old_factors)) / 2 + 1e-12
-    curvatures = np.c_[per_copy(curvature), per_copy(curvature * products**2) / squared_length]
-    pull = rate * (curvatures + regularization * per_copy(np.ones(copies.shape))[:, None])
-
-    def per_parameter(values: np.ndarray) -> np.ndarray:
-        return _sum_runs(values.astype(np.float32, copy=False), num_copies)
-
-    moves = {
-        **{name: parameters[name] for name in ("side", "id", "shard")},
-        "bias": per_parameter(bias - old_bias),
-        "factors": from_matrix(per_parameter(factors - old_factors)),
-        "pull": from_matrix(per_parameter(pull)),
-        "progress": from_matrix(per_parameter(-np.expm1(-pull))),
-        "examples": np.bincount(examples[:, 0], minlength=len(parameters)),
-        "loss": np.bincount(examples[:, 0], loss, len(parameters)),
-    }
-    return pa.table(moves)
-
-
-def merge_moves(rows: pa.Table) -> pa.Table:
-    """Apply the shards' moves to a block of parameters, and note which shards need them next.
-
-    A row without `shard` is a parameter's current value. With `shard`, it is that shard's move
-    or, if it has no `bias`, its request for the next epoch.
-    """
-    order = [("side", "ascending"), ("id", "ascending")]
-    if "shard" not in rows.column_names:
-        rows = rows.append_column("shard", pa.nulls(len(rows), pa.int32()))
-    rows = rows.sort_by([*order, ("shard", "ascending")], null_placement="at_start")
-    is_current, is_request = (np.asarray(pc.is_null(rows[name])) for name in ("shard", "bias"))
-    is_move = ~is_current & ~is_request
-    owners = np.cumsum(is_current) - 1
-    current, moves = rows.filter(is_current), rows.filter(is_move)
-
-    bias, factors = current["bias"].to_numpy().copy(), to_matrix(current["factors"]).copy()
-    examples, loss = np.zeros(len(current), np.int64), np.zeros(len(current))
-    if len(moves):
-        moved, num_moves = np.unique(owners[is_move], return_counts=True)
-        pull, progress = (_sum_runs(to_matrix(moves[name]), num_moves) for name in ("pull", "progress"))
-        scale = -np.expm1(-pull) / np.maximum(progress, np.finfo(np.float32).tiny)
-        bias[moved] += scale[:, 0] * _sum_runs(moves["bias"].to_numpy(), num_moves)
-        factors[moved] += scale[:, 1:] * _sum_runs(to_matrix(moves["factors"]), num_moves)
-        examples[moved] = _sum_runs(moves["examples"].to_numpy(), num_moves)
-        loss[moved] = _sum_runs(moves["loss"].to_numpy(), num_moves)
-
-    requests = rows["shard"].filter(is_request).to_numpy()
-    merged = {
-        "side": current["side"],
-        "id": current["id"],
-        "bias": bias,
-        "factors": from_matrix(factors),
-        "shards": to_lists(requests, np.bincount(owners[is_request], minlength=len(current))),
-        "examples": examples,
-        "loss": loss,
-    }
-    return pa.table(merged)
-
-
-def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, list_starts(lengths))
-
-
-def _row_squares(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix)

@@ -114,7 +114,7 @@ def _best_of_shortlists(
         .agg(F.expr("collect_set(item_id) AS excluded"))
     )
 
-    @F.arrow_udf("int", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("int")
     def cell_of(ids: pa.Array, factors: pa.Array) -> pa.Array:
         cluster = _nearest_centre(to_matrix(factors), centres)
         return pa.array(first_cells[cluster] + hashed_integers(num_cells[cluster], ids), pa.int32())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import group_by_block, task_count
+from reelrank.execution import MAX_TASKS, group_by_block, task_count
 from reelrank.functions.arrays import (
     flat_values,
     list_entries,
@@ -26,6 +26,7 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.validation import require_at_least
 
 VECTORS_PER_BLOCK = 100_000
+_FEWEST_QUERIES_PER_BLOCK = 100
 _SCORES_PER_CHUNK = 8_000_000
 _RESCORED_PER_CHUNK = 100_000
 _TARGETS_PER_GROUP = 64
@@ -53,9 +54,10 @@ def best_matches(
     Ties go by target id. `excluded` lists (query id, target id) pairs and may repeat them.
     """
     require_at_least(1, k=k)
+    cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, queries.count // _FEWEST_QUERIES_PER_BLOCK)
+    rows = max(1, busy_cores, math.ceil(queries.count / VECTORS_PER_BLOCK))
     columns = max(1, math.ceil(targets.count / VECTORS_PER_BLOCK))
-    cells = task_count(queries.rows.sparkSession, queries.count * columns, VECTORS_PER_BLOCK)
-    rows = math.ceil(cells / columns)
     column_of_target = f"pmod(hash(id), {columns})"
 
     left = queries.rows.selectExpr("id", "factors", f"explode(sequence(0, {columns - 1})) AS column")
@@ -69,7 +71,9 @@ def best_matches(
         )
         left = left.join(per_cell.toDF("id", "column", "excluded"), ["id", "column"], "left")
     left = left.withColumn("cell", F.expr(f"pmod(hash(id), {rows}) * {columns} + column"))
-    right = targets.rows.withColumn(
+    # Targets are copied to every row of the grid, by as many tasks as the copies call for.
+    senders = task_count(left.sparkSession, targets.count * rows, 10 * VECTORS_PER_BLOCK)
+    right = targets.rows.repartition(min(senders, MAX_TASKS), "id").withColumn(
         "cell", F.expr(f"explode(sequence({column_of_target}, {rows * columns - 1}, {columns}))")
     )
     return match_within_cells(left, right, rows * columns, k, cosine)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Local sockets cut the delay of every task that runs an Arrow function.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column slows down planning in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,9 +46,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet to a path that does not exist yet."""
+    # Factor values hardly repeat, and trying a dictionary on them doubles the time to write.
+    writer = table.write.option("parquet.enable.dictionary#factors.list.element", False)
+    writer.parquet(path, partitionBy=partition_by)
+
+
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write Parquet to a path that does not exist yet, and return the stored rows."""
-    table.write.parquet(path, partitionBy=partition_by)
+    """`write_parquet`, returning the stored rows."""
+    write_parquet(table, path, partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -12,8 +12,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.sources.filesystem import OwnFolder, list_names, read_json, write_json
+from reelrank.sources.storage import write_parquet
 
 Notes = dict[str, Any]
 
@@ -65,7 +67,7 @@ class _VersionedTable(VersionedFolder):
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
 
     def commit(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Store `rows` as a version, by default the next, unless that version is finished."""
@@ -73,7 +75,7 @@ class _VersionedTable(VersionedFolder):
             return
 
         def write(folder: str) -> Notes:
-            rows.to(self._scan([]).schema).write.parquet(folder)
+            write_parquet(rows.to(self.schema), folder)
             return notes
 
         self.publish(self.next_version() if version is None else version, write)
