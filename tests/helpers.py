@@ -1,10 +1,14 @@
 """Small tables in, comparable rows out."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
 import duckdb
 import numpy as np
 import pytest
 
 from reelrank.execution import local_table
+from reelrank.sources import versioned
 from reelrank.sources.tables import RATINGS_SCHEMA, SCHEMAS
 
 
@@ -49,3 +53,18 @@ def assert_near_expectation(counts, expected):
     assert counts.keys() <= expected.keys()
     for key, mean in expected.items():
         assert abs(counts.get(key, 0) - mean) <= 6 * mean**0.5 + 6
+
+
+@contextmanager
+def stop_at_marker(should_stop):
+    """Expect the job to die after writing a version's files and just before marking it finished."""
+    write_json = versioned.write_json
+
+    def write_or_stop(spark, path, notes):
+        if should_stop(path, notes):
+            raise RuntimeError("stopped by the test")
+        write_json(spark, path, notes)
+
+    with patch.object(versioned, "write_json", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
