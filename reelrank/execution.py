@@ -1,4 +1,4 @@
-"""How work is laid out on the cluster: join sides, task counts and concurrent jobs."""
+"""How work is laid out on the cluster: constant tables, task counts and concurrent jobs."""
 
 from __future__ import annotations
 
@@ -10,34 +10,12 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT_SETTING = "spark.reelrank.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
 MAX_TASKS = 100_000
 
 
-def broadcast_if_small(table: DataFrame, num_rows: int, row_bytes: int = 32) -> DataFrame:
-    """Mark a join side of known size for broadcast, or for a shuffle join beyond the limit.
-
-    The explicit shuffle hint matters: Spark does not see how much `explode` and Arrow functions
-    multiply rows, and might otherwise broadcast the other, larger side.
-    """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(table) if num_rows * row_bytes <= int(limit) else table.hint("merge")
-
-
-def as_lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows that may have a hot key.
-
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle.
-    An aggregate would keep its own partitioning and pin the hot key to one task.
-    """
-    return aggregate.hint("rebalance")
-
-
 def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a constant table, which unlike a parallelized list starts no Python task."""
     fields = StructType.fromDDL(schema)

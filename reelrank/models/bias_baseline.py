@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import as_lookup, broadcast_if_small
+from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.sources.storage import materialize, scratch_folder, write_measured
 
 _MAX_ITERATIONS = 200
@@ -62,17 +62,15 @@ class _BiasSystem:
             mean=F.expr("coalesce(sum(rating_sum) / sum(num_ratings), 0)"),
         )
         self.shrink, self.mean = shrink, f"{totals['mean']!r}D"
-        self.sizes = self.pairs.selectExpr(
-            "count(DISTINCT user_id) AS user_id", "count(DISTINCT item_id) AS item_id"
-        ).first()
+        sizes = (f"approx_count_distinct({key}) AS {key}" for key in ("user_id", "item_id"))
+        self.sizes = self.pairs.selectExpr(*sizes).first()
 
     def average(self, key: str, total: str, values: DataFrame | None = None) -> DataFrame:
         """Per `key`, the shrunk mean `value` of a per-pair total that may use the other side's."""
         pairs = self.pairs
         if values is not None:
             other = values.columns[0]
-            lookup = as_lookup(values.select(other, "value"))
-            pairs = pairs.join(broadcast_if_small(lookup, self.sizes[other]), other)
+            pairs = pairs.join(as_lookup(values.select(other, "value"), self.sizes[other]), other)
         return pairs.groupBy(key).agg(
             F.expr(f"sum({total}) / sum(num_ratings) / {self.shrink!r}D AS value"),
             F.expr("sum(num_ratings) AS num_ratings"),
@@ -99,7 +97,8 @@ class _BiasSystem:
         updates = movies.selectExpr("item_id", "update AS value")
         users = self.average("user_id", "num_ratings * value", updates)
         echo = self.average("item_id", "num_ratings * value", users).select("item_id", "value")
-        return movies.join(echo, "item_id").selectExpr(*movies.columns, "update - value AS response")
+        joined = movies.join(broadcast_if_small(echo, self.sizes["item_id"]), "item_id")
+        return joined.selectExpr(*movies.columns, "update - value AS response")
 
     def baselines(self, movies: DataFrame) -> DataFrame:
         """The result rows for the given movie biases."""

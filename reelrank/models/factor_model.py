@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
-from reelrank.execution import broadcast_if_small, local_table
+from reelrank.execution import local_table
 from reelrank.functions.arrays import from_matrix
 from reelrank.functions.randomness import hashed_normals
 from reelrank.functions.vectors import dot
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.sources.storage import write_parquet
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_columns
@@ -135,10 +136,11 @@ def starting_parameters(ids: DataFrame, rank: int = RANK, seed: int = SEED) -> D
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = (np.asarray(key)[:, None] for key in (pc.equal(batch["side"], "user"), batch["id"]))
-            factors = START_DEVIATION * hashed_normals(seed, *keys, np.arange(rank))
+            is_user, id_ = np.asarray(pc.equal(batch["side"], "user")), batch["id"].to_numpy()
+            normals = hashed_normals(seed, is_user[:, None], id_[:, None], np.arange(rank))
+            factors = (START_DEVIATION * normals).astype(np.float32)
             with_bias = batch.append_column("bias", pa.array(np.zeros(len(batch), np.float32)))
-            yield with_bias.append_column("factors", from_matrix(factors.astype(np.float32)))
+            yield with_bias.append_column("factors", from_matrix(factors))
 
     return ids.select("side", "id").mapInArrow(draw, PARAMETERS_SCHEMA)
 

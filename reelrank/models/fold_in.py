@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import broadcast_if_small, group_by_block, task_count
+from reelrank.execution import group_by_block, task_count
 from reelrank.functions.arrays import from_matrix, run_starts, to_matrix
 from reelrank.models.factor_model import FactorModel
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.sources.storage import materialize_counted
 
 EXAMPLES_PER_BLOCK = 200_000

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import broadcast_if_small, group_by_block
+from reelrank.execution import group_by_block, run_together
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
 from reelrank.models.sgd import EVERY_EPOCH, SgdSettings, Shards, descend
 from reelrank.models.shard_descent import SHARD_SCHEMA, Gradient, pack_shard
 from reelrank.operators.indexing import distinct_ids
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.ordering import cut_into_pieces
 from reelrank.operators.split import Split
 from reelrank.sources.storage import scratch_folder, write_measured
@@ -41,22 +46,53 @@ def fit_mf(
     if start_from and start_from.rank != settings.rank:
         raise ValueError(f"stored vectors have {start_from.rank} values, not {settings.rank}")
     counted = _distinct_ratings(train)
+    with scratch_folder(counted.sparkSession, "mf") as scratch:
+        examples = _Examples.pack(counted, settings, scratch, global_mean)
+        return examples.fit(settings, progress_dir, start_from)
+
+
+def fit_mf_variants(train: DataFrame | Split, variants: Sequence[SgdSettings]) -> list[FactorModel]:
+    """`fit_mf` for several settings side by side, sharding the ratings once as the first asks."""
+    counted = _distinct_ratings(train)
     spark = counted.sparkSession
     with scratch_folder(spark, "mf") as scratch:
+        examples = _Examples.pack(counted, variants[0], scratch)
+        return run_together(spark, *(partial(examples.fit, settings) for settings in variants))
+
+
+class _Examples(NamedTuple):
+    """The ids in train, and its ratings packed into shards as differences from the `mean`."""
+
+    ids: DataFrame
+    shards: Shards
+    mean: float | None
+
+    @classmethod
+    def pack(
+        cls, counted: DataFrame, settings: SgdSettings, folder: str, mean: float | None = None
+    ) -> _Examples:
         counted, totals = write_measured(
             counted,
-            f"{scratch}/ratings",
+            f"{folder}/ratings",
             count=F.expr("coalesce(sum(if(rating IS NULL, 0, copies)), 0)"),
             sum=stable_sum("rating * copies"),
         )
-        if global_mean is None and totals["count"]:
-            global_mean = totals["sum"] / totals["count"]
+        if mean is None and totals["count"]:
+            mean = totals["sum"] / totals["count"]
         num_shards = settings.num_shards(totals["count"])
-        packed = _pack(counted, totals["count"], num_shards, global_mean or 0.0)
-        shards = Shards.store(packed, num_shards, f"{scratch}/shards")
-        start = _start(distinct_ids(counted), settings, start_from)
-        fitted = descend(start, shards, squared_error, settings, progress_dir)
-    return FactorModel(kind=RATING_MODEL, rank=settings.rank, global_mean=global_mean, **fitted)
+        packed = _pack(counted, totals["count"], num_shards, mean or 0.0)
+        shards = Shards.store(packed, num_shards, f"{folder}/shards")
+        return cls(distinct_ids(counted), shards, mean)
+
+    def fit(
+        self,
+        settings: SgdSettings,
+        progress_dir: str | None = None,
+        start_from: FactorModel | None = None,
+    ) -> FactorModel:
+        start = _start(self.ids, settings, start_from)
+        fitted = descend(start, self.shards, squared_error, settings, progress_dir)
+        return FactorModel(kind=RATING_MODEL, rank=settings.rank, global_mean=self.mean, **fitted)
 
 
 def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
@@ -106,7 +142,8 @@ def _pack(counted: DataFrame, num_ratings: int, num_shards: int, mean: float) ->
     sharded = (
         cut_into_pieces(rated)
         .join(broadcast_if_small(heavy_users, num_parts), "user_id", "left")
-        .selectExpr(*_EXAMPLE, "copies", f"int(pmod(hash(user_id) + {salt}, {num_shards})) AS shard")
+        .withColumn("shard", F.expr(f"int(pmod(hash(user_id) + {salt}, {num_shards}))"))
+        .select(*_EXAMPLE, "copies", "shard")
     )
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

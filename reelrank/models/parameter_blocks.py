@@ -65,8 +65,9 @@ def parcels(count: int, **columns: Any) -> pa.Table:
     arrays = {}
     for name, kind in _PARCEL_TYPES.items():
         column = columns.get(name)
-        is_single = column is None or np.isscalar(column)
-        arrays[name] = pa.array([column] * count if is_single else column, kind)
+        if column is None or np.isscalar(column):
+            column = [column] * count
+        arrays[name] = column if isinstance(column, pa.ChunkedArray) else pa.array(column, kind)
     return pa.table(arrays)
 
 
@@ -76,6 +77,11 @@ def of_kind(arrived: pa.Table, kind: str) -> pa.Table:
     return chosen.sort_by([("block", "ascending"), ("shard", "ascending")])
 
 
+def num_ids(some_parcels: pa.Table) -> np.ndarray:
+    """How many ids each parcel holds."""
+    return pc.binary_length(some_parcels["ids"]).to_numpy() // np.dtype(np.int64).itemsize
+
+
 def unpack(some_parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids in one or more parcels, and their rows of values."""
     ids = from_blobs(some_parcels["ids"], np.int64)
@@ -93,7 +99,8 @@ def to_parcels(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[p
             order = np.argsort(homes)
             blocks, sizes = np.unique(homes, return_counts=True)
             packed = {"ids": to_blobs(ids[order], sizes), "values": to_blobs(values[order], sizes)}
-            yield from parcels(len(blocks), kind=OWN, side=side, block=blocks, **packed).to_batches()
+            pieces = parcels(len(blocks), kind=OWN, side=side, block=blocks, **packed)
+            yield from pieces.to_batches()
 
 
 def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +129,14 @@ def settle_block(arrived: pa.Table, requests: pa.Table, carrier: int) -> pa.Tabl
     packed = {"ids": [ids.tobytes()], "values": [values.tobytes()]}
     own = parcels(1, kind=OWN, shard=carrier, **address, **packed, **totals)
 
-    sizes = pc.binary_length(requests["ids"]).to_numpy() // ids.itemsize
+    sizes = num_ids(requests)
     wanted = from_blobs(requests["ids"], np.int64)
     packed = {
         "ids": to_blobs(wanted, sizes),
         "values": to_blobs(values[np.searchsorted(ids, wanted)], sizes),
     }
-    requesters = requests["requester"].to_numpy()
-    return pa.concat_tables([own, parcels(len(sizes), kind=COPY, shard=requesters, **address, **packed)])
+    copies = parcels(len(sizes), kind=COPY, shard=requests["requester"], **address, **packed)
+    return pa.concat_tables([own, copies])
 
 
 def merge_moves(summed: np.ndarray) -> np.ndarray:

@@ -9,7 +9,16 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.functions.arrays import list_entries, list_starts, run_starts, sum_rows, to_blobs
-from reelrank.models.parameter_blocks import COPY, MOVE, OWN, block_of, of_kind, parcels, unpack
+from reelrank.models.parameter_blocks import (
+    COPY,
+    MOVE,
+    OWN,
+    block_of,
+    num_ids,
+    of_kind,
+    parcels,
+    unpack,
+)
 
 SHARD_SCHEMA = (
     "epoch int, shard int, requests array<struct<block: int, ids: binary>>, "
@@ -54,9 +63,8 @@ def pack_shard(
     order = np.argsort(homes, kind="stable")
     places = np.c_[user_places, len(user_ids) + movie_places.reshape(movies.shape)]
     blocks, sizes = np.unique(homes, return_counts=True)
-    requests = pa.StructArray.from_arrays(
-        [blocks.astype(np.int32), to_blobs(np.r_[user_ids, movie_ids][order], sizes)], ["block", "ids"]
-    )
+    wanted = to_blobs(np.r_[user_ids, movie_ids][order], sizes)
+    requests = pa.StructArray.from_arrays([blocks.astype(np.int32), wanted], ["block", "ids"])
     columns = {
         "epoch": pa.array([epoch], pa.int32()),
         "shard": pa.array([shard], pa.int32()),
@@ -87,28 +95,34 @@ def descend_shard(
     examples, targets = examples.take(order, axis=0), targets[order]
 
     ids, start = unpack(copies)
-    extra_copies = (np.bincount(examples.ravel()) - 1) // STEPS_PER_COPY
-    originals = list_entries(extra_copies)[0]
-    chosen = random.integers(extra_copies[examples] + 1)
-    examples = np.where(chosen, len(ids) + list_starts(extra_copies)[examples] + chosen - 1, examples)
+    examples, originals = _spread_busy_rows(examples, random)
     start = np.r_[start, start[originals]]
-
     moves, loss = sequential_pass(start, examples, targets, objective, rate, regularization)
-    moves = moves[: len(ids)] + sum_rows(moves[len(ids) :], originals, len(ids))
+    busy, owners = np.unique(originals, return_inverse=True)
+    moves[busy] += sum_rows(moves[len(ids) :], owners, len(busy))
 
-    sizes = np.array([len(blob) // ids.itemsize for blob in copies["ids"].to_pylist()])
     earlier_epochs, other_parcels = [0] * (seed_and_epoch[1] - 1), [None] * (len(copies) - 1)
     returned = parcels(
         len(copies),
         kind=MOVE,
-        **{name: copies[name].to_pylist() for name in ("side", "block", "shard", "ids")},
-        values=to_blobs(moves, sizes),
+        **{name: copies[name] for name in ("side", "block", "shard", "ids")},
+        values=to_blobs(moves[: len(ids)], num_ids(copies)),
         visits=[[*earlier_epochs, len(examples)], *other_parcels],
         loss=[[*earlier_epochs, loss], *other_parcels],
     )
     return pa.concat_tables([returned, of_kind(arrived, OWN).cast(returned.schema)])
 
 
+def _spread_busy_rows(
+    examples: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Deal the uses of busy rows to extra rows at the end; also returns whose copy each is."""
+    extra = (np.bincount(examples.ravel()) - 1) // STEPS_PER_COPY
+    chosen = random.integers(extra[examples] + 1)
+    extra_row = len(extra) + list_starts(extra)[examples] + chosen - 1
+    return np.where(chosen, extra_row, examples), list_entries(extra)[0]
+
+
 def sequential_pass(
     start: np.ndarray,
     examples: np.ndarray,
@@ -141,8 +155,8 @@ def sequential_pass(
     squared_length = sum(np.einsum("ij,ij->i", at[:, 1:], at[:, 1:]) for at in (start, values)) / 2
     along_factors = per_row(curvature[:, None] * products**2) / np.maximum(squared_length, 1e-12)
     decay = regularization * per_row(1.0)
-    pull = (rate * np.c_[per_row(curvature[:, None]) + decay, along_factors + decay]).astype(np.float32)
-    return np.concatenate([values - start, pull, -np.expm1(-pull)], axis=1), loss
+    pull = rate * np.c_[per_row(curvature[:, None]) + decay, along_factors + decay]
+    return np.hstack([values - start, pull, -np.expm1(-pull)], dtype=start.dtype), loss
 
 
 def independent_batches(examples: np.ndarray) -> Iterator[np.ndarray]:

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, SEED
-from reelrank.execution import broadcast_if_small, local_table
+from reelrank.execution import local_table
 from reelrank.functions.arrays import list_starts, to_matrix
 from reelrank.functions.randomness import hashed_integers, hashed_uniform
 from reelrank.models.factor_model import FactorModel
 from reelrank.models.recommend import RECOMMENDATION_COLUMNS, recommend_from_catalog
+from reelrank.operators.joins import broadcast_if_small, salted_join
 from reelrank.operators.nearest import VECTORS_PER_BLOCK, Vectors, best_matches, match_within_cells
 from reelrank.sources.storage import materialize, materialize_counted
 
@@ -103,13 +104,15 @@ def _best_of_shortlists(
     extended = movies.withColumn("factors", F.expr(f"concat(factors, array({length_of_movie}))"))
     chosen = best_matches(Vectors(cells, len(centres)), Vectors(extended, model.num_movies), length)
     chosen = chosen.selectExpr("query_id AS id", "target_id").join(cells.drop("factors"), "id")
-    chosen = broadcast_if_small(materialize(chosen, "shortlists"), len(centres) * length)
+    chosen, num_chosen = materialize_counted(chosen, "shortlists")
 
-    targets = movies.join(chosen.toDF("first_cell", "id", "last_cell"), "id").withColumn(
+    listed = broadcast_if_small(chosen.toDF("first_cell", "id", "last_cell"), num_chosen)
+    targets = movies.join(listed, "id").withColumn(
         "cell", F.expr("explode(sequence(int(first_cell), last_cell))")
     )
+    listed_ids = chosen.selectExpr("target_id AS item_id")
     excluded = (
-        rated.join(chosen.selectExpr("target_id AS item_id"), "item_id", "left_semi")
+        salted_join(rated, listed_ids, "item_id", "left_semi", num_chosen)
         .groupBy(F.expr("user_id AS id"))
         .agg(F.expr("collect_set(item_id) AS excluded"))
     )
@@ -121,7 +124,8 @@ def _best_of_shortlists(
 
     users = model.side("user").join(excluded, "id", "left")
     queries = users.withColumn("cell", cell_of("id", "factors"))
-    return match_within_cells(queries, targets, int(num_cells.sum()), k).toDF(*RECOMMENDATION_COLUMNS)
+    best = match_within_cells(queries, targets, int(num_cells.sum()), k)
+    return best.toDF(*RECOMMENDATION_COLUMNS)
 
 
 def _check(
@@ -130,10 +134,11 @@ def _check(
     """Exact lists for probed users and for users with a short list, and the probed recall."""
     probed = f"{hashed_uniform(seed, 'user_id', '1')} < {_PROBED_USERS / model.num_users!r}D"
     settled = lists.where(f"rank = {k} AND NOT {probed}").selectExpr("user_id AS id")
-    users = Vectors(*materialize_counted(model.side("user").join(settled, "id", "left_anti"), "users"))
-    ids = broadcast_if_small(users.rows.selectExpr("id AS user_id"), users.count)
-    exact = recommend_from_catalog(model, rated.join(ids, "user_id", "left_semi"), k, users)
-    exact = materialize(exact, "exact-lists")
+    unsettled = model.side("user").join(settled, "id", "left_anti")
+    users = Vectors(*materialize_counted(unsettled, "checked-users"))
+    ids = users.rows.selectExpr("id AS user_id")
+    rated = salted_join(rated, ids, "user_id", "left_semi", users.count)
+    exact = materialize(recommend_from_catalog(model, rated, k, users), "exact-lists")
     listed = lists.where(probed).selectExpr("user_id", "item_id", "1 AS found")
     compared = exact.where(probed).join(listed, ["user_id", "item_id"], "left")
     return exact, compared.selectExpr("coalesce(avg(coalesce(found, 0)), 1)").first()[0]

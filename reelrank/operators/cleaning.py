@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import epoch_to_timestamp, parse_release_date, timestamp_to_epoch
+from reelrank.operators.joins import salted_join
 from reelrank.validation import require_columns
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts_epoch")
@@ -14,16 +15,24 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts_epoch")
 def attach_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalog fields to every rating; `in_catalog` marks those that found a movie."""
     catalog = movies.selectExpr("item_id", "title", "release_date_raw", "true AS in_catalog")
-    return ratings.join(catalog, "item_id", "left").selectExpr(
+    return salted_join(ratings, catalog, "item_id", "left").selectExpr(
         *ratings.columns, "title", "release_date_raw", "in_catalog IS NOT NULL AS in_catalog"
     )
 
 
+def titles_of(movies: DataFrame) -> DataFrame:
+    """`item_id` and `title` of the movies that have one."""
+    return movies.select("item_id", "title").where("title IS NOT NULL")
+
+
 def keep_titled(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows whose movie has a title, with that `title`. Other nulls and repeats stay."""
-    return rows.join(movies.select("item_id", "title").dropna(), "item_id").select(
-        *rows.columns, "title"
-    )
+    return salted_join(rows, titles_of(movies), "item_id").select(*rows.columns, "title")
+
+
+def keep_clean(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """`keep_titled` for jobs that do not need the title itself."""
+    return salted_join(rows, titles_of(movies).drop("title"), "item_id").select(*rows.columns)
 
 
 def with_release_dates(movies: DataFrame) -> DataFrame:
@@ -49,12 +58,12 @@ def enforce_types(ratings: DataFrame) -> DataFrame:
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The cleaned data set: titled ratings with real times, release dates and years.
 
-    `ratings` may be a stream. Dates are parsed once per movie, before the join.
+    Dates are parsed once per movie, before the join.
     """
     require_columns(ratings, RATING_COLUMNS, "ratings")
     require_columns(movies, ("item_id", "title", "release_date_raw"), "movies")
     catalog = with_release_dates(movies.where("title IS NOT NULL"))
-    return enforce_types(ratings.join(catalog, "item_id")).select(
+    return enforce_types(salted_join(ratings, catalog, "item_id")).select(
         "user_id",
         "item_id",
         "rating",

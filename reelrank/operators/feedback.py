@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIKE_THRESHOLD
-from reelrank.execution import broadcast_if_small
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.ordering import Numbered, number_rows
 from reelrank.operators.split import Split
 from reelrank.operators.totals import roll_up
@@ -24,16 +24,21 @@ class Feedback:
 
     pairs: DataFrame
     catalog: Numbered
-    train_rows: int
     like_threshold: float
+    train_rows: int
+    num_positives: int
 
     @classmethod
     def of(cls, split: Split, like_threshold: float = LIKE_THRESHOLD) -> Feedback:
         """Compute and store the pairs of `split`."""
-        path = new_folder(split.test.sparkSession, "pairs")
-        pairs, measured = write_measured(split.pairs(like_threshold), path, rows=F.sum("train_rows"))
+        pairs, totals = write_measured(
+            split.pairs(like_threshold),
+            new_folder(split.test.sparkSession, "pairs"),
+            train_rows=F.expr("coalesce(sum(train_rows), 0)"),
+            num_positives=F.expr("count_if(is_positive)"),
+        )
         catalog = number_rows(roll_up(pairs.where("is_seen"), "item_id"), ["item_id"])
-        return cls(pairs, catalog, measured["rows"] or 0, like_threshold)
+        return cls(pairs, catalog, like_threshold, **totals)
 
     def where(self, condition: str) -> DataFrame:
         """`user_id` and `item_id` of the pairs whose flags meet `condition`."""

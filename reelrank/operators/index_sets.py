@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import as_lookup
 from reelrank.functions.arrays import flat_values, list_entries, list_lengths, list_starts
+from reelrank.operators.joins import as_lookup
 from reelrank.sources.storage import materialize
 
 SEGMENT_SIZE = 2**17
@@ -41,8 +41,9 @@ def segment_sets(members: DataFrame, keys: Sequence[str], catalog_size: int) ->
 
     sizes = members.groupBy(*keys).agg(F.expr(f"count(idx) > {SEGMENT_SIZE} AS is_large"))
     marked = members.join(materialize(sizes.where("is_large"), "large-sets"), list(keys), "left")
-    segment = F.expr(f"if(is_large, coalesce(idx, 0) div {SEGMENT_SIZE}, 0) AS segment")
-    segments = materialize(marked.groupBy(*keys, segment).agg(F.expr(_MEMBERS)), "segments")
+    segment = F.expr(f"if(is_large, coalesce(idx, 0) div {SEGMENT_SIZE}, 0)")
+    cut = marked.withColumn("segment", segment).repartition(*keys, "segment")
+    segments = materialize(cut.groupBy(*keys, "segment").agg(F.expr(_MEMBERS)), "segments")
 
     whole_set = f"PARTITION BY {', '.join(keys)}"
     in_order = f"{whole_set} ORDER BY segment"

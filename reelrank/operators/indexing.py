@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelrank.execution import broadcast_if_small
+from reelrank.operators.joins import salted_join
 from reelrank.operators.ordering import Numbered, number_rows
 
 _ID_COLUMNS = {"user": ("user_id", "user_idx"), "movie": ("item_id", "item_idx")}
@@ -24,17 +24,17 @@ def index_ids(ids: DataFrame) -> Numbered:
 def encode_ids(rows: DataFrame, dictionary: Numbered) -> DataFrame:
     """Replace `user_id` and `item_id` by `user_idx` and `item_idx`; unknown ids drop out."""
     for side, (id_column, _) in _ID_COLUMNS.items():
-        rows = rows.join(_side(dictionary, side), id_column).drop(id_column)
+        rows = _translate(rows, dictionary, side, id_column)
     return rows
 
 
 def decode_ids(rows: DataFrame, dictionary: Numbered) -> DataFrame:
     """The inverse of `encode_ids`."""
     for side, (_, idx_column) in _ID_COLUMNS.items():
-        rows = rows.join(_side(dictionary, side), idx_column).drop(idx_column)
+        rows = _translate(rows, dictionary, side, idx_column)
     return rows
 
 
-def _side(dictionary: Numbered, side: str) -> DataFrame:
-    entries = dictionary.rows.where(f"side = '{side}'").select("id", "idx")
-    return broadcast_if_small(entries.toDF(*_ID_COLUMNS[side]), dictionary.sizes[side])
+def _translate(rows: DataFrame, dictionary: Numbered, side: str, column: str) -> DataFrame:
+    entries = dictionary.rows.where(f"side = '{side}'").select("id", "idx").toDF(*_ID_COLUMNS[side])
+    return salted_join(rows, entries, column, lookup_rows=dictionary.sizes[side]).drop(column)

@@ -7,6 +7,7 @@ one block of targets. Scores exist only inside a task; a cell returns `k` rows p
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ _SCORES_PER_CHUNK = 8_000_000
 _RESCORED_PER_CHUNK = 100_000
 _TARGETS_PER_GROUP = 64
 
+# Rows (queries) and columns (targets) of some scores in a cell.
+Places = tuple[np.ndarray, np.ndarray]
+
 _MATCH_COLUMNS = {"query_id": pa.int64(), "target_id": pa.int64(), "score": pa.float64()}
 
 
@@ -60,7 +64,8 @@ def best_matches(
     columns = max(1, math.ceil(targets.count / VECTORS_PER_BLOCK))
     column_of_target = f"pmod(hash(id), {columns})"
 
-    left = queries.rows.selectExpr("id", "factors", f"explode(sequence(0, {columns - 1})) AS column")
+    every_column = f"explode(sequence(0, {columns - 1})) AS column"
+    left = queries.rows.selectExpr("id", "factors", every_column)
     if excluded is None:
         left = left.withColumn("excluded", F.expr("cast(NULL AS array<bigint>)"))
     else:
@@ -87,11 +92,13 @@ def match_within_cells(
     def match(cell_queries: pa.Table, cell_targets: pa.Table) -> pa.Table:
         return _match_cell(cell_queries, cell_targets, k, cosine)
 
-    left = group_by_block(queries.select("cell", "id", "factors", "excluded"), "cell", num_cells)
-    right = group_by_block(
-        targets.selectExpr("cell", "id AS target_id", "bias", "factors AS vector"), "cell", num_cells
+    left = queries.select("cell", "id", "factors", "excluded")
+    right = targets.selectExpr("cell", "id AS target_id", "bias", "factors AS vector")
+    found = (
+        group_by_block(left, "cell", num_cells)
+        .cogroup(group_by_block(right, "cell", num_cells))
+        .applyInArrow(match, "query_id bigint, target_id bigint, score double")
     )
-    found = left.cogroup(right).applyInArrow(match, "query_id bigint, target_id bigint, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)
     return best.select("query_id", "rank", "target_id", "score")
 
@@ -104,38 +111,22 @@ def _match_cell(queries: pa.Table, targets: pa.Table, k: int, cosine: bool) -> p
     """
     if not len(queries) or not len(targets):
         return pa.schema(_MATCH_COLUMNS).empty_table()
-    num_excluded = list_lengths(queries["excluded"])
-    targets = _without_surplus_copies(targets.sort_by("target_id"), k + num_excluded.max())
+    usable_copies = k + list_lengths(queries["excluded"]).max()
+    targets = _without_surplus_copies(targets.sort_by("target_id"), usable_copies)
     query_ids, target_ids = queries["id"].to_numpy(), targets["target_id"].to_numpy()
-    left, right = to_matrix(queries["factors"]).astype(float), to_matrix(targets["vector"]).astype(float)
+    left = to_matrix(queries["factors"]).astype(float)
+    right = to_matrix(targets["vector"]).astype(float)
     bias = targets["bias"].to_numpy().astype(float)
-    left_norm, right_norm = (_norms(side) if cosine else np.ones(len(side)) for side in (left, right))
-
-    # With the bias as one more factor and no vector longer than 1, one margin fits all scores.
-    rough_left = np.c_[left / left_norm[:, None], np.ones(len(left))]
-    rough_right = np.c_[right / right_norm[:, None], bias]
-    rough_left = (rough_left / _norms(rough_left)[:, None]).astype(np.float32)
-    rough_right = (rough_right / _norms(rough_right).max()).astype(np.float32)
-    margin = 2 * (rough_left.shape[1] + 2) * np.finfo(np.float32).eps
-    group_size = max(1, min(_TARGETS_PER_GROUP, len(right) // (8 * k)))
-    rough_right = np.pad(rough_right, ((0, -len(right) % group_size), (0, 0)))
-
-    excluded_ids = flat_values(queries["excluded"])
-    banned = np.searchsorted(target_ids, excluded_ids).clip(max=len(right) - 1)
-    is_target = target_ids[banned] == excluded_ids
-    banned, banned_for = banned[is_target], list_entries(num_excluded)[0][is_target]
+    left_norm = _norms(left) if cosine else np.ones(len(left))
+    right_norm = _norms(right) if cosine else np.ones(len(right))
 
     found = []
-    chunk = max(1, _SCORES_PER_CHUNK // len(rough_right))
-    workspace = np.empty((min(chunk, len(left)), len(rough_right)), np.float32)
-    for first in range(0, len(left), chunk):
-        block = rough_left[first : first + chunk]
-        rough = np.matmul(block, rough_right.T, out=workspace[: len(block)])
-        rough[:, len(right) :] = -np.inf
-        bans = slice(*np.searchsorted(banned_for, (first, first + chunk)))
-        rough[banned_for[bans] - first, banned[bans]] = -np.inf
-        rows, columns = _near_the_top(rough, group_size, k, margin)
-        rows += first
+    for rows, columns in _shortlists(
+        np.c_[left / left_norm[:, None], np.ones(len(left))],
+        np.c_[right / right_norm[:, None], bias],
+        _excluded_places(queries["excluded"], target_ids),
+        k,
+    ):
         dots = _paired_dots(left, right, rows, columns)
         scores = bias[columns] + dots / (left_norm[rows] * right_norm[columns])
         order = np.lexsort((columns, -scores, rows))
@@ -144,9 +135,37 @@ def _match_cell(queries: pa.Table, targets: pa.Table, k: int, cosine: bool) -> p
     return pa.table(list(map(np.concatenate, zip(*found))), list(_MATCH_COLUMNS))
 
 
-def _near_the_top(
-    scores: np.ndarray, group_size: int, k: int, margin: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _excluded_places(excluded: pa.ChunkedArray, target_ids: np.ndarray) -> Places:
+    """Where the excluded ids that are among the sorted `target_ids` lie in the cell."""
+    ids, rows = flat_values(excluded), list_entries(list_lengths(excluded))[0]
+    columns = np.searchsorted(target_ids, ids).clip(max=len(target_ids) - 1)
+    is_target = target_ids[columns] == ids
+    return rows[is_target], columns[is_target]
+
+
+def _shortlists(left: np.ndarray, right: np.ndarray, excluded: Places, k: int) -> Iterator[Places]:
+    """For one chunk of rows at a time, the places that may hold their `k` best dot products."""
+    # With no vector longer than 1, one margin covers the error of every single-precision score.
+    left = (left / _norms(left)[:, None]).astype(np.float32)
+    right = (right / _norms(right).max()).astype(np.float32)
+    margin = 2 * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    group_size = max(1, min(_TARGETS_PER_GROUP, len(right) // (8 * k)))
+    padded = np.pad(right, ((0, -len(right) % group_size), (0, 0)))
+
+    chunk = max(1, _SCORES_PER_CHUNK // len(padded))
+    workspace = np.empty((min(chunk, len(left)), len(padded)), np.float32)
+    excluded_rows, excluded_columns = excluded
+    for first in range(0, len(left), chunk):
+        block = left[first : first + chunk]
+        scores = np.matmul(block, padded.T, out=workspace[: len(block)])
+        scores[:, len(right) :] = -np.inf
+        here = slice(*np.searchsorted(excluded_rows, (first, first + chunk)))
+        scores[excluded_rows[here] - first, excluded_columns[here]] = -np.inf
+        rows, columns = _near_the_top(scores, group_size, k, margin)
+        yield rows + first, columns
+
+
+def _near_the_top(scores: np.ndarray, group_size: int, k: int, margin: float) -> Places:
     """Rows and columns of a small superset of each row's `k` best finite scores.
 
     The k-th largest of the maxima of groups of columns cannot exceed the k-th largest score, and

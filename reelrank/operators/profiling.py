@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.cleaning import keep_titled
+from reelrank.operators.cleaning import titles_of
 from reelrank.operators.totals import most_rated, roll_up, top_rated
 from reelrank.sources.storage import materialize
 from reelrank.validation import require_at_least
@@ -62,7 +62,7 @@ def raw_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.expr("sum(rating) AS rating_sum"),
     )
     cells = materialize(cells, "movie-rating-counts")
-    titles = roll_up(keep_titled(cells, movies), "title")
+    titles = roll_up(cells.join(titles_of(movies), "item_id"), "title")
     unranked = ("bigint(NULL) AS rank", "n", "double(NULL) AS avg_rating")
     ranked = ("title AS label", "rank", "num_ratings AS n", "avg_rating")
 

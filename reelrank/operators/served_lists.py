@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIKE_THRESHOLD, LIST_LENGTH, MIN_RATINGS
-from reelrank.execution import as_lookup
 from reelrank.functions.ratings import is_like
+from reelrank.operators.joins import as_lookup
 from reelrank.operators.metrics import for_every_setting, mean_metrics, with_precision_recall
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.totals import rating_totals

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import HOLDOUT_SIZE, MIN_RATINGS
-from reelrank.execution import broadcast_if_small
+from reelrank.operators.joins import salted_join
 from reelrank.sources.storage import materialize, scratch_folder, write_measured, write_table
 
 
@@ -32,12 +32,11 @@ def support_core(
                 ends.groupBy("side", "id").agg(F.expr("count(*) AS degree")),
                 f"{scratch}/degrees-{step}",
                 weak=F.expr(f"count_if(NOT {enough})"),
-                strong=F.expr(f"count_if({enough})"),
                 links=F.expr("sum(degree) div 2"),
             )
             if not found["weak"]:
                 return materialize(degrees, "support-core")
-            links = rows_within(stored, broadcast_if_small(degrees.where(enough), found["strong"]))
+            links = rows_within(stored, degrees.where(enough))
             if 2 * found["links"] < stored_links:
                 stored, stored_links = write_table(links, f"{scratch}/links-{step}"), found["links"]
                 links = stored
@@ -48,5 +47,5 @@ def rows_within(rows: DataFrame, members: DataFrame) -> DataFrame:
     columns = rows.columns
     for side, column in (("movie", "item_id"), ("user", "user_id")):
         ids = members.where(f"side = '{side}'").selectExpr(f"id AS {column}")
-        rows = rows.join(ids, column, "left_semi")
+        rows = salted_join(rows, ids, column, "left_semi")
     return rows.select(*columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS
 from reelrank.functions.ratings import mean_rating
-from reelrank.operators.cleaning import keep_titled, with_release_dates
+from reelrank.operators.cleaning import titles_of, with_release_dates
 from reelrank.operators.ordering import top_n, top_per_group
 
 
@@ -36,7 +36,7 @@ def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
 
 def movie_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Totals of every rated movie that has a title."""
-    return keep_titled(rating_totals(ratings, "item_id"), movies)
+    return rating_totals(ratings, "item_id").join(titles_of(movies), "item_id")
 
 
 def title_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:

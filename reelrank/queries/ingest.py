@@ -8,12 +8,7 @@ from reelrank.execution import run_together
 from reelrank.operators import cleaning
 from reelrank.plans.deliveries import Catalog, CurrentRatings, DeliveredTable, MovieStats
 from reelrank.plans.ingest import clean_files, export_cleaned, load_files
-from reelrank.queries.inputs import (
-    CLEANED_COLUMNS,
-    DELIVERED_CTE,
-    RELEASE_DATE,
-    ratings_and_movies,
-)
+from reelrank.queries.inputs import CLEANED_COLUMNS, DELIVERED_CTE, RELEASE_DATE, ratings_and_movies
 from reelrank.sources.cleaned_csv import read_cleaned_csv
 from reelrank.sources.formats import ARCHIVE_FILES, MOVIE_FILES, RATING_FILES
 from reelrank.sources.replay import Replay, replay, unpack_lines
@@ -176,7 +171,7 @@ WITH issues(issue, num_rows) AS (
 SELECT *, num_rows / (SELECT greatest(count(*), 1) FROM ratings) AS share FROM issues"""
 
 
-def _absorb_rating_files(spark: SparkSession, data_dir: str, kind: type[DeliveredTable]) -> DataFrame:
+def _after_deliveries(spark: SparkSession, data_dir: str, kind: type[DeliveredTable]) -> DataFrame:
     """Start a table from the history, then merge the files in two runs over one growing inbox."""
     folder = new_folder(spark, "delivered")
     files, _ = run_together(
@@ -190,7 +185,7 @@ def _absorb_rating_files(spark: SparkSession, data_dir: str, kind: type[Delivere
 
 def upsert_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie after the daily files are merged in."""
-    return _absorb_rating_files(spark, data_dir, CurrentRatings)
+    return _after_deliveries(spark, data_dir, CurrentRatings)
 
 
 CURRENT_RATINGS_SQL = f"""
@@ -236,7 +231,7 @@ SELECT item_id, title, release_date_raw, 'kept' FROM movies ANTI JOIN last_lines
 
 def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count and mean per movie, brought up to date from the daily files alone."""
-    return _absorb_rating_files(spark, data_dir, MovieStats).drop("rating_sum")
+    return _after_deliveries(spark, data_dir, MovieStats).drop("rating_sum")
 
 
 REFRESHED_MOVIE_STATS_SQL = f"""

@@ -7,8 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.execution import run_together
+from reelrank.functions.ratings import is_like
 from reelrank.models.factor_model import RANKING_MODEL, RATING_MODEL, FactorModel
-from reelrank.operators.cleaning import keep_titled
+from reelrank.operators.cleaning import keep_clean, keep_titled
+from reelrank.operators.co_likes import user_likes
 from reelrank.operators.feedback import Feedback
 from reelrank.operators.split import Split, holdout_last_n
 from reelrank.sources.tables import read_table
@@ -29,7 +31,19 @@ def titled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`titled_rows` without the title."""
-    return titled_rows(spark, data_dir).drop("title")
+    return keep_clean(*ratings_and_movies(spark, data_dir))
+
+
+def titled_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `titled_rows` that are likes, filtered at the scan."""
+    ratings, movies = ratings_and_movies(spark, data_dir)
+    return keep_titled(ratings.where(is_like()), movies)
+
+
+def movie_fans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per titled movie and user who liked it."""
+    ratings, movies = ratings_and_movies(spark, data_dir)
+    return user_likes(keep_clean(ratings.where(is_like()), movies), "item_id")
 
 
 CLEAN_CTE = """

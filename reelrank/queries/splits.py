@@ -66,6 +66,18 @@ SELECT (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) A
        (SELECT held_out FROM example) AS example_test_rows"""
 
 
+def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's number of train and test rows."""
+    return standard_split(spark, data_dir).sizes("user_id")
+
+
+USER_SPLIT_SIZES_SQL = f"""
+WITH {SPLIT_CTE}
+SELECT user_id, count(*) FILTER (history <= 5 OR recency > 5) AS train_rows,
+       count(*) - train_rows AS test_rows
+FROM ordered GROUP BY user_id"""
+
+
 def split_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of cold starts, time ties and repeated pairs that could distort an evaluation."""
     return split.split_health(clean_rows(spark, data_dir))
@@ -95,6 +107,16 @@ def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_STATS_SQL = f"WITH {SPLIT_CTE} FROM train_stats"
 
 
+def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean train rating, on which a rating model is centred and to which it falls back."""
+    return standard_split(spark, data_dir).train_totals().select("num_ratings", "avg_rating")
+
+
+TRAIN_MEAN_SQL = f"""
+WITH {SPLIT_CTE}
+SELECT count(rating) AS num_ratings, avg(rating) AS avg_rating FROM train HAVING count(*) > 0"""
+
+
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dictionaries from train user and movie ids to dense indices."""
     dictionary = indexing.index_ids(standard_split(spark, data_dir).train_ids())

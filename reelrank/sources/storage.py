@@ -16,6 +16,8 @@ from reelrank.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list[OwnFolder]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach; only a local session may leave it unset."""
@@ -33,7 +35,24 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_root(spark), purpose).path
+    folder = OwnFolder(spark, shared_root(spark), purpose)
+    for made in _open_scopes:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Delete every `new_folder` that this process asks for during the block, when it ends.
+
+    Results are lazy and read from such folders, so write or collect them inside the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.remove()
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,7 +139,7 @@ class KeyedTable(_VersionedTable):
         changes = (
             self._scan(current[1:])
             .withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-            .withColumn("_newest", F.expr(f"max(_folder) OVER (PARTITION BY {','.join(self.keys)})"))
+            .withColumn("_newest", F.max("_folder").over(Window.partitionBy(*self.keys)))
             .where("_folder = _newest")
             .drop("_folder", "_newest")
         )

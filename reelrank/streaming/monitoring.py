@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelrank.defaults import HOLDOUT_SIZE, LIKE_THRESHOLD, LIST_LENGTH
 from reelrank.functions.dates import epoch_to_date
 from reelrank.functions.ratings import is_like, mean_rating
-from reelrank.operators.cleaning import RATING_COLUMNS, keep_titled
+from reelrank.operators.cleaning import RATING_COLUMNS, keep_clean
+from reelrank.operators.joins import as_lookup
 from reelrank.operators.served_lists import WEEK_SECONDS, like_times, likes_after_showings, showings
 from reelrank.operators.split import held_out, latest_rows
 from reelrank.sources.storage import scratch_folder, write_table
@@ -21,6 +22,11 @@ _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
     "rating_sum double"
 )
+_HIT_SCHEMA = (
+    "list_id bigint, item_id bigint, recommender string, user_id bigint, liked_epoch bigint"
+)
+# A showing has no `liked_epoch`; a like has no list, recommender or `served_epoch`.
+_EVENT_SCHEMA = f"{_HIT_SCHEMA}, served_epoch bigint"
 
 
 class DailyActivity(StreamJob):
@@ -77,8 +83,7 @@ class LatestRatings(StreamJob):
         return latest.select("user_id", "recency", "item_id", "rating", "ts_epoch")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        clean = keep_titled(batch, self.movies).select(*RATING_COLUMNS)
-        fresh = latest_rows(clean, self.n + 1)
+        fresh = latest_rows(keep_clean(batch.select(*RATING_COLUMNS), self.movies), self.n + 1)
         held = self.output.read(before=version).join(fresh, "user_id", "left_semi")
         self.output.commit(latest_rows(held.unionByName(fresh), self.n + 1), version)
 
@@ -103,12 +108,11 @@ class ListHits(StreamJob):
         likes = like_times(ratings, like_threshold)
         super().__init__(showings(lists, k).unionByName(likes, allowMissingColumns=True), folder)
         self.within = within
-        hit = "list_id bigint, item_id bigint, recommender string, user_id bigint, liked_epoch bigint"
-        self.events = AppendTable(self.spark, f"{folder}/events", f"{hit}, served_epoch bigint")
-        self.output = KeyedTable(self.spark, f"{folder}/hits", hit, ["list_id", "item_id"])
+        self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA)
+        self.output = KeyedTable(self.spark, f"{folder}/hits", _HIT_SCHEMA, ["list_id", "item_id"])
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        self.events.commit(batch.distinct(), version)
+        self.events.commit(batch, version)
         # A like bears on the showings of its own period and of the period before.
         periods = f"""explode(if(
             list_id IS NULL,
@@ -118,8 +122,9 @@ class ListHits(StreamJob):
         keys = ["user_id", "item_id", "period"]
         touched = self.events.read_version(version).selectExpr(*keys[:2], periods).distinct()
         events = self.events.read(before=version + 1).selectExpr("*", periods)
+        affected = events.join(as_lookup(touched), keys, "left_semi").drop("period").distinct()
         with scratch_folder(self.spark, "affected") as scratch:
-            affected = write_table(events.join(touched, keys, "left_semi").drop("period"), scratch)
+            affected = write_table(affected, scratch)
             shown = affected.where("list_id IS NOT NULL").drop("liked_epoch")
             likes = affected.where("list_id IS NULL").select("user_id", "item_id", "liked_epoch")
-            self.output.commit(likes_after_showings(shown, likes, self.within).distinct(), version)
+            self.output.commit(likes_after_showings(shown, likes, self.within), version)

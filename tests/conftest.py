@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from reelrank.execution import BROADCAST_LIMIT_SETTING
 from reelrank.session import get_session
 from tests import made_up
 
@@ -26,12 +25,9 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes for tables too large to broadcast."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(scope="session")

@@ -18,7 +18,7 @@ def ratings_table(spark, rows):
 
 def in_order(rows):
     def key(row):
-        return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+        return [(v is None, round(v, 7) if isinstance(v, float) else v) for v in row]
 
     return sorted(map(tuple, rows), key=key)
 

@@ -58,7 +58,8 @@ BROKEN_RATING_LINES = {
     "1\t2\t3\t1704067258000": "bad_time",
     "1\t2\t3\t4\u0085": "bad_time",
 }
-ODD_RATING_LINES = ["007\t0002\t3.5\t9999999999", "1\t2\t\t", "1\t2\t0\t0", "", *BROKEN_RATING_LINES]
+ODD_RATING_LINES = ["007\t0002\t3.5\t9999999999", "1\t2\t\t", "1\t2\t0\t0", ""]
+ODD_RATING_LINES += BROKEN_RATING_LINES
 
 ODD_MOVIE_LINES = [
     '2|"Quoted" \\ ÿ\x85 |31-Feb-1994|x',
@@ -91,7 +92,7 @@ ARCHIVE_LINES = [
     "",
 ]
 
-_DATES = ["04-FEB-1971", "4-feb-1971", "31-Feb-1994", "01-Jan-95", "1995-01-01", " 1-Jan-1995", None]
+_DATES = ["04-FEB-1971", "4-feb-1971", "31-Feb-1994", "01-Jan-95", "1995-01-01", " 1-Jan-1995"]
 _TITLES = [FRONT_PAGE_TITLE, FRONT_PAGE_TITLE, "NA", "na", "NA ", "", 'a,"b"\\', "a\r\nb", "𝔸", "ﬁ"]
 
 
@@ -130,14 +131,15 @@ def odd_tables():
         return pick([None, [], listed, listed, listed])
 
     def rating(user):
-        return user, pick([*movies, *movies[:8] * 4, None, 404]), pick([None, 0, 2, 4, 5, 10]), pick(times)
+        movie = pick([*movies, *movies[:8] * 4, None, 404])
+        return user, movie, pick([None, 0, 2, 4, 5, 10]), pick(times)
 
     def factors(ids):
         vectors = [[chance.randint(-4, 4) / 8 for _ in range(64)] for _ in range(9)] + [[0.0] * 64]
         return [(id_, pick([0.0, 0.25]), pick(vectors)) for id_ in [*ids[3:], 505]]
 
     def lines(texts):
-        return [(7 * place, f"day {place * 3 // len(texts)}.txt", text) for place, text in enumerate(texts)]
+        return [(7 * n, f"day {n * 3 // len(texts)}.txt", text) for n, text in enumerate(texts)]
 
     ratings = [rating(user) for user in users for _ in range(pick([1, 5, 6, 30, 40]))]
     ratings += [rating(1) for _ in range(600)] + [(2, 1, 5, None)] * 9 + [(80, 3, None, 5)] * 7
@@ -154,7 +156,7 @@ def odd_tables():
     delivered = rating_lines([rating(pick([1, 2, 3, 900])) for _ in range(120)] + ratings[::50])
     return {
         "ratings": ratings,
-        "movies": [(movie, title, pick(_DATES)) for movie, title in zip(movies, titles)],
+        "movies": [(movie, title, pick([None, *_DATES])) for movie, title in zip(movies, titles)],
         "rating_lines": lines(delivered + ODD_RATING_LINES + delivered[:9]),
         "movie_lines": lines([line.encode("latin-1") for line in MOVIE_LINES + ODD_MOVIE_LINES]),
         "archive_lines": lines(ARCHIVE_LINES * 2),

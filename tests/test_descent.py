@@ -29,7 +29,11 @@ def test_one_rating_step():
 def test_one_ranking_step():
     start = [[0.0, 0.1, 0.2], [-0.2, 0.3, -0.1], [0.1, -0.2, 0.4]]
     values, loss = after_pass(start, [[0, 1, 2]], [0], pairwise_loss, 0.05, 0.01)
-    expected = [[0, 0.114615, 0.185235], [-0.170569, 0.302783, -0.094084], [0.070619, -0.202833, 0.393934]]
+    expected = [
+        [0, 0.114615, 0.185235],
+        [-0.170569, 0.302783, -0.094084],
+        [0.070619, -0.202833, 0.393934],
+    ]
     assert loss == pytest.approx(np.log(1 + np.exp(0.35)))
     assert np.allclose(values, expected, atol=1e-6)
 

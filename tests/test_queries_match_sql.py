@@ -52,8 +52,10 @@ EQUIVALENT_SQL = {
     splits.holdout_last_five: splits.LABELLED_SPLIT_SQL,
     splits.holdout_in_file_order: splits.FILE_ORDER_SPLIT_SQL,
     splits.split_size_check: splits.SPLIT_SIZES_SQL,
+    splits.split_report: splits.USER_SPLIT_SIZES_SQL,
     splits.split_health_report: splits.SPLIT_HEALTH_SQL,
     splits.item_stats: splits.TRAIN_STATS_SQL,
+    splits.global_mean: splits.TRAIN_MEAN_SQL,
     splits.index_ids: splits.DENSE_INDICES_SQL,
     splits.encode_train_ratings: splits.ENCODED_TRAIN_SQL,
     splits.user_item_sets: splits.USER_ITEM_SETS_SQL,
@@ -61,6 +63,7 @@ EQUIVALENT_SQL = {
     scoring.predict_ratings: scoring.PREDICTIONS_SQL,
     scoring.stored_model_error: scoring.MODEL_ERROR_SQL,
     scoring.score_candidates_bpr: scoring.CANDIDATE_SCORES_SQL,
+    scoring.recommend_top_k: scoring.BEST_REQUESTED_SQL,
     scoring.exclude_rated_candidates: scoring.UNRATED_CANDIDATES_SQL,
     scoring.rank_requests_by_mf: scoring.REQUESTS_BY_PREDICTION_SQL,
     scoring.recommend_full_catalog: scoring.BEST_UNRATED_SQL,

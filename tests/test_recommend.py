@@ -14,6 +14,10 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 
 
+def model_of(spark, rows, kind, mean=0.0):
+    return FactorModel.from_parameters(local_table(spark, rows, PARAMETERS_SCHEMA), kind, mean)
+
+
 def random_case(spark, num_users, num_movies):
     """A model without any cluster structure, with tied movies and users who rated nearly all."""
     random = np.random.default_rng(5)
@@ -24,7 +28,7 @@ def random_case(spark, num_users, num_movies):
         for side, matrix in (("user", users), ("movie", movies))
         for number, values in enumerate(matrix.tolist())
     ]
-    model = FactorModel.from_parameters(local_table(spark, rows, PARAMETERS_SCHEMA), RANKING_MODEL)
+    model = model_of(spark, rows, RANKING_MODEL)
     is_rated = random.random((num_users, num_movies)) < 0.02
     is_rated[0], is_rated[1, 4:] = True, True
     rated = np.argwhere(is_rated).tolist() * 2 + [(2, None), (2, -1), (-1, 0)]
@@ -68,8 +72,9 @@ def test_approximate_lists_of_the_stored_model(spark, request, tables):
 
 
 def test_unknown_ids_fall_back_to_the_mean_and_rated_candidates_are_skipped(spark):
-    rows = [("user", 1, 0.5, [1.0, 2.0]), ("movie", 1, -0.25, [0.5, 1.0]), ("movie", 2, 9.0, [0.0, 0.0])]
-    model = FactorModel.from_parameters(local_table(spark, rows, PARAMETERS_SCHEMA), RATING_MODEL, 3.5)
+    rows = [("user", 1, 0.5, [1.0, 2.0]), ("movie", 1, -0.25, [0.5, 1.0])]
+    rows.append(("movie", 2, 9.0, [0.0, 0.0]))
+    model = model_of(spark, rows, RATING_MODEL, 3.5)
     candidates = local_table(spark, [(1, 9), (1, 8), (1, 2), (1, 1), (7, 2)], PAIR_SCHEMA)
     best = recommend_among(model, candidates, local_table(spark, [(1, 2)], PAIR_SCHEMA), k=2)
     assert rows_of(best) == [(1, 1, 1, 6.25), (1, 2, 8, 3.5), (7, 1, 2, 3.5)]
@@ -78,4 +83,4 @@ def test_unknown_ids_fall_back_to_the_mean_and_rated_candidates_are_skipped(spar
 def test_vectors_of_different_lengths_are_refused(spark):
     rows = [("user", 1, 0.0, [1.0, 2.0]), ("movie", 1, 0.0, [1.0])]
     with pytest.raises(ValueError, match="differ in length"):
-        FactorModel.from_parameters(local_table(spark, rows, PARAMETERS_SCHEMA), RATING_MODEL)
+        model_of(spark, rows, RATING_MODEL)

@@ -27,7 +27,8 @@ def movies_by_user(data_dir, source):
 
 def test_every_ordered_sample_is_equally_likely():
     users = np.arange(60_000)
-    samples = Counter(map(tuple, distinct_ranks(users, np.full(len(users), 5), 3, seed=1).T.tolist()))
+    ranks = distinct_ranks(users, np.full(len(users), 5), 3, seed=1)
+    samples = Counter(map(tuple, ranks.T.tolist()))
     assert_near_expectation(samples, dict.fromkeys(permutations(range(5), 3), 1000))
 
 
@@ -75,7 +76,8 @@ def test_triples_are_uniform_over_users_and_their_movies(spark, request, tables)
     triples = rows_of(splits.sample_bpr_triples(spark, data_dir))
     assert [row[0] for row in triples] == list(range(200_000 if liked else 0))
     assert all(good in liked[user] and bad not in liked[user] for _, user, good, bad in triples)
-    assert sum(a[1] == b[1] for a, b in zip(triples, triples[1:])) <= 2 * len(triples) / max(len(liked), 1)
+    same_user_again = sum(a[1] == b[1] for a, b in zip(triples, triples[1:]))
+    assert same_user_again <= 2 * len(triples) / max(len(liked), 1)
 
     expected = [Counter(), Counter(), Counter()]
     for user, movies in liked.items():
@@ -89,7 +91,8 @@ def test_draws_depend_on_the_seed_but_not_on_partitions_or_segments(spark, odd_d
     def drawn(feedback):
         model = PopularityModel.fit(feedback.catalog.rows, min_ratings=1)
         unseen = model.recommend_unseen(feedback.where("is_seen"))
-        return [*map(rows_of, (sample_candidates(feedback, 3), sample_triples(feedback, 5000), unseen))]
+        tables = sample_candidates(feedback, 3), sample_triples(feedback, 5000), unseen
+        return [rows_of(table) for table in tables]
 
     feedback = standard_feedback(spark, odd_dir)
     whole = drawn(feedback)

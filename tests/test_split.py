@@ -56,4 +56,5 @@ def test_row_numbers_are_gapless_across_partitions_and_restart_per_group(spark):
 def test_indices_map_back_to_the_same_rows(spark):
     rows = ratings_table(spark, [*CLEAN_RATINGS, (2**62, -5, None, None)])
     dictionary = index_ids(distinct_ids(rows))
-    assert rows_of(decode_ids(encode_ids(rows, dictionary), dictionary), *rows.columns) == rows_of(rows)
+    restored = decode_ids(encode_ids(rows, dictionary), dictionary)
+    assert rows_of(restored, *rows.columns) == rows_of(rows)

@@ -6,7 +6,13 @@ import pytest
 
 from reelrank.execution import local_table
 from reelrank.sources.filesystem import list_names
-from reelrank.sources.storage import materialize, scratch_folder, shared_root, write_table
+from reelrank.sources.storage import (
+    materialize,
+    removing_intermediates,
+    scratch_folder,
+    shared_root,
+    write_table,
+)
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from tests.helpers import rows_of
 
@@ -31,6 +37,14 @@ def test_scratch_folder_is_gone_afterwards(spark):
     assert not list_names(spark, folder)
 
 
+def test_only_the_intermediates_of_the_block_are_removed(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    before = list_names(spark, shared_root(spark))
+    with removing_intermediates():
+        assert materialize(earlier, "inside").count() == 3
+    assert list_names(spark, shared_root(spark)) == before and earlier.count() == 3
+
+
 def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []

@@ -58,10 +58,12 @@ def test_a_stored_batch_that_spark_repeats_is_not_stored_twice(spark, tmp_path):
 def test_online_updates_learn_and_survive_a_restart(spark, small_dir, tmp_path, monkeypatch):
     ratings, before = read_table(spark, small_dir, "ratings"), stored_rating_model(spark, small_dir)
     source = Replay.of_rows(ratings)
-    job = OnlineFactorUpdates(watch_rows(spark, source.inbox, RATINGS_SCHEMA), before, str(tmp_path))
+    stream = watch_rows(spark, source.inbox, RATINGS_SCHEMA)
+    job = OnlineFactorUpdates(stream, before, str(tmp_path))
     replay(job.catch_up, source)
 
-    old, new = (dict(rows_of(rating_error(m, ratings), "segment", "rmse")) for m in (before, job.model()))
+    old = dict(rows_of(rating_error(before, ratings), "segment", "rmse"))
+    new = dict(rows_of(rating_error(job.model(), ratings), "segment", "rmse"))
     assert new.keys() == {"known", "all"} and new["all"] < 0.9 * old["all"]
     assert np.isclose(job.model().global_mean, before.global_mean, atol=0.01)
     untouched = job.result().where("version = 0").drop("version")

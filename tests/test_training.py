@@ -23,7 +23,12 @@ from reelrank.operators.split import Split, holdout_last_n
 from reelrank.operators.totals import rating_totals
 from reelrank.plans.experiments import search_mf_settings
 from reelrank.queries import training
-from reelrank.queries.inputs import clean_rows, standard_feedback, standard_split, stored_rating_model
+from reelrank.queries.inputs import (
+    clean_rows,
+    standard_feedback,
+    standard_split,
+    stored_rating_model,
+)
 from reelrank.sources.tables import read_table
 from tests.helpers import parameters_of, ratings_table, rows_of, stop_at_marker
 from tests.made_up import CLEAN_RATINGS, clustered_ratings
@@ -138,8 +143,9 @@ def test_biases_equal_the_direct_solution(spark, odd_dir):
     rows = clean_rows(spark, odd_dir).union(island)
     rated = rows.where("rating IS NOT NULL").collect()
     fitted = rows_of(fit_biases(rating_totals(rows, "user_id", "item_id")))
-    ids = sorted({("user", row.user_id) for row in rated} | {("movie", row.item_id) for row in rated})
-    inputs = np.array([[key in (("user", r.user_id), ("movie", r.item_id)) for key in ids] for r in rated])
+    ends = [{("user", row.user_id), ("movie", row.item_id)} for row in rated]
+    ids = sorted(set().union(*ends))
+    inputs = np.array([[key in pair for key in ids] for pair in ends])
     stars, counts = np.array([row.rating for row in rated]), inputs.sum(axis=0)
     biases = ridge(inputs.astype(float), stars - stars.mean(), 0.1 * counts)
     assert [row[:3] for row in fitted] == [(*key, count) for key, count in zip(ids, counts)]
@@ -158,10 +164,12 @@ def test_folded_in_users_equal_the_direct_solution(spark, odd_dir, monkeypatch,
     assert fitted.keys() == examples.keys()
     for user, rows in examples.items():
         stars, movie_bias, factors = np.split(np.array(rows), [1, 2], axis=1)
-        inputs, targets = np.c_[np.ones(len(rows)), factors], (stars - movie_bias)[:, 0] - model.global_mean
+        inputs = np.c_[np.ones(len(rows)), factors]
+        targets = (stars - movie_bias)[:, 0] - model.global_mean
         solution = ridge(inputs, targets, np.full(65, 0.1 * len(rows)))
         rmse = np.sqrt(np.mean((targets - inputs @ solution) ** 2))
-        assert fitted[user] == pytest.approx((len(rows), solution[0], np.linalg.norm(solution[1:]), rmse))
+        expected = (len(rows), solution[0], np.linalg.norm(solution[1:]), rmse)
+        assert fitted[user] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("query", [training.fit_bias_baseline, training.fold_in_new_users])
