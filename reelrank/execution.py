@@ -28,12 +28,12 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
-def group_by_block(table: DataFrame, block: str, num_blocks: int) -> GroupedData:
-    """Group by a block number below `num_blocks`, dealing the blocks evenly to tasks.
+def group_by_block(table: DataFrame, block: str, num_tasks: int) -> GroupedData:
+    """Group by a block number from 0 upward, dealing the blocks to the tasks in turn.
 
     Hash partitioning would give some tasks several blocks and leave others idle.
     """
-    return table.repartitionById(min(num_blocks, MAX_TASKS), block).groupBy(block)
+    return table.repartitionById(min(num_tasks, MAX_TASKS), block).groupBy(block)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

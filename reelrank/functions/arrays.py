@@ -66,22 +66,8 @@ def budget_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
-def sum_rows(rows: np.ndarray, targets: np.ndarray, num_targets: int) -> np.ndarray:
-    """Add up matrix rows by target, in the order given."""
-    width = rows.shape[1]
-    sums = np.zeros(num_targets * width, rows.dtype)
-    # `add.at` is only fast in one dimension.
-    np.add.at(sums, (targets[:, None] * width + np.arange(width)).ravel(), rows.ravel())
-    return sums.reshape(num_targets, width)
-
-
-def to_blobs(rows: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """The bytes of consecutive runs of `rows`, one binary value per run."""
-    offsets = pa.array(np.r_[0, np.cumsum(lengths)] * rows[:1].nbytes, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(rows))]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def from_blobs(blobs: ArrowColumn, dtype: type) -> np.ndarray:
-    """The values in all binary values of a column, end to end and read-only."""
-    return np.frombuffer(b"".join(blob.as_buffer() for blob in blobs), dtype)
+def places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The places at which each distinct value occurs; both come in ascending order."""
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return dict(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.execution import group_by_block, task_count
-from reelrank.functions.arrays import from_matrix, run_starts, to_matrix
+from reelrank.functions.arrays import from_matrix, list_starts, to_matrix
 from reelrank.models.factor_model import FactorModel
-from reelrank.operators.joins import broadcast_if_small
+from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.sources.storage import materialize_counted
 
 EXAMPLES_PER_BLOCK = 200_000
@@ -39,7 +39,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, regularization: float
     target = F.col("rating") - F.lit(model.global_mean) - F.col("bias")
     # An equation is [1, movie factors, target] and stands for `weight` equal ones.
     equations = (
-        new.join(broadcast_if_small(heavy_users, num_examples // part_size), "user_id", "left")
+        new.join(as_lookup(heavy_users, num_examples // part_size), "user_id", "left")
         .join(broadcast_if_small(movies, model.num_movies, 4 * model.rank + 64), "item_id")
         .withColumn("terms", F.concat(F.lit([1.0]), "factors", F.array(target)))
         .selectExpr("user_id", "item_id", "spread", "copies", "copies AS weight", "terms")
@@ -60,20 +60,22 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, regularization: float
     )
 
 
-def _per_user(block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The block's users, their numbers of ratings, and their weighted equations."""
-    block = block.sort_by("user_id")
-    users = block["user_id"].to_numpy()
-    starts = run_starts(users)
-    weighted = to_matrix(block["terms"]) * np.sqrt(block["weight"].to_numpy())[:, None]
-    num_ratings = np.add.reduceat(block["copies"].to_numpy(), starts)
-    return users[starts], num_ratings, np.split(weighted, starts[1:])
+class _Systems:
+    """A block's weighted equations, sorted so that each user's are consecutive."""
+
+    def __init__(self, block: pa.Table) -> None:
+        block = block.sort_by("user_id")
+        self.users, self.sizes = np.unique(block["user_id"].to_numpy(), return_counts=True)
+        self.starts = list_starts(self.sizes)
+        self.num_ratings = np.add.reduceat(block["copies"].to_numpy(), self.starts)
+        self.equations = to_matrix(block["terms"]) * np.sqrt(block["weight"].to_numpy())[:, None]
 
 
 def _condense(block: pa.Table) -> pa.Table:
     """Replace each user's equations by their triangular QR factor, which has the same errors."""
-    condensed = []
-    for user, num_ratings, equations in zip(*_per_user(block)):
+    systems, condensed = _Systems(block), []
+    per_user = np.split(systems.equations, systems.starts[1:])
+    for user, num_ratings, equations in zip(systems.users, systems.num_ratings, per_user):
         triangle = np.linalg.qr(equations, mode="r")
         columns = {
             "user_id": np.full(len(triangle), user),
@@ -86,19 +88,31 @@ def _condense(block: pa.Table) -> pa.Table:
 
 
 def _solve(block: pa.Table, regularization: float) -> pa.Table:
-    users, num_ratings, systems = _per_user(block)
-    solutions, squared_errors = [], []
-    for count, equations in zip(num_ratings, systems):
-        inputs, targets = equations[:, :-1], equations[:, -1]
-        penalty = regularization * count * np.eye(inputs.shape[1])
-        solutions.append(np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ targets))
-        squared_errors.append(np.sum((targets - inputs @ solutions[-1]) ** 2))
-    fitted = np.array(solutions)
+    """Fit a block's users, all those with the same number of equations at once."""
+    systems = _Systems(block)
+    fitted = np.empty((len(systems.users), systems.equations.shape[1] - 1))
+    squared_errors = np.empty(len(fitted))
+    for size in np.unique(systems.sizes):
+        alike = systems.sizes == size
+        stacked = systems.equations[systems.starts[alike, None] + np.arange(size)]
+        inputs, targets = stacked[:, :, :-1], stacked[:, :, -1:]
+        solutions = _ridge(inputs, targets, regularization * systems.num_ratings[alike, None, None])
+        fitted[alike] = solutions[:, :, 0]
+        squared_errors[alike] = np.sum((targets - inputs @ solutions) ** 2, axis=(1, 2))
     columns = {
-        "user_id": users,
-        "num_ratings": num_ratings,
+        "user_id": systems.users,
+        "num_ratings": systems.num_ratings,
         "bias": fitted[:, 0],
         "factors": from_matrix(fitted[:, 1:]),
-        "rmse": np.sqrt(squared_errors / num_ratings),
+        "rmse": np.sqrt(squared_errors / systems.num_ratings),
     }
     return pa.table(columns)
+
+
+def _ridge(inputs: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Stacked ridge regressions, in the dual form if they have fewer equations than unknowns."""
+    _, equations, unknowns = inputs.shape
+    if equations < unknowns:
+        gram = inputs @ inputs.mT + penalties * np.eye(equations)
+        return inputs.mT @ np.linalg.solve(gram, targets)
+    return np.linalg.solve(inputs.mT @ inputs + penalties * np.eye(unknowns), inputs.mT @ targets)

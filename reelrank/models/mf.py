@@ -17,7 +17,7 @@ from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_par
 from reelrank.models.sgd import EVERY_EPOCH, SgdSettings, Shards, descend
 from reelrank.models.shard_descent import SHARD_SCHEMA, Gradient, pack_shard
 from reelrank.operators.indexing import distinct_ids
-from reelrank.operators.joins import broadcast_if_small
+from reelrank.operators.joins import as_lookup
 from reelrank.operators.ordering import cut_into_pieces
 from reelrank.operators.split import Split
 from reelrank.sources.storage import scratch_folder, write_measured
@@ -141,7 +141,7 @@ def _pack(counted: DataFrame, num_ratings: int, num_shards: int, mean: float) ->
     salt = "pmod(xxhash64(item_id, rating, piece), coalesce(spread, 1))"
     sharded = (
         cut_into_pieces(rated)
-        .join(broadcast_if_small(heavy_users, num_parts), "user_id", "left")
+        .join(as_lookup(heavy_users, num_parts), "user_id", "left")
         .withColumn("shard", F.expr(f"int(pmod(hash(user_id) + {salt}, {num_shards}))"))
         .select(*_EXAMPLE, "copies", "shard")
     )

@@ -14,23 +14,15 @@ one add up, and those of a hot one are averaged instead of overshooting.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.arrays import (
-    flat_values,
-    from_blobs,
-    from_matrix,
-    list_entries,
-    list_lengths,
-    sum_rows,
-    to_blobs,
-    to_matrix,
-)
+from reelrank.functions.arrays import from_matrix, places_by_value, to_matrix
 from reelrank.functions.randomness import hashed_integers
 
 # The kinds of parcel. An OWN parcel is the block itself; it rides along with one shard so that
@@ -38,12 +30,11 @@ from reelrank.functions.randomness import hashed_integers
 OWN, COPY, MOVE = "own", "copy", "move"
 TRAVEL_COLUMNS = ("bias pull", "factor pull", "bias progress", "factor progress")
 
-# `visits` and `loss` total the examples per epoch; each shard adds them to one of its moves.
 PARCEL_SCHEMA = (
     "kind string, side string, block int, shard int, ids binary, values binary, "
     "visits array<bigint>, loss array<double>"
 )
-_PARCEL_TYPES = {
+_ARROW_TYPES = {
     "kind": pa.string(),
     "side": pa.string(),
     "block": pa.int32(),
@@ -55,37 +46,45 @@ _PARCEL_TYPES = {
 }
 
 
-def block_of(ids: np.ndarray, side: str, num_shards: int) -> np.ndarray:
-    """The block of each id. There are as many user blocks as shards, then as many for movies."""
-    return hashed_integers(np.array(num_shards), ids) + (num_shards if side == "movie" else 0)
+class Parcel(NamedTuple):
+    """Some ids of one block with a row of values each, on their way to or from a shard.
 
+    `visits` and `loss` total the examples of each epoch. A shard adds its share to one of its
+    moves, and the block that receives it keeps the running totals.
+    """
 
-def parcels(count: int, **columns: Any) -> pa.Table:
-    """A table of parcels. A column is null if not given, and a single value applies to all."""
-    arrays = {}
-    for name, kind in _PARCEL_TYPES.items():
-        column = columns.get(name)
-        if column is None or np.isscalar(column):
-            column = [column] * count
-        arrays[name] = column if isinstance(column, pa.ChunkedArray) else pa.array(column, kind)
-    return pa.table(arrays)
+    kind: str
+    side: str
+    block: int
+    shard: int
+    ids: np.ndarray
+    values: np.ndarray
+    visits: Sequence[int] = ()
+    loss: Sequence[float] = ()
 
 
-def of_kind(arrived: pa.Table, kind: str) -> pa.Table:
-    """The parcels of one kind, in an order that does not depend on the shuffle."""
-    chosen = arrived.filter(pc.equal(arrived["kind"], kind))
-    return chosen.sort_by([("block", "ascending"), ("shard", "ascending")])
+def unpack(rows: pa.Table | pa.RecordBatch) -> list[Parcel]:
+    """The parcels in a table, read-only, in an order that does not depend on the shuffle."""
+    labels = rows.drop_columns(["ids", "values"]).to_pylist()
+    parcels = []
+    for label, id_bytes, value_bytes in zip(labels, rows["ids"], rows["values"]):
+        ids = np.frombuffer(id_bytes.as_buffer(), np.int64)
+        values = np.frombuffer(value_bytes.as_buffer(), np.float32).reshape(len(ids), -1)
+        parcels.append(Parcel(**label, ids=ids, values=values))
+    return sorted(parcels, key=lambda parcel: (parcel.block, parcel.shard))
 
 
-def num_ids(some_parcels: pa.Table) -> np.ndarray:
-    """How many ids each parcel holds."""
-    return pc.binary_length(some_parcels["ids"]).to_numpy() // np.dtype(np.int64).itemsize
+def pack(parcels: Sequence[Parcel]) -> pa.Table:
+    """The inverse of `unpack`."""
+    rows = [parcel._asdict() for parcel in parcels]
+    for row in rows:
+        row.update(ids=row["ids"].data.cast("B"), values=row["values"].data.cast("B"))
+    return pa.Table.from_pylist(rows, pa.schema(_ARROW_TYPES))
 
 
-def unpack(some_parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in one or more parcels, and their rows of values."""
-    ids = from_blobs(some_parcels["ids"], np.int64)
-    return ids, from_blobs(some_parcels["values"], np.float32).reshape(len(ids), -1)
+def block_of(ids: np.ndarray, side: str, num_shards: int) -> np.ndarray:
+    """The block of each id. There are as many user blocks as shards, then as many for movies."""
+    return hashed_integers(np.array(num_shards), ids) + (num_shards if side == "movie" else 0)
 
 
 def to_parcels(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[pa.RecordBatch]:
@@ -95,48 +94,52 @@ def to_parcels(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[p
             rows = batch.filter(pc.equal(batch["side"], side))
             ids = rows["id"].to_numpy()
             values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])].astype(np.float32)
-            homes = block_of(ids, side, num_shards)
-            order = np.argsort(homes)
-            blocks, sizes = np.unique(homes, return_counts=True)
-            packed = {"ids": to_blobs(ids[order], sizes), "values": to_blobs(values[order], sizes)}
-            pieces = parcels(len(blocks), kind=OWN, side=side, block=blocks, **packed)
-            yield from pieces.to_batches()
+            homes = places_by_value(block_of(ids, side, num_shards)).items()
+            pieces = [Parcel(OWN, side, block, 0, ids[at], values[at]) for block, at in homes]
+            yield from pack(pieces).to_batches()
 
 
 def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack blocks into parameter rows."""
     for batch in batches:
-        for place, side in enumerate(batch["side"]):
-            ids, values = unpack(batch.slice(place, 1))
-            vectors = {"bias": values[:, 0], "factors": from_matrix(values[:, 1:])}
-            yield pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, **vectors})
-
-
-def settle_block(arrived: pa.Table, requests: pa.Table, carrier: int) -> pa.Table:
-    """Merge the moves that have come back to a block, and hand out the copies requested next."""
-    ids, values = unpack(of_kind(arrived, OWN))
-    order = np.argsort(ids)
-    ids, values = ids[order], values[order]
-    moves = of_kind(arrived, MOVE)
-    if len(moves):
-        moved_ids, moved_by = unpack(moves)
-        values += merge_moves(sum_rows(moved_by, np.searchsorted(ids, moved_ids), len(ids)))
+        for block in unpack(batch):
+            columns = {
+                "side": pa.repeat(block.side, len(block.ids)),
+                "id": block.ids,
+                "bias": block.values[:, 0],
+                "factors": from_matrix(block.values[:, 1:]),
+            }
+            yield pa.record_batch(columns)
+
+
+def settle_block(
+    arrived: list[Parcel], requests: dict[int, bytes], num_shards: int
+) -> list[Parcel]:
+    """Merge the moves that have come back to a block, and hand out the copies requested next.
+
+    `requests` holds the packed ids that each shard wants.
+    """
+    pieces = [parcel for parcel in arrived if parcel.kind == OWN]
+    ids, order = np.unique(np.concatenate([piece.ids for piece in pieces]), return_index=True)
+    values = np.concatenate([piece.values for piece in pieces])[order]
+
+    summed = np.zeros((len(ids), values.shape[1] + len(TRAVEL_COLUMNS)), values.dtype)
+    for move in arrived:
+        if move.kind == MOVE:
+            summed[np.searchsorted(ids, move.ids)] += move.values
+    values += merge_moves(summed)
     if not np.isfinite(values).all():
         raise FloatingPointError("training diverged; lower the learning rate")
 
-    address = {name: arrived[name][0].as_py() for name in ("side", "block")}
-    totals = {name: [_add_lists(arrived[name])] for name in ("visits", "loss")}
-    packed = {"ids": [ids.tobytes()], "values": [values.tobytes()]}
-    own = parcels(1, kind=OWN, shard=carrier, **address, **packed, **totals)
-
-    sizes = num_ids(requests)
-    wanted = from_blobs(requests["ids"], np.int64)
-    packed = {
-        "ids": to_blobs(wanted, sizes),
-        "values": to_blobs(values[np.searchsorted(ids, wanted)], sizes),
-    }
-    copies = parcels(len(sizes), kind=COPY, shard=requests["requester"], **address, **packed)
-    return pa.concat_tables([own, copies])
+    side, block = pieces[0].side, pieces[0].block
+    visits = _add_by_place([parcel.visits for parcel in arrived])
+    loss = _add_by_place([parcel.loss for parcel in arrived])
+    leaving = [Parcel(OWN, side, block, block % num_shards, ids, values, visits, loss)]
+    for shard, packed_ids in requests.items():
+        wanted = np.frombuffer(packed_ids, np.int64)
+        copy = values.take(np.searchsorted(ids, wanted), axis=0)
+        leaving.append(Parcel(COPY, side, block, shard, wanted, copy))
+    return leaving
 
 
 def merge_moves(summed: np.ndarray) -> np.ndarray:
@@ -146,7 +149,5 @@ def merge_moves(summed: np.ndarray) -> np.ndarray:
     return np.c_[moves[:, 0] * scale[:, 0], moves[:, 1:] * scale[:, 1:]]
 
 
-def _add_lists(lists: pa.ChunkedArray) -> list[float]:
-    """Add lists place by place, in an order that does not depend on the shuffle."""
-    places, values = list_entries(list_lengths(lists))[1], flat_values(lists)
-    return [np.sort(values[places == place]).sum() for place in range(places.max(initial=-1) + 1)]
+def _add_by_place(lists: Sequence[Sequence[float]]) -> list[float]:
+    return [sum(entries) for entries in zip_longest(*lists, fillvalue=0)]

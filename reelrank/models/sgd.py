@@ -27,7 +27,14 @@ from reelrank.defaults import SEED
 from reelrank.execution import group_by_block
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
-from reelrank.models.parameter_blocks import PARCEL_SCHEMA, settle_block, to_parcels, to_rows
+from reelrank.models.parameter_blocks import (
+    PARCEL_SCHEMA,
+    pack,
+    settle_block,
+    to_parcels,
+    to_rows,
+    unpack,
+)
 from reelrank.models.shard_descent import Objective, descend_shard
 from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import Notes, VersionedFolder
@@ -142,8 +149,9 @@ def _run(
 
 
 def _settle(parcels: DataFrame, work: DataFrame, num_shards: int) -> DataFrame:
-    def settle(key: tuple[pa.Scalar, ...], arrived: pa.Table, requests: pa.Table) -> pa.Table:
-        return settle_block(arrived, requests, carrier=key[0].as_py() % num_shards)
+    def settle(arrived: pa.Table, requested: pa.Table) -> pa.Table:
+        wanted = dict(zip(requested["requester"].to_pylist(), requested["ids"].to_pylist()))
+        return pack(settle_block(unpack(arrived), wanted, num_shards))
 
     requests = work.selectExpr("shard AS requester", "inline(requests)")
     return (
@@ -161,10 +169,12 @@ def _visit(
     settings: SgdSettings,
     epoch: int,
 ) -> DataFrame:
-    steps = (objective, settings.learning_rate, settings.regularization, (settings.seed, epoch))
+    steps = (objective, settings.learning_rate, settings.regularization, settings.seed, epoch)
 
     def visit(arrived: pa.Table, shard: pa.Table) -> pa.Table:
-        return descend_shard(arrived, shard, *steps)
+        if not len(shard):
+            return arrived
+        return pack(descend_shard(unpack(arrived), shard.to_pylist()[0], *steps))
 
     return (
         group_by_block(copies, "shard", num_shards)

@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from reelrank.functions.arrays import list_entries, list_starts, run_starts, sum_rows, to_blobs
-from reelrank.models.parameter_blocks import (
-    COPY,
-    MOVE,
-    OWN,
-    block_of,
-    num_ids,
-    of_kind,
-    parcels,
-    unpack,
-)
+from reelrank.functions.arrays import list_entries, list_starts, places_by_value, run_starts
+from reelrank.models.parameter_blocks import COPY, MOVE, OWN, Parcel, block_of
 
 SHARD_SCHEMA = (
     "epoch int, shard int, requests array<struct<block: int, ids: binary>>, "
     "width int, examples binary, targets binary"
 )
+_REQUEST = pa.struct({"block": pa.int32(), "ids": pa.binary()})
 
 # Steps on one parameter cannot run side by side, so a busier one gets more copies in its shard.
 STEPS_PER_COPY = 128
@@ -60,57 +52,49 @@ def pack_shard(
     user_ids, user_places = np.unique(users, return_inverse=True)
     movie_ids, movie_places = np.unique(movies, return_inverse=True)
     homes = np.r_[block_of(user_ids, "user", num_shards), block_of(movie_ids, "movie", num_shards)]
-    order = np.argsort(homes, kind="stable")
-    places = np.c_[user_places, len(user_ids) + movie_places.reshape(movies.shape)]
-    blocks, sizes = np.unique(homes, return_counts=True)
-    wanted = to_blobs(np.r_[user_ids, movie_ids][order], sizes)
-    requests = pa.StructArray.from_arrays([blocks.astype(np.int32), wanted], ["block", "ids"])
+    blocks, ids = places_by_value(homes), np.r_[user_ids, movie_ids]
+    requests = [{"block": block, "ids": ids[at].tobytes()} for block, at in blocks.items()]
+    # The requested copies will lie end to end in order of block.
+    row_of = np.argsort(np.concatenate(list(blocks.values()))).astype(np.int32)
+    examples = row_of[np.c_[user_places, len(user_ids) + movie_places.reshape(movies.shape)]]
     columns = {
         "epoch": pa.array([epoch], pa.int32()),
         "shard": pa.array([shard], pa.int32()),
-        "requests": pa.ListArray.from_arrays([0, len(requests)], requests),
-        "width": pa.array([places.shape[1]], pa.int32()),
-        "examples": [np.argsort(order).astype(np.int32)[places].tobytes()],
+        "requests": pa.array([requests], pa.list_(_REQUEST)),
+        "width": pa.array([examples.shape[1]], pa.int32()),
+        "examples": [examples.tobytes()],
         "targets": [b"" if targets is None else targets.astype(np.float32).tobytes()],
     }
     return pa.table(columns)
 
 
 def descend_shard(
-    arrived: pa.Table,
-    shard: pa.Table,
+    arrived: list[Parcel],
+    shard: dict[str, Any],
     objective: Objective,
     rate: float,
     regularization: float,
-    seed_and_epoch: tuple[int, int],
-) -> pa.Table:
-    """Visit a shard's examples in a fresh random order, and return its copies' moves as parcels."""
-    if not len(shard):
-        return arrived
-    packed, copies = shard.to_pylist()[0], of_kind(arrived, COPY)
-    random = np.random.default_rng([*seed_and_epoch, packed["shard"]])
-    examples = np.frombuffer(packed["examples"], np.int32).reshape(-1, packed["width"])
-    targets = np.resize(np.frombuffer(packed["targets"], np.float32), len(examples))
+    seed: int,
+    epoch: int,
+) -> list[Parcel]:
+    """Visit a packed shard's examples in a fresh random order, turning its copies into moves."""
+    random = np.random.default_rng([seed, epoch, shard["shard"]])
+    examples = np.frombuffer(shard["examples"], np.int32).reshape(-1, shard["width"])
+    targets = np.resize(np.frombuffer(shard["targets"], np.float32), len(examples))
     order = random.permutation(len(examples))
-    examples, targets = examples.take(order, axis=0), targets[order]
-
-    ids, start = unpack(copies)
-    examples, originals = _spread_busy_rows(examples, random)
-    start = np.r_[start, start[originals]]
-    moves, loss = sequential_pass(start, examples, targets, objective, rate, regularization)
-    busy, owners = np.unique(originals, return_inverse=True)
-    moves[busy] += sum_rows(moves[len(ids) :], owners, len(busy))
-
-    earlier_epochs, other_parcels = [0] * (seed_and_epoch[1] - 1), [None] * (len(copies) - 1)
-    returned = parcels(
-        len(copies),
-        kind=MOVE,
-        **{name: copies[name] for name in ("side", "block", "shard", "ids")},
-        values=to_blobs(moves[: len(ids)], num_ids(copies)),
-        visits=[[*earlier_epochs, len(examples)], *other_parcels],
-        loss=[[*earlier_epochs, loss], *other_parcels],
-    )
-    return pa.concat_tables([returned, of_kind(arrived, OWN).cast(returned.schema)])
+    examples, originals = _spread_busy_rows(examples.take(order, axis=0), random)
+
+    copies = [parcel for parcel in arrived if parcel.kind == COPY]
+    start = np.concatenate([copy.values for copy in copies])
+    start = np.concatenate([start, start[originals]])
+    moves, loss = sequential_pass(start, examples, targets[order], objective, rate, regularization)
+    *parts, of_extra_rows = np.split(moves, np.cumsum([len(copy.ids) for copy in copies]))
+    np.add.at(moves, originals, of_extra_rows)
+
+    first, *others = (copy._replace(kind=MOVE, values=part) for copy, part in zip(copies, parts))
+    earlier_epochs = [0] * (epoch - 1)
+    first = first._replace(visits=[*earlier_epochs, len(examples)], loss=[*earlier_epochs, loss])
+    return [first, *others, *(parcel for parcel in arrived if parcel.kind == OWN)]
 
 
 def _spread_busy_rows(
@@ -118,9 +102,12 @@ def _spread_busy_rows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Deal the uses of busy rows to extra rows at the end; also returns whose copy each is."""
     extra = (np.bincount(examples.ravel()) - 1) // STEPS_PER_COPY
-    chosen = random.integers(extra[examples] + 1)
-    extra_row = len(extra) + list_starts(extra)[examples] + chosen - 1
-    return np.where(chosen, extra_row, examples), list_entries(extra)[0]
+    uses = examples.flatten()
+    busy = np.flatnonzero((extra > 0)[uses])
+    chosen = random.integers(extra[uses[busy]] + 1)
+    extra_rows = len(extra) + list_starts(extra)[uses[busy]] + chosen - 1
+    uses[busy] = np.where(chosen, extra_rows, uses[busy])
+    return uses.reshape(examples.shape), list_entries(extra)[0]
 
 
 def sequential_pass(

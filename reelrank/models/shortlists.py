@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, SEED
-from reelrank.execution import local_table
+from reelrank.execution import local_table, task_count
 from reelrank.functions.arrays import list_starts, to_matrix
 from reelrank.functions.randomness import hashed_integers, hashed_uniform
 from reelrank.models.factor_model import FactorModel
@@ -124,7 +124,8 @@ def _best_of_shortlists(
 
     users = model.side("user").join(excluded, "id", "left")
     queries = users.withColumn("cell", cell_of("id", "factors"))
-    best = match_within_cells(queries, targets, int(num_cells.sum()), k)
+    num_tasks = task_count(spark, model.num_users, VECTORS_PER_BLOCK)
+    best = match_within_cells(queries, targets, num_tasks, k)
     return best.toDF(*RECOMMENDATION_COLUMNS)
 
 

@@ -85,7 +85,7 @@ def best_matches(
 
 
 def match_within_cells(
-    queries: DataFrame, targets: DataFrame, num_cells: int, k: int, cosine: bool = False
+    queries: DataFrame, targets: DataFrame, num_tasks: int, k: int, cosine: bool = False
 ) -> DataFrame:
     """`best_matches` among rows that share a `cell`; queries carry an `excluded` array."""
 
@@ -95,8 +95,8 @@ def match_within_cells(
     left = queries.select("cell", "id", "factors", "excluded")
     right = targets.selectExpr("cell", "id AS target_id", "bias", "factors AS vector")
     found = (
-        group_by_block(left, "cell", num_cells)
-        .cogroup(group_by_block(right, "cell", num_cells))
+        group_by_block(left, "cell", num_tasks)
+        .cogroup(group_by_block(right, "cell", num_tasks))
         .applyInArrow(match, "query_id bigint, target_id bigint, score double")
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)

@@ -8,6 +8,7 @@ repeats a version, as a restarted stream does, finds the marker and writes nothi
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -125,28 +126,26 @@ class KeyedTable(_VersionedTable):
         latest = self.latest_version()
         version = self.next_version() if version is None else version
         if latest is not None and self._span(version) > self._span(latest):
-            rows = self._replace(self.read(), rows)
+            rows = rows.to(self.schema)
+            rows = self.read().join(rows, self.keys, "left_anti").unionByName(rows)
         super().commit(rows, version, **notes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version `before`."""
         folders = self._folders_before(before)
         span = self._span(max(folders, default=0))
-        current = [path for version, path in folders.items() if self._span(version) == span]
-        if len(current) < 2:
-            return self._scan(current)
-        # Folder names start with the padded version number, so the greatest is the newest.
-        changes = (
-            self._scan(current[1:])
-            .withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-            .withColumn("_newest", F.max("_folder").over(Window.partitionBy(*self.keys)))
-            .where("_folder = _newest")
-            .drop("_folder", "_newest")
+        current = [version for version in folders if self._span(version) == span]
+        full_copy = self._scan([folders[version] for version in current[:1]])
+        changes = [self._scan([folders[v]]).withColumn("_version", F.lit(v)) for v in current[1:]]
+        if not changes:
+            return full_copy
+        changed = reduce(DataFrame.union, changes)
+        newest = (
+            changed.withColumn("_newest", F.max("_version").over(Window.partitionBy(self.keys)))
+            .where("_version = _newest")
+            .drop("_version", "_newest")
         )
-        return self._replace(self._scan(current[:1]), changes)
+        return full_copy.join(changed, self.keys, "left_anti").unionByName(newest)
 
     def _span(self, version: int) -> int:
         return version // self.FULL_COPY_EVERY
-
-    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, self.keys, "left_anti").unionByName(changes)

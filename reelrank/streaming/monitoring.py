@@ -83,8 +83,9 @@ class LatestRatings(StreamJob):
         return latest.select("user_id", "recency", "item_id", "rating", "ts_epoch")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        fresh = latest_rows(keep_clean(batch.select(*RATING_COLUMNS), self.movies), self.n + 1)
-        held = self.output.read(before=version).join(fresh, "user_id", "left_semi")
+        fresh = keep_clean(batch.select(*RATING_COLUMNS), self.movies)
+        users = fresh.select("user_id").distinct()
+        held = self.output.read(before=version).join(users, "user_id", "left_semi").drop("recency")
         self.output.commit(latest_rows(held.unionByName(fresh), self.n + 1), version)
 
 
@@ -112,7 +113,7 @@ class ListHits(StreamJob):
         self.output = KeyedTable(self.spark, f"{folder}/hits", _HIT_SCHEMA, ["list_id", "item_id"])
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        self.events.commit(batch, version)
+        self.events.commit(batch.distinct(), version)
         # A like bears on the showings of its own period and of the period before.
         periods = f"""explode(if(
             list_id IS NULL,
