@@ -102,7 +102,7 @@ def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
     """
     user, movie = values[:, 0], values[:, 1]
     product = np.einsum("ij,ij->i", user[:, 1:], movie[:, 1:])
-    error = targets - user[:, 0] - movie[:, 0] - product
+    error = targets.ravel() - user[:, 0] - movie[:, 0] - product
     slopes = values[:, ::-1].copy()
     slopes[:, :, 0] = 1
     return Gradient(error**2, error, 1.0, slopes, product[:, None])

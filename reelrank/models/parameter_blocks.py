@@ -1,8 +1,4 @@
-"""Blocks of parameters in `sgd`, and the parcels that carry them to the shards and back.
-
-A parameter is a row of float32 values: its bias, then its factors. Parameters travel in
-parcels, one per block and shard, with ids and values packed into binary columns; Spark would
-otherwise spend far longer converting single vectors than SGD spends on them.
+"""What a task does with blocks of parameters in `sgd`: merge moves and hand out copies.
 
 Copies of a parameter that start from the same value are merged by how far each has come. SGD
 steps of total `pull` (learning rate times curvature, summed over the steps) close the share
@@ -15,8 +11,7 @@ one add up, and those of a hot one are averaged instead of overshooting.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import zip_longest
-from typing import NamedTuple
+from itertools import groupby, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -24,129 +19,88 @@ import pyarrow.compute as pc
 
 from reelrank.functions.arrays import from_matrix, places_by_value, to_matrix
 from reelrank.functions.randomness import hashed_integers
+from reelrank.models.parcels import (
+    BLOCK,
+    COPY,
+    EXAMPLES,
+    MOVE,
+    REQUEST,
+    Parcel,
+    of_kind,
+    pack,
+    unpack,
+)
 
-# The kinds of parcel. An OWN parcel is the block itself; it rides along with one shard so that
-# an epoch is a plain chain of shuffles. A MOVE has the TRAVEL_COLUMNS after each row's values.
-OWN, COPY, MOVE = "own", "copy", "move"
+# In a move, these follow the change of each parameter's bias and factors.
 TRAVEL_COLUMNS = ("bias pull", "factor pull", "bias progress", "factor progress")
 
-PARCEL_SCHEMA = (
-    "kind string, side string, block int, shard int, ids binary, values binary, "
-    "visits array<bigint>, loss array<double>"
-)
-_ARROW_TYPES = {
-    "kind": pa.string(),
-    "side": pa.string(),
-    "block": pa.int32(),
-    "shard": pa.int32(),
-    "ids": pa.binary(),
-    "values": pa.binary(),
-    "visits": pa.list_(pa.int64()),
-    "loss": pa.list_(pa.float64()),
-}
-
-
-class Parcel(NamedTuple):
-    """Some ids of one block with a row of values each, on their way to or from a shard.
-
-    `visits` and `loss` total the examples of each epoch. A shard adds its share to one of its
-    moves, and the block that receives it keeps the running totals.
-    """
-
-    kind: str
-    side: str
-    block: int
-    shard: int
-    ids: np.ndarray
-    values: np.ndarray
-    visits: Sequence[int] = ()
-    loss: Sequence[float] = ()
-
-
-def unpack(rows: pa.Table | pa.RecordBatch) -> list[Parcel]:
-    """The parcels in a table, read-only, in an order that does not depend on the shuffle."""
-    labels = rows.drop_columns(["ids", "values"]).to_pylist()
-    parcels = []
-    for label, id_bytes, value_bytes in zip(labels, rows["ids"], rows["values"]):
-        ids = np.frombuffer(id_bytes.as_buffer(), np.int64)
-        values = np.frombuffer(value_bytes.as_buffer(), np.float32).reshape(len(ids), -1)
-        parcels.append(Parcel(**label, ids=ids, values=values))
-    return sorted(parcels, key=lambda parcel: (parcel.block, parcel.shard))
-
-
-def pack(parcels: Sequence[Parcel]) -> pa.Table:
-    """The inverse of `unpack`."""
-    rows = [parcel._asdict() for parcel in parcels]
-    for row in rows:
-        row.update(ids=row["ids"].data.cast("B"), values=row["values"].data.cast("B"))
-    return pa.Table.from_pylist(rows, pa.schema(_ARROW_TYPES))
-
-
-def block_of(ids: np.ndarray, side: str, num_shards: int) -> np.ndarray:
+
+def block_of(ids: np.ndarray, is_movie: np.ndarray | bool, num_shards: int) -> np.ndarray:
     """The block of each id. There are as many user blocks as shards, then as many for movies."""
-    return hashed_integers(np.array(num_shards), ids) + (num_shards if side == "movie" else 0)
+    return hashed_integers(np.array(num_shards), ids) + num_shards * is_movie
 
 
-def to_parcels(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[pa.RecordBatch]:
+def to_blocks(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[pa.RecordBatch]:
     """Pack parameter rows into pieces of their blocks."""
-    for batch in batches:
-        for side in batch["side"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["side"], side))
-            ids = rows["id"].to_numpy()
-            values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])].astype(np.float32)
-            homes = places_by_value(block_of(ids, side, num_shards)).items()
-            pieces = [Parcel(OWN, side, block, 0, ids[at], values[at]) for block, at in homes]
-            yield from pack(pieces).to_batches()
+    for rows in batches:
+        ids, is_movie = rows["id"].to_numpy(), np.asarray(pc.equal(rows["side"], "movie"))
+        values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])].astype(np.float32)
+        homes = places_by_value(block_of(ids, is_movie, num_shards))
+        yield from pack(Parcel(BLOCK, block, 0, ids[at], values[at]) for block, at in homes.items())
 
 
-def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def to_rows(batches: Iterator[pa.RecordBatch], num_shards: int) -> Iterator[pa.RecordBatch]:
     """Unpack blocks into parameter rows."""
     for batch in batches:
-        for block in unpack(batch):
+        for parcel in unpack([batch]):
+            side = "user" if parcel.block < num_shards else "movie"
             columns = {
-                "side": pa.repeat(block.side, len(block.ids)),
-                "id": block.ids,
-                "bias": block.values[:, 0],
-                "factors": from_matrix(block.values[:, 1:]),
+                "side": pa.repeat(side, len(parcel.ids)),
+                "id": parcel.ids,
+                "bias": parcel.values[:, 0],
+                "factors": from_matrix(parcel.values[:, 1:]),
             }
             yield pa.record_batch(columns)
 
 
-def settle_block(
-    arrived: list[Parcel], requests: dict[int, bytes], num_shards: int
-) -> list[Parcel]:
-    """Merge the moves that have come back to a block, and hand out the copies requested next.
+def settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bring a task's blocks up to date and answer the requests to them; examples pass through."""
+    arrived = unpack(batches)
+    yield from pack(of_kind(arrived, EXAMPLES))
+    addressed = (parcel for parcel in arrived if parcel.kind != EXAMPLES)
+    for _, group in groupby(addressed, lambda parcel: parcel.block):
+        parcels = list(group)
+        block = _updated_block(parcels)
+        yield from pack([block, *(_answer(block, asked) for asked in of_kind(parcels, REQUEST))])
+
+
+def merge_moves(summed: np.ndarray) -> np.ndarray:
+    """Each parameter's move, from the sums of its copies' moves and TRAVEL_COLUMNS."""
+    moves, pull, progress = np.split(summed, [-len(TRAVEL_COLUMNS), -2], axis=1)
+    scale = -np.expm1(-pull) / np.maximum(progress, np.finfo(np.float32).tiny)
+    return np.c_[moves[:, 0] * scale[:, 0], moves[:, 1:] * scale[:, 1:]]
+
 
-    `requests` holds the packed ids that each shard wants.
-    """
-    pieces = [parcel for parcel in arrived if parcel.kind == OWN]
+def _updated_block(parcels: list[Parcel]) -> Parcel:
+    pieces = of_kind(parcels, BLOCK)
     ids, order = np.unique(np.concatenate([piece.ids for piece in pieces]), return_index=True)
     values = np.concatenate([piece.values for piece in pieces])[order]
 
     summed = np.zeros((len(ids), values.shape[1] + len(TRAVEL_COLUMNS)), values.dtype)
-    for move in arrived:
-        if move.kind == MOVE:
-            summed[np.searchsorted(ids, move.ids)] += move.values
+    for move in of_kind(parcels, MOVE):
+        summed[np.searchsorted(ids, move.ids)] += move.values
     values += merge_moves(summed)
     if not np.isfinite(values).all():
         raise FloatingPointError("training diverged; lower the learning rate")
 
-    side, block = pieces[0].side, pieces[0].block
-    visits = _add_by_place([parcel.visits for parcel in arrived])
-    loss = _add_by_place([parcel.loss for parcel in arrived])
-    leaving = [Parcel(OWN, side, block, block % num_shards, ids, values, visits, loss)]
-    for shard, packed_ids in requests.items():
-        wanted = np.frombuffer(packed_ids, np.int64)
-        copy = values.take(np.searchsorted(ids, wanted), axis=0)
-        leaving.append(Parcel(COPY, side, block, shard, wanted, copy))
-    return leaving
+    visits = _add_by_place([parcel.visits for parcel in parcels])
+    loss = _add_by_place([parcel.loss for parcel in parcels])
+    return Parcel(BLOCK, pieces[0].block, pieces[0].block, ids, values, visits, loss)
 
 
-def merge_moves(summed: np.ndarray) -> np.ndarray:
-    """Each parameter's move, from the sums of its copies' moves and TRAVEL_COLUMNS."""
-    moves, pull, progress = np.split(summed, [-len(TRAVEL_COLUMNS), -2], axis=1)
-    scale = -np.expm1(-pull) / np.maximum(progress, np.finfo(np.float32).tiny)
-    return np.c_[moves[:, 0] * scale[:, 0], moves[:, 1:] * scale[:, 1:]]
+def _answer(block: Parcel, request: Parcel) -> Parcel:
+    values = block.values.take(np.searchsorted(block.ids, request.ids), axis=0)
+    return request._replace(kind=COPY, values=values)
 
 
 def _add_by_place(lists: Sequence[Sequence[float]]) -> list[float]:

@@ -1,0 +1,81 @@
+"""The rows that `sgd` shuffles: parcels of ids and values between a block and a shard.
+
+Arrays are packed into binary columns, because Spark would spend far longer converting and
+shuffling single vectors than SGD spends on them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+# The kinds of parcel, and what their `ids` and `values` hold.
+BLOCK = "block"  # parameters at home: their ids, and for each its bias followed by its factors
+REQUEST = "request"  # the ids that a shard needs from a block
+COPY = "copy"  # the requested parameters
+MOVE = "move"  # how the shard has moved them
+EXAMPLES = "examples"  # per example, the places of its parameters in the shard, and its target
+
+PARCEL_SCHEMA = (
+    "kind string, block int, shard int, size int, ids binary, values binary, "
+    "visits array<bigint>, loss array<double>"
+)
+_ARROW_TYPES = {
+    "kind": pa.string(),
+    "block": pa.int32(),
+    "shard": pa.int32(),
+    "size": pa.int32(),
+    "ids": pa.binary(),
+    "values": pa.binary(),
+    "visits": pa.list_(pa.int64()),
+    "loss": pa.list_(pa.float64()),
+}
+
+
+class Parcel(NamedTuple):
+    """`ids` with one row of float32 `values` each, addressed to a block and to a shard.
+
+    `visits` and `loss` total the examples of each epoch. A shard adds its share to one of its
+    moves, and the block that receives it keeps the running totals.
+    """
+
+    kind: str
+    block: int
+    shard: int
+    ids: np.ndarray
+    values: np.ndarray = np.empty(0, np.float32)
+    visits: Sequence[int] = ()
+    loss: Sequence[float] = ()
+
+
+def of_kind(parcels: Iterable[Parcel], kind: str) -> list[Parcel]:
+    """The parcels of one kind, in the order given."""
+    return [parcel for parcel in parcels if parcel.kind == kind]
+
+
+def pack(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
+    """Parcels as rows of PARCEL_SCHEMA."""
+    rows = []
+    for parcel in parcels:
+        ids, values = (array.ravel().view(np.uint8).data for array in (parcel.ids, parcel.values))
+        rows.append({**parcel._asdict(), "size": len(parcel.ids), "ids": ids, "values": values})
+    return iter(pa.Table.from_pylist(rows, pa.schema(_ARROW_TYPES)).to_batches())
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> list[Parcel]:
+    """The parcels in some rows, read-only, in an order that does not depend on the shuffle."""
+    parcels = []
+    for batch in batches:
+        labels = batch.drop_columns(["ids", "values"]).to_pylist()
+        for label, id_bytes, value_bytes in zip(labels, batch["ids"], batch["values"]):
+            size = label.pop("size")
+            if label["kind"] == EXAMPLES:
+                ids = np.frombuffer(id_bytes.as_buffer(), np.int32).reshape(size, -1)
+            else:
+                ids = np.frombuffer(id_bytes.as_buffer(), np.int64)
+            values = np.frombuffer(value_bytes.as_buffer(), np.float32).reshape(size, -1)
+            parcels.append(Parcel(**label, ids=ids, values=values))
+    return sorted(parcels, key=lambda parcel: (parcel.block, parcel.shard))

@@ -7,34 +7,29 @@ An epoch is then two shuffles:
    sequential SGD on that copy (`shard_descent`).
 2. Each shard sends its moves back, and the block merges them (`parameter_blocks`).
 
+Both steps pass on what is meant for the other, so epochs form a plain chain without joins.
 No task and no collected result ever holds the whole model, a user or movie with a third of all
 examples is simply present in more shards, and the number of shuffles per epoch does not grow
-with the cluster. The shards follow from the data alone, so neither does the result.
+with the cluster. The shards follow from the data alone, so every cluster gives the same result.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
-from reelrank.execution import group_by_block
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
-from reelrank.models.parameter_blocks import (
-    PARCEL_SCHEMA,
-    pack,
-    settle_block,
-    to_parcels,
-    to_rows,
-    unpack,
-)
+from reelrank.models.parameter_blocks import settle_blocks, to_blocks, to_rows
+from reelrank.models.parcels import PARCEL_SCHEMA
 from reelrank.models.shard_descent import Objective, descend_shard
 from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import Notes, VersionedFolder
@@ -44,6 +39,8 @@ logger = logging.getLogger(__name__)
 
 EVERY_EPOCH = 0
 _SHARD_STEP = 8
+# Below this many examples, a shard costs more to schedule than to train.
+_SMALLEST_SHARD = 25_000
 # A fit that need not be resumable writes its state this often, just to cut the lineage.
 _EPOCHS_PER_WRITE = 5
 
@@ -67,7 +64,9 @@ class SgdSettings:
 
     def num_shards(self, num_examples: int) -> int:
         """Enough shards for one epoch's examples, in steps that fill common machines evenly."""
-        return _SHARD_STEP * max(1, math.ceil(num_examples / _SHARD_STEP / self.examples_per_shard))
+        steps = math.ceil(num_examples / self.examples_per_shard / _SHARD_STEP)
+        worthwhile = math.ceil(num_examples / min(_SMALLEST_SHARD, self.examples_per_shard))
+        return max(2, min(steps * _SHARD_STEP, worthwhile))
 
 
 class Shards(NamedTuple):
@@ -91,8 +90,9 @@ class Shards(NamedTuple):
         return cls(rows, count, **measured)
 
     def of_epoch(self, epoch: int) -> DataFrame:
-        """The shards to visit in one epoch."""
-        return self.rows.where(f"epoch = {EVERY_EPOCH if self.same_every_epoch else epoch}")
+        """The requests and examples of one epoch."""
+        stored_as = EVERY_EPOCH if self.same_every_epoch else epoch
+        return self.rows.where(f"epoch = {stored_as}").drop("epoch")
 
 
 def descend(
@@ -115,15 +115,15 @@ def descend(
         if notes["identity"] != identity:
             raise ValueError(f"{progress_dir} holds progress of other settings or training data")
     else:
-        num_shards = shards.count
-        state = start.mapInArrow(lambda batches: to_parcels(batches, num_shards), PARCEL_SCHEMA)
+        state = start.mapInArrow(partial(to_blocks, num_shards=shards.count), PARCEL_SCHEMA)
         notes = {"identity": identity, "history": []}
 
     def run_and_write(folder: str) -> Notes:
         nonlocal state, notes
         first = len(notes["history"]) + 1
         epochs = range(first, settings.epochs + 1)[: 1 if progress_dir else _EPOCHS_PER_WRITE]
-        state, measured = _write(_run(state, shards, objective, settings, epochs), folder, epochs)
+        blocks = _run(state, shards, objective, settings, epochs)
+        state, measured = _write(blocks, shards.count, folder, epochs)
         notes = {**notes, **measured, "history": notes["history"] + measured["history"]}
         return notes
 
@@ -133,7 +133,7 @@ def descend(
         if superseded:
             superseded.remove()
         superseded = written
-    parameters = state.mapInArrow(to_rows, PARAMETERS_SCHEMA)
+    parameters = state.mapInArrow(partial(to_rows, num_shards=shards.count), PARAMETERS_SCHEMA)
     return {"parameters": parameters, "settings": notes.pop("identity")["settings"], **notes}
 
 
@@ -141,53 +141,25 @@ def _run(
     parcels: DataFrame, shards: Shards, objective: Objective, settings: SgdSettings, epochs: range
 ) -> DataFrame:
     """The blocks after some epochs, as one plan."""
-    for epoch in epochs:
-        work = shards.of_epoch(epoch)
-        copies = _settle(parcels, work, shards.count)
-        parcels = _visit(copies, work, shards.count, objective, settings, epoch)
-    return _settle(parcels, shards.rows.limit(0), shards.count)
-
-
-def _settle(parcels: DataFrame, work: DataFrame, num_shards: int) -> DataFrame:
-    def settle(arrived: pa.Table, requested: pa.Table) -> pa.Table:
-        wanted = dict(zip(requested["requester"].to_pylist(), requested["ids"].to_pylist()))
-        return pack(settle_block(unpack(arrived), wanted, num_shards))
-
-    requests = work.selectExpr("shard AS requester", "inline(requests)")
-    return (
-        group_by_block(parcels, "block", num_shards)
-        .cogroup(group_by_block(requests, "block", num_shards))
-        .applyInArrow(settle, PARCEL_SCHEMA)
-    )
-
+    steps = {"rate": settings.learning_rate, "regularization": settings.regularization}
+    visit = partial(descend_shard, objective=objective, seed=settings.seed, **steps)
 
-def _visit(
-    copies: DataFrame,
-    work: DataFrame,
-    num_shards: int,
-    objective: Objective,
-    settings: SgdSettings,
-    epoch: int,
-) -> DataFrame:
-    steps = (objective, settings.learning_rate, settings.regularization, settings.seed, epoch)
+    def deliver(rows: DataFrame, address: str, handle: Callable) -> DataFrame:
+        return rows.repartitionById(shards.count, address).mapInArrow(handle, PARCEL_SCHEMA)
 
-    def visit(arrived: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(shard):
-            return arrived
-        return pack(descend_shard(unpack(arrived), shard.to_pylist()[0], *steps))
-
-    return (
-        group_by_block(copies, "shard", num_shards)
-        .cogroup(group_by_block(work.drop("requests"), "shard", num_shards))
-        .applyInArrow(visit, PARCEL_SCHEMA)
-    )
+    for epoch in epochs:
+        parcels = deliver(parcels.union(shards.of_epoch(epoch)), "block", settle_blocks)
+        parcels = deliver(parcels, "shard", partial(visit, epoch=epoch))
+    return deliver(parcels, "block", settle_blocks)
 
 
-def _write(blocks: DataFrame, folder: str, epochs: range) -> tuple[DataFrame, Notes]:
+def _write(
+    blocks: DataFrame, num_shards: int, folder: str, epochs: range
+) -> tuple[DataFrame, Notes]:
     """Store the blocks, and total up their sizes and what they noted about each epoch."""
     measures = {
-        "num_users": F.expr("sum(if(side = 'user', length(ids) div 8, 0))"),
-        "num_movies": F.expr("sum(if(side = 'movie', length(ids) div 8, 0))"),
+        "num_users": F.expr(f"sum(if(block < {num_shards}, size, 0))"),
+        "num_movies": F.expr(f"sum(if(block >= {num_shards}, size, 0))"),
     }
     for epoch in epochs:
         measures[f"visits_{epoch}"] = F.expr(f"sum(get(visits, {epoch - 1}))")

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from reelrank.functions.arrays import list_entries, list_starts, places_by_value, run_starts
-from reelrank.models.parameter_blocks import COPY, MOVE, OWN, Parcel, block_of
-
-SHARD_SCHEMA = (
-    "epoch int, shard int, requests array<struct<block: int, ids: binary>>, "
-    "width int, examples binary, targets binary"
+from reelrank.models.parameter_blocks import block_of
+from reelrank.models.parcels import (
+    BLOCK,
+    COPY,
+    EXAMPLES,
+    MOVE,
+    PARCEL_SCHEMA,
+    REQUEST,
+    Parcel,
+    of_kind,
+    pack,
+    unpack,
 )
-_REQUEST = pa.struct({"block": pa.int32(), "ids": pa.binary()})
+
+SHARD_SCHEMA = f"{PARCEL_SCHEMA}, epoch int"
 
 # Steps on one parameter cannot run side by side, so a busier one gets more copies in its shard.
 STEPS_PER_COPY = 128
@@ -43,58 +51,55 @@ def pack_shard(
     num_shards: int,
     users: np.ndarray,
     movies: np.ndarray,
-    targets: np.ndarray | None = None,
+    targets: Sequence[float] | np.ndarray = (),
 ) -> pa.Table:
-    """One row: the ids a shard requests from each block, and its examples as places among them.
+    """A shard's request to each block, and its examples as places among the requested ids.
 
     An example is a user, one movie or a row of movies, and an optional target.
     """
     user_ids, user_places = np.unique(users, return_inverse=True)
     movie_ids, movie_places = np.unique(movies, return_inverse=True)
-    homes = np.r_[block_of(user_ids, "user", num_shards), block_of(movie_ids, "movie", num_shards)]
+    homes = np.r_[block_of(user_ids, False, num_shards), block_of(movie_ids, True, num_shards)]
     blocks, ids = places_by_value(homes), np.r_[user_ids, movie_ids]
-    requests = [{"block": block, "ids": ids[at].tobytes()} for block, at in blocks.items()]
+    parcels = [Parcel(REQUEST, block, shard, ids[at]) for block, at in blocks.items()]
     # The requested copies will lie end to end in order of block.
     row_of = np.argsort(np.concatenate(list(blocks.values()))).astype(np.int32)
     examples = row_of[np.c_[user_places, len(user_ids) + movie_places.reshape(movies.shape)]]
-    columns = {
-        "epoch": pa.array([epoch], pa.int32()),
-        "shard": pa.array([shard], pa.int32()),
-        "requests": pa.array([requests], pa.list_(_REQUEST)),
-        "width": pa.array([examples.shape[1]], pa.int32()),
-        "examples": [examples.tobytes()],
-        "targets": [b"" if targets is None else targets.astype(np.float32).tobytes()],
-    }
-    return pa.table(columns)
+    parcels.append(Parcel(EXAMPLES, shard, shard, examples, np.asarray(targets, np.float32)))
+    epochs = pa.array([epoch] * len(parcels), pa.int32())
+    return pa.Table.from_batches(pack(parcels)).append_column("epoch", epochs)
 
 
 def descend_shard(
-    arrived: list[Parcel],
-    shard: dict[str, Any],
+    batches: Iterator[pa.RecordBatch],
     objective: Objective,
     rate: float,
     regularization: float,
     seed: int,
     epoch: int,
-) -> list[Parcel]:
-    """Visit a packed shard's examples in a fresh random order, turning its copies into moves."""
-    random = np.random.default_rng([seed, epoch, shard["shard"]])
-    examples = np.frombuffer(shard["examples"], np.int32).reshape(-1, shard["width"])
-    targets = np.resize(np.frombuffer(shard["targets"], np.float32), len(examples))
-    order = random.permutation(len(examples))
-    examples, originals = _spread_busy_rows(examples.take(order, axis=0), random)
-
-    copies = [parcel for parcel in arrived if parcel.kind == COPY]
+) -> Iterator[pa.RecordBatch]:
+    """Turn a shard's copies into moves, in a fresh order of its examples; blocks pass through."""
+    arrived = unpack(batches)
+    yield from pack(of_kind(arrived, BLOCK))
+    copies = of_kind(arrived, COPY)
+    if not copies:
+        return
+    [shard] = of_kind(arrived, EXAMPLES)
+    random = np.random.default_rng([seed, epoch, shard.shard])
+    order = random.permutation(len(shard.ids))
+    examples, originals = _spread_busy_rows(shard.ids.take(order, axis=0), random)
+    targets = shard.values.take(order, axis=0)
+
     start = np.concatenate([copy.values for copy in copies])
     start = np.concatenate([start, start[originals]])
-    moves, loss = sequential_pass(start, examples, targets[order], objective, rate, regularization)
+    moves, loss = sequential_pass(start, examples, targets, objective, rate, regularization)
     *parts, of_extra_rows = np.split(moves, np.cumsum([len(copy.ids) for copy in copies]))
     np.add.at(moves, originals, of_extra_rows)
 
     first, *others = (copy._replace(kind=MOVE, values=part) for copy, part in zip(copies, parts))
     earlier_epochs = [0] * (epoch - 1)
     first = first._replace(visits=[*earlier_epochs, len(examples)], loss=[*earlier_epochs, loss])
-    return [first, *others, *(parcel for parcel in arrived if parcel.kind == OWN)]
+    yield from pack([first, *others])
 
 
 def _spread_busy_rows(

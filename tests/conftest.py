@@ -4,6 +4,7 @@ import pytest
 
 from reelrank.session import get_session
 from tests import made_up
+from tests.helpers import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Small tables in, comparable rows out."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -36,6 +37,26 @@ def assert_same_rows(actual, expected):
             assert found == tuple(close)
 
 
+@contextmanager
+def session_setting(spark, name, value):
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def run_side_by_side(spark, data_dir, queries):
+    """Per query, the finished future of its Arrow result. Small jobs mostly wait, so it pays."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def run_sql(data_dir, sql):
     database = duckdb.connect()
     for table in SCHEMAS:

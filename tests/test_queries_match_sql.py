@@ -12,7 +12,7 @@ from reelrank.queries import (
     splits,
     streams,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_side_by_side, run_sql, session_setting
 
 EQUIVALENT_SQL = {
     ingest.read_rating_files: ingest.VALID_RATING_LINES_SQL,
@@ -86,25 +86,19 @@ EQUIVALENT_SQL = {
     streams.stream_list_hits: streams.LIST_HITS_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def tables_and_results(spark, request):
+    """The odd tables also take the joins that are meant for tables too large to broadcast."""
+    data_dir = request.getfixturevalue(request.param)
+    threshold = "-1" if request.param == "odd_dir" else "10m"
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        return data_dir, run_side_by_side(spark, data_dir, EQUIVALENT_SQL)
 
-def check(spark, data_dir, query):
-    result, expected = query(spark, data_dir), run_sql(data_dir, EQUIVALENT_SQL[query])
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
 
-
-@every_query
-def test_on_the_sample_tables(spark, small_dir, query):
-    check(spark, small_dir, query)
-
-
-@every_query
-def test_on_odd_rows_with_shuffle_joins(spark, odd_dir, without_broadcasts, query):
-    check(spark, odd_dir, query)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, empty_dir, query)
+@pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(tables_and_results, query):
+    data_dir, results = tables_and_results
+    result, expected = results[query].result(), run_sql(data_dir, EQUIVALENT_SQL[query])
+    assert result.column_names == [column[0] for column in expected.description]
+    assert_same_rows((row.values() for row in result.to_pylist()), expected.fetchall())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import salted_join
 from reelrank.queries import baselines, evaluation, profiles, scoring, served, splits
-from tests.helpers import rows_of
+from tests.helpers import rows_of, session_setting
 
 
 @pytest.fixture
@@ -54,11 +54,8 @@ def test_salted_join_spreads_hot_ids_and_changes_no_row(spark, without_broadcast
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS item_id"
     rows = spark.range(0, 9000, 1, 8).selectExpr(key)
     lookup = spark.range(4000).selectExpr("id AS item_id", "-id AS value")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = salted_join(rows, lookup, "item_id", how)
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len({row.task for row in placed if row.item_id == 7}) > 2
     assert rows_of(joined) == rows_of(rows.join(lookup, "item_id", how))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.indexing import decode_ids, distinct_ids, encode_ids, index_ids
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.split import Split, holdout_last_n
-from tests.helpers import in_order, ratings_table, rows_of
+from tests.helpers import in_order, ratings_table, rows_of, session_setting
 from tests.made_up import CLEAN_RATINGS
 
 
@@ -42,11 +42,8 @@ def test_holdout_size_below_one_is_rejected(spark, size):
 
 def test_row_numbers_are_gapless_across_partitions_and_restart_per_group(spark):
     numbers = spark.range(3000).selectExpr("id", "id % 3 AS kind")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         plain, grouped = number_rows(numbers, [F.desc("id")]), number_rows(numbers, ["id"], "kind")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(plain.rows.inputFiles()) > 1
     assert rows_of(plain.rows, "id", "idx") == [(n, 2999 - n) for n in range(3000)]
     assert rows_of(grouped.rows, "id", "idx") == [(n, n // 3) for n in range(3000)]
