@@ -108,14 +108,11 @@ class FactorModel:
     def save(self, path: str) -> FactorModel:
         """Store the model as a new version under `path` and return it as stored."""
         store = VersionedFolder(self.parameters.sparkSession, path)
-
-        def write(folder: str) -> dict[str, Any]:
-            write_parquet(self.parameters, folder)
-            return {part.name: getattr(self, part.name) for part in fields(self)[1:]}
-
-        version = store.next_version()
-        store.publish(version, write)
-        return self.load(store.spark, path, version)
+        described = {part.name: getattr(self, part.name) for part in fields(self)}
+        del described["parameters"]
+        with store.new_version(**described) as draft:
+            write_parquet(self.parameters, draft.path)
+        return self.load(store.spark, path, draft.version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> FactorModel:

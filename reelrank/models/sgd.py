@@ -32,7 +32,7 @@ from reelrank.models.parameter_blocks import settle_blocks, to_blocks, to_rows
 from reelrank.models.parcels import PARCEL_SCHEMA
 from reelrank.models.shard_descent import Objective, descend_shard
 from reelrank.sources.storage import new_folder, write_measured
-from reelrank.sources.versioned import Notes, VersionedFolder
+from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least
 
 logger = logging.getLogger(__name__)
@@ -109,32 +109,29 @@ def descend(
     """
     spark = start.sparkSession
     progress = VersionedFolder(spark, progress_dir or new_folder(spark, "progress"))
-    identity = {"settings": asdict(settings), "examples": shards.checksum}
-    if progress.folders():
-        state, notes = spark.read.parquet(progress.folder()), progress.notes()
-        if notes["identity"] != identity:
-            raise ValueError(f"{progress_dir} holds progress of other settings or training data")
+    fit = {"settings": asdict(settings), "examples": shards.checksum}
+    if not progress.folders():
+        blocks = start.mapInArrow(partial(to_blocks, num_shards=shards.count), PARCEL_SCHEMA)
+        sizes, history = {}, []
+    elif (notes := progress.notes())["fit"] == fit:
+        blocks = spark.read.parquet(progress.folder())
+        sizes, history = notes["sizes"], notes["history"]
     else:
-        state = start.mapInArrow(partial(to_blocks, num_shards=shards.count), PARCEL_SCHEMA)
-        notes = {"identity": identity, "history": []}
-
-    def run_and_write(folder: str) -> Notes:
-        nonlocal state, notes
-        first = len(notes["history"]) + 1
-        epochs = range(first, settings.epochs + 1)[: 1 if progress_dir else _EPOCHS_PER_WRITE]
-        blocks = _run(state, shards, objective, settings, epochs)
-        state, measured = _write(blocks, shards.count, folder, epochs)
-        notes = {**notes, **measured, "history": notes["history"] + measured["history"]}
-        return notes
-
-    superseded = None
-    while len(notes["history"]) < settings.epochs:
-        written = progress.publish(len(notes["history"]), run_and_write)
+        raise ValueError(f"{progress_dir} holds progress of other settings or training data")
+
+    superseded, stride = None, 1 if progress_dir else _EPOCHS_PER_WRITE
+    for first in range(len(history) + 1, settings.epochs + 1, stride):
+        epochs = range(first, min(first + stride, settings.epochs + 1))
+        with progress.new_version(epochs[-1], fit=fit) as draft:
+            trained = _run(blocks, shards, objective, settings, epochs)
+            blocks, sizes, losses = _write(trained, shards.count, draft.path, epochs)
+            history += losses
+            draft.notes.update(sizes=sizes, history=history)
         if superseded:
             superseded.remove()
-        superseded = written
-    parameters = state.mapInArrow(partial(to_rows, num_shards=shards.count), PARAMETERS_SCHEMA)
-    return {"parameters": parameters, "settings": notes.pop("identity")["settings"], **notes}
+        superseded = draft
+    parameters = blocks.mapInArrow(partial(to_rows, num_shards=shards.count), PARAMETERS_SCHEMA)
+    return {"parameters": parameters, "settings": asdict(settings), "history": history, **sizes}
 
 
 def _run(
@@ -155,7 +152,7 @@ def _run(
 
 def _write(
     blocks: DataFrame, num_shards: int, folder: str, epochs: range
-) -> tuple[DataFrame, Notes]:
+) -> tuple[DataFrame, dict[str, int], list[list[Any]]]:
     """Store the blocks, and total up their sizes and what they noted about each epoch."""
     measures = {
         "num_users": F.expr(f"sum(if(block < {num_shards}, size, 0))"),
@@ -170,4 +167,4 @@ def _write(
         visits, loss = totals.pop(f"visits_{epoch}") or 0, totals.pop(f"loss_{epoch}")
         history.append([epoch, visits, loss / visits if visits else None])
         logger.info("epoch %d: %d examples, mean loss %s", *history[-1])
-    return stored, {"history": history, **{name: size or 0 for name, size in totals.items()}}
+    return stored, {name: size or 0 for name, size in totals.items()}, history

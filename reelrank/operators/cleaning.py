@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import epoch_to_timestamp, parse_release_date, timestamp_to_epoch
-from reelrank.operators.joins import salted_join
+from reelrank.operators.joins import is_small, salted_join
+from reelrank.sources.storage import materialize_counted
 from reelrank.validation import require_columns
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts_epoch")
@@ -31,8 +32,18 @@ def keep_titled(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def keep_clean(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """`keep_titled` for jobs that do not need the title itself."""
-    return salted_join(rows, titles_of(movies).drop("title"), "item_id").select(*rows.columns)
+    """`keep_titled` for jobs that do not need the title itself.
+
+    If the catalog is too large to broadcast, the rated ids that lack a title usually still are
+    few. Dropping those spares the log a shuffle.
+    """
+    titled = titles_of(movies).drop("title")
+    if is_small(titled):
+        return rows.join(F.broadcast(titled), "item_id", "left_semi").select(*rows.columns)
+    identified = rows.where("item_id IS NOT NULL")
+    untitled = identified.select("item_id").distinct().join(titled, "item_id", "left_anti")
+    untitled, count = materialize_counted(untitled, "untitled-ids")
+    return salted_join(identified, untitled, "item_id", "left_anti", count).select(*rows.columns)
 
 
 def with_release_dates(movies: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def _fits(table: DataFrame, num_rows: int, row_bytes: int = _NARROW_ROW) -> bool
     return num_rows * row_bytes <= _MEMORY_PER_FILE_BYTE * _threshold(table)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether Spark's estimate, from the sizes of its files, lets a stored table be broadcast."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _threshold(stored)
+
+
 def broadcast_if_small(table: DataFrame, num_rows: int, row_bytes: int = _NARROW_ROW) -> DataFrame:
     """Mark a join side of known size for broadcast, or for a shuffle join beyond the limit.
 
@@ -55,12 +60,7 @@ def salted_join(
     which a raw log can hold. Here one pass over the id column finds the ids that would overfill
     a partition. Their rows are dealt to several tasks, and their lookup rows copied to each.
     """
-    if lookup_rows is None:
-        stored_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        is_small = stored_bytes <= _threshold(lookup)
-    else:
-        is_small = _fits(lookup, lookup_rows)
-    if is_small:
+    if is_small(lookup) if lookup_rows is None else _fits(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), key, how)
 
     spreads = _hot_keys(rows, key)

@@ -82,11 +82,13 @@ def lookup(column: str, counts: dict[Any, int]) -> Column:
 
 
 def cut_into_pieces(counted: DataFrame) -> DataFrame:
-    """Cut rows that stand for many `copies` into numbered pieces of bounded size."""
-    last_piece = f"(copies - 1) div {COPIES_PER_PIECE}"
-    pieces = counted.withColumn("piece", F.expr(f"explode(sequence(0, {last_piece}))"))
-    size = f"least({COPIES_PER_PIECE}, copies - piece * {COPIES_PER_PIECE})"
-    return pieces.withColumn("copies", F.expr(size))
+    """Cut rows that stand for many `copies` into numbered pieces.
+
+    Beyond a million copies, both the size and the number of pieces grow as the square root.
+    """
+    size = f"greatest({COPIES_PER_PIECE}, ceil(sqrt(copies)))"
+    pieces = counted.withColumn("piece", F.expr(f"explode(sequence(0, (copies - 1) div {size}))"))
+    return pieces.withColumn("copies", F.expr(f"least({size}, copies - piece * {size})"))
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:

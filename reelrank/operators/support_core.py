@@ -18,7 +18,7 @@ def support_core(
     """`side`, `id` and `degree` of the largest set in which all members have enough links.
 
     A link is a distinct rated user-movie pair. Removing a weak movie can weaken its users and
-    the other way round, so weak members are peeled off until none is left. Each pass stores
+    vice versa, so weak members are peeled off until none is left. Each pass stores
     only the surviving ids; the links are rewritten whenever half of them are gone.
     """
     enough = f"degree >= if(side = 'user', {min_user_links}, {min_movie_links})"

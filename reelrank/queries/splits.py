@@ -120,7 +120,8 @@ SELECT count(rating) AS num_ratings, avg(rating) AS avg_rating FROM train HAVING
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dictionaries from train user and movie ids to dense indices."""
     dictionary = indexing.index_ids(standard_split(spark, data_dir).train_ids())
-    return materialize(dictionary.rows, "dictionaries")
+    stored = write_table(dictionary.rows, new_folder(spark, "dictionaries"), partition_by="side")
+    return stored.select("side", "id", "idx")
 
 
 DENSE_INDICES_SQL = f"""

@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,7 +23,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # One text like {folder/a,folder/b}, since fetching thousands of entries singly takes seconds.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

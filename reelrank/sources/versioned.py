@@ -7,7 +7,8 @@ repeats a version, as a restarted stream does, finds the marker and writes nothi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -21,6 +22,14 @@ from reelrank.sources.storage import write_parquet
 Notes = dict[str, Any]
 
 
+class Draft(OwnFolder):
+    """The folder of a version that is being written, and the `notes` to store with it."""
+
+    def __init__(self, spark: SparkSession, parent: str, version: int, notes: Notes) -> None:
+        super().__init__(spark, parent, f"{version:09d}")
+        self.version, self.notes = version, notes
+
+
 class VersionedFolder:
     """Numbered versions of files of any format, each with notes that describe it."""
 
@@ -56,11 +65,13 @@ class VersionedFolder:
         """The notes of a finished version, by default the newest."""
         return read_json(self.spark, f"{self.folder(version)}.json")
 
-    def publish(self, version: int, write: Callable[[str], Notes]) -> OwnFolder:
-        """Let `write` fill a fresh folder, then mark it finished with the notes it returns."""
-        folder = OwnFolder(self.spark, self.path, f"{version:09d}")
-        write_json(self.spark, f"{folder.path}.json", write(folder.path))
-        return folder
+    @contextmanager
+    def new_version(self, version: int | None = None, **notes: Any) -> Iterator[Draft]:
+        """A folder to fill, by default for the next version. It counts if the block succeeds."""
+        number = self.next_version() if version is None else version
+        draft = Draft(self.spark, self.path, number, notes)
+        yield draft
+        write_json(self.spark, f"{draft.path}.json", draft.notes)
 
 
 class _VersionedTable(VersionedFolder):
@@ -72,14 +83,9 @@ class _VersionedTable(VersionedFolder):
 
     def commit(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Store `rows` as a version, by default the next, unless that version is finished."""
-        if version in self.folders():
-            return
-
-        def write(folder: str) -> Notes:
-            write_parquet(rows.to(self.schema), folder)
-            return notes
-
-        self.publish(self.next_version() if version is None else version, write)
+        if version not in self.folders():
+            with self.new_version(version, **notes) as draft:
+                write_parquet(rows.to(self.schema), draft.path)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows stored with one version."""

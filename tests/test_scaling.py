@@ -28,6 +28,12 @@ def test_the_split_cuts_each_history_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 6, Partial", plan_of(splits.user_item_sets))
 
 
+def test_a_catalog_too_large_to_broadcast_does_not_shuffle_the_log(spark, plan_of):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
+        plan = plan_of(profiles.rating_distribution)
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
 def test_scoring_and_profiling_stay_in_the_jvm(plan_of):
     for query in (scoring.predict_ratings, scoring.rank_requests_by_mf, profiles.long_tail_profile):
         assert not re.search("Python|Arrow|Pandas", plan_of(query))

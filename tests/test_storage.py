@@ -30,6 +30,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_listing_keeps_odd_names_and_skips_hidden_ones(spark, tmp_path):
+    assert list_names(spark, str(tmp_path)) == []
+    for name in ("a,b", "{c} d%20", "_SUCCESS", ".hidden"):
+        (tmp_path / name).touch()
+    assert list_names(spark, f"{tmp_path}/") == ["a,b", "{c} d%20"]
+
+
 def test_scratch_folder_is_gone_afterwards(spark):
     with scratch_folder(spark, "scratch") as folder:
         write_table(spark.range(3), folder)
