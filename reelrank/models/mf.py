@@ -128,7 +128,7 @@ def _start(ids: DataFrame, settings: SgdSettings, stored: FactorModel | None) ->
     known = stored.parameters.join(ids, ["side", "id"], "left_semi").selectExpr(
         "side", "id", "float(bias) AS bias", "cast(factors AS array<float>) AS factors"
     )
-    new_ids = ids.join(stored.parameters, ["side", "id"], "left_anti")
+    new_ids = ids.join(known, ["side", "id"], "left_anti")
     return known.union(starting_parameters(new_ids, settings.rank, settings.seed))
 
 

@@ -5,3 +5,24 @@ as possible and without regard to scale. It documents the result, and the tests
 Whatever a query stores goes into a new folder under `spark.checkpoint.dir`; to choose the
 place, call the job in `reelrank.plans` or `reelrank.streaming` directly.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "ingest profiles baselines splits training scoring evaluation served streams".split()
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,7 +9,7 @@ from reelrank.defaults import HOLDOUT_SIZE, LIKE_THRESHOLD, LIST_LENGTH
 from reelrank.functions.dates import epoch_to_date
 from reelrank.functions.ratings import is_like, mean_rating
 from reelrank.operators.cleaning import RATING_COLUMNS, keep_clean
-from reelrank.operators.joins import as_lookup
+from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.operators.served_lists import WEEK_SECONDS, like_times, likes_after_showings, showings
 from reelrank.operators.split import held_out, latest_rows
 from reelrank.sources.storage import scratch_folder, write_table
@@ -17,6 +17,7 @@ from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from reelrank.streaming.base import StreamJob
 
+_MAX_DAYS = 200 * 366
 _DAY_TOTALS = ("num_rows", "users", "num_ratings", "likes", "rating_sum")
 _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
@@ -56,7 +57,9 @@ class DailyActivity(StreamJob):
             F.expr("sum(rating) AS rating_sum"),
         )
         counted = self.visits.read(before=version).where("users = 1").select(*keys, "users")
-        visits = visits.join(counted, keys, "left")
+        # The calendar bounds the batch's days, and only their earlier visits need a shuffle.
+        batch_days = broadcast_if_small(batch.select("rating_date").distinct(), _MAX_DAYS)
+        visits = visits.join(counted.join(batch_days, "rating_date", "left_semi"), keys, "left")
         self.visits.commit(visits.withColumn("users", F.expr("int(users IS NULL)")), version)
 
         days = self.output.read(before=version)

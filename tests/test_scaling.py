@@ -65,3 +65,16 @@ def test_salted_join_spreads_hot_ids_and_changes_no_row(spark, without_broadcast
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in placed if row.item_id == 7}) > 2
     assert rows_of(joined) == rows_of(rows.join(lookup, "item_id", how))
+
+
+@pytest.mark.parametrize("query", [splits.sample_negatives, baselines.co_like_pairs])
+def test_lost_shuffle_output_is_recomputed_alike(spark, odd_dir, without_broadcasts, query):
+    result = query(spark, odd_dir)
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    first_shuffle = spark._jsc.sc().newShuffleId() + 1
+    before = rows_of(result)
+    shuffles = range(first_shuffle, spark._jsc.sc().newShuffleId())
+    for shuffle in shuffles:
+        outputs = tracker.shuffleStatuses().apply(shuffle).mapStatuses()
+        tracker.unregisterMapOutput(shuffle, 0, outputs[0].location())
+    assert shuffles and rows_of(result) == before
