@@ -60,7 +60,8 @@ def pack(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     """Parcels as rows of PARCEL_SCHEMA."""
     rows = []
     for parcel in parcels:
-        ids, values = (array.ravel().view(np.uint8).data for array in (parcel.ids, parcel.values))
+        # Bytes, not memory views: PyArrow never releases a view, and workers are long-lived.
+        ids, values = parcel.ids.tobytes(), parcel.values.tobytes()
         rows.append({**parcel._asdict(), "size": len(parcel.ids), "ids": ids, "values": values})
     return iter(pa.Table.from_pylist(rows, pa.schema(_ARROW_TYPES)).to_batches())
 

@@ -19,10 +19,15 @@ _ROW_BITS = 33
 COPIES_PER_PIECE = 1024
 
 
-def top_n(table: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first `n` rows with `rank` from 1. Each partition sends on only its own best `n`."""
-    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return table.orderBy(*order).limit(n).withColumn("rank", rank)
+def top_n(table: DataFrame, measure: str, tie_break: str, n: int) -> DataFrame:
+    """The `n` rows with the greatest `measure`, with `rank` from 1.
+
+    Each partition sends on only its own best `n`, and the winners are numbered as one array.
+    """
+    order = f"{measure} IS NULL, -{measure}, {tie_break}"
+    best = table.orderBy(F.desc(measure), tie_break).limit(n)
+    listed = best.selectExpr(f"sort_array(collect_list(struct({order}, struct(*) AS row))) AS rows")
+    return listed.selectExpr("posexplode(rows.row)").selectExpr("col.*", "pos + 1L AS rank")
 
 
 def top_per_group(

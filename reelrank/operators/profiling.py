@@ -1,7 +1,7 @@
 """Exact profiles of a rating log: its size, its sparsity and how activity is distributed.
 
 Distributions are computed from activity levels, one row per distinct number of ratings. A log
-of n rows has at most sqrt(2n) levels, so the windows over them stay small at any size.
+of n rows has at most sqrt(2n) levels, so what is done with them stays small at any size.
 """
 
 from __future__ import annotations
@@ -133,33 +133,30 @@ def activity_histogram(activities: DataFrame, bins: int = HISTOGRAM_BINS) -> Dat
 def long_tail(totals: DataFrame) -> DataFrame:
     """The ratings taken by each percentile of movies, most rated first.
 
-    Movies with equal counts occupy a range of positions, which is cut at the percentile
-    borders by arithmetic; the movies themselves are never sorted.
+    The ratings of the first so many movies follow from walking down the activity levels, so the
+    movies themselves are never sorted.
     """
-    levels = totals.groupBy("num_ratings").agg(F.expr("count(*) AS tied"))
-    ranges = levels.selectExpr(
-        "num_ratings",
-        "sum(tied) OVER (ORDER BY num_ratings DESC) - tied AS start",
-        "sum(tied) OVER (ORDER BY num_ratings DESC) AS stop",
-        "sum(tied) OVER () AS total",
-    )
-    touched = "sequence(100 * start div total + 1, 100 * (stop - 1) div total + 1)"
-    overlap = """least(stop, (percentile * total + 99) div 100)
-                 - greatest(start, ((percentile - 1) * total + 99) div 100)"""
-    percentiles = (
-        ranges.withColumn("percentile", F.expr(f"explode({touched})"))
-        .withColumn("movies", F.expr(overlap))
-        .where("movies > 0")
-        .groupBy("percentile")
-        .agg(F.expr("sum(movies) AS movies"), F.expr("sum(movies * num_ratings) AS num_ratings"))
-    )
+    levels = totals.groupBy("num_ratings").agg(F.expr("count(*) AS movies"))
+    percentiles = levels.selectExpr(
+        "sort_array(collect_list(struct(num_ratings, movies)), false) AS levels",
+        "sum(movies) AS all_movies",
+        "sum(movies * num_ratings) AS all_ratings",
+    ).withColumn("percentile", F.expr("explode(sequence(1, 100))"))
+
+    def ratings_of_first(count: str) -> str:
+        step = """struct(
+            greatest(walk.left - level.movies, 0) AS left,
+            walk.ratings + least(walk.left, level.movies) * level.num_ratings AS ratings)"""
+        begin = f"struct({count} AS left, 0L AS ratings)"
+        return f"aggregate(levels, {begin}, (walk, level) -> {step}).ratings"
+
+    start, stop = (f"(({p}) * all_movies + 99) div 100" for p in ("percentile - 1", "percentile"))
     return percentiles.selectExpr(
-        "int(percentile) AS percentile",
-        "movies",
-        "num_ratings",
-        """try_divide(sum(num_ratings) OVER (ORDER BY percentile), sum(num_ratings) OVER ())
-           AS cumulative_share""",
-    )
+        "percentile",
+        f"{stop} - {start} AS movies",
+        f"{ratings_of_first(stop)} - {ratings_of_first(start)} AS num_ratings",
+        f"try_divide({ratings_of_first(stop)}, all_ratings) AS cumulative_share",
+    ).where("movies > 0")
 
 
 def mean_spread_by_support(titles: DataFrame) -> DataFrame:

@@ -78,5 +78,5 @@ def frequent_titles(titled: DataFrame, n: int = LIST_LENGTH, error: float = 0.00
         # Titles the sketch does not vouch for are all within the error of 1, so any will do.
         others = rated.distinct().orderBy("title").limit(n).join(leaders, "title", "left_anti")
         leaders = leaders.union(others.selectExpr("title", "1L"))
-    best = top_n(leaders, [F.desc("est_ratings"), "title"], n)
+    best = top_n(leaders, "est_ratings", "title", n)
     return best.select("rank", "title", "est_ratings")

@@ -51,13 +51,13 @@ def with_min_support(totals: DataFrame, min_ratings: int) -> DataFrame:
 
 def most_rated(titles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The `n` titles with the most ratings; ties go by title."""
-    best = top_n(titles, [F.desc("num_ratings"), "title"], n)
+    best = top_n(titles, "num_ratings", "title", n)
     return best.select("title", "rank", "num_ratings", "avg_rating")
 
 
 def top_rated(titles: DataFrame, min_ratings: int = MIN_RATINGS, n: int = LIST_LENGTH) -> DataFrame:
     """The `n` titles with the best mean among those rated often enough; ties go by title."""
-    best = top_n(with_min_support(titles, min_ratings), [F.desc("avg_rating"), "title"], n)
+    best = top_n(with_min_support(titles, min_ratings), "avg_rating", "title", n)
     return best.select("title", "rank", "num_ratings", "avg_rating")
 
 

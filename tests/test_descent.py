@@ -1,5 +1,7 @@
 """The SGD arithmetic inside a task, against single steps worked out by hand."""
 
+import weakref
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from reelrank.models.bpr import pairwise_loss
 from reelrank.models.mf import squared_error
 from reelrank.models.parameter_blocks import merge_moves
+from reelrank.models.parcels import COPY, Parcel, pack, unpack
 from reelrank.models.shard_descent import independent_batches, sequential_pass
 
 
@@ -72,3 +75,12 @@ def test_merged_copies_move_a_bias_as_far_as_sequential_steps_would(steps_per_co
 
     merged = merge_moves(8 * move_of_movie(steps_per_copy))
     assert merged[0, 0] == pytest.approx(move_of_movie(8 * steps_per_copy)[0, 0], rel=0.01)
+
+
+def test_packing_keeps_the_values_and_lets_go_of_the_array():
+    values = np.arange(6, dtype=np.float32).reshape(2, 3).copy()
+    alive = weakref.ref(values)
+    [parcel] = unpack(pack([Parcel(COPY, 3, 1, np.array([-1, 2**62]), values)]))
+    assert parcel.ids.tolist() == [-1, 2**62] and (parcel.values == values).all()
+    del values
+    assert alive() is None
