@@ -27,7 +27,7 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.validation import require_at_least
 
 VECTORS_PER_BLOCK = 100_000
-_FEWEST_QUERIES_PER_BLOCK = 100
+_FEWEST_VECTORS_PER_BLOCK = 100
 _SCORES_PER_CHUNK = 8_000_000
 _RESCORED_PER_CHUNK = 100_000
 _TARGETS_PER_GROUP = 64
@@ -59,9 +59,8 @@ def best_matches(
     """
     require_at_least(1, k=k)
     cores = queries.rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, queries.count // _FEWEST_QUERIES_PER_BLOCK)
-    rows = max(1, busy_cores, math.ceil(queries.count / VECTORS_PER_BLOCK))
-    columns = max(1, math.ceil(targets.count / VECTORS_PER_BLOCK))
+    rows = _num_blocks(queries.count, cores)
+    columns = _num_blocks(targets.count, cores // rows)
     column_of_target = f"pmod(hash(id), {columns})"
 
     every_column = f"explode(sequence(0, {columns - 1})) AS column"
@@ -103,6 +102,12 @@ def match_within_cells(
     return best.select("query_id", "rank", "target_id", "score")
 
 
+def _num_blocks(count: int, cores: int) -> int:
+    """Blocks of bounded size, and more of them if that keeps idle cores usefully busy."""
+    busy_cores = min(cores, count // _FEWEST_VECTORS_PER_BLOCK)
+    return max(1, busy_cores, math.ceil(count / VECTORS_PER_BLOCK))
+
+
 def _match_cell(queries: pa.Table, targets: pa.Table, k: int, cosine: bool) -> pa.Table:
     """Shortlist in single precision, then score the shortlist exactly.
 

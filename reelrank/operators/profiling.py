@@ -70,7 +70,7 @@ def raw_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "stack(2, 'rows', coalesce(sum(num_rows), 0), 'movies', count(DISTINCT item_id))"
     ).union(ratings.selectExpr("'users'", "count(DISTINCT user_id)"))
     stars = cells.where("rating IS NOT NULL").groupBy("rating").agg(F.expr("sum(num_rows) AS n"))
-    star_label = r"regexp_replace(string(rating), r'\.0$', '')"
+    star_label = "if(rating % 1 = 0, string(try_cast(rating AS bigint)), string(rating))"
     return (
         sizes.toDF("label", "n")
         .selectExpr("'counts' AS section", "label", *unranked)

@@ -126,9 +126,9 @@ class ListHits(StreamJob):
         keys = ["user_id", "item_id", "period"]
         touched = self.events.read_version(version).selectExpr(*keys[:2], periods).distinct()
         events = self.events.read(before=version + 1).selectExpr("*", periods)
-        affected = events.join(as_lookup(touched), keys, "left_semi").drop("period").distinct()
+        affected = events.join(as_lookup(touched), keys, "left_semi").drop("period")
         with scratch_folder(self.spark, "affected") as scratch:
             affected = write_table(affected, scratch)
             shown = affected.where("list_id IS NOT NULL").drop("liked_epoch")
             likes = affected.where("list_id IS NULL").select("user_id", "item_id", "liked_epoch")
-            self.output.commit(likes_after_showings(shown, likes, self.within), version)
+            self.output.commit(likes_after_showings(shown, likes, self.within).distinct(), version)
