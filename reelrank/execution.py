@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -38,6 +39,7 @@ def group_by_block(table: DataFrame, block: str, num_tasks: int) -> GroupedData:
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=min(len(jobs), 4)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [job.result() for job in started]

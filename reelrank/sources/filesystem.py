@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,16 +24,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # One text like {folder/a,folder/b}, since fetching thousands of entries singly takes seconds.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    if not len(paths):
-        return []
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    parent = paths[0].getParent().toString().rstrip("/")
-    names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
+    # Fetching thousands of entries singly takes seconds, so they come joined by what no path holds.
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like `list_names`, but the relative paths of the files at any depth."""
+    for name in list_names(spark, folder):
+        system, location = _locate(spark, f"{folder}/{name}")
+        if system.getFileStatus(location).isDirectory():
+            yield from (f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, folder)

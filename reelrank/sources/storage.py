@@ -7,6 +7,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from reelrank.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scopes: list[list[OwnFolder]] = []
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,22 +37,24 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     folder = OwnFolder(spark, shared_root(spark), purpose)
-    for made in _open_scopes:
+    if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder.path
 
 
 @contextmanager
 def removing_intermediates() -> Iterator[None]:
-    """Delete every `new_folder` that this process asks for during the block, when it ends.
+    """Delete every `new_folder` that the block asks for, also through `run_together`, when it ends.
 
     Results are lazy and read from such folders, so write or collect them inside the block.
     """
-    _open_scopes.append([])
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        _made_in_scope.reset(token)
+        for folder in made:
             folder.remove()
 
 
