@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any
 
@@ -17,7 +17,9 @@ from reelrank.execution import local_table
 from reelrank.functions.arrays import from_matrix
 from reelrank.functions.randomness import hashed_normals
 from reelrank.functions.vectors import dot
-from reelrank.operators.joins import broadcast_if_small
+from reelrank.operators.joins import broadcast_if_small, fits
+from reelrank.operators.nearest import Vectors
+from reelrank.operators.pair_products import attach_products
 from reelrank.sources.storage import write_parquet
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_columns
@@ -82,12 +84,7 @@ class FactorModel:
 
         If either is unknown the whole score falls back, ignoring the known side's bias too.
         """
-        joined = pairs
-        for side, count in (("user", self.num_users), ("movie", self.num_movies)):
-            rows = self.side(side).toDF(_ID_COLUMNS[side], f"_{side}_bias", f"_{side}_factors")
-            rows = broadcast_if_small(rows, count, row_bytes=4 * self.rank + 64)
-            joined = joined.join(rows, _ID_COLUMNS[side], "left")
-        product = dot("_user_factors", "_movie_factors", self.rank)
+        joined, product = self._with_products(pairs), F.col("_product")
         if self.kind == RATING_MODEL:
             fallback = F.lit(self.global_mean).cast("double")
             score = fallback + F.col("_user_bias") + F.col("_movie_bias") + product
@@ -100,6 +97,18 @@ class FactorModel:
             F.expr("_movie_bias IS NOT NULL AS movie_known"),
         )
 
+    def _with_products(self, pairs: DataFrame) -> DataFrame:
+        """Add both biases and the dot product, without shuffling a vector with every pair."""
+        counts, row_bytes = {"user": self.num_users, "movie": self.num_movies}, 4 * self.rank + 64
+        if not fits(pairs, min(counts.values()), row_bytes):
+            return attach_products(pairs, *(Vectors(self.side(s), n) for s, n in counts.items()))
+        # The larger side comes first, so its vectors go straight into the broadcast join.
+        for side in sorted(counts, key=counts.get, reverse=True):
+            rows = self.side(side).toDF(_ID_COLUMNS[side], f"_{side}_bias", f"_{side}_factors")
+            rows = broadcast_if_small(rows, counts[side], row_bytes)
+            pairs = pairs.join(rows, _ID_COLUMNS[side], "left")
+        return pairs.withColumn("_product", dot("_user_factors", "_movie_factors", self.rank))
+
     def training_curve(self) -> DataFrame:
         """`epoch`, `examples` and `mean_loss`, each loss taken just before its update."""
         schema = "epoch int, examples bigint, mean_loss double"
@@ -129,17 +138,19 @@ def as_parameters(factor_table: DataFrame, side: str) -> DataFrame:
 
 
 def starting_parameters(ids: DataFrame, rank: int = RANK, seed: int = SEED) -> DataFrame:
-    """Zero biases and small normal factors that depend only on the seed, `side` and `id`."""
+    """Zero biases and small normal factors that depend only on the seed, `side` and `id`.
+
+    Any other columns of `ids` follow the parameters.
+    """
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_user, id_ = np.asarray(pc.equal(batch["side"], "user")), batch["id"].to_numpy()
-            normals = hashed_normals(seed, is_user[:, None], id_[:, None], np.arange(rank))
-            factors = (START_DEVIATION * normals).astype(np.float32)
-            with_bias = batch.append_column("bias", pa.array(np.zeros(len(batch), np.float32)))
-            yield with_bias.append_column("factors", from_matrix(factors))
+    @F.arrow_udf("array<float>")
+    def draw(sides: pa.Array, id_: pa.Array) -> pa.Array:
+        is_user = np.asarray(pc.equal(sides, "user"))
+        normals = hashed_normals(seed, is_user[:, None], np.asarray(id_)[:, None], np.arange(rank))
+        return from_matrix((START_DEVIATION * normals).astype(np.float32))
 
-    return ids.select("side", "id").mapInArrow(draw, PARAMETERS_SCHEMA)
+    drawn = F.expr("float(0) AS bias"), draw("side", "id").alias("factors")
+    return ids.select("side", "id", *drawn, *ids.drop("side", "id").columns)
 
 
 def in_double_precision(parameters: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def _threshold(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _fits(table: DataFrame, num_rows: int, row_bytes: int = _NARROW_ROW) -> bool:
+def fits(table: DataFrame, num_rows: int, row_bytes: int = _NARROW_ROW) -> bool:
+    """Whether so many rows of a table may be broadcast."""
     return num_rows * row_bytes <= _MEMORY_PER_FILE_BYTE * _threshold(table)
 
 
@@ -36,7 +37,7 @@ def broadcast_if_small(table: DataFrame, num_rows: int, row_bytes: int = _NARROW
     The explicit shuffle hint matters: Spark does not see how much `explode` and Arrow functions
     multiply rows, and might otherwise broadcast the other, larger side.
     """
-    return F.broadcast(table) if _fits(table, num_rows, row_bytes) else table.hint("merge")
+    return F.broadcast(table) if fits(table, num_rows, row_bytes) else table.hint("merge")
 
 
 def as_lookup(aggregate: DataFrame, num_rows: int | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def as_lookup(aggregate: DataFrame, num_rows: int | None = None) -> DataFrame:
     An aggregate would keep its own partitioning and pin the hot key to one task. If it is
     known to have few enough narrow rows, it is broadcast instead.
     """
-    if num_rows is not None and _fits(aggregate, num_rows):
+    if num_rows is not None and fits(aggregate, num_rows):
         return F.broadcast(aggregate)
     return aggregate.hint("rebalance")
 
@@ -60,10 +61,10 @@ def salted_join(
     which a raw log can hold. Here one pass over the id column finds the ids that would overfill
     a partition. Their rows are dealt to several tasks, and their lookup rows copied to each.
     """
-    if is_small(lookup) if lookup_rows is None else _fits(lookup, lookup_rows):
+    if is_small(lookup) if lookup_rows is None else fits(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), key, how)
 
-    spreads = _hot_keys(rows, key)
+    spreads = hot_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not spreads:
         return rows.join(lookup, key, how)
     cases = " ".join(f"WHEN {key} <=> {id_} THEN {parts}" for id_, parts in spreads.items())
@@ -73,9 +74,8 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[str, int]:
     """The ids, as SQL, with over half a partition's rows, and into how many parts to cut each."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketch = f"approx_top_k({key}, {_MAX_HOT_KEYS}, {50 * _MAX_HOT_KEYS})"
     total, frequent = rows.selectExpr("count(*)", sketch).first()
     parts = {id_: math.ceil(2 * partitions * count / total) for id_, count in frequent}

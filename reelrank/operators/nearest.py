@@ -7,7 +7,7 @@ one block of targets. Scores exist only inside a task; a cell returns `k` rows p
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +29,13 @@ from reelrank.validation import require_at_least
 VECTORS_PER_BLOCK = 100_000
 _FEWEST_VECTORS_PER_BLOCK = 100
 _SCORES_PER_CHUNK = 8_000_000
-_RESCORED_PER_CHUNK = 100_000
+_RESCORED_PER_CHUNK = 4_000
 _TARGETS_PER_GROUP = 64
 
 # Rows (queries) and columns (targets) of some scores in a cell.
 Places = tuple[np.ndarray, np.ndarray]
+# Given a cell's queries, targets, excluded places and k, yields the places worth scoring exactly.
+Narrowing = Callable[[pa.Table, pa.Table, Places, int], Iterator[Places]]
 
 _MATCH_COLUMNS = {"query_id": pa.int64(), "target_id": pa.int64(), "score": pa.float64()}
 
@@ -84,17 +86,25 @@ def best_matches(
 
 
 def match_within_cells(
-    queries: DataFrame, targets: DataFrame, num_tasks: int, k: int, cosine: bool = False
+    queries: DataFrame,
+    targets: DataFrame,
+    num_tasks: int,
+    k: int,
+    cosine: bool = False,
+    narrow: Narrowing | None = None,
 ) -> DataFrame:
-    """`best_matches` among rows that share a `cell`; queries carry an `excluded` array."""
+    """`best_matches` among rows that share a `cell`; queries carry an `excluded` array.
+
+    With `narrow`, only the pairs that it picks are scored.
+    """
 
     def match(cell_queries: pa.Table, cell_targets: pa.Table) -> pa.Table:
-        return _match_cell(cell_queries, cell_targets, k, cosine)
+        return _match_cell(cell_queries, cell_targets, k, cosine, narrow)
 
-    left = queries.select("cell", "id", "factors", "excluded")
-    right = targets.selectExpr("cell", "id AS target_id", "bias", "factors AS vector")
+    # Fresh names keep the two sides apart when both come from one table.
+    right = targets.withColumnsRenamed({"id": "target_id", "factors": "vector"})
     found = (
-        group_by_block(left, "cell", num_tasks)
+        group_by_block(queries, "cell", num_tasks)
         .cogroup(group_by_block(right, "cell", num_tasks))
         .applyInArrow(match, "query_id bigint, target_id bigint, score double")
     )
@@ -108,7 +118,9 @@ def _num_blocks(count: int, cores: int) -> int:
     return max(1, busy_cores, math.ceil(count / VECTORS_PER_BLOCK))
 
 
-def _match_cell(queries: pa.Table, targets: pa.Table, k: int, cosine: bool) -> pa.Table:
+def _match_cell(
+    queries: pa.Table, targets: pa.Table, k: int, cosine: bool, narrow: Narrowing | None
+) -> pa.Table:
     """Shortlist in single precision, then score the shortlist exactly.
 
     The second step also gives equal vectors equal scores, which a matrix product does not
@@ -125,14 +137,16 @@ def _match_cell(queries: pa.Table, targets: pa.Table, k: int, cosine: bool) -> p
     left_norm = _norms(left) if cosine else np.ones(len(left))
     right_norm = _norms(right) if cosine else np.ones(len(right))
 
+    excluded = _excluded_places(queries["excluded"], target_ids)
+    if narrow:
+        shortlists = narrow(queries, targets.rename_columns({"vector": "factors"}), excluded, k)
+    else:
+        with_one = np.c_[left / left_norm[:, None], np.ones(len(left))]
+        shortlists = _shortlists(with_one, np.c_[right / right_norm[:, None], bias], excluded, k)
+
     found = []
-    for rows, columns in _shortlists(
-        np.c_[left / left_norm[:, None], np.ones(len(left))],
-        np.c_[right / right_norm[:, None], bias],
-        _excluded_places(queries["excluded"], target_ids),
-        k,
-    ):
-        dots = _paired_dots(left, right, rows, columns)
+    for rows, columns in shortlists:
+        dots = paired_dots(left, right, rows, columns)
         scores = bias[columns] + dots / (left_norm[rows] * right_norm[columns])
         order = np.lexsort((columns, -scores, rows))
         best = order[place_in_run(rows[order]) < k]
@@ -185,13 +199,14 @@ def _near_the_top(scores: np.ndarray, group_size: int, k: int, margin: float) ->
     return rows[visited], members * peaks.shape[1] + groups[visited]
 
 
-def _paired_dots(
+def paired_dots(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
+    """The double-precision dot product of each given row of `left` with that of `right`."""
     dots = np.empty(len(rows))
     for first in range(0, len(rows), _RESCORED_PER_CHUNK):
         part = slice(first, first + _RESCORED_PER_CHUNK)
-        dots[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
+        dots[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]], dtype=float)
     return dots
 
 
