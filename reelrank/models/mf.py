@@ -7,18 +7,15 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import group_by_block, run_together
+from reelrank.execution import run_together
 from reelrank.functions.ratings import stable_sum
+from reelrank.models.descent import Gradient
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
-from reelrank.models.sgd import EVERY_EPOCH, SgdSettings, Shards, descend
-from reelrank.models.shard_descent import SHARD_SCHEMA, Gradient, pack_shard
-from reelrank.operators.indexing import distinct_ids
-from reelrank.operators.joins import as_lookup
-from reelrank.operators.ordering import cut_into_pieces
+from reelrank.models.sgd import Cell, CopiedIds, Examples, Grid, SgdSettings, Steps, descend
+from reelrank.operators.ordering import repeat_rows
 from reelrank.operators.split import Split
 from reelrank.sources.storage import scratch_folder, write_measured
 from reelrank.validation import require_columns
@@ -26,8 +23,6 @@ from reelrank.validation import require_columns
 MF_SETTINGS = SgdSettings(learning_rate=0.01, regularization=0.1, epochs=15)
 
 _EXAMPLE = ("user_id", "item_id", "rating")
-# A user with more than one such part of a shard's ratings is spread over several shards.
-_PARTS_PER_SHARD = 16
 
 
 def fit_mf(
@@ -47,42 +42,54 @@ def fit_mf(
         raise ValueError(f"stored vectors have {start_from.rank} values, not {settings.rank}")
     counted = _distinct_ratings(train)
     with scratch_folder(counted.sparkSession, "mf") as scratch:
-        examples = _Examples.pack(counted, settings, scratch, global_mean)
-        return examples.fit(settings, progress_dir, start_from)
+        ratings = _Ratings.deal(counted, settings, scratch, global_mean)
+        return ratings.fit(settings, progress_dir, start_from)
 
 
 def fit_mf_variants(train: DataFrame | Split, variants: Sequence[SgdSettings]) -> list[FactorModel]:
-    """`fit_mf` for several settings side by side, sharding the ratings once as the first asks."""
+    """`fit_mf` for several settings side by side, dealing the ratings once as the first asks."""
     counted = _distinct_ratings(train)
     spark = counted.sparkSession
     with scratch_folder(spark, "mf") as scratch:
-        examples = _Examples.pack(counted, variants[0], scratch)
-        return run_together(spark, *(partial(examples.fit, settings) for settings in variants))
+        ratings = _Ratings.deal(counted, variants[0], scratch)
+        return run_together(spark, *(partial(ratings.fit, settings) for settings in variants))
 
 
-class _Examples(NamedTuple):
-    """The ids in train, and its ratings packed into shards as differences from the `mean`."""
+class _Ratings(NamedTuple):
+    """The ids in train, and its ratings dealt to their cells as differences from the `mean`."""
 
     ids: DataFrame
-    shards: Shards
+    examples: Examples
     mean: float | None
 
     @classmethod
-    def pack(
+    def deal(
         cls, counted: DataFrame, settings: SgdSettings, folder: str, mean: float | None = None
-    ) -> _Examples:
+    ) -> _Ratings:
+        steps = "if(rating IS NULL, 0, copies)"
         counted, totals = write_measured(
             counted,
             f"{folder}/ratings",
-            count=F.expr("coalesce(sum(if(rating IS NULL, 0, copies)), 0)"),
+            count=F.expr(f"coalesce(sum({steps}), 0)"),
             sum=stable_sum("rating * copies"),
         )
         if mean is None and totals["count"]:
             mean = totals["sum"] / totals["count"]
-        num_shards = settings.num_shards(totals["count"])
-        packed = _pack(counted, totals["count"], num_shards, mean or 0.0)
-        shards = Shards.store(packed, num_shards, f"{folder}/shards")
-        return cls(distinct_ids(counted), shards, mean)
+        sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{steps} AS steps")
+        sides = sides.unpivot("steps", ["user", "movie"], "side", "id").groupBy("side", "id")
+        ids = CopiedIds.store(sides.agg(F.sum("steps").alias("steps")), settings, f"{folder}/ids")
+
+        rated = repeat_rows(ids.attach(counted.where("rating IS NOT NULL")), numbered_as="repeat")
+        rows = rated.selectExpr(
+            "0 AS layout",
+            "user_id",
+            "item_id",
+            "pmod(xxhash64(item_id, rating, repeat), user_copies) AS user_copy",
+            "pmod(xxhash64(repeat, rating, user_id), item_copies) AS item_copy",
+            f"rating - {float(mean or 0)!r}D AS value",
+        )
+        grid = Grid(settings.num_blocks(totals["count"], ids.count), settings.seed)
+        return cls(ids.rows, Examples.store(rows, grid, f"{folder}/examples"), mean)
 
     def fit(
         self,
@@ -91,10 +98,16 @@ class _Examples(NamedTuple):
         start_from: FactorModel | None = None,
     ) -> FactorModel:
         start = _start(self.ids, settings, start_from)
-        fitted = descend(start, self.shards, squared_error, settings, progress_dir)
+        fitted = descend(start, self.examples, shuffled, squared_error, settings, progress_dir)
         return FactorModel(kind=RATING_MODEL, rank=settings.rank, global_mean=self.mean, **fitted)
 
 
+def shuffled(cell: Cell, random: np.random.Generator) -> Steps:
+    """Every rating of a cell once, in a fresh order."""
+    ratings = cell.examples[random.permutation(len(cell.examples))]
+    return Steps(ratings["user_id"], ratings["item_id"][:, None], ratings["value"])
+
+
 def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
     """The objective for (user, movie) examples whose targets are ratings minus the mean.
 
@@ -102,10 +115,10 @@ def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
     """
     user, movie = values[:, 0], values[:, 1]
     product = np.einsum("ij,ij->i", user[:, 1:], movie[:, 1:])
-    error = targets.ravel() - user[:, 0] - movie[:, 0] - product
+    error = targets - user[:, 0] - movie[:, 0] - product
     slopes = values[:, ::-1].copy()
     slopes[:, :, 0] = 1
-    return Gradient(error**2, error, 1.0, slopes, product[:, None])
+    return Gradient(error**2, error, slopes)
 
 
 def training_rmse(model: FactorModel) -> DataFrame:
@@ -125,30 +138,9 @@ def _distinct_ratings(train: DataFrame | Split) -> DataFrame:
 def _start(ids: DataFrame, settings: SgdSettings, stored: FactorModel | None) -> DataFrame:
     if stored is None:
         return starting_parameters(ids, settings.rank, settings.seed)
-    known = stored.parameters.join(ids, ["side", "id"], "left_semi").selectExpr(
-        "side", "id", "float(bias) AS bias", "cast(factors AS array<float>) AS factors"
+    known = stored.parameters.select("side", "id", "bias", "factors").join(ids, ["side", "id"])
+    known = known.selectExpr(
+        "side", "id", "float(bias) AS bias", "cast(factors AS array<float>) AS factors", "copies"
     )
     new_ids = ids.join(known, ["side", "id"], "left_anti")
     return known.union(starting_parameters(new_ids, settings.rank, settings.seed))
-
-
-def _pack(counted: DataFrame, num_ratings: int, num_shards: int, mean: float) -> DataFrame:
-    """Shard ratings by user, so that all but the heaviest users have a single copy."""
-    rated = counted.where("rating IS NOT NULL")
-    num_parts = num_shards * _PARTS_PER_SHARD
-    spread = F.expr(f"ceil(sum(copies) * {num_parts} / {max(num_ratings, 1)}) AS spread")
-    heavy_users = rated.groupBy("user_id").agg(spread).where("spread > 1")
-    salt = "pmod(xxhash64(item_id, rating, piece), coalesce(spread, 1))"
-    sharded = (
-        cut_into_pieces(rated)
-        .join(as_lookup(heavy_users, num_parts), "user_id", "left")
-        .withColumn("shard", F.expr(f"int(pmod(hash(user_id) + {salt}, {num_shards}))"))
-        .select(*_EXAMPLE, "copies", "shard")
-    )
-
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in _EXAMPLE])
-        users, movies, ratings = (np.repeat(rows[name], rows["copies"]) for name in _EXAMPLE)
-        return pack_shard(EVERY_EPOCH, key[0].as_py(), num_shards, users, movies, ratings - mean)
-
-    return group_by_block(sharded, "shard", num_shards).applyInArrow(pack, SHARD_SCHEMA)

@@ -1,16 +1,13 @@
-"""Stochastic gradient descent over shards of examples, shared by both factor models.
+"""Stratified stochastic gradient descent (Gemulla et al., 2011), shared by both factor models.
 
-Examples are packed once into shards of bounded size, and parameters are hashed into blocks.
-An epoch is then two shuffles:
+Users and movies are each hashed into B blocks, which cuts the examples into B × B cells. An epoch
+is B turns. In a turn, every user block meets a different movie block, so the B tasks share no
+parameter, and running them side by side is the same as running them one after another. Every step
+is the plain SGD update. B only decides the order of the steps and the size of a task.
 
-1. Each block sends every shard the parameters that it uses, and the shard runs plain
-   sequential SGD on that copy (`shard_descent`).
-2. Each shard sends its moves back, and the block merges them (`parameter_blocks`).
-
-Both steps pass on what is meant for the other, so epochs form a plain chain without joins.
-No task and no collected result ever holds the whole model, a user or movie with a third of all
-examples is simply present in more shards, and the number of shuffles per epoch does not grow
-with the cluster. The shards follow from the data alone, so every cluster gives the same result.
+Steps on one parameter cannot run side by side, so an account with a third of all ratings would
+set the pace of the whole cluster. `SgdSettings.steps_per_copy` is the one departure from a serial
+fit: an id with more steps per epoch trains as several copies, which are averaged after each epoch.
 """
 
 from __future__ import annotations
@@ -19,149 +16,345 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
+from reelrank.execution import group_by_block
+from reelrank.functions.arrays import from_matrix, list_entries, list_starts, to_matrix
 from reelrank.functions.ratings import stable_sum
+from reelrank.models.descent import Objective, sequential_pass
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
-from reelrank.models.parameter_blocks import settle_blocks, to_blocks, to_rows
-from reelrank.models.parcels import PARCEL_SCHEMA
-from reelrank.models.shard_descent import Objective, descend_shard
+from reelrank.operators.joins import salted_join
 from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least
 
 logger = logging.getLogger(__name__)
 
-EVERY_EPOCH = 0
-_SHARD_STEP = 8
-# Below this many examples, a shard costs more to schedule than to train.
-_SMALLEST_SHARD = 25_000
-# A fit that need not be resumable writes its state this often, just to cut the lineage.
-_EPOCHS_PER_WRITE = 5
+# A row is one `copy` of a parameter, or, without a side, one task's `visits` and `loss` in the
+# epoch that its id names.
+_STATE_SCHEMA = f"{PARAMETERS_SCHEMA}, copies bigint, copy bigint, visits bigint, loss double"
+_EXAMPLE = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("value", "<f4")])
+_EXAMPLES_PER_PAGE = 1 << 16
+_MAX_BLOCK_BYTES = 128 << 20
+# A fit that need not be resumable writes its state only this often, to cut the lineage.
+_TURNS_PER_WRITE = 10
 
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """Settings of one fit. `examples_per_shard` bounds the memory that a task needs."""
+    """Settings of one fit, which are stored with the model.
+
+    With `steps_per_copy=None` no id is ever copied, and the fit equals a serial one exactly.
+    `examples_per_cell` trades the work of one task against the number of turns.
+    """
 
     learning_rate: float
     regularization: float
     epochs: int
     rank: int = RANK
     seed: int = SEED
-    examples_per_shard: int = 750_000
+    steps_per_copy: int | None = 2_000
+    examples_per_cell: int = 150_000
 
     def __post_init__(self) -> None:
         require_at_least(0, learning_rate=self.learning_rate, regularization=self.regularization)
         require_at_least(0, seed=self.seed)
         require_at_least(1, epochs=self.epochs, rank=self.rank)
-        require_at_least(1, examples_per_shard=self.examples_per_shard)
+        require_at_least(1, examples_per_cell=self.examples_per_cell)
+        if self.steps_per_copy is not None:
+            require_at_least(1, steps_per_copy=self.steps_per_copy)
+
+    def num_blocks(self, num_examples: int, num_ids: int) -> int:
+        """Blocks per side, so that a cell's examples and a block's parameters are both bounded."""
+        by_examples = math.sqrt(num_examples / self.examples_per_cell)
+        return math.ceil(max(2, by_examples, num_ids * 4 * self.rank / _MAX_BLOCK_BYTES))
+
+
+class Grid(NamedTuple):
+    """Which of the `blocks` each copy of an id is in. If `redrawn`, that changes every epoch."""
 
-    def num_shards(self, num_examples: int) -> int:
-        """Enough shards for one epoch's examples, in steps that fill common machines evenly."""
-        steps = math.ceil(num_examples / self.examples_per_shard / _SHARD_STEP)
-        worthwhile = math.ceil(num_examples / min(_SMALLEST_SHARD, self.examples_per_shard))
-        return max(2, min(steps * _SHARD_STEP, worthwhile))
+    blocks: int
+    seed: int
+    redrawn: bool = False
 
+    def layout(self, epoch: int) -> int:
+        return epoch if self.redrawn else 0
 
-class Shards(NamedTuple):
-    """Stored rows from `pack_shard`, each for one `epoch` or for EVERY_EPOCH."""
+    def block(self, id_: str, copy: str, layout: str | int = "layout") -> str:
+        """SQL for a copy's block; the copies of an id lie in consecutive blocks."""
+        first = f"hash({self.seed}L, int({layout}), bigint({id_}))"
+        return f"int(pmod({first} + bigint({copy}), {self.blocks}))"
+
+
+class CopiedIds(NamedTuple):
+    """Stored `rows` of side, id and `copies`; of all `count` ids, `num_copied` have several."""
 
     rows: DataFrame
     count: int
+    num_copied: int
+
+    @classmethod
+    def store(cls, ids: DataFrame, settings: SgdSettings, path: str) -> CopiedIds:
+        """Give every side and id as many copies as its `steps` per epoch call for."""
+        limit = settings.steps_per_copy
+        copies = f"greatest(bigint(ceil(steps / {limit})), 1)" if limit else "1L"
+        rows = ids.selectExpr("side", "bigint(id) AS id", f"{copies} AS copies")
+        counts = {"count": F.count("*"), "num_copied": F.expr("count_if(copies > 1)")}
+        stored, measured = write_measured(rows, path, **counts)
+        return cls(stored, **measured)
+
+    def attach(self, examples: DataFrame) -> DataFrame:
+        """Add the `user_copies` and `item_copies` of each example's ids."""
+        for side, name in ("user", "user"), ("movie", "item"):
+            copied = self.rows.where(f"side = '{side}' AND copies > 1")
+            copied = copied.selectExpr(f"id AS {name}_id", f"copies AS {name}_copies")
+            examples = salted_join(examples, copied, f"{name}_id", "left", self.num_copied)
+        return examples.fillna(1, ["user_copies", "item_copies"])
+
+
+class Cell(NamedTuple):
+    """The work of one task: `examples` (user_id, item_id, value) among the sorted `movies`.
+
+    A movie that has copies in several blocks is among the `movies` of only one of them.
+    """
+
+    epoch: int
+    turn: int
+    block: int
+    examples: np.ndarray
+    movies: np.ndarray
+
+
+class Steps(NamedTuple):
+    """In the order to take them: each step's user, its row of movies, and its target."""
+
+    users: np.ndarray
+    movies: np.ndarray
+    targets: np.ndarray
+
+
+ChooseSteps = Callable[[Cell, np.random.Generator], Steps]
+
+
+class Examples(NamedTuple):
+    """Stored pages of examples, each for one `layout`, `turn` and user `block`."""
+
+    pages: DataFrame
+    grid: Grid
     checksum: int | None
-    same_every_epoch: bool
 
     @classmethod
-    def store(cls, packed: DataFrame, count: int, path: str) -> Shards:
-        """Write packed shards so that each epoch reads only its own."""
-        rows, measured = write_measured(
-            packed,
-            path,
-            partition_by="epoch",
-            checksum=F.expr(f"bit_xor(xxhash64({', '.join(packed.columns)}))"),
-            same_every_epoch=F.expr(f"count_if(epoch != {EVERY_EPOCH}) = 0"),
+    def store(cls, rows: DataFrame, grid: Grid, path: str) -> Examples:
+        """Deal rows of layout, user_id, user_copy, item_id, item_copy and value to their cells.
+
+        Each page also has the `total` of its values.
+        """
+
+        def paginate(cell: pa.Table) -> pa.Table:
+            cell = cell.sort_by([(name, "ascending") for name in _EXAMPLE.names])
+            examples = np.rec.fromarrays([cell[name] for name in _EXAMPLE.names], _EXAMPLE)
+            pages = np.array_split(examples, math.ceil(len(cell) / _EXAMPLES_PER_PAGE))
+            columns = {name: cell[name][: len(pages)] for name in ("layout", "turn", "block")}
+            columns["page"] = np.arange(len(pages))
+            columns["total"] = [page["value"].sum(dtype=float) for page in pages]
+            return pa.table(columns | {"examples": [page.tobytes() for page in pages]})
+
+        blocks, user_block = grid.blocks, grid.block("user_id", "user_copy")
+        placed = rows.selectExpr(
+            "int(layout) AS layout",
+            f"pmod({grid.block('item_id', 'item_copy')} - {user_block}, {blocks}) AS turn",
+            f"{user_block} AS block",
+            *_EXAMPLE.names,
+        ).withColumn("cell", F.expr(f"(layout * {blocks} + turn) * {blocks} + block"))
+        tasks = max(blocks * blocks, rows.sparkSession.sparkContext.defaultParallelism)
+        pages = group_by_block(placed, "cell", tasks).applyInArrow(
+            paginate, "layout int, turn int, block int, page bigint, total double, examples binary"
         )
-        return cls(rows, count, **measured)
+        pages = pages.withColumn("stratum", F.expr(f"layout * {blocks} + turn"))
+        checksum = F.expr("bit_xor(xxhash64(stratum, block, page, examples))")
+        stored, measured = write_measured(pages, path, "stratum", checksum=checksum)
+        return cls(stored, grid, **measured)
+
+    def of_turn(self, epoch: int, turn: int) -> DataFrame:
+        stratum = self.grid.layout(epoch) * self.grid.blocks + turn
+        return self.pages.where(f"stratum = {stratum}").select("block", "page", "examples")
+
+
+class _Parameters(NamedTuple):
+    """A task's parameters, movies first and then by id and copy. `values` begin with the bias."""
+
+    is_user: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
+    copy: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, state: pa.Table) -> _Parameters:
+        rows = state.filter(state["side"].is_valid())
+        is_user = np.asarray(pc.equal(rows["side"], "user"))
+        ids, copies, copy = (rows[name].to_numpy() for name in ("id", "copies", "copy"))
+        values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])]
+        return cls(is_user, ids, copies, copy, values).take(np.lexsort((copy, ids, is_user)))
 
-    def of_epoch(self, epoch: int) -> DataFrame:
-        """The requests and examples of one epoch."""
-        stored_as = EVERY_EPOCH if self.same_every_epoch else epoch
-        return self.rows.where(f"epoch = {stored_as}").drop("epoch")
+    def take(self, rows: np.ndarray) -> _Parameters:
+        return _Parameters(*(column.take(rows, axis=0) for column in self))
+
+    def averaged(self) -> _Parameters:
+        """One row per id, with the mean of its rows."""
+        is_first = np.r_[True, (np.diff(self.ids) != 0) | np.diff(self.is_user)]
+        firsts = np.flatnonzero(is_first)
+        counts = np.diff(np.r_[firsts, len(is_first)])
+        single, copied = self.take(firsts), counts > 1
+        values = self.values[np.repeat(copied, counts)].astype(float)
+        sums = np.add.reduceat(values, list_starts(counts[copied]))
+        single.values[copied] = sums / counts[copied, None]
+        return single
+
+    def rows_for(self, ids: np.ndarray, is_user: bool, random: np.random.Generator) -> np.ndarray:
+        """For each id, the row of one of its copies."""
+        start, stop = np.searchsorted(self.is_user, [is_user, is_user + 1])
+        distinct, firsts, counts = np.unique(self.ids[start:stop], True, return_counts=True)
+        places = np.asarray(pc.index_in(ids.ravel(), pa.array(distinct))).reshape(ids.shape)
+        return start + firsts[places] + (random.random(ids.shape) * counts[places]).astype(int)
+
+    def with_losses(self, state: pa.Table, **loss: float) -> pa.Table:
+        """These parameters, the loss rows of `state`, and any further `loss` row."""
+        own = {
+            "side": pc.if_else(self.is_user, "user", "movie"),
+            "id": self.ids,
+            "bias": self.values[:, 0],
+            "factors": from_matrix(self.values[:, 1:]),
+            "copies": self.copies,
+            "copy": self.copy,
+        }
+        losses = state.select(["id", "copies", "copy", "visits", "loss"])
+        parts = [pa.table(own), losses.filter(state["side"].is_null())]
+        parts += [pa.Table.from_pylist([loss])] if loss else []
+        return pa.concat_tables(parts, promote_options="default")
 
 
 def descend(
     start: DataFrame,
-    shards: Shards,
+    examples: Examples,
+    choose_steps: ChooseSteps,
     objective: Objective,
     settings: SgdSettings,
     progress_dir: str | None = None,
 ) -> dict[str, Any]:
-    """Train from the parameter rows in `start`, and return the fields of a `FactorModel`.
+    """Train from the parameter rows and `copies` in `start`; returns the fields of a `FactorModel`.
 
-    With `progress_dir`, every epoch is stored there, and epochs that it already holds from a
+    With `progress_dir`, every epoch is stored there, and turns that it already holds from a
     stopped run on the same examples and settings are not run again.
     """
-    spark = start.sparkSession
+    spark, blocks = start.sparkSession, examples.grid.blocks
     progress = VersionedFolder(spark, progress_dir or new_folder(spark, "progress"))
-    fit = {"settings": asdict(settings), "examples": shards.checksum}
+    fit = {"settings": asdict(settings), "examples": examples.checksum}
     if not progress.folders():
-        blocks = start.mapInArrow(partial(to_blocks, num_shards=shards.count), PARCEL_SCHEMA)
-        sizes, history = {}, []
+        nothing_yet = "0L AS copy", "bigint(NULL) AS visits", "double(NULL) AS loss"
+        state, sizes, history = start.selectExpr("*", *nothing_yet), {}, []
     elif (notes := progress.notes())["fit"] == fit:
-        blocks = spark.read.parquet(progress.folder())
+        state = spark.read.schema(_STATE_SCHEMA).parquet(progress.folder())
         sizes, history = notes["sizes"], notes["history"]
     else:
         raise ValueError(f"{progress_dir} holds progress of other settings or training data")
 
-    superseded, stride = None, 1 if progress_dir else _EPOCHS_PER_WRITE
-    for first in range(len(history) + 1, settings.epochs + 1, stride):
-        epochs = range(first, min(first + stride, settings.epochs + 1))
-        with progress.new_version(epochs[-1], fit=fit) as draft:
-            trained = _run(blocks, shards, objective, settings, epochs)
-            blocks, sizes, losses = _write(trained, shards.count, draft.path, epochs)
-            history += losses
-            draft.notes.update(sizes=sizes, history=history)
-        if superseded:
-            superseded.remove()
-        superseded = draft
-    parameters = blocks.mapInArrow(partial(to_rows, num_shards=shards.count), PARAMETERS_SCHEMA)
+    written, superseded, last = progress.latest_version() or 0, None, settings.epochs * blocks
+    for done in range(written + 1, last + 1):
+        if done == written + 1:
+            state = state.where(f"side IS NOT NULL OR id > {len(history)}")
+        state = _take_turn(state, examples, choose_steps, objective, settings, done - 1)
+        if done == last:
+            state = _average_copies(state, blocks)
+        if done in (last, written + _TURNS_PER_WRITE) or (progress_dir and done % blocks == 0):
+            with progress.new_version(done, fit=fit) as draft:
+                finished = range(len(history) + 1, done // blocks + 1)
+                state, sizes, losses = _write(state, draft.path, finished)
+                history += losses
+                draft.notes.update(sizes=sizes, history=history)
+            if superseded:
+                superseded.remove()
+            written, superseded = done, draft
+    parameters = state.where("side IS NOT NULL").select("side", "id", "bias", "factors")
     return {"parameters": parameters, "settings": asdict(settings), "history": history, **sizes}
 
 
-def _run(
-    parcels: DataFrame, shards: Shards, objective: Objective, settings: SgdSettings, epochs: range
+def _take_turn(
+    state: DataFrame,
+    examples: Examples,
+    choose_steps: ChooseSteps,
+    objective: Objective,
+    settings: SgdSettings,
+    turns_before: int,
 ) -> DataFrame:
-    """The blocks after some epochs, as one plan."""
-    steps = {"rate": settings.learning_rate, "regularization": settings.regularization}
-    visit = partial(descend_shard, objective=objective, seed=settings.seed, **steps)
+    """The state after one more turn: one shuffle, which hands the movie blocks on."""
+    grid = examples.grid
+    epoch, place = turns_before // grid.blocks + 1, turns_before % grid.blocks
+    turn = int(np.random.default_rng([settings.seed, epoch]).permutation(grid.blocks)[place])
 
-    def deliver(rows: DataFrame, address: str, handle: Callable) -> DataFrame:
-        return rows.repartitionById(shards.count, address).mapInArrow(handle, PARCEL_SCHEMA)
+    def train_cell(key: tuple[pa.Scalar, ...], rows: pa.Table, pages: pa.Table) -> pa.Table:
+        if rows["side"].null_count == len(rows):
+            return rows.drop_columns(["first_copy", "task"])
+        block, held = key[0].as_py(), _Parameters.of(rows)
+        if place == 0:
+            held = _fresh_copies(held, rows, grid.blocks)
+        data = np.frombuffer(b"".join(pages.sort_by("page")["examples"].to_pylist()), _EXAMPLE)
+        cell = Cell(epoch, turn, block, data, held.ids[~held.is_user & (held.copy == 0)])
+        random = np.random.default_rng([settings.seed, epoch, turn, block])
+        users, movies, targets = choose_steps(cell, random)
+        steps = np.c_[held.rows_for(users, True, random), held.rows_for(movies, False, random)]
+        rule = objective, settings.learning_rate, settings.regularization
+        loss = sequential_pass(held.values, steps, targets, *rule)
+        return held.with_losses(rows, id=epoch, copies=1, copy=block, visits=len(steps), loss=loss)
 
-    for epoch in epochs:
-        parcels = deliver(parcels.union(shards.of_epoch(epoch)), "block", settle_blocks)
-        parcels = deliver(parcels, "shard", partial(visit, epoch=epoch))
-    return deliver(parcels, "block", settle_blocks)
+    # At the start of an epoch, every block that is to hold a copy of an id gets all the old ones.
+    in_blocks = f"explode(sequence(0L, least(copies, {grid.blocks}) - 1))"
+    dealt = state.withColumn("first_copy", F.expr(in_blocks if place == 0 else "copy"))
+    own_block = grid.block("id", "first_copy", grid.layout(epoch))
+    task = f"pmod({own_block} - if(side <=> 'movie', {turn}, 0), {grid.blocks})"
+    by_task = group_by_block(dealt.withColumn("task", F.expr(task)), "task", grid.blocks)
+    cells = group_by_block(examples.of_turn(epoch, turn), "block", grid.blocks)
+    return by_task.cogroup(cells).applyInArrow(train_cell, _STATE_SCHEMA)
+
+
+def _fresh_copies(held: _Parameters, rows: pa.Table, blocks: int) -> _Parameters:
+    """This block's copies of each id, every `blocks`-th from `first_copy`, at the id's average."""
+    firsts = rows.select(["side", "id", "first_copy"]).filter(pc.equal(rows["copy"], 0)).drop_null()
+    first_copy = firsts.sort_by([("side", "ascending"), ("id", "ascending")])[2].to_numpy()
+    single = held.averaged()
+    owners, places = list_entries(-((first_copy - single.copies) // blocks))
+    return single.take(owners)._replace(copy=first_copy[owners] + blocks * places)
+
+
+def _average_copies(state: DataFrame, blocks: int) -> DataFrame:
+    def average(rows: pa.Table) -> pa.Table:
+        if rows["side"].null_count == len(rows):
+            return rows.drop_columns("task")
+        return _Parameters.of(rows).averaged().with_losses(rows)
+
+    by_id = state.withColumn("task", F.expr(f"pmod(hash(id), {blocks})"))
+    return group_by_block(by_id, "task", blocks).applyInArrow(average, _STATE_SCHEMA)
 
 
 def _write(
-    blocks: DataFrame, num_shards: int, folder: str, epochs: range
+    state: DataFrame, folder: str, epochs: range
 ) -> tuple[DataFrame, dict[str, int], list[list[Any]]]:
-    """Store the blocks, and total up their sizes and what they noted about each epoch."""
+    """Store the state, and total up its ids and the losses of the newly finished `epochs`."""
     measures = {
-        "num_users": F.expr(f"sum(if(block < {num_shards}, size, 0))"),
-        "num_movies": F.expr(f"sum(if(block >= {num_shards}, size, 0))"),
+        "num_users": F.expr("count_if(side = 'user' AND copy = 0)"),
+        "num_movies": F.expr("count_if(side = 'movie' AND copy = 0)"),
     }
     for epoch in epochs:
-        measures[f"visits_{epoch}"] = F.expr(f"sum(get(visits, {epoch - 1}))")
-        measures[f"loss_{epoch}"] = stable_sum(f"get(loss, {epoch - 1})")
-    stored, totals = write_measured(blocks, folder, **measures)
+        measures[f"visits_{epoch}"] = F.expr(f"sum(if(id = {epoch}, visits, NULL))")
+        measures[f"loss_{epoch}"] = stable_sum(f"if(id = {epoch}, loss, NULL)")
+    stored, totals = write_measured(state, folder, **measures)
     history = []
     for epoch in epochs:
         visits, loss = totals.pop(f"visits_{epoch}") or 0, totals.pop(f"loss_{epoch}")

@@ -96,11 +96,16 @@ def cut_into_pieces(counted: DataFrame) -> DataFrame:
     return pieces.withColumn("copies", F.expr(f"least({size}, copies - piece * {size})"))
 
 
-def repeat_rows(counted: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times; a row with very many copies is spread over tasks first."""
-    few = counted.where(f"copies BETWEEN 1 AND {COPIES_PER_PIECE}")
+def repeat_rows(counted: DataFrame, numbered_as: str | None = None) -> DataFrame:
+    """Repeat each row `copies` times; a row with very many copies is spread over tasks first.
+
+    With `numbered_as`, a column of that name tells the repeats of a row apart.
+    """
+    few = counted.where(f"copies BETWEEN 1 AND {COPIES_PER_PIECE}").withColumn("piece", F.lit(0))
     many = cut_into_pieces(counted.where(f"copies > {COPIES_PER_PIECE}"))
     cores = counted.sparkSession.sparkContext.defaultParallelism
-    bounded = few.unionByName(many.repartition(cores, "piece").drop("piece"))
-    repeated = bounded.withColumn("_copy", F.expr("explode(array_repeat(true, int(copies)))"))
-    return repeated.drop("copies", "_copy")
+    bounded = few.unionByName(many.repartition(cores, "piece"))
+    repeated = bounded.withColumn("_copy", F.expr("explode(sequence(1, int(copies)))"))
+    if numbered_as:
+        repeated = repeated.withColumn(numbered_as, F.expr("shiftleft(piece, 32) + _copy"))
+    return repeated.drop("copies", "piece", "_copy")

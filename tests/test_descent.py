@@ -1,25 +1,21 @@
 """The SGD arithmetic inside a task, against single steps worked out by hand."""
 
-import weakref
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.models.bpr import pairwise_loss
+from reelrank.models.descent import independent_batches, sequential_pass
 from reelrank.models.mf import squared_error
-from reelrank.models.parameter_blocks import merge_moves
-from reelrank.models.parcels import COPY, Parcel, pack, unpack
-from reelrank.models.shard_descent import independent_batches, sequential_pass
 
 
 def after_pass(start, examples, targets, objective, rate, regularization):
-    start = np.array(start, float)
-    moves, loss = sequential_pass(
-        start, np.array(examples), np.array(targets), objective, rate, regularization
+    values = np.array(start, float)
+    loss = sequential_pass(
+        values, np.array(examples), np.array(targets), objective, rate, regularization
     )
-    return start + merge_moves(moves), loss
+    return values, loss
 
 
 def test_one_rating_step():
@@ -64,23 +60,3 @@ def test_batches_share_no_row_and_keep_each_rows_order(pairs):
     assert all(len(np.unique(examples[batch])) == 2 * len(batch) for batch in batches)
     for row in range(10):
         assert (np.diff(order[(examples[order] == row).any(axis=1)]) > 0).all()
-
-
-@pytest.mark.parametrize("steps_per_copy", [1, 30, 1000])
-def test_merged_copies_move_a_bias_as_far_as_sequential_steps_would(steps_per_copy):
-    def move_of_movie(num_users):
-        examples = np.c_[np.arange(num_users) + 1, np.zeros(num_users, int)]
-        start, targets = np.zeros((num_users + 1, 3)), np.ones(num_users)
-        return sequential_pass(start, examples, targets, squared_error, 0.01, 0.1)[0][:1]
-
-    merged = merge_moves(8 * move_of_movie(steps_per_copy))
-    assert merged[0, 0] == pytest.approx(move_of_movie(8 * steps_per_copy)[0, 0], rel=0.01)
-
-
-def test_packing_keeps_the_values_and_lets_go_of_the_array():
-    values = np.arange(6, dtype=np.float32).reshape(2, 3).copy()
-    alive = weakref.ref(values)
-    [parcel] = unpack(pack([Parcel(COPY, 3, 1, np.array([-1, 2**62]), values)]))
-    assert parcel.ids.tolist() == [-1, 2**62] and (parcel.values == values).all()
-    del values
-    assert alive() is None
