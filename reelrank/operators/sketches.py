@@ -75,8 +75,10 @@ def frequent_titles(titled: DataFrame, n: int = LIST_LENGTH, error: float = 0.00
     sketched = rated.selectExpr(f"inline(approx_top_k(title, {n}, {tracked}))")
     leaders, found = materialize_counted(sketched.toDF("title", "est_ratings"), "frequent-titles")
     if found < n:
-        # Titles the sketch does not vouch for are all within the error of 1, so any will do.
-        others = rated.distinct().orderBy("title").limit(n).join(leaders, "title", "left_anti")
-        leaders = leaders.union(others.selectExpr("title", "1L"))
+        # Titles that the sketch does not vouch for are all within the error of each other, so any
+        # will do. Those chosen are counted exactly.
+        others = rated.distinct().orderBy(F.xxhash64("title"), "title").limit(n)
+        chosen = [row.title for row in others.join(leaders, "title", "left_anti").collect()]
+        leaders = leaders.union(rated.where(F.col("title").isin(chosen)).groupBy("title").count())
     best = top_n(leaders, "est_ratings", "title", n)
     return best.select("rank", "title", "est_ratings")
