@@ -85,10 +85,10 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def as_rating_log(cleaned: DataFrame) -> DataFrame:
+def as_rating_log(cleaned: DataFrame, *extra: str) -> DataFrame:
     """The cleaned data set in the four columns that splitting and training work on."""
     epoch = timestamp_to_epoch("ts").alias("ts_epoch")
-    return cleaned.select("user_id", "item_id", "rating", epoch)
+    return cleaned.select("user_id", "item_id", "rating", epoch, *extra)
 
 
 # Per movie, the number of rating rows that show each issue.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
+from reelrank.operators.ordering import repeat_rows
 from reelrank.sources.filesystem import list_names, make_folder, move
 from reelrank.sources.storage import new_folder
 
@@ -21,7 +22,11 @@ def unpack_lines(lines: DataFrame) -> str:
     Bytes are written as they are, whatever their encoding.
     """
     folder = new_folder(lines.sparkSession, "files")
-    lines.selectExpr("file_name", "string(raw_line)").write.partitionBy("file_name").text(folder)
+    # Readers strip a byte-order mark that opens a file, and any line may come to open a part file.
+    # They skip empty lines, so one in front keeps the mark in place.
+    guard = r"if(startswith(binary(raw_line), X'EFBBBF'), '\n', '')"
+    texts = lines.selectExpr("file_name", f"concat({guard}, string(raw_line))")
+    texts.write.partitionBy("file_name").text(folder)
     return folder
 
 
@@ -40,13 +45,24 @@ class Replay:
         return cls(lines.sparkSession, unpack_lines(lines))
 
     @classmethod
-    def of_rows(cls, table: DataFrame, parts: int = ARRIVALS) -> Replay:
-        """Replay all rows of a stored table as Parquet files, in no order of time."""
-        folder = new_folder(table.sparkSession, "parts")
-        dealt = table.withColumn("part", F.expr(f"int(rand({SEED}) * {parts})"))
+    def of_rows(cls, table: DataFrame, parts: int = ARRIVALS, late_copies: bool = False) -> Replay:
+        """Replay all rows of a stored table as Parquet files, dealt by their hash.
+
+        Identical rows arrive together, or with `late_copies` in different parts.
+        """
+        folder, columns = new_folder(table.sparkSession, "parts"), table.columns
+        place = F.hash(F.lit(SEED), *columns).cast("bigint")
+        if late_copies:
+            counted = table.groupBy(*columns).agg(F.expr("count(*) AS copies"))
+            table, place = repeat_rows(counted, numbered_as="_repeat"), place + F.col("_repeat")
+        dealt = table.select(*columns, F.pmod(place, parts).alias("part"))
         dealt.write.parquet(folder, partitionBy="part")
         return cls(table.sparkSession, folder)
 
+    def num_waiting(self) -> int:
+        """How many entries are still to be delivered."""
+        return len(list_names(self._spark, self._waiting))
+
     def deliver(self, arrivals_left: int = 1) -> None:
         """Move an even share of what is still waiting into the inbox."""
         names = list_names(self._spark, self._waiting)
