@@ -1,15 +1,19 @@
-"""Blocked and shortlisted retrieval, against scoring every pair in memory."""
+"""Scoring, and blocked and indexed retrieval, against scoring every pair in memory."""
+
+import re
 
 import numpy as np
 import pytest
 
 from reelrank.execution import local_table
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
+from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
 from reelrank.models.recommend import recommend_among, recommend_from_catalog
-from reelrank.models.shortlists import recommend_from_shortlists
 from reelrank.operators import nearest
 from reelrank.queries import scoring
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from reelrank.queries.inputs import stored_ranking_model
+from reelrank.sources.tables import read_table
+from tests.helpers import assert_same_rows, rows_of, run_sql, session_setting
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 
@@ -56,13 +60,38 @@ def test_exact_lists_do_not_depend_on_the_grid(spark, monkeypatch, block_size):
     assert_same_rows(recommend_from_catalog(model, rated).collect(), exact)
 
 
-def test_shortlists_reach_their_recall_even_without_clusters(spark):
+@pytest.mark.parametrize("block_size", [100_000, 700])
+def test_the_index_reaches_its_recall_even_without_clusters(spark, monkeypatch, block_size):
+    monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", block_size)
     model, rated, scores, exact = random_case(spark, 900, 4000)
-    found = rows_of(recommend_from_shortlists(model, rated, max_clusters=4))
-    assert share_among_the_best(found, exact) >= 0.9
+    found = rows_of(recommend_from_index(model, rated))
+    assert 0.9 <= share_among_the_best(found, exact) < 1
     assert all(score == scores[user, movie] for user, _, movie, score in found)
 
 
+def test_the_index_scores_a_small_share_of_all_pairs(spark, large_dir):
+    model, rated = stored_ranking_model(spark, large_dir), read_table(spark, large_dir, "ratings")
+    index = MovieIndex.build(model)
+    assert index.sizes.sum() == model.num_movies
+    margin = index.margin(probe_users(model, rated, k=10), recall=0.95)
+    routed = index.route(model.side("user").selectExpr("*", "10L AS wanted"), margin)
+    assert routed.selectExpr("avg(num_probed)").first()[0] < model.num_movies / 4
+
+
+def test_large_models_score_pairs_without_shuffling_a_vector_with_each(spark, capsys):
+    model = random_case(spark, 50, 300)[0]
+    user, movie = "if(id % 3 = 0, 7, id % 53) AS user_id", "nullif(id % 311, 5) AS item_id"
+    pairs = spark.range(9000).selectExpr("id AS pair_no", user, movie)
+    expected = model.score(pairs).collect()
+    for threshold in ("-1", "2000"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+            scored = model.score(pairs)
+            scored.explain("formatted")
+            assert_same_rows(scored.collect(), expected)
+        of_pairs = re.findall(r"\) Exchange\nInput.*pair_no.*", capsys.readouterr().out)
+        assert of_pairs and not any("factors" in columns for columns in of_pairs)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_approximate_lists_of_the_stored_model(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
