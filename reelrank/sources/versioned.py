@@ -7,6 +7,7 @@ repeats a version, as a restarted stream does, finds the marker and writes nothi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -20,6 +21,7 @@ from reelrank.sources.filesystem import OwnFolder, list_names, read_json, write_
 from reelrank.sources.storage import write_parquet
 
 Notes = dict[str, Any]
+Parts = set[int] | None
 
 
 class Draft(OwnFolder):
@@ -75,24 +77,49 @@ class VersionedFolder:
 
 
 class _VersionedTable(VersionedFolder):
-    """Versions of Parquet rows with a declared schema."""
+    """Versions of Parquet rows with a declared schema.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    `partition` is SQL for a row's part, a whole number. Each part of a version has a folder of its
+    own, so that a reader who names its `parts` opens no other.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.schema, self.partition = StructType.fromDDL(schema), partition
 
     def commit(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Store `rows` as a version, by default the next, unless that version is finished."""
         if version not in self.folders():
             with self.new_version(version, **notes) as draft:
-                write_parquet(rows.to(self.schema), draft.path)
+                self._write(rows, draft.path)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows stored with one version."""
         return self._scan([self.folder(version)])
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts into which some rows would fall."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+
+    def parts_in(self, version: int) -> set[int]:
+        """The parts that one version has rows in."""
+        return self._parts_under(self.folder(version))
+
+    def _parts_under(self, folder: str) -> set[int]:
+        return {int(name.removeprefix("part=")) for name in list_names(self.spark, folder)}
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.to(self.schema)
+        if self.partition:
+            rows = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        write_parquet(rows, path, self.partition and "part")
+
+    def _scan(self, folders: Sequence[str], parts: Parts = None) -> DataFrame:
+        if self.partition and parts is not None:
+            folders = [f"{at}/part={n}" for at in folders for n in self._parts_under(at) & parts]
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _folders_before(self, version: int | None) -> dict[int, str]:
         return {v: path for v, path in self.folders().items() if version is None or v < version}
@@ -107,11 +134,46 @@ class SnapshotTable(_VersionedTable):
 
 
 class AppendTable(_VersionedTable):
-    """Each version adds rows."""
+    """Each version adds rows.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions, or of those below `before`."""
-        return self._scan(list(self._folders_before(before).values()))
+    Every COMPACT_EVERY versions are also copied into one run, every COMPACT_EVERY such runs into a
+    longer one, and so on. The folders that a reader opens thus grow only with the logarithm of the
+    number of versions.
+    """
+
+    COMPACT_EVERY = 16
+
+    def commit(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
+        """Add `rows` as a version, by default the next, unless that version is finished."""
+        version = self.next_version() if version is None else version
+        super().commit(rows, version, **notes)
+        if self._run_start(version) < version and version not in self._runs.folders():
+            folders = self._cover(self._run_start(version), version + 1)
+            with self._runs.new_version(version) as draft:
+                self._write(self._scan(folders), draft.path)
+
+    def read(self, before: int | None = None, parts: Parts = None) -> DataFrame:
+        """The rows of all versions, or of those below `before`; with `parts`, of only those."""
+        return self._scan(self._cover(0, before), parts)
+
+    @property
+    def _runs(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/runs")
+
+    def _run_start(self, last: int) -> int:
+        length = 1
+        while (last + 1) % (length * self.COMPACT_EVERY) == 0:
+            length *= self.COMPACT_EVERY
+        return last + 1 - length
+
+    def _cover(self, first: int, before: int | None) -> list[str]:
+        """The fewest folders that hold each version of a range once."""
+        runs, folders, covered_from = self._runs.folders(), [], math.inf
+        for version, folder in reversed(self._folders_before(before).items()):
+            if first <= version < covered_from:
+                folders.append(runs.get(version, folder))
+                covered_from = self._run_start(version) if version in runs else version
+        return folders
 
 
 class KeyedTable(_VersionedTable):
@@ -123,8 +185,15 @@ class KeyedTable(_VersionedTable):
 
     FULL_COPY_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, partition)
         self.keys = list(keys)
 
     def commit(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
@@ -136,13 +205,15 @@ class KeyedTable(_VersionedTable):
             rows = self.read().join(rows, self.keys, "left_anti").unionByName(rows)
         super().commit(rows, version, **notes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version `before`."""
+    def read(self, before: int | None = None, parts: Parts = None) -> DataFrame:
+        """The current rows, or those before version `before`; with `parts`, of only those."""
         folders = self._folders_before(before)
         span = self._span(max(folders, default=0))
         current = [version for version in folders if self._span(version) == span]
-        full_copy = self._scan([folders[version] for version in current[:1]])
-        changes = [self._scan([folders[v]]).withColumn("_version", F.lit(v)) for v in current[1:]]
+        full_copy = self._scan([folders[version] for version in current[:1]], parts)
+        changes = [
+            self._scan([folders[v]], parts).withColumn("_version", F.lit(v)) for v in current[1:]
+        ]
         if not changes:
             return full_copy
         changed = reduce(DataFrame.union, changes)

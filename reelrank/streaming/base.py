@@ -14,8 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelrank.sources.lines import name_lines
+from reelrank.sources.storage import removing_intermediates
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 
+BY_USER_BUCKET = "pmod(hash(bigint(user_id)), 16)"
+
+# State that never expires belongs on disk. These apply unless the session has its own values.
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -35,12 +46,14 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key for as long as the stream lives.
+    """Keep the first row of each key for as long as the stream lives, in RocksDB.
 
     Streaming deduplication has no map-side step, so each task first thins out its own rows.
     Otherwise a row that is re-sent millions of times would pile up in one task.
     """
-    names = list(keys)
+    names, conf = list(keys), stream.sparkSession.conf
+    for setting, value in _OFF_HEAP_STATE.items():
+        conf.set(setting, conf.get(setting, value))
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +101,8 @@ class StreamJob(ABC):
             # The output is complete, but stateful operators must still see the batch.
             batch.write.format("noop").mode("append").save()
         else:
-            self._store(batch, version)
+            with removing_intermediates():
+                self._store(batch, version)
 
     @abstractmethod
     def _store(self, batch: DataFrame, version: int) -> None:

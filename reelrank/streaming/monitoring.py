@@ -15,9 +15,11 @@ from reelrank.operators.split import held_out, latest_rows
 from reelrank.sources.storage import scratch_folder, write_table
 from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from reelrank.streaming.base import StreamJob
+from reelrank.streaming.base import BY_USER_BUCKET, StreamJob
 
 _MAX_DAYS = 200 * 366
+_BY_MONTH = "12 * year(rating_date) + month(rating_date)"
+_PERIODS_PER_PART = 4
 _DAY_TOTALS = ("num_rows", "users", "num_ratings", "likes", "rating_sum")
 _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
@@ -34,7 +36,8 @@ class DailyActivity(StreamJob):
     """Rows, distinct users, ratings, likes and mean rating per UTC day of event time.
 
     Each batch logs its totals per day and user, in which `users` is 1 only on the user's first
-    visit of that day. All totals are then additive, so a late row simply corrects its day.
+    visit of that day. All totals are then additive, so a late row simply corrects its day. Of the
+    log, a batch reads only the months that it has rows in.
     """
 
     def __init__(self, ratings: DataFrame, folder: str, like_threshold: float = LIKE_THRESHOLD):
@@ -42,7 +45,8 @@ class DailyActivity(StreamJob):
             {"rating_date": epoch_to_date("ts_epoch"), "liked": is_like(like_threshold)}
         )
         super().__init__(timed, folder)
-        self.visits = AppendTable(self.spark, f"{folder}/visits", f"user_id bigint, {_DAY_SCHEMA}")
+        schema = f"user_id bigint, {_DAY_SCHEMA}"
+        self.visits = AppendTable(self.spark, f"{folder}/visits", schema, _BY_MONTH)
         self.output = SnapshotTable(self.spark, f"{folder}/days", _DAY_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -56,7 +60,8 @@ class DailyActivity(StreamJob):
             F.expr("count_if(liked) AS likes"),
             F.expr("sum(rating) AS rating_sum"),
         )
-        counted = self.visits.read(before=version).where("users = 1").select(*keys, "users")
+        earlier = self.visits.read(before=version, parts=self.visits.parts_of(batch))
+        counted = earlier.where("users = 1").select(*keys, "users")
         # The calendar bounds the batch's days, and only their earlier visits need a shuffle.
         batch_days = broadcast_if_small(batch.select("rating_date").distinct(), _MAX_DAYS)
         visits = visits.join(counted.join(batch_days, "rating_date", "left_semi"), keys, "left")
@@ -72,14 +77,16 @@ class LatestRatings(StreamJob):
     """Each user's `n` latest clean ratings, which are the current test set.
 
     One more row than that is kept per user, to know who has more than `n`. A batch rewrites only
-    the users it contains.
+    the users it contains, and reads only their buckets.
     """
 
     def __init__(self, ratings: DataFrame, movies: DataFrame, folder: str, n: int = HOLDOUT_SIZE):
         super().__init__(ratings, folder)
         self.movies, self.n = movies, n
         schema = f"{RATINGS_SCHEMA}, recency int"
-        self.output = KeyedTable(self.spark, f"{folder}/latest", schema, ["user_id"])
+        self.output = KeyedTable(
+            self.spark, f"{folder}/latest", schema, ["user_id"], BY_USER_BUCKET
+        )
 
     def result(self) -> DataFrame:
         latest = held_out(self.output.read(), self.n)
@@ -88,7 +95,8 @@ class LatestRatings(StreamJob):
     def _store(self, batch: DataFrame, version: int) -> None:
         fresh = keep_clean(batch.select(*RATING_COLUMNS), self.movies)
         users = fresh.select("user_id").distinct()
-        held = self.output.read(before=version).join(users, "user_id", "left_semi").drop("recency")
+        stored = self.output.read(before=version, parts=self.output.parts_of(batch))
+        held = stored.join(users, "user_id", "left_semi").drop("recency")
         self.output.commit(latest_rows(held.unionByName(fresh), self.n + 1), version)
 
 
@@ -97,7 +105,7 @@ class ListHits(StreamJob):
 
     Both inputs run as one stream, so one checkpoint covers them. A batch logs its showings and
     likes and then matches again only those showings that it can affect: the same user and
-    movie, close enough in time.
+    movie, close enough in time. The log is stored by time, and only those weeks of it are read.
     """
 
     def __init__(
@@ -112,7 +120,8 @@ class ListHits(StreamJob):
         likes = like_times(ratings, like_threshold)
         super().__init__(showings(lists, k).unionByName(likes, allowMissingColumns=True), folder)
         self.within = within
-        self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA)
+        by_time = f"coalesce(served_epoch, liked_epoch, 0) div {_PERIODS_PER_PART * within}"
+        self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA, by_time)
         self.output = KeyedTable(self.spark, f"{folder}/hits", _HIT_SCHEMA, ["list_id", "item_id"])
 
     def _store(self, batch: DataFrame, version: int) -> None:
@@ -125,7 +134,8 @@ class ListHits(StreamJob):
         )) AS period"""
         keys = ["user_id", "item_id", "period"]
         touched = self.events.read_version(version).selectExpr(*keys[:2], periods).distinct()
-        events = self.events.read(before=version + 1).selectExpr("*", periods)
+        nearby = {part + step for part in self.events.parts_in(version) for step in (-1, 0, 1)}
+        events = self.events.read(before=version + 1, parts=nearby).selectExpr("*", periods)
         affected = events.join(as_lookup(touched), keys, "left_semi").drop("period")
         with scratch_folder(self.spark, "affected") as scratch:
             affected = write_table(affected, scratch)

@@ -78,3 +78,14 @@ def test_keyed_table_replaces_whole_keys_across_full_copies(spark, tmp_path, mon
         expected.update({key: [(key, version)] * keys.count(key) for key in keys})
         assert rows_of(table.read()) == sorted(sum(expected.values(), []))
     assert rows_of(table.read_version(5)) == [(4, 5)]
+
+
+def test_a_long_log_is_read_from_few_folders_of_the_wanted_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "COMPACT_EVERY", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, partition="key")
+    rows = [(key, version) for key in (-1, 5) for version in range(1, 7)]
+    for version in (1, 2, 3, 3, 4, 5, 6):
+        table.commit(local_table(spark, [(-1, version), (5, version)], SCHEMA), version)
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(before=3, parts={-1, 0})) == rows[:2]
+    assert len(table.read(parts={5}).inputFiles()) == 3

@@ -1,17 +1,23 @@
 """Streams that die in the middle of a batch end with the same result as those that do not."""
 
-import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
+from reelrank.execution import local_table
 from reelrank.models.maintenance import rating_error
 from reelrank.queries import streams
 from reelrank.queries.inputs import stored_rating_model
+from reelrank.sources.filesystem import list_names
 from reelrank.sources.replay import Replay, replay
-from reelrank.sources.tables import RATINGS_SCHEMA, read_table
+from reelrank.sources.storage import shared_root
+from reelrank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, SERVED_LISTS_SCHEMA, read_table
 from reelrank.streaming.base import StreamJob, watch_rows
 from reelrank.streaming.ingest import DropResentRatings
-from reelrank.streaming.recommending import OnlineFactorUpdates
+from reelrank.streaming.monitoring import DailyActivity, LatestRatings, ListHits
+from reelrank.streaming.recommending import OnlineFactorUpdates, SimilarTitles
 from tests.helpers import assert_same_rows, ratings_table, rows_of, run_sql, stop_at_marker
+from tests.made_up import MOVIES
 from tests.test_queries_match_sql import EQUIVALENT_SQL
 
 EXACT_STREAMS = [query for query in EQUIVALENT_SQL if query.__module__ == streams.__name__]
@@ -55,19 +61,73 @@ def test_a_stored_batch_that_spark_repeats_is_not_stored_twice(spark, tmp_path):
     assert rows_of(job.result()) == [first, second]
 
 
-def test_online_updates_learn_and_survive_a_restart(spark, small_dir, tmp_path, monkeypatch):
+def test_online_updates_learn_alike_after_a_restart_and_from_reversed_rows(
+    spark, small_dir, tmp_path, monkeypatch
+):
     ratings, before = read_table(spark, small_dir, "ratings"), stored_rating_model(spark, small_dir)
     source = Replay.of_rows(ratings)
     stream = watch_rows(spark, source.inbox, RATINGS_SCHEMA)
-    job = OnlineFactorUpdates(stream, before, str(tmp_path))
+    job = OnlineFactorUpdates(stream, before, str(tmp_path / "job"))
     replay(job.catch_up, source)
 
     old = dict(rows_of(rating_error(before, ratings), "segment", "rmse"))
     new = dict(rows_of(rating_error(job.model(), ratings), "segment", "rmse"))
     assert new.keys() == {"known", "all"} and new["all"] < 0.9 * old["all"]
-    assert np.isclose(job.model().global_mean, before.global_mean, atol=0.01)
+    assert job.model().global_mean == before.global_mean
     untouched = job.result().where("version = 0").drop("version")
     assert untouched.count() > 0 and untouched.exceptAll(before.parameters).isEmpty()
 
+    for name in ("ratings", "user_factors", "movie_factors"):
+        reversed_rows = pq.read_table(f"{small_dir}/{name}.parquet")[::-1]
+        pq.write_table(reversed_rows, tmp_path / f"{name}.parquet")
     die_during_the_second_batch(monkeypatch)
-    assert rows_of(streams.stream_online_factor_updates(spark, small_dir)) == rows_of(job.result())
+    assert rows_of(streams.stream_online_factor_updates(spark, tmp_path)) == rows_of(job.result())
+
+
+YEAR = 365 * 24 * 3600
+
+
+@pytest.mark.parametrize("log", ["visits", "latest", "likes", "events"])
+def test_a_small_batch_reads_only_its_parts_of_the_log_and_leaves_nothing_behind(
+    spark, tmp_path, monkeypatch, without_broadcasts, log
+):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    history = [(user, 2, 5.0, user % 12 * YEAR) for user in range(60)]
+    ratings_table(spark, history).write.parquet(f"{inbox}/1")
+    (tmp_path / "lists").mkdir()
+    lists = watch_rows(spark, str(tmp_path / "lists"), SERVED_LISTS_SCHEMA)
+    ratings = watch_rows(spark, inbox, RATINGS_SCHEMA)
+    movies = local_table(spark, MOVIES, MOVIES_SCHEMA)
+    job = {
+        "visits": DailyActivity(ratings, folder),
+        "latest": LatestRatings(ratings, movies, folder),
+        "likes": SimilarTitles(ratings, movies, folder, MOVIES[0][1]),
+        "events": ListHits(lists, ratings, folder),
+    }[log]
+    job.catch_up()
+    shared_before = list_names(spark, shared_root(spark))
+
+    opened, read = set(), DataFrameReader.parquet
+
+    def noting(*arguments, **options):
+        table = read(*arguments, **options)
+        opened.update(path for path in table.inputFiles() if f"/{log}/000000001-" in path)
+        return table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    ratings_table(spark, [(3, 1, 5.0, 3 * YEAR)]).write.parquet(f"{inbox}/2")
+    job.catch_up()
+    assert len(opened) == 1 and len(list(tmp_path.glob(f"job/{log}/000000001-*/part=*"))) >= 12
+    assert list_names(spark, shared_root(spark)) == shared_before
+
+
+def test_copies_in_later_batches_are_dropped_by_state_on_disk(spark, tmp_path):
+    rows = [(user, 1, 5.0, 0) for user in range(5)]
+    source = Replay.of_rows(ratings_table(spark, rows * 3), late_copies=True)
+    job = DropResentRatings(watch_rows(spark, source.inbox, RATINGS_SCHEMA), str(tmp_path))
+    for arrivals_left in (3, 2):
+        source.deliver(arrivals_left)
+        query = job.start()
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == 5 and rows_of(job.result()) == rows
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
