@@ -40,6 +40,11 @@ class Split:
         """A split from sides that already exist, such as stored ones."""
         return cls(_weighted(train, 1, 0).unionByName(_weighted(test, 0, 1)), test)
 
+    @classmethod
+    def holding_out(cls, rows: DataFrame, test: DataFrame) -> Split:
+        """A split of `rows` in which `test`, some of those rows, is taken out of train."""
+        return cls(_weighted(rows, 1, 0).unionByName(_weighted(test, -1, 1)), test)
+
     def train_copies(self, *columns: str) -> DataFrame:
         """The distinct train rows over `columns`, each with its number of `copies`."""
         counted = self.tally.groupBy(*columns).agg(F.expr("sum(in_train) AS copies"))
@@ -120,7 +125,7 @@ def holdout_last_n(
     require_at_least(1, n=n)
     require_columns(rows, ("user_id", *order), "the table to split")
     test = held_out(latest_rows(rows, n + 1, order), n).drop("recency")
-    return Split(_weighted(rows, 1, 0).unionByName(_weighted(test, -1, 1)), test)
+    return Split.holding_out(rows, test)
 
 
 def split_size_report(user_sizes: DataFrame) -> DataFrame:
