@@ -1,12 +1,21 @@
 """Properties of the plans that matter on a cluster: pruning, broadcasts and hot keys."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.bias_baseline import fit_biases
+from reelrank.operators.co_likes import co_like_pairs, similar_titles_of_all
+from reelrank.operators.feedback import Feedback
 from reelrank.operators.joins import salted_join
+from reelrank.operators.negatives import sample_candidates
+from reelrank.operators.split import holdout_last_n
+from reelrank.operators.totals import rating_totals
+from reelrank.operators.triples import sample_triples
 from reelrank.queries import baselines, evaluation, profiles, scoring, served, splits
+from reelrank.sources import storage
 from tests.helpers import rows_of, session_setting
 
 
@@ -67,6 +76,44 @@ def test_salted_join_spreads_hot_ids_and_changes_no_row(spark, without_broadcast
     assert rows_of(joined) == rows_of(rows.join(lookup, "item_id", how))
 
 
+def feedback_of(rows):
+    return Feedback.of(holdout_last_n(rows, 1))
+
+
+HOT_MOVIE_JOBS = {
+    "pool sizes": lambda rows: feedback_of(rows).pool_sizes(),
+    "negatives": lambda rows: sample_candidates(feedback_of(rows), 1),
+    "triples": lambda rows: sample_triples(feedback_of(rows), 10),
+    "biases": lambda rows: fit_biases(rating_totals(rows, "user_id", "item_id")),
+    "fan counts": lambda rows: co_like_pairs(rows),
+    "title codes": lambda rows: similar_titles_of_all(rows.withColumn("title", F.hex("item_id"))),
+}
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.mark.parametrize("job", HOT_MOVIE_JOBS)
+def test_a_join_on_a_hot_movie_is_split(spark, monkeypatch, without_broadcasts, job):
+    plans, write = [], storage.write_parquet
+
+    def run_and_write(table, *arguments):
+        table.toArrow()
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        write(table, *arguments)
+
+    monkeypatch.setattr(storage, "write_parquet", run_and_write)
+    ids = "xxhash64(id div 3) AS user_id", "if(id % 3 = 0, -1, id % 2000) AS item_id"
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(*ids, "5D AS rating", "id AS ts_epoch")
+    with ExitStack() as settings:
+        for setting in SMALL_SKEW.items():
+            settings.enter_context(session_setting(spark, *setting))
+        storage.materialize(HOT_MOVIE_JOBS[job](rows), "result")
+    assert re.search(r"Join\(skew=true\) \[(item_id|title)#", "".join(plans))
+
+
 @pytest.mark.parametrize("query", [splits.sample_negatives, baselines.co_like_pairs])
 def test_lost_shuffle_output_is_recomputed_alike(spark, odd_dir, without_broadcasts, query):
     result = query(spark, odd_dir)
