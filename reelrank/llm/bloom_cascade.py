@@ -89,7 +89,9 @@ class BloomCascade:
         return listed
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> BloomCascade:
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
+    ) -> BloomCascade:
         """The cascade that tells the `key`s of `listed` from all other keys of `universe`.
 
         Keys are strings, not null, and may repeat. The universe is scanned twice, and only what

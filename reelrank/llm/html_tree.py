@@ -59,7 +59,7 @@ class Element:
 
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and no character has one.
-    return html.unescape(_OVERLONG_NUMBER.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 class TreeBuilder:
@@ -76,7 +76,7 @@ class TreeBuilder:
         self._parse(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
 
     def _parse(self, page: str) -> None:
-        position = int(page.startswith("﻿"))
+        position = int(page.startswith("\ufeff"))
         while markup := _MARKUP.search(page, position):
             self._add_text(_decode(page[position : markup.start()]))
             position = markup.end()

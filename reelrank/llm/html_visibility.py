@@ -32,8 +32,8 @@ class Visibility:
     """The `display`, `visibility` and `white-space` of a page's elements.
 
     From weakest to strongest, they come from the `hidden` attribute or a closed dialog, from the
-    page's own rules for a tag, a class or an id, and from the `style` attribute. Compound selectors,
-    linked stylesheets and scripts are not followed, so when in doubt text counts as visible.
+    page's own rules for a tag, a class or an id, and from the `style` attribute. Compound
+    selectors, linked stylesheets and scripts are not followed, so when in doubt text is visible.
     """
 
     def __init__(self, stylesheets: list[str]) -> None:

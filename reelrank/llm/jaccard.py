@@ -112,7 +112,9 @@ def _with_leaders(rows: DataFrame, linked: DataFrame | None = None) -> DataFrame
     return led.withColumn("leader", F.expr(f"if(size = 0, {own}, leader)"))
 
 
-def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, boundary: int | None) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, shingle_words: int, threshold: float, boundary: int | None
+) -> DataFrame:
     ratio = _as_fraction(threshold)
     with scratch_tables(docs.sparkSession, "jaccard") as tables:
         rows, classes = _reduce(docs, shingle_words, ratio, tables)

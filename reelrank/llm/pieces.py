@@ -26,7 +26,7 @@ from reelrank.functions.arrays import list_lengths, list_starts, to_lists
 from reelrank.llm.batches import map_column, text_of, with_fields
 from reelrank.llm.piece_model import SPACE_MARK, PieceModel
 from reelrank.llm.word_cache import TOKEN_ID, WordCache
-from reelrank.llm.words import string_bytes, sum_per_list, to_binary
+from reelrank.llm.words import cut_at, string_bytes, sum_per_list, to_binary
 from reelrank.validation import require_columns
 
 
@@ -136,8 +136,7 @@ class PieceEncoder:
         begins_word = np.ones(len(data), bool)
         begins_word[1:] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         begins_word[list_starts(lengths)[filled]] = True
-        words = to_binary(data, np.diff(np.r_[np.flatnonzero(begins_word), len(data)]))
-        ids, counts = self._cache.encode(words.view(pa.string()), sum_per_list(begins_word, lengths))
+        ids, counts = self._cache.encode(*cut_at(data, begins_word, lengths))
         return to_lists(ids.astype(np.int32), counts)
 
 
@@ -176,7 +175,7 @@ def _mend(surfaces: list[bytes]) -> str:
     bounds = [0, *(at for at, surface in enumerate(surfaces) if not surface), len(surfaces)]
     runs = (b"".join(surfaces[start:stop]) for start, stop in pairwise(bounds))
     text = "".join(run.decode(errors="surrogateescape") for run in runs)
-    return text.translate(dict.fromkeys(range(0xDC80, 0xDD00), "�"))
+    return text.translate(dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd"))
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:

@@ -61,7 +61,9 @@ def score_bounds(queries: Quantized, rows: Quantized) -> tuple[np.ndarray, np.nd
     return estimates - slack, estimates + slack
 
 
-def _recompute(queries: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.ndarray) -> Matches:
+def _recompute(
+    queries: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.ndarray
+) -> Matches:
     """The pairs' inner products, summed from left to right so that equal vectors tie exactly."""
     scores = np.empty(len(query))
     for some in tiles(len(query), max(_VALUES_PER_STEP // rows.shape[1], 1)):

@@ -112,7 +112,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors r ON q.vec_id != r.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
@@ -144,7 +145,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors r ON q.vec_id != r.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 20
 """
@@ -186,7 +188,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens, with a checksum."""
     pieces = list_pieces(pack_documents(_documents(spark, data_dir), packing_tokenizer()))
     checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 BACKOFF_SCORES_SQL = r"""

@@ -97,7 +97,7 @@ class SetJoin:
         return chosen.where("a != b")
 
     def _entries(self, prefixes: DataFrame, subsets: bool, one_in: int = 1) -> DataFrame:
-        """The sets' entries in the lists of 2-subsets or of single shingles, or in a sample of them.
+        """The entries of the lists of 2-subsets or single shingles, or of a sample of those lists.
 
         `reach` is the greatest overlap that the set can have with another, if the entry's last
         shingle is the first or second that they share. `hits` is the entry's number of shingles.
@@ -133,7 +133,7 @@ class SetJoin:
         return 2 ** totals.index(min(totals))
 
     def _candidates(self, prefixes: DataFrame, boundary: int | None) -> DataFrame:
-        """Pairs (a, b) from different families that share two shingles early enough to be similar."""
+        """Pairs (a, b) from different families that share two shingles early in their prefixes."""
         boundary = self.cheapest_boundary() if boundary is None else boundary
         small = prefixes.where(f"size < {boundary}")
         in_reach_of_large = prefixes.where(f"size >= {self._least_overlap(f'{boundary}L')}")

@@ -99,6 +99,7 @@ def judge_urls(
         host_length = F.length(F.substring_index(rule, "/", 1))
         return F.struct(F.length(rule), host_length, verdict.alias("verdict"), rule.alias("rule"))
 
-    winner = F.array_max(F.transform(map_column(keep_listed, keys, "array<string>"), with_precedence))
+    fitting = map_column(keep_listed, keys, "array<string>")
+    winner = F.array_max(F.transform(fitting, with_precedence))
     verdict = F.coalesce(winner["verdict"], F.lit(default))
     return with_fields(located, F.struct(winner["rule"].alias("rule"), verdict.alias("verdict")))

@@ -129,7 +129,8 @@ def search_in_blocks(
         return group_by_block(cells, "cell", blocks * shards)
 
     # With the id's bits flipped, one descending sort ranks by score and then by smaller id.
-    returns = f"query_id bigint, shard bigint, best array<struct<score: {score_type}, flip: bigint>>"
+    entry = f"struct<score: {score_type}, flip: bigint>"
+    returns = f"query_id bigint, shard bigint, best array<{entry}>"
     nothing = to_arrow_schema(StructType.fromDDL(returns)).empty_table()
 
     def search_cell(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:

@@ -63,6 +63,15 @@ def to_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def cut_at(
+    data: np.ndarray, begins: np.ndarray, lengths: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Texts of `lengths` bytes, cut before each byte that `begins` a word; and each one's words."""
+    starts = np.flatnonzero(begins)
+    words = to_binary(data, np.diff(starts, append=len(data))).view(pa.string())
+    return words, np.diff(starts.searchsorted(np.cumsum(lengths)), prepend=0)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of anything but ASCII white space, and how many each text has."""
     lists = pc.ascii_split_whitespace(texts)
