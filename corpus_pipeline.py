@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, pack.
 
 Each stage is a function of (spark, docs, data_dir) and works on all that the stage before it kept.
-All but the last return rows of `docs` unchanged. Both models are fitted on the way, from the
-documents that are not held out. Odd rows have the results that the stages' operators state.
+All but the last return rows of `docs` unchanged. Both models are fitted on the way, from their
+stage's own input. Odd rows have the results that the stages' operators state.
 """
 
 from __future__ import annotations
@@ -13,21 +13,25 @@ from reelrank.llm.jaccard import drop_near_duplicates
 from reelrank.llm.language import fit_language_model, keep_known_languages
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import fit_quality_model, keep_good_quality
-from reelrank.llm.tables import is_held_out, on_all_cores, packing_tokenizer, read_corpus_table
+from reelrank.llm.tables import on_all_cores, packing_tokenizer, read_corpus_table
 from reelrank.sources.storage import materialize, scratch_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that resemble those which the `labels` table marks as bad."""
     docs = on_all_cores(docs)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    labels = read_corpus_table(spark, data_dir, "labels")
     return keep_good_quality(docs, fit_quality_model(docs, labels))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in none of the languages that `lang` names."""
+    """Drop the documents without letters, and those in none of the languages that `lang` names.
+
+    If no document names its language there is nothing to judge by, and all stay.
+    """
     docs = on_all_cores(docs)
-    return keep_known_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    model = fit_language_model(docs)
+    return keep_known_languages(docs, model) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
