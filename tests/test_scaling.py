@@ -92,6 +92,8 @@ SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    # A hot key is split by the tasks that sent it, so stored tables must keep several files.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
