@@ -20,6 +20,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.components import connected_components
 from reelrank.llm.scratch import Tables
 from reelrank.operators.joins import as_lookup
 
@@ -44,19 +45,30 @@ class SetJoin:
     def links(self, boundary: int | None = None) -> DataFrame:
         """Every similar pair once, as a, b and the size of their `intersection` and `union`."""
         alone = self._prefixes.withColumn("family", F.col("set_id"))
-        return self._verify(self._candidates(alone, boundary))
+        return self._compare(self._candidates(alone, boundary)).where("similar")
 
     def spanning_links(self, boundary: int | None = None) -> DataFrame:
         """Enough of `links` to connect the same sets, without all pairs of a mass of near copies.
 
-        Sets in long lists are first compared with one hub each. Those similar to the same hub are
-        connected already, so the join leaves out the pairs within such a family, and only those.
+        Sets in long lists are first compared with one hub each. Those that this connects are a
+        *family*, and the join leaves out the pairs within a family, and only those. If masses of
+        sets remain strays, further hubs are chosen among them, for as long as that pays.
         """
-        to_hubs = self._tables.store(self._verify(self._hubs()))
-        families = to_hubs.selectExpr("a AS set_id", "b AS hub")
-        grouped = self._prefixes.join(families, "set_id", "left")
-        grouped = grouped.withColumn("family", F.coalesce("hub", "set_id"))
-        return to_hubs.union(self._verify(self._candidates(grouped, boundary)))
+        strays = self._prefixes.selectExpr("*", "set_id AS family", "true AS stray")
+        links, _, is_crowded = self._try_hubs(strays)
+        families, has_paid = links.select("a", "b"), True
+        if is_crowded:
+            families = connected_components(links, self._tables)
+        while is_crowded and has_paid:
+            more, has_paid, is_crowded = self._try_hubs(self._in_families(families))
+            links = links.union(more)
+            families = connected_components(links, self._tables)
+        others = self._compare(self._candidates(self._in_families(families), boundary))
+        return links.union(others.where("similar"))
+
+    def _in_families(self, families: DataFrame) -> DataFrame:
+        joined = self._prefixes.join(families.toDF("set_id", "label"), "set_id", "left")
+        return joined.selectExpr("*", "coalesce(label, set_id) AS family", "label IS NULL AS stray")
 
     def _is_enough(self, overlap: str, size: str, other_size: str) -> str:
         top, bottom = self._threshold.as_integer_ratio()
@@ -85,16 +97,29 @@ class SetJoin:
         columns = "set_id", "size", "size(ordered) AS shared", "prefix.shingle AS prefix", weight
         return ordered.selectExpr(*columns)
 
-    def _hubs(self) -> DataFrame:
-        """Sets (a) in long lists with their hub (b): the most typical set in the first of them."""
-        crowded = self._prefixes.where(f"weight > {LONG_LIST} * size(prefix)")
-        votes = crowded.selectExpr(
-            "set_id", "weight", f"explode(slice(prefix, 1, {_LISTS_PER_VOTE})) AS shingle"
-        )
-        heaviest = votes.groupBy("shingle").agg(F.expr("max(struct(weight, set_id)) AS hub"))
+    def _try_hubs(self, prefixes: DataFrame) -> tuple[DataFrame, bool, bool]:
+        """Link the sets of long lists to their hub: the most typical stray in the first of them.
+
+        Also tells whether that spared the join more pairs than it compared, and whether the strays
+        that are left could still make many more.
+        """
+        crowded = prefixes.where(f"weight > {LONG_LIST} * size(prefix)")
+        lists = f"explode(slice(prefix, 1, {_LISTS_PER_VOTE})) AS shingle"
+        votes = crowded.selectExpr("set_id AS a", "weight", "stray", lists)
+        heaviest = votes.where("stray").groupBy("shingle").agg(F.expr("max(struct(weight, a)) hub"))
         offered = votes.join(as_lookup(heaviest), "shingle")
-        chosen = offered.groupBy(F.col("set_id").alias("a")).agg(F.expr("max(hub).set_id AS b"))
-        return chosen.where("a != b")
+        chosen = offered.groupBy("a", "stray").agg(F.expr("max(hub).a AS b")).where("a != b")
+        tried = self._tables.store(self._compare(chosen, "stray"))
+
+        per_hub = tried.groupBy("b").agg(
+            F.expr("count(*) AS compared"),
+            F.expr("pow(count_if(stray AND similar), 2) AS spared"),
+            F.expr("pow(count_if(stray AND NOT similar), 2) AS at_stake"),
+        )
+        has_paid, is_crowded = per_hub.selectExpr(
+            "sum(spared) > sum(compared)", f"sum(at_stake) > {LONG_LIST} * sum(compared)"
+        ).first()
+        return tried.where("similar").drop("stray"), bool(has_paid), bool(is_crowded)
 
     def _entries(self, prefixes: DataFrame, subsets: bool, one_in: int = 1) -> DataFrame:
         """The entries of the lists of 2-subsets or single shingles, or of a sample of those lists.
@@ -161,11 +186,12 @@ class SetJoin:
         pairs = possible.selectExpr("a.set_id AS a", "b.set_id AS b", "hits").groupBy("a", "b")
         return pairs.agg(F.sum("hits").alias("hits")).where("hits >= 2").drop("hits")
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
+    def _compare(self, pairs: DataFrame, *carried: str) -> DataFrame:
         whole = self._sets.select("set_id", "shingles").hint("merge")
         both = pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
-        # The generator keeps the filter from intersecting the sets a second time.
+        # The generator keeps a filter from intersecting the sets a second time.
         common = "explode(array(bigint(size(array_intersect(of_a, of_b))))) AS intersection"
-        sized = both.selectExpr("a", "b", "bigint(size(of_a)) + size(of_b) AS total", common)
-        similar = sized.where(self._is_enough("intersection", "total", "0"))
-        return similar.selectExpr("a", "b", "intersection", "total - intersection AS union")
+        sized = both.selectExpr("*", "bigint(size(of_a)) + size(of_b) AS total", common)
+        similar = f"{self._is_enough('intersection', 'total', '0')} AS similar"
+        union = "total - intersection AS union"
+        return sized.selectExpr("a", "b", "intersection", union, similar, *carried)
