@@ -21,7 +21,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
@@ -40,6 +40,7 @@ logger = logging.getLogger(__name__)
 # A row is one `copy` of a parameter, or, without a side, one task's `visits` and `loss` in the
 # epoch that its id names.
 _STATE_SCHEMA = f"{PARAMETERS_SCHEMA}, copies bigint, copy bigint, visits bigint, loss double"
+_STATE_COLUMNS = [field.split()[0] for field in _STATE_SCHEMA.split(", ")]
 _EXAMPLE = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("value", "<f4")])
 _EXAMPLES_PER_PAGE = 1 << 16
 _MAX_BLOCK_BYTES = 128 << 20
@@ -60,7 +61,7 @@ class SgdSettings:
     epochs: int
     rank: int = RANK
     seed: int = SEED
-    steps_per_copy: int | None = 2_000
+    steps_per_copy: int | None = 1_000
     examples_per_cell: int = 150_000
 
     def __post_init__(self) -> None:
@@ -182,9 +183,11 @@ class Examples(NamedTuple):
         stored, measured = write_measured(pages, path, "stratum", checksum=checksum)
         return cls(stored, grid, **measured)
 
-    def of_turn(self, epoch: int, turn: int) -> DataFrame:
+    def of_turn(self, epoch: int, turn: int) -> GroupedData:
+        """The pages of one turn, by user block."""
         stratum = self.grid.layout(epoch) * self.grid.blocks + turn
-        return self.pages.where(f"stratum = {stratum}").select("block", "page", "examples")
+        pages = self.pages.where(f"stratum = {stratum}").selectExpr("block", "page", "examples")
+        return group_by_block(pages, "block", self.grid.blocks)
 
 
 class _Parameters(NamedTuple):
@@ -301,7 +304,7 @@ def _take_turn(
 
     def train_cell(key: tuple[pa.Scalar, ...], rows: pa.Table, pages: pa.Table) -> pa.Table:
         if rows["side"].null_count == len(rows):
-            return rows.drop_columns(["first_copy", "task"])
+            return rows.select(_STATE_COLUMNS)
         block, held = key[0].as_py(), _Parameters.of(rows)
         if place == 0:
             held = _fresh_copies(held, rows, grid.blocks)
@@ -314,14 +317,18 @@ def _take_turn(
         loss = sequential_pass(held.values, steps, targets, *rule)
         return held.with_losses(rows, id=epoch, copies=1, copy=block, visits=len(steps), loss=loss)
 
-    # At the start of an epoch, every block that is to hold a copy of an id gets all the old ones.
-    in_blocks = f"explode(sequence(0L, least(copies, {grid.blocks}) - 1))"
-    dealt = state.withColumn("first_copy", F.expr(in_blocks if place == 0 else "copy"))
-    own_block = grid.block("id", "first_copy", grid.layout(epoch))
-    task = f"pmod({own_block} - if(side <=> 'movie', {turn}, 0), {grid.blocks})"
-    by_task = group_by_block(dealt.withColumn("task", F.expr(task)), "task", grid.blocks)
-    cells = group_by_block(examples.of_turn(epoch, turn), "block", grid.blocks)
-    return by_task.cogroup(cells).applyInArrow(train_cell, _STATE_SCHEMA)
+    def task(copy: str) -> str:
+        own_block = grid.block("id", copy, grid.layout(epoch))
+        return f"pmod({own_block} - if(side <=> 'movie', {turn}, 0), {grid.blocks}) AS task"
+
+    if place == 0:
+        # Every block that is to hold a copy of an id in this epoch gets all the old ones.
+        in_blocks = f"explode(sequence(0L, least(copies, {grid.blocks}) - 1)) AS first_copy"
+        dealt = state.selectExpr("*", in_blocks).selectExpr("*", task("first_copy"))
+    else:
+        dealt = state.selectExpr("*", task("copy"))
+    cells = group_by_block(dealt, "task", grid.blocks).cogroup(examples.of_turn(epoch, turn))
+    return cells.applyInArrow(train_cell, _STATE_SCHEMA)
 
 
 def _fresh_copies(held: _Parameters, rows: pa.Table, blocks: int) -> _Parameters:
@@ -336,7 +343,7 @@ def _fresh_copies(held: _Parameters, rows: pa.Table, blocks: int) -> _Parameters
 def _average_copies(state: DataFrame, blocks: int) -> DataFrame:
     def average(rows: pa.Table) -> pa.Table:
         if rows["side"].null_count == len(rows):
-            return rows.drop_columns("task")
+            return rows.select(_STATE_COLUMNS)
         return _Parameters.of(rows).averaged().with_losses(rows)
 
     by_id = state.withColumn("task", F.expr(f"pmod(hash(id), {blocks})"))
