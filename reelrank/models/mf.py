@@ -14,7 +14,8 @@ from reelrank.execution import run_together
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.descent import Gradient
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
-from reelrank.models.sgd import Cell, CopiedIds, Examples, Grid, SgdSettings, Steps, descend
+from reelrank.models.sgd import Cell, SgdSettings, Steps, descend
+from reelrank.models.strata import CopiedIds, Examples, Grid
 from reelrank.operators.ordering import repeat_rows
 from reelrank.operators.split import Split
 from reelrank.sources.storage import scratch_folder, write_measured
@@ -77,7 +78,8 @@ class _Ratings(NamedTuple):
             mean = totals["sum"] / totals["count"]
         sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{steps} AS steps")
         sides = sides.unpivot("steps", ["user", "movie"], "side", "id").groupBy("side", "id")
-        ids = CopiedIds.store(sides.agg(F.sum("steps").alias("steps")), settings, f"{folder}/ids")
+        per_id = sides.agg(F.sum("steps").alias("steps"))
+        ids = CopiedIds.store(per_id, settings.steps_per_copy, f"{folder}/ids")
 
         rated = repeat_rows(ids.attach(counted.where("rating IS NOT NULL")), numbered_as="repeat")
         rows = rated.selectExpr(
@@ -104,7 +106,7 @@ class _Ratings(NamedTuple):
 
 def shuffled(cell: Cell, random: np.random.Generator) -> Steps:
     """Every rating of a cell once, in a fresh order."""
-    ratings = cell.examples[random.permutation(len(cell.examples))]
+    ratings = cell.examples.take(random.permutation(len(cell.examples)))
     return Steps(ratings["user_id"], ratings["item_id"][:, None], ratings["value"])
 
 

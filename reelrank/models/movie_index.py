@@ -213,7 +213,7 @@ def recommend_from_index(
     excluded = known.groupBy(F.expr("user_id AS id"), "column").agg(
         F.expr("collect_set(item_id) AS excluded")
     )
-    num_rated = excluded.groupBy("id").agg(F.expr("sum(size(excluded)) AS num_rated"))
+    num_rated = rated.groupBy(F.expr("user_id AS id")).agg(F.expr("count(*) AS num_rated"))
     users = model.side("user").join(num_rated, "id", "left")
     users = users.withColumn("wanted", F.expr(f"{k} + coalesce(num_rated, 0)"))
     queries = index.route(users, margin).join(excluded.hint("merge"), ["id", "column"], "left")

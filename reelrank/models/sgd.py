@@ -14,38 +14,50 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.defaults import SEED
-from reelrank.execution import group_by_block
-from reelrank.functions.arrays import from_matrix, list_entries, list_starts, to_matrix
+from reelrank.functions.arrays import (
+    from_matrix,
+    list_entries,
+    list_starts,
+    places_by_value,
+    run_starts,
+    to_matrix,
+)
 from reelrank.functions.ratings import stable_sum
 from reelrank.models.descent import Objective, sequential_pass
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
-from reelrank.operators.joins import salted_join
+from reelrank.models.strata import EXAMPLE, Examples, Grid
 from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least
 
 logger = logging.getLogger(__name__)
 
-# A row is one `copy` of a parameter, or, without a side, one task's `visits` and `loss` in the
-# epoch that its id names.
-_STATE_SCHEMA = f"{PARAMETERS_SCHEMA}, copies bigint, copy bigint, visits bigint, loss double"
-_STATE_COLUMNS = [field.split()[0] for field in _STATE_SCHEMA.split(", ")]
-_EXAMPLE = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("value", "<f4")])
-_EXAMPLES_PER_PAGE = 1 << 16
+Batches = Iterator[pa.RecordBatch]
+
+_SIDES = ("user", "movie")
+# Spark takes longer to convert single vectors than SGD to train them, so rows hold pages of
+# a side's parameters, or of examples. Rows without a side hold one task's loss in an epoch.
+_LOSS_SCHEMA = "epoch bigint, visits bigint, loss double"
+_STATE_SCHEMA = f"side string, task int, page bigint, data binary, {_LOSS_SCHEMA}"
+_FINAL_SCHEMA = f"{PARAMETERS_SCHEMA}, {_LOSS_SCHEMA}"
+_PARAMETERS_PER_PAGE = 1 << 15
 _MAX_BLOCK_BYTES = 128 << 20
 # A fit that need not be resumable writes its state only this often, to cut the lineage.
-_TURNS_PER_WRITE = 10
+_TURNS_PER_WRITE = 15
 
 
 @dataclass(frozen=True)
@@ -62,7 +74,7 @@ class SgdSettings:
     rank: int = RANK
     seed: int = SEED
     steps_per_copy: int | None = 1_000
-    examples_per_cell: int = 150_000
+    examples_per_cell: int = 100_000
 
     def __post_init__(self) -> None:
         require_at_least(0, learning_rate=self.learning_rate, regularization=self.regularization)
@@ -78,48 +90,6 @@ class SgdSettings:
         return math.ceil(max(2, by_examples, num_ids * 4 * self.rank / _MAX_BLOCK_BYTES))
 
 
-class Grid(NamedTuple):
-    """Which of the `blocks` each copy of an id is in. If `redrawn`, that changes every epoch."""
-
-    blocks: int
-    seed: int
-    redrawn: bool = False
-
-    def layout(self, epoch: int) -> int:
-        return epoch if self.redrawn else 0
-
-    def block(self, id_: str, copy: str, layout: str | int = "layout") -> str:
-        """SQL for a copy's block; the copies of an id lie in consecutive blocks."""
-        first = f"hash({self.seed}L, int({layout}), bigint({id_}))"
-        return f"int(pmod({first} + bigint({copy}), {self.blocks}))"
-
-
-class CopiedIds(NamedTuple):
-    """Stored `rows` of side, id and `copies`; of all `count` ids, `num_copied` have several."""
-
-    rows: DataFrame
-    count: int
-    num_copied: int
-
-    @classmethod
-    def store(cls, ids: DataFrame, settings: SgdSettings, path: str) -> CopiedIds:
-        """Give every side and id as many copies as its `steps` per epoch call for."""
-        limit = settings.steps_per_copy
-        copies = f"greatest(bigint(ceil(steps / {limit})), 1)" if limit else "1L"
-        rows = ids.selectExpr("side", "bigint(id) AS id", f"{copies} AS copies")
-        counts = {"count": F.count("*"), "num_copied": F.expr("count_if(copies > 1)")}
-        stored, measured = write_measured(rows, path, **counts)
-        return cls(stored, **measured)
-
-    def attach(self, examples: DataFrame) -> DataFrame:
-        """Add the `user_copies` and `item_copies` of each example's ids."""
-        for side, name in ("user", "user"), ("movie", "item"):
-            copied = self.rows.where(f"side = '{side}' AND copies > 1")
-            copied = copied.selectExpr(f"id AS {name}_id", f"copies AS {name}_copies")
-            examples = salted_join(examples, copied, f"{name}_id", "left", self.num_copied)
-        return examples.fillna(1, ["user_copies", "item_copies"])
-
-
 class Cell(NamedTuple):
     """The work of one task: `examples` (user_id, item_id, value) among the sorted `movies`.
 
@@ -127,7 +97,7 @@ class Cell(NamedTuple):
     """
 
     epoch: int
-    turn: int
+    shift: int
     block: int
     examples: np.ndarray
     movies: np.ndarray
@@ -144,106 +114,6 @@ class Steps(NamedTuple):
 ChooseSteps = Callable[[Cell, np.random.Generator], Steps]
 
 
-class Examples(NamedTuple):
-    """Stored pages of examples, each for one `layout`, `turn` and user `block`."""
-
-    pages: DataFrame
-    grid: Grid
-    checksum: int | None
-
-    @classmethod
-    def store(cls, rows: DataFrame, grid: Grid, path: str) -> Examples:
-        """Deal rows of layout, user_id, user_copy, item_id, item_copy and value to their cells.
-
-        Each page also has the `total` of its values.
-        """
-
-        def paginate(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by([(name, "ascending") for name in _EXAMPLE.names])
-            examples = np.rec.fromarrays([cell[name] for name in _EXAMPLE.names], _EXAMPLE)
-            pages = np.array_split(examples, math.ceil(len(cell) / _EXAMPLES_PER_PAGE))
-            columns = {name: cell[name][: len(pages)] for name in ("layout", "turn", "block")}
-            columns["page"] = np.arange(len(pages))
-            columns["total"] = [page["value"].sum(dtype=float) for page in pages]
-            return pa.table(columns | {"examples": [page.tobytes() for page in pages]})
-
-        blocks, user_block = grid.blocks, grid.block("user_id", "user_copy")
-        placed = rows.selectExpr(
-            "int(layout) AS layout",
-            f"pmod({grid.block('item_id', 'item_copy')} - {user_block}, {blocks}) AS turn",
-            f"{user_block} AS block",
-            *_EXAMPLE.names,
-        ).withColumn("cell", F.expr(f"(layout * {blocks} + turn) * {blocks} + block"))
-        tasks = max(blocks * blocks, rows.sparkSession.sparkContext.defaultParallelism)
-        pages = group_by_block(placed, "cell", tasks).applyInArrow(
-            paginate, "layout int, turn int, block int, page bigint, total double, examples binary"
-        )
-        pages = pages.withColumn("stratum", F.expr(f"layout * {blocks} + turn"))
-        checksum = F.expr("bit_xor(xxhash64(stratum, block, page, examples))")
-        stored, measured = write_measured(pages, path, "stratum", checksum=checksum)
-        return cls(stored, grid, **measured)
-
-    def of_turn(self, epoch: int, turn: int) -> GroupedData:
-        """The pages of one turn, by user block."""
-        stratum = self.grid.layout(epoch) * self.grid.blocks + turn
-        pages = self.pages.where(f"stratum = {stratum}").selectExpr("block", "page", "examples")
-        return group_by_block(pages, "block", self.grid.blocks)
-
-
-class _Parameters(NamedTuple):
-    """A task's parameters, movies first and then by id and copy. `values` begin with the bias."""
-
-    is_user: np.ndarray
-    ids: np.ndarray
-    copies: np.ndarray
-    copy: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, state: pa.Table) -> _Parameters:
-        rows = state.filter(state["side"].is_valid())
-        is_user = np.asarray(pc.equal(rows["side"], "user"))
-        ids, copies, copy = (rows[name].to_numpy() for name in ("id", "copies", "copy"))
-        values = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])]
-        return cls(is_user, ids, copies, copy, values).take(np.lexsort((copy, ids, is_user)))
-
-    def take(self, rows: np.ndarray) -> _Parameters:
-        return _Parameters(*(column.take(rows, axis=0) for column in self))
-
-    def averaged(self) -> _Parameters:
-        """One row per id, with the mean of its rows."""
-        is_first = np.r_[True, (np.diff(self.ids) != 0) | np.diff(self.is_user)]
-        firsts = np.flatnonzero(is_first)
-        counts = np.diff(np.r_[firsts, len(is_first)])
-        single, copied = self.take(firsts), counts > 1
-        values = self.values[np.repeat(copied, counts)].astype(float)
-        sums = np.add.reduceat(values, list_starts(counts[copied]))
-        single.values[copied] = sums / counts[copied, None]
-        return single
-
-    def rows_for(self, ids: np.ndarray, is_user: bool, random: np.random.Generator) -> np.ndarray:
-        """For each id, the row of one of its copies."""
-        start, stop = np.searchsorted(self.is_user, [is_user, is_user + 1])
-        distinct, firsts, counts = np.unique(self.ids[start:stop], True, return_counts=True)
-        places = np.asarray(pc.index_in(ids.ravel(), pa.array(distinct))).reshape(ids.shape)
-        return start + firsts[places] + (random.random(ids.shape) * counts[places]).astype(int)
-
-    def with_losses(self, state: pa.Table, **loss: float) -> pa.Table:
-        """These parameters, the loss rows of `state`, and any further `loss` row."""
-        own = {
-            "side": pc.if_else(self.is_user, "user", "movie"),
-            "id": self.ids,
-            "bias": self.values[:, 0],
-            "factors": from_matrix(self.values[:, 1:]),
-            "copies": self.copies,
-            "copy": self.copy,
-        }
-        losses = state.select(["id", "copies", "copy", "visits", "loss"])
-        parts = [pa.table(own), losses.filter(state["side"].is_null())]
-        parts += [pa.Table.from_pylist([loss])] if loss else []
-        return pa.concat_tables(parts, promote_options="default")
-
-
 def descend(
     start: DataFrame,
     examples: Examples,
@@ -258,24 +128,40 @@ def descend(
     stopped run on the same examples and settings are not run again.
     """
     spark, blocks = start.sparkSession, examples.grid.blocks
+    steps = {"rate": settings.learning_rate, "regularization": settings.regularization}
+    take_steps = partial(sequential_pass, objective=objective, **steps)
+    worker = _Worker(examples.grid, settings.rank, choose_steps, take_steps)
     progress = VersionedFolder(spark, progress_dir or new_folder(spark, "progress"))
     fit = {"settings": asdict(settings), "examples": examples.checksum}
     if not progress.folders():
-        nothing_yet = "0L AS copy", "bigint(NULL) AS visits", "double(NULL) AS loss"
-        state, sizes, history = start.selectExpr("*", *nothing_yet), {}, []
+        state, sizes, history = start.mapInArrow(worker.begin, _STATE_SCHEMA), {}, []
     elif (notes := progress.notes())["fit"] == fit:
-        state = spark.read.schema(_STATE_SCHEMA).parquet(progress.folder())
+        state = spark.read.parquet(progress.folder())
         sizes, history = notes["sizes"], notes["history"]
     else:
         raise ValueError(f"{progress_dir} holds progress of other settings or training data")
 
+    # Pickling the worker and parsing the schema would otherwise take most of a turn's planning.
+    pickled, state_type = cloudpickle.dumps(worker), StructType.fromDDL(_STATE_SCHEMA)
+
+    def take_turn(number: int, batches: Batches) -> Batches:
+        return cloudpickle.loads(pickled).take_turn(number, batches)
+
+    @cache
+    def pages_of(stratum: int) -> DataFrame:
+        columns = "'examples'", f"cell % {blocks}", "page", "data", "0L", "0L", "0D"
+        return examples.pages.where(f"stratum = {stratum}").selectExpr(*columns)
+
     written, superseded, last = progress.latest_version() or 0, None, settings.epochs * blocks
     for done in range(written + 1, last + 1):
         if done == written + 1:
-            state = state.where(f"side IS NOT NULL OR id > {len(history)}")
-        state = _take_turn(state, examples, choose_steps, objective, settings, done - 1)
+            state = state.where(f"side IS NOT NULL OR epoch > {len(history)}")
+        state = state.union(pages_of(examples.grid.stratum(done - 1)))
+        state = state.repartitionById(blocks, "task")
+        state = state.mapInArrow(partial(take_turn, done - 1), state_type)
         if done == last:
-            state = _average_copies(state, blocks)
+            state = state.repartitionById(blocks, "task")
+            state = state.mapInArrow(partial(worker.end, last), _FINAL_SCHEMA)
         if done in (last, written + _TURNS_PER_WRITE) or (progress_dir and done % blocks == 0):
             with progress.new_version(done, fit=fit) as draft:
                 finished = range(len(history) + 1, done // blocks + 1)
@@ -289,78 +175,14 @@ def descend(
     return {"parameters": parameters, "settings": asdict(settings), "history": history, **sizes}
 
 
-def _take_turn(
-    state: DataFrame,
-    examples: Examples,
-    choose_steps: ChooseSteps,
-    objective: Objective,
-    settings: SgdSettings,
-    turns_before: int,
-) -> DataFrame:
-    """The state after one more turn: one shuffle, which hands the movie blocks on."""
-    grid = examples.grid
-    epoch, place = turns_before // grid.blocks + 1, turns_before % grid.blocks
-    turn = int(np.random.default_rng([settings.seed, epoch]).permutation(grid.blocks)[place])
-
-    def train_cell(key: tuple[pa.Scalar, ...], rows: pa.Table, pages: pa.Table) -> pa.Table:
-        if rows["side"].null_count == len(rows):
-            return rows.select(_STATE_COLUMNS)
-        block, held = key[0].as_py(), _Parameters.of(rows)
-        if place == 0:
-            held = _fresh_copies(held, rows, grid.blocks)
-        data = np.frombuffer(b"".join(pages.sort_by("page")["examples"].to_pylist()), _EXAMPLE)
-        cell = Cell(epoch, turn, block, data, held.ids[~held.is_user & (held.copy == 0)])
-        random = np.random.default_rng([settings.seed, epoch, turn, block])
-        users, movies, targets = choose_steps(cell, random)
-        steps = np.c_[held.rows_for(users, True, random), held.rows_for(movies, False, random)]
-        rule = objective, settings.learning_rate, settings.regularization
-        loss = sequential_pass(held.values, steps, targets, *rule)
-        return held.with_losses(rows, id=epoch, copies=1, copy=block, visits=len(steps), loss=loss)
-
-    def task(copy: str) -> str:
-        own_block = grid.block("id", copy, grid.layout(epoch))
-        return f"pmod({own_block} - if(side <=> 'movie', {turn}, 0), {grid.blocks}) AS task"
-
-    if place == 0:
-        # Every block that is to hold a copy of an id in this epoch gets all the old ones.
-        in_blocks = f"explode(sequence(0L, least(copies, {grid.blocks}) - 1)) AS first_copy"
-        dealt = state.selectExpr("*", in_blocks).selectExpr("*", task("first_copy"))
-    else:
-        dealt = state.selectExpr("*", task("copy"))
-    cells = group_by_block(dealt, "task", grid.blocks).cogroup(examples.of_turn(epoch, turn))
-    return cells.applyInArrow(train_cell, _STATE_SCHEMA)
-
-
-def _fresh_copies(held: _Parameters, rows: pa.Table, blocks: int) -> _Parameters:
-    """This block's copies of each id, every `blocks`-th from `first_copy`, at the id's average."""
-    firsts = rows.select(["side", "id", "first_copy"]).filter(pc.equal(rows["copy"], 0)).drop_null()
-    first_copy = firsts.sort_by([("side", "ascending"), ("id", "ascending")])[2].to_numpy()
-    single = held.averaged()
-    owners, places = list_entries(-((first_copy - single.copies) // blocks))
-    return single.take(owners)._replace(copy=first_copy[owners] + blocks * places)
-
-
-def _average_copies(state: DataFrame, blocks: int) -> DataFrame:
-    def average(rows: pa.Table) -> pa.Table:
-        if rows["side"].null_count == len(rows):
-            return rows.select(_STATE_COLUMNS)
-        return _Parameters.of(rows).averaged().with_losses(rows)
-
-    by_id = state.withColumn("task", F.expr(f"pmod(hash(id), {blocks})"))
-    return group_by_block(by_id, "task", blocks).applyInArrow(average, _STATE_SCHEMA)
-
-
 def _write(
     state: DataFrame, folder: str, epochs: range
 ) -> tuple[DataFrame, dict[str, int], list[list[Any]]]:
-    """Store the state, and total up its ids and the losses of the newly finished `epochs`."""
-    measures = {
-        "num_users": F.expr("count_if(side = 'user' AND copy = 0)"),
-        "num_movies": F.expr("count_if(side = 'movie' AND copy = 0)"),
-    }
+    """Store the state, and total up each side's rows and the losses of the finished `epochs`."""
+    measures = {f"num_{side}s": F.expr(f"count_if(side = '{side}')") for side in _SIDES}
     for epoch in epochs:
-        measures[f"visits_{epoch}"] = F.expr(f"sum(if(id = {epoch}, visits, NULL))")
-        measures[f"loss_{epoch}"] = stable_sum(f"if(id = {epoch}, loss, NULL)")
+        measures[f"visits_{epoch}"] = F.expr(f"sum(if(epoch = {epoch}, visits, NULL))")
+        measures[f"loss_{epoch}"] = stable_sum(f"if(epoch = {epoch}, loss, NULL)")
     stored, totals = write_measured(state, folder, **measures)
     history = []
     for epoch in epochs:
@@ -368,3 +190,126 @@ def _write(
         history.append([epoch, visits, loss / visits if visits else None])
         logger.info("epoch %d: %d examples, mean loss %s", *history[-1])
     return stored, {name: size or 0 for name, size in totals.items()}, history
+
+
+def _state_row(
+    side: str | None, task: int, page: int, data: bytes, losses: tuple = (0, 0, 0.0)
+) -> pa.RecordBatch:
+    columns = [pa.array([side], pa.string()), pa.array([task], pa.int32()), [page], [data]]
+    names = ["side", "task", "page", "data", "epoch", "visits", "loss"]
+    return pa.record_batch([*columns, *([value] for value in losses)], names)
+
+
+def _records(state: pa.Table, side: str, record: np.dtype) -> np.ndarray:
+    pages = state.filter(pc.equal(state["side"], side)).sort_by("page")["data"]
+    return np.frombuffer(bytearray().join(page.as_buffer() for page in pages), record)
+
+
+def _rows_of(ids: np.ndarray, held: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each id, the row of one of its copies among the sorted `held` parameters."""
+    firsts = run_starts(held["id"])
+    places = np.asarray(pc.index_in(ids.ravel(), pa.array(held["id"][firsts]))).reshape(ids.shape)
+    counts = np.diff(firsts, append=len(held))
+    return firsts[places] + (random.random(ids.shape) * counts[places]).astype(int)
+
+
+class _Worker(NamedTuple):
+    """What a task does. It keeps the user block of its own number; movie blocks pass through."""
+
+    grid: Grid
+    rank: int
+    choose_steps: ChooseSteps
+    take_steps: Callable[[np.ndarray, np.ndarray, np.ndarray], float]
+
+    @property
+    def _record(self) -> np.dtype:
+        """One copy of a parameter; its `values` are the bias and then the factors."""
+        counters = [("id", "<i8"), ("copies", "<i4"), ("copy", "<i4")]
+        return np.dtype([*counters, ("values", "<f4", self.rank + 1)])
+
+    def begin(self, batches: Batches) -> Batches:
+        """Send parameter rows to the tasks of the first turn."""
+        for batch in batches:
+            for side in _SIDES:
+                if len(rows := batch.filter(pc.equal(batch["side"], side))):
+                    held = np.zeros(len(rows), self._record)
+                    held["id"], held["copies"] = rows["id"], rows["copies"]
+                    held["values"] = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])]
+                    yield from self._deal(side, held, 0)
+
+    def take_turn(self, number: int, batches: Batches) -> Batches:
+        """Train on one cell, and send its parameters to the tasks of the next turn."""
+        if not (arrived := list(batches)):
+            return
+        state, (epoch, shift) = pa.Table.from_batches(arrived), self.grid.schedule(number)
+        task = state["task"][0].as_py()
+        users, movies = (self._gather(state, side, number) for side in _SIDES)
+        listed = movies["id"][movies["copy"] == 0]
+        random = np.random.default_rng([self.grid.seed, epoch, shift, task])
+        cell = Cell(epoch, shift, task, _records(state, "examples", EXAMPLE), listed)
+        steps = self.choose_steps(cell, random)
+        movie_rows = len(users) + _rows_of(steps.movies, movies, random)
+        rows = np.c_[_rows_of(steps.users, users, random), movie_rows]
+        values = np.concatenate([users["values"], movies["values"]])
+        loss = self.take_steps(values, rows, steps.targets)
+        users["values"], movies["values"] = np.split(values, [len(users)])
+
+        yield from state.filter(state["side"].is_null()).to_batches()
+        yield _state_row(None, task, 0, b"", (epoch, len(rows), loss))
+        for side, held in zip(_SIDES, (users, movies)):
+            if (number + 1) % self.grid.blocks:
+                yield from self._send(side, held, task + self._shift(side, number), number + 1)
+            else:
+                yield from self._deal(side, held, number + 1)
+
+    def end(self, number: int, batches: Batches) -> Batches:
+        """After the last turn: one parameter row per id, and the losses."""
+        if not (arrived := list(batches)):
+            return
+        state, parts = pa.Table.from_batches(arrived), []
+        for side in _SIDES:
+            held = self._gather(state, side, number)
+            held = held[held["copy"] == 0]
+            sides, factors = pa.repeat(side, len(held)), from_matrix(held["values"][:, 1:])
+            columns = sides, held["id"], held["values"][:, 0], factors
+            parts.append(pa.table(columns, ["side", "id", "bias", "factors"]))
+        parts.append(state.filter(state["side"].is_null()).select(["epoch", "visits", "loss"]))
+        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    def _shift(self, side: str, number: int) -> int:
+        return self.grid.schedule(number)[1] if side == "movie" else 0
+
+    def _first_blocks(self, held: np.ndarray, number: int) -> np.ndarray:
+        return self.grid.first_block(held["id"], self.grid.layout(self.grid.schedule(number)[0]))
+
+    def _send(self, side: str, held: np.ndarray, block: int, number: int) -> Batches:
+        task = (block - self._shift(side, number)) % self.grid.blocks
+        for first in range(0, len(held), _PARAMETERS_PER_PAGE):
+            yield _state_row(side, task, first, held[first:][:_PARAMETERS_PER_PAGE].tobytes())
+
+    def _deal(self, side: str, held: np.ndarray, number: int) -> Batches:
+        """Before an epoch: every block that is to hold a copy of an id gets all the old ones."""
+        rows, places = list_entries(np.minimum(held["copies"], self.grid.blocks))
+        blocks = (self._first_blocks(held, number)[rows] + places) % self.grid.blocks
+        for block, entries in places_by_value(blocks).items():
+            yield from self._send(side, held.take(rows[entries]), block, number)
+
+    def _gather(self, state: pa.Table, side: str, number: int) -> np.ndarray:
+        """A side's block, by id and copy. In a new epoch, copies start from the old ones' mean."""
+        held, blocks = _records(state, side, self._record), self.grid.blocks
+        if number % blocks:
+            return held
+        order = np.lexsort((held["copy"], held["id"]))
+        firsts = run_starts(held["id"][order])
+        counts = np.diff(firsts, append=len(held))
+        single, copied = held.take(order[firsts]), counts > 1
+        values = held["values"][order[np.repeat(copied, counts)]].astype(float)
+        sums = np.add.reduceat(values, list_starts(counts[copied]))
+        single["values"][copied] = sums / counts[copied, None]
+
+        block = state["task"][0].as_py() + self._shift(side, number)
+        first_copy = (block - self._first_blocks(single, number)) % blocks
+        rows, places = list_entries(-((first_copy - single["copies"]) // blocks))
+        fresh = single.take(rows)
+        fresh["copy"] = first_copy[rows] + blocks * places
+        return fresh
