@@ -1,12 +1,15 @@
 """From raw documents to training sequences: filter, deduplicate, pack.
 
 Each stage is a function of (spark, docs, data_dir) and works on all that the stage before it kept.
-All but the last return rows of `docs` unchanged. Both models are fitted on the way, from their
-stage's own input. Odd rows have the results that the stages' operators state.
+All but the last return rows of `docs` unchanged, whatever other columns they have. Both models are
+fitted on the way, from their stage's own input. Texts of any length count whole, a null text is
+empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.jaccard import drop_near_duplicates
@@ -14,11 +17,20 @@ from reelrank.llm.language import fit_language_model, keep_known_languages
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import fit_quality_model, keep_good_quality
 from reelrank.llm.tables import on_all_cores, packing_tokenizer, read_corpus_table
-from reelrank.sources.storage import materialize, scratch_folder, write_table
+from reelrank.session import get_session
+from reelrank.sources.storage import (
+    materialize,
+    removing_intermediates,
+    scratch_folder,
+    write_table,
+)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that resemble those which the `labels` table marks as bad."""
+    """Drop the documents that resemble those which the `labels` table marks as bad.
+
+    Rows are judged by their text alone, repeats alike. If no document is labelled, all stay.
+    """
     docs = on_all_cores(docs)
     labels = read_corpus_table(spark, data_dir, "labels")
     return keep_good_quality(docs, fit_quality_model(docs, labels))
@@ -35,12 +47,19 @@ def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked at 80% of its five-word shingles."""
+    """Keep the first document of each group that is linked at 80% of its five-word shingles.
+
+    The smallest id is first and a null id last. Of a repeated row one copy stays, and texts without
+    words link with nothing.
+    """
     return drop_near_duplicates(on_all_cores(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay all tokens into sequences of 4,096: a row for each, with its ids and its pieces."""
+    """Lay all tokens into sequences of 4,096: a row for each, with its ids and its pieces.
+
+    Every row is packed, also an empty or repeated one, and ends with the end-of-document id.
+    """
     return pack_documents(on_all_cores(docs), packing_tokenizer())
 
 
@@ -62,5 +81,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in filters:
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            with removing_intermediates():
+                docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the packed sequences")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or get_session()
+    with removing_intermediates():
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
