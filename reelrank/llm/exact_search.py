@@ -63,6 +63,7 @@ def exact_top_k(
 
     Rows with a null id, a null vector or a null or non-finite component take no part. An id counts
     once, with the first of its vectors in array order. Shorter vectors are filled up with zeros.
+    Other columns are ignored, and if either table is empty there are no rows.
     """
     queries, rows = finite_vectors(queries), finite_vectors(rows)
     integers = has_integer_vectors(queries) and has_integer_vectors(rows)

@@ -255,7 +255,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     preformatted text keeps its white space. See `Visibility` for what counts as hidden.
 
     Broken markup is repaired and never an error. A null or empty page gives an empty text. Pages
-    are rendered whole and one by one, without a shuffle, so repeats give repeats.
+    are rendered whole and one by one, without a shuffle, so repeats give repeats. An earlier `text`
+    column is replaced, and an empty table stays empty.
     """
 
     def render(batch: pa.Array) -> pa.StructArray:

@@ -134,6 +134,9 @@ def jaccard_components(
 
     `component_id` is the smallest id that the row reaches by links, its own included; it is null
     only if all those ids are. `boundary` overrides the set size at which the join changes method.
+
+    A null or wordless text has no shingles and stays alone. Texts count whole, a repeated row comes
+    out each time, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped_rows(docs, shingle_words, threshold, boundary)
     return grouped.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id")

@@ -177,7 +177,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row is judged by its whole text alone, repeated rows alike; ties go to the language that
     sorts first. A text that is null or has no letter is `und` with score 0, and so is every text
-    if the model has learned no language.
+    if the model has learned no language. Earlier columns of those two names are replaced, and an
+    empty table stays empty.
     """
     returns = "lang_pred string, score double"
     return with_fields(docs, map_column(model.identify, text_of(docs), returns, _SLICE_BYTES))

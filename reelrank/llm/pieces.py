@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import list_lengths, list_starts, to_lists
 from reelrank.llm.batches import map_column, text_of, with_fields
 from reelrank.llm.piece_model import SPACE_MARK, PieceModel
-from reelrank.llm.word_cache import TOKEN_ID, WordCache
+from reelrank.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_ID, WordCache
 from reelrank.llm.words import cut_at, string_bytes, sum_per_list, to_binary
 from reelrank.validation import require_columns
 
@@ -182,9 +182,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids`: the whole `text` as the sentencepiece library encodes it, without begin or end id.
 
     A null or empty text has no ids. Rows are encoded one by one, so repeats give repeats, and
-    time and memory grow in proportion to a text's length.
+    time and memory grow in proportion to a text's length. An earlier `ids` column is replaced, and
+    an empty table stays empty.
     """
-    ids = map_column(PieceEncoder(model).encode, text_of(docs), "array<int>", 4 << 20)
+    ids = map_column(PieceEncoder(model).encode, text_of(docs), "array<int>", CACHED_SLICE_BYTES)
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 

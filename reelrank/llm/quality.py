@@ -189,7 +189,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `min_score` upward and else 0.
 
     Every row is scored from its whole text alone, repeated rows alike. A null text is empty, and
-    an empty one is judged by its length.
+    an empty one is judged by its length. Earlier columns of those two names are replaced, and an
+    empty table stays empty.
     """
 
     def judge(texts: pa.Array) -> pa.StructArray:

@@ -111,7 +111,7 @@ def quantized_neighbours(
 
     Rows with a null id, a null or zero vector or a null or non-finite component take no part. An
     id counts once, with the first of its vectors in array order. Shorter vectors are filled up
-    with zeros.
+    with zeros. Other columns are ignored, and if either table is empty there are no rows.
     """
     queries, rows = (
         finite_vectors(table).where("exists(embedding, x -> x != 0)") for table in (queries, rows)

@@ -79,7 +79,7 @@ def judge_urls(
 
     A null URL fits no rule, and repeated rows get the same verdict. A rule's null path is empty.
     Rules without a plain host, with another verdict, or with a path that does not start with `/`
-    are ignored.
+    are ignored. Earlier columns of the four names are replaced, and an empty table stays empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, got {default!r}")

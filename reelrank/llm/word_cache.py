@@ -13,6 +13,9 @@ from reelrank.llm.words import string_bytes, sum_per_list
 
 # Token ids travel as bytes, in the layout of training shards: unsigned, 32 bits, little-endian.
 TOKEN_ID = np.dtype("<u4")
+# The more text is encoded at once, the smaller the share of its words that must be looked up.
+CACHED_SLICE_BYTES = 4 << 20
+_LONGEST_CACHED_WORD = 64
 
 
 class WordCache:
@@ -34,7 +37,7 @@ class WordCache:
         new_words = [distinct[place] for place in missing]
         for place, word, ids in zip(missing, new_words, self._encode_words(new_words)):
             encoded[place] = ids
-            if len(word) <= 64:
+            if len(word) <= _LONGEST_CACHED_WORD:
                 self._known[word] = ids
         if len(self._known) > self._max_words:
             # Frequent words tend to be met first, so the older half is the one to keep.

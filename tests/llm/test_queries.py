@@ -16,7 +16,7 @@ from reelrank.llm import queries
 from reelrank.llm.tables import PIECE_MODEL_FILE, tokenizer_path
 from reelrank.sources.storage import materialize
 from tests.helpers import assert_same_rows, rows_of, run_side_by_side
-from tests.llm.made_up import edited, junk, prose
+from tests.llm.made_up import ODD_TEXTS, docs_table, edited, junk, prose
 from tests.llm.test_packing import library_tokens
 
 TABLES = ("documents", "embeddings", "labels", "pages")
@@ -132,8 +132,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         assert rows_of(docs, "doc_id", "text", "score") == [(n, texts[n], n) for n in ids]
 
 
-def test_the_pipeline_of_empty_tables_is_empty(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows(spark, small_dir, name, stage):
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], start=-20), *[(None, "no id")] * 2]
+    clashing = (f"0 AS {column}" for column in ("score", "group", "size", "quality", "features"))
+    docs = docs_table(spark, rows).selectExpr("*", "if(doc_id < -12, 'odd', NULL) lang", *clashing)
+    result = stage(spark, docs, small_dir)
+    has_letter = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
+    if name == "packing":
+        starts = result.selectExpr("inline(pieces)").where("start = 0")
+        assert rows_of(starts, "doc_id") == rows_of(docs, "doc_id")
+    elif name == "language":
+        assert set(has_letter[:5]) <= set(rows_of(result, "doc_id", "text")) <= set(has_letter)
+    else:
+        assert rows_of(result) == rows_of(docs if name == "quality" else docs.distinct())
+
+
+def test_the_pipeline_of_empty_tables_is_empty(spark, medium_dir, tmp_path, monkeypatch):
     for table in TABLES:
         empty = pq.read_schema(f"{medium_dir}/{table}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{table}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", f"pipeline --tables {tmp_path} --output {tmp_path}/out".split())
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == []
