@@ -11,11 +11,25 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from reelrank.functions.arrays import list_starts
 from reelrank.llm.word_cache import TOKEN_ID, WordCache
-from reelrank.llm.words import split_words, to_binary
+from reelrank.llm.words import cut_at, split_words, string_bytes, sum_per_list, to_binary
 
 _WORDS_PER_CALL = 256
-_PROBE = " It's  a\ttest,\r\n12 \x0bof\x0cspaces .\n"
+_SEPARATOR = "~"
+_PUNCTUATION = '.,;:!?")#$%&*'
+_PROBE = " It's  a\ttest,\r\n12 \x0bof\x0cspaces .\nAnd" + " And".join(_PUNCTUATION)
+
+
+def _split_bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """`split_words`, also cutting punctuation off letters, which leaves fewer distinct words."""
+    words, counts = split_words(texts)
+    data, lengths = string_bytes(words)
+    is_mark = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+    begins = is_mark[data]
+    begins[1:] &= (data[:-1] | 0x20) - ord("a") < 26
+    begins[list_starts(lengths)] = True
+    return cut_at(data, begins, sum_per_list(lengths, counts))
 
 
 class DocumentTokenizer:
@@ -36,27 +50,40 @@ class DocumentTokenizer:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether white space only separates words, so that each can be encoded on its own."""
-        whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
-        return whole == b"".join(words)
+    def _works_by_word(self) -> bool:
+        """Whether the tokenizer drops white space and encodes each bare word on its own."""
+        words = _split_bare_words(pa.array([_PROBE]))[0].to_pylist()
+        whole, separator, *parts = self._encode_each([_PROBE, _SEPARATOR, *words])
+        return whole == b"".join(parts) and len(separator) == TOKEN_ID.itemsize
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return WordCache(self._encode_words if self._works_by_word else self._encode_each)
+
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, TOKEN_ID).tobytes()
 
-    def _encode_each(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """`_encode_each` at half the cost, by encoding many words as one text with separators."""
+        width = TOKEN_ID.itemsize
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            for start, stop in pairwise((bounds * TOKEN_ID.itemsize).tolist()):
-                yield data[start:stop]
+            [data] = self._encode_each([f" {_SEPARATOR} ".join([*some, ""])])
+            ids = np.frombuffer(data, TOKEN_ID)
+            ends = (np.flatnonzero(ids == ids[-1]) * width).tolist()
+            if len(ends) == len(some):
+                yield from (data[last + width : end] for last, end in pairwise([-width, *ends]))
+            else:
+                # One of the words holds the separator itself.
+                yield from self._encode_each(some)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as unsigned little-endian 32-bit values."""
-        parts = split_words(texts) if self._ignores_spacing else (texts, np.ones(len(texts), int))
-        ids, counts = self._cache.encode(*parts)
+        if self._works_by_word:
+            ids, counts = self._cache.encode(*_split_bare_words(texts))
+        else:
+            ids, counts = self._cache.encode(texts, np.ones(len(texts), int))
         closed = np.insert(ids, np.cumsum(counts), self._end_id)
         return to_binary(closed, (counts + 1) * TOKEN_ID.itemsize)
