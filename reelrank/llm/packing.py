@@ -13,14 +13,16 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.execution import group_by_block
 from reelrank.llm.batches import map_column, text_of
 from reelrank.llm.tokenization import DocumentTokenizer
-from reelrank.llm.word_cache import TOKEN_ID
+from reelrank.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_ID
+from reelrank.operators.ordering import repeat_rows
 from reelrank.validation import require_at_least, require_columns
 
 SEQUENCES_SCHEMA = (
@@ -84,17 +86,20 @@ def balance(lengths: list[int], capacity: int, parity: float) -> list[list[Piece
     return sequences
 
 
-def _group_numbers(docs: DataFrame, group_bytes: int) -> Column:
-    """Deal rows by their hash into groups of about `group_bytes` of text."""
+def _deal(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Add each row's `group` of about `group_bytes` of text, by its hash; and count the groups."""
     key = F.xxhash64("doc_id", "text")
     sized = docs.select(key.alias("key"), F.octet_length("text").alias("size"))
     sketch = f"approx_top_k(key, {_MAX_REPEATED_ROWS}, {10 * _MAX_REPEATED_ROWS})"
     total, frequent = sized.selectExpr(f"sum(size + {_BYTES_PER_DOCUMENT})", sketch).first()
+    numbered = docs.withColumn("repeat", F.lit(1).cast("bigint"))
     if repeated := [item for item, count in frequent if count > 1]:
         # Identical rows share a hash, so a mass of them would overfill one group.
-        salted = F.xxhash64(key, F.monotonically_increasing_id())
-        key = F.when(key.isin(repeated), salted).otherwise(key)
-    return F.pmod(key, math.ceil((total or 1) / group_bytes))
+        masses = docs.where(key.isin(repeated)).groupBy("doc_id", "text")
+        copies = repeat_rows(masses.agg(F.count("*").alias("copies")), numbered_as="repeat")
+        numbered = numbered.where(~key.isin(repeated)).unionByName(copies)
+    count = math.ceil((total or 1) / group_bytes)
+    return numbered.withColumn("group", F.pmod(F.hash(key, "repeat"), count)), count
 
 
 def pack_documents(
@@ -115,6 +120,7 @@ def pack_documents(
 
     A null text is empty and so holds only the end id. A repeated row is packed each time, a null
     id is kept as it is, and documents of equal length are placed in the order of their ids.
+    Other columns are ignored, and an empty table gives no sequences.
     """
     require_columns(docs, ["doc_id", "text"], "docs")
     require_at_least(1, capacity=capacity, attention_parity=attention_parity)
@@ -139,12 +145,10 @@ def pack_documents(
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
-    encoded = texts.select(
-        _group_numbers(texts, group_bytes).alias("group"),
-        "doc_id",
-        map_column(tokenizer.encode, F.col("text"), "binary", 4 << 20).alias("tokens"),
-    )
-    return encoded.groupBy("group").applyInArrow(pack_group, SEQUENCES_SCHEMA)
+    dealt, num_groups = _deal(texts, group_bytes)
+    tokens = map_column(tokenizer.encode, F.col("text"), "binary", CACHED_SLICE_BYTES)
+    encoded = dealt.select("group", "doc_id", tokens.alias("tokens"))
+    return group_by_block(encoded, "group", num_groups).applyInArrow(pack_group, SEQUENCES_SCHEMA)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
