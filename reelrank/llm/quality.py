@@ -7,6 +7,7 @@ scaled vectors by dual coordinate descent (Hsieh et al., 2008).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,18 +81,16 @@ def ngram_features(texts: pa.Array) -> pa.ListArray:
     return to_lists(features.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
 
-def log_count_ratios(features: pa.ListArray, good: np.ndarray) -> np.ndarray:
+def log_count_ratios(features: Sequence[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Per feature, the log of how much more often good texts hold it than bad ones.
 
     Both shares are smoothed by half a text of the rarer class, so unseen features get 0.
     """
-    smoothing = 0.5 / min(good.sum(), (~good).sum())
-
-    def log_share(rows: np.ndarray) -> np.ndarray:
-        holders = np.bincount(flat_values(features.filter(rows)), minlength=1 << FEATURE_BITS)
-        return np.log(holders / rows.sum() + smoothing)
-
-    return (log_share(good) - log_share(~good)).astype(np.float32)
+    sizes = np.bincount(good)
+    shares = np.full((2, 1 << FEATURE_BITS), 0.5 / sizes.min())
+    for own, label in zip(features, good.astype(int)):
+        shares[label, own] += 1 / sizes[label]
+    return np.log(shares[1] / shares[0]).astype(np.float32)
 
 
 def dual_coordinate_descent(
@@ -130,14 +129,13 @@ class QualityModel:
     bias: float
 
     @classmethod
-    def fit(cls, features: pa.ListArray, good: np.ndarray, cost: float) -> QualityModel:
-        """Fit to examples in memory, as `ngram_features` gives them."""
+    def fit(cls, features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
+        """Fit to examples in memory, each the `ngram_features` of one text."""
         if good.all() or not good.any():
             nothing = np.zeros(1 << FEATURE_BITS, np.float32)
             return cls(nothing, nothing, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
         ratios = log_count_ratios(features, good)
-        held = np.split(flat_values(features), np.cumsum(list_lengths(features))[:-1])
-        examples = [(own, ratios[own] / (np.linalg.norm(ratios[own]) or 1)) for own in held]
+        examples = [(own, ratios[own] / (np.linalg.norm(ratios[own]) or 1)) for own in features]
         weights, bias = dual_coordinate_descent(examples, 2.0 * good - 1, len(ratios), cost)
         # A text on the margin gets the odds that Laplace's rule gives the rarer class.
         slope = float(np.log(min(good.sum(), (~good).sum()) + 1))
@@ -154,17 +152,10 @@ class QualityModel:
         return (1 + np.tanh(margins / 2)) / 2
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, cost: float = 10.0
-) -> QualityModel:
-    """Fit to the whole texts of at most `max_examples` labelled documents, chosen by hashed id.
-
-    `docs` has doc_id and text; `labels` has doc_id and quality, 1 for good and 0 for bad. The
-    sample's ids are broadcast, so the corpus is scanned once and not shuffled.
+def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """doc_id, `good` and `features` of at most so many labelled documents, chosen by hashed id.
 
-    Null ids and other labels are ignored, a repeated row counts once, and a document with both
-    labels is bad. Without examples of both classes all texts get the same score: the smoothed
-    share of good examples, which is 0.5 if there are none at all.
+    The sample's ids are broadcast, so the texts are scanned once and not shuffled.
     """
     require_columns(docs, ["doc_id", "text"], "docs")
     require_columns(labels, ["doc_id", "quality"], "labels")
@@ -181,8 +172,36 @@ def fit_quality_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = map_column(ngram_features, text_of(labelled), "array<int>")
     examples = labelled.select("doc_id", "good", features.alias("features")).distinct()
-    sample = examples.orderBy(*at_random, "features").limit(max_examples).toArrow()
-    return QualityModel.fit(sample["features"], sample["good"].to_numpy(), cost)
+    return examples.orderBy(*at_random, "features").limit(max_examples)
+
+
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, cost: float = 10.0
+) -> QualityModel:
+    """Fit to the whole texts of a sample of at most `max_examples` labelled documents, in one task.
+
+    `docs` has doc_id and text; `labels` has doc_id and quality, 1 for good and 0 for bad.
+
+    Null ids and other labels are ignored, a repeated row counts once, and a document with both
+    labels is bad. Without examples of both classes all texts get the same score: the smoothed
+    share of good examples, which is 0.5 if there are none at all.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        order = sample["place"].to_numpy().argsort()
+        features = [np.asarray(own.values) for own in sample["features"]]
+        good = sample["good"].to_numpy()[order]
+        model = QualityModel.fit([features[row] for row in order], good, cost)
+        vectors = {"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()]}
+        return pa.table({**vectors, "bias": [model.bias]})
+
+    sample = sample_examples(docs, labels, max_examples)
+    whole = sample.withColumn("place", F.xxhash64("doc_id", "features")).groupBy()
+    fitted = whole.applyInArrow(fit, "ratios binary, weights binary, bias double").collect()
+    if not fitted:
+        return QualityModel.fit([], np.empty(0, bool), cost)
+    [(ratios, weights, bias)] = fitted
+    return QualityModel(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

@@ -6,12 +6,12 @@ import pytest
 
 from reelrank.execution import local_table
 from reelrank.llm.quality import (
-    QualityModel,
     dual_coordinate_descent,
     fit_quality_model,
     keep_good_quality,
     log_count_ratios,
     ngram_features,
+    sample_examples,
     score_quality,
 )
 from tests.helpers import rows_of
@@ -45,7 +45,7 @@ def test_descent_bounds_the_pull_of_each_example_by_the_cost():
 
 
 def test_ratios_compare_the_shares_of_both_classes():
-    ratios = log_count_ratios(pa.array([[0, 1], [0], [1, 2]]), np.array([True, True, False]))
+    ratios = log_count_ratios([[0, 1], [0], [1, 2]], np.array([True, True, False]))
     assert np.exp(ratios[:4]) == pytest.approx([1.5 / 0.5, 1 / 1.5, 0.5 / 1.5, 1])
 
 
@@ -83,12 +83,12 @@ def test_odd_and_repeated_rows_are_scored(spark, model):
     assert score_quality(docs.limit(0), model).collect() == []
 
 
-def test_the_sample_is_bounded_and_ignores_odd_labels(spark, monkeypatch):
-    monkeypatch.setattr(QualityModel, "fit", lambda features, good, cost: sorted(good.tolist()))
+def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     docs = docs_table(spark, [*examples(range(6)), *examples([1]), (6, None), (None, "no id")])
     odd = [(0, 0), (0, 1), (1, 1), (1, 1), (2, None), (3, 7), (6, 1), (None, 1), (99, 1)]
-    assert fit_quality_model(docs, labels_table(spark, odd)) == [False, True, True]
-    assert len(fit_quality_model(docs, labels_table(spark, odd), max_examples=2)) == 2
+    sample = sample_examples(docs, labels_table(spark, odd), max_examples=9)
+    assert rows_of(sample, "doc_id", "good") == [(0, False), (1, True), (6, True)]
+    assert sample_examples(docs, labels_table(spark, odd), max_examples=2).count() == 2
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3)])
