@@ -55,6 +55,8 @@ def map_column(
         for batch in batches:
             for rows in bounded_slices(batch, max_bytes):
                 yield function(batch[rows])
+        # Workers outlive their tasks, and would keep the peak of every earlier job.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(column)
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, islice, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.execution import group_by_block
-from reelrank.llm.batches import map_column, text_of
+from reelrank.llm.batches import SLICE_BYTES, map_column, text_of
 from reelrank.llm.tokenization import DocumentTokenizer
 from reelrank.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_ID
 from reelrank.operators.ordering import repeat_rows
@@ -127,13 +128,15 @@ def pack_documents(
     require_at_least(1, group_bytes=group_bytes)
     schema, width = to_arrow_schema(StructType.fromDDL(SEQUENCES_SCHEMA)), TOKEN_ID.itemsize
 
-    def pack_group(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("tokens", "ascending")])
-        ids, tokens = group["doc_id"].to_pylist(), group["tokens"].to_pylist()
+    def pack_group(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        columns = ((batch["doc_id"].to_pylist(), batch["tokens"].to_pylist()) for batch in batches)
+        group = (row for both in columns for row in zip(*both))
+        ids, tokens = zip(*sorted(group, key=lambda row: (row[0] is None, *row)))
         lengths = [len(data) // width for data in tokens]
-        sequences = balance(lengths, capacity, attention_parity)
-        rows = []
-        for sequence_id, pieces in enumerate(sequences, key[0].as_py() << 32):
+
+        def to_row(sequence_id: int, pieces: list[Piece]) -> tuple:
             offsets = list(accumulate((piece.length for piece in pieces), initial=0))
             cost = sum(piece_cost(piece.length, attention_parity) for piece in pieces)
             data = b"".join(tokens[doc][at * width : (at + n) * width] for doc, at, n in pieces)
@@ -141,8 +144,12 @@ def pack_documents(
                 (ids[doc], at, n, lengths[doc], offset)
                 for (doc, at, n), offset in zip(pieces, offsets)
             ]
-            rows.append((sequence_id, offsets[-1], cost, data, placed))
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+            return sequence_id, offsets[-1], cost, data, placed
+
+        sequences = balance(lengths, capacity, attention_parity)
+        rows = starmap(to_row, enumerate(sequences, key[0].as_py() << 32))
+        while some := list(islice(rows, 1 + SLICE_BYTES // (capacity * width))):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
     dealt, num_groups = _deal(texts, group_bytes)

@@ -14,7 +14,7 @@ from reelrank.llm.words import string_bytes, sum_per_list
 # Token ids travel as bytes, in the layout of training shards: unsigned, 32 bits, little-endian.
 TOKEN_ID = np.dtype("<u4")
 # The more text is encoded at once, the smaller the share of its words that must be looked up.
-CACHED_SLICE_BYTES = 4 << 20
+CACHED_SLICE_BYTES = 2 << 20
 _LONGEST_CACHED_WORD = 64
 
 
@@ -22,7 +22,7 @@ class WordCache:
     """Remembers what `encode_words` gave for up to `max_words` words."""
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], max_words: int = 500_000
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], max_words: int = 300_000
     ) -> None:
         self._encode_words = encode_words
         self._max_words = max_words
