@@ -28,19 +28,19 @@ from reelrank.functions.arrays import flat_values, list_entries, list_lengths, r
 from reelrank.llm.batches import bounded_slices, text_of, use_small_batches
 from reelrank.llm.scratch import Tables, scratch_tables
 from reelrank.llm.words import hash_strings, ngram_hashes, split_words, sum_per_list
-from reelrank.sources.storage import materialize, new_folder
+from reelrank.sources.storage import materialize, new_folder, scratch_folder
 from reelrank.validation import require_at_least, require_columns
 
 ALPHA = 0.4
 PASSES = 3
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 5 << 20
 NGRAMS_PER_BUCKET = 3_000_000
 # The key of the n-gram of no words, whose count is the number of words.
 EMPTY_NGRAM = 0
 _BYTES_PER_WORD = 6
 # A chunk is one large row, and a reader holds a whole row group of them in memory.
 _CHUNK_FILES = {
-    "compression": "zstd",
+    "compression": "none",
     "parquet.block.size": 4 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -50,7 +50,7 @@ _SCORES_SCHEMA = "doc_id bigint, n_words bigint, log10_score double"
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """`table` has the `count` of each hashed `ngram` of one to `order` words; it has `size` rows."""
+    """In `size` rows, `table` has the `count` of each hashed `ngram` of up to `order` words."""
 
     table: DataFrame
     size: int
@@ -95,7 +95,7 @@ def _plan_passes(texts: DataFrame, order: int, passes: int, stored: int = 0) ->
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all unigrams in text order, then of all bigrams, and so on; and words per text."""
+    """The keys of all unigrams in text order, then of bigrams, and so on; and words per text."""
     words, lengths = split_words(pc.ascii_lower(texts))
     places = list_entries(lengths)[1]
     by_order = enumerate(ngram_hashes(hash_strings(words), order))
@@ -116,13 +116,17 @@ def _explode_texts(
 
 
 def count_ngrams(
-    docs: DataFrame, order: int = 3, min_count: int = 1, passes: int = PASSES
+    docs: DataFrame,
+    order: int = 3,
+    min_count: int = 1,
+    passes: int = PASSES,
+    folder: str | None = None,
 ) -> NgramCounts:
     """Count the n-grams of one to `order` words in the whole `text` of every row.
 
     N-grams seen fewer than `min_count` times are left out. None spans two rows, a null text is
-    empty, and a repeated row counts each time. The table is stored in the shared folder, in files
-    that each hold one range of hashes.
+    empty, and a repeated row counts each time. The table is stored under `folder`, by default a
+    new one in the shared storage, in files that each hold one range of hashes.
     """
 
     def sum_bucket(exploded: pa.Table) -> pa.Table:
@@ -134,7 +138,7 @@ def count_ngrams(
         return pa.table({"ngram": ngrams[by_key[firsts[kept]]], "count": counts[kept]})
 
     texts = docs.select(text_of(docs).alias("text"))
-    tables, parts, size = Tables(new_folder(docs.sparkSession, "ngram-counts")), [], 0
+    tables, parts, size = Tables(folder or new_folder(docs.sparkSession, "ngram-counts")), [], 0
     for part in _plan_passes(texts, order, passes):
         exploded = texts.mapInArrow(
             partial(_explode_texts, part, order),
@@ -151,11 +155,17 @@ def count_ngrams(
 
 
 def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as compressed Arrow streams, which take half the shuffle space of plain rows."""
     for batch in batches:
         for rows in bounded_slices(batch["text"], CHUNK_BYTES):
-            length = np.array([rows.stop - rows.start])
-            columns = [to_lists(column[rows], length) for column in batch.columns]
-            yield pa.record_batch(columns, ["doc_ids", "texts"])
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write(batch[rows])
+            yield pa.record_batch({"docs": [sink.getvalue().to_pybytes()]})
+
+
+def _from_chunk(docs: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(docs.as_buffer()).read_next_batch()
 
 
 def _join_counts(chunks: DataFrame, model: NgramCounts, part: _Pass) -> DataFrame:
@@ -164,8 +174,8 @@ def _join_counts(chunks: DataFrame, model: NgramCounts, part: _Pass) -> DataFram
 
     def explode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, texts in zip(batch["chunk"], batch["texts"]):
-                exploded = part.explode(texts.values, order).drop_columns("counts")
+            for chunk, docs in zip(batch["chunk"], batch["docs"]):
+                exploded = part.explode(_from_chunk(docs)["text"], order).drop_columns("counts")
                 yield exploded.append_column("chunk", pa.repeat(chunk, len(exploded)))
 
     def join_bucket(exploded: pa.Table, counted: pa.Table) -> pa.Table:
@@ -175,9 +185,7 @@ def _join_counts(chunks: DataFrame, model: NgramCounts, part: _Pass) -> DataFram
         lists = to_lists(counts, list_lengths(exploded["ngrams"]))
         return exploded.select(["chunk", "bucket"]).append_column("counts", [lists])
 
-    exploded = chunks.select("chunk", "texts").mapInArrow(
-        explode_chunks, "bucket int, ngrams array<bigint>, chunk bigint"
-    )
+    exploded = chunks.mapInArrow(explode_chunks, "bucket int, ngrams array<bigint>, chunk bigint")
     counted = model.table.where(F.col("ngram").between(*part.keys))
     counted = counted.withColumn("bucket", F.expr(f"int(ngram div {part.width})"))
     left, right = (group_by_block(side, "bucket", part.count) for side in (exploded, counted))
@@ -200,9 +208,10 @@ def _log_scores(
         seen = np.zeros(len(places), np.int64)
         seen[has_ngram] = counts[own]
         if leave_out:
-            in_text = owners[has_ngram] * len(counts) + own
+            counted = seen > 0
+            in_text = owners[counted] * len(counts) + own[counted[has_ngram]]
             _, which, repeats = np.unique(in_text, return_inverse=True, return_counts=True)
-            seen[has_ngram] -= repeats[which]
+            seen[counted] -= repeats[which]
         known = (seen > 0) & (contexts > 0)
         scores[has_ngram] += math.log10(alpha)
         scores[known] = np.log10(seen[known] / contexts[known])
@@ -223,7 +232,8 @@ def score_documents(
     that was never seen scores alpha / (all words + 1). With `leave_out`, for rows that the model
     was counted on, each row's own n-grams are taken off the counts first.
 
-    A null or wordless text has score 0 and a null perplexity. Null and repeated ids are kept.
+    A null or wordless text has score 0 and a null perplexity. Null and repeated ids are kept,
+    other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"], "docs")
     if not 0 < alpha <= 1:
@@ -232,14 +242,14 @@ def score_documents(
 
     def sum_chunk(chunk: pa.Table, joined: pa.Table) -> pa.Table:
         counts = flat_values(joined.sort_by("bucket")["counts"])
-        lengths, scores = _log_scores(chunk["texts"][0].values, counts, *settings)
-        ids = chunk["doc_ids"][0].values
-        return pa.table({"doc_id": ids, "n_words": lengths, "log10_score": scores})
+        own = _from_chunk(chunk["docs"][0])
+        lengths, scores = _log_scores(own["text"], counts, *settings)
+        return pa.table({"doc_id": own["doc_id"], "n_words": lengths, "log10_score": scores})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
     parts = _plan_passes(texts, model.order, passes, model.size)
     with scratch_tables(docs.sparkSession, "backoff") as tables:
-        chunks = texts.mapInArrow(_to_chunks, "doc_ids array<bigint>, texts array<string>")
+        chunks = texts.mapInArrow(_to_chunks, "docs binary")
         numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
         chunks = tables.store(numbered, _CHUNK_FILES)
         joined = [
@@ -256,4 +266,6 @@ def score_against_rest(docs: DataFrame, order: int = 3, alpha: float = ALPHA) ->
 
     An n-gram seen once is unseen without its own row, so leaving those out changes no score.
     """
-    return score_documents(docs, count_ngrams(docs, order, min_count=2), alpha, leave_out=True)
+    with scratch_folder(docs.sparkSession, "ngram-counts") as folder:
+        model = count_ngrams(docs, order, min_count=2, folder=folder)
+        return score_documents(docs, model, alpha, leave_out=True)
