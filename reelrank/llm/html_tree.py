@@ -55,6 +55,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    depth: int = 0
 
 
 def _decode(text: str) -> str:
@@ -116,8 +117,10 @@ class TreeBuilder:
         return depth > 0
 
     def _insert(self, element: Element, stays_open: bool = True) -> None:
-        if stays_open and len(self._open) > MAX_DEPTH:
+        # Misnested tags close elements that remain ancestors, so the open ones understate depth.
+        while stays_open and self._open[-1].depth >= MAX_DEPTH:
             self._open.pop()
+        element.depth = self._open[-1].depth + 1
         self._open[-1].children.append(element)
         if stays_open:
             self._open.append(element)
