@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,26 @@ _COLUMN_GAP = 2
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTED = {"blockquote", "dd"}
 _PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
+# Values of `display` that begin a line or stay within one, whatever the element.
+_BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-cell"}
+_INLINE_DISPLAYS = {"inline", "inline-block", "inline-flex", "inline-grid"}
+# The share of a cell's spare width that goes before its text.
+_ALIGNMENTS = {"center": 0.5, "end": 1.0, "right": 1.0}
+# Values of `list-style`, as the `type` attribute of a list writes them.
+_NUMBERINGS = {
+    "none": "",
+    "decimal": "1",
+    "lower-alpha": "a",
+    "upper-alpha": "A",
+    "lower-roman": "i",
+    "upper-roman": "I",
+}
+_ROMAN_NUMERALS = list(
+    zip(
+        (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1),
+        "m cm d cd c xc l xl x ix v iv i".split(),
+    )
+)
 
 _SPACES = re.compile("  +")
 
@@ -44,13 +65,13 @@ class Canvas:
             self._append(words)
             self._space_due = text.endswith(" ")
 
-    def write_verbatim(self, text: str) -> None:
-        """Add text with its spaces and line breaks."""
+    def write_lines(self, text: str, keep_spaces: bool = True) -> None:
+        """Add text with its line breaks."""
         for number, line in enumerate(text.split("\n")):
             if number:
                 self.line_break()
             if line:
-                self._append(line)
+                (self._append if keep_spaces else self.write)(line)
 
     def _append(self, text: str) -> None:
         self._line.append(f" {text}" if self._space_due and self._line else text)
@@ -93,6 +114,7 @@ class Cell(NamedTuple):
     start: int
     stop: int
     lines: list[str]
+    alignment: float
 
 
 def _display_width(text: str) -> int:
@@ -109,7 +131,7 @@ def _align(rows: list[list[Cell]]) -> Iterator[str]:
         width = max(_display_width(line[:MAX_COLUMN_WIDTH]) for line in cell.lines)
         ending_at[cell.stop].append((cell.start, width + _COLUMN_GAP))
     offsets = [0]
-    for column in range(1, max(ending_at, default=0)):
+    for column in range(1, max(ending_at, default=0) + 1):
         ends = (offsets[start] + width for start, width in ending_at[column])
         offsets.append(max([offsets[-1], *ends]))
 
@@ -117,7 +139,11 @@ def _align(rows: list[list[Cell]]) -> Iterator[str]:
         by_line = defaultdict(list)
         for cell in row:
             for number, text in enumerate(cell.lines):
-                by_line[number].append((offsets[cell.start], text))
+                offset = offsets[cell.start]
+                if cell.alignment:
+                    spare = offsets[cell.stop] - _COLUMN_GAP - offset - _display_width(text)
+                    offset += int(cell.alignment * max(spare, 0))
+                by_line[number].append((offset, text))
         for entries in by_line.values():
             parts, used = [], 0
             for offset, text in entries:
@@ -131,20 +157,71 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _side(element: Element) -> str:
+    return element.style.get("text-align") or element.attributes.get("align", "").lower()
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (a, A) or Roman numerals (i, I) where they can write it, or in digits."""
+    written = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, letters in _ROMAN_NUMERALS:
+            times, number = divmod(number, value)
+            written += letters * times
+    return (written.upper() if kind.isupper() else written) or str(number)
+
+
+@dataclass
+class Numbering:
+    """The markers of one list: their `kind`, which is * for bullets, and the next `number`."""
+
+    kind: str = "*"
+    number: int = 1
+    step: int = 1
+
+    @classmethod
+    def of(cls, items: Element) -> Numbering:
+        kind = (items.attributes.get("type") or "1") if items.tag == "ol" else "*"
+        kind = _NUMBERINGS.get(items.style.get("list-style"), kind)
+        if "reversed" not in items.attributes:
+            return cls(kind, _number(items, "start", 1))
+        elements = (child for child in items.children if isinstance(child, Element))
+        count = sum(item.tag == "li" and item.style.get("display") != "none" for item in elements)
+        return cls(kind, _number(items, "start", count), -1)
+
+    def next_marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        kind = _NUMBERINGS.get(item.style.get("list-style"), self.kind)
+        return {"": "", "*": "* "}.get(kind, f"{_numeral(number, kind)}. ")
+
+
 class Context(NamedTuple):
     """What an element inherits: whether its text shows, and with which white space."""
 
     visible: bool = True
-    verbatim: bool = False
+    white_space: str = "normal"
+
+    def inside(self, element: Element) -> Context:
+        """The context of the element's content."""
+        if not element.style and element.tag not in _PREFORMATTED:
+            return self
+        visibility = element.style.get("visibility")
+        hidden = visibility in ("hidden", "collapse")
+        visible = visibility in ("visible", "initial") or (self.visible and not hidden)
+        white_space = "pre" if element.tag in _PREFORMATTED else self.white_space
+        return Context(visible, element.style.get("white-space", white_space))
 
 
 class Renderer:
-    """Draws the elements of one page."""
+    """Draws the styled elements of one page."""
 
-    def __init__(self, visibility: Visibility) -> None:
-        self._visibility = visibility
-        # For each open list, the number of its next item; None if it has bullets.
-        self._lists: list[int | None] = []
+    def __init__(self) -> None:
+        self._lists: list[Numbering] = []
 
     def _shown(self, parent: Element, context: Context) -> Iterator[tuple[Element | str, Context]]:
         """The children that take up room, each with the context of its content."""
@@ -153,16 +230,8 @@ class Renderer:
             if isinstance(child, str):
                 if context.visible and not folded:
                     yield child, context
-            elif not folded or child.tag == "summary":
-                style = self._visibility.style_of(child)
-                if not style and child.tag not in _PREFORMATTED:
-                    yield child, context
-                elif style.get("display") != "none":
-                    visibility = style.get("visibility", "inherit")
-                    visible = visibility == "visible" or visibility == "inherit" and context.visible
-                    inherited = "pre" if context.verbatim or child.tag in _PREFORMATTED else ""
-                    verbatim = style.get("white-space", inherited).startswith("pre")
-                    yield child, Context(visible, verbatim)
+            elif child.style.get("display") != "none" and (not folded or child.tag == "summary"):
+                yield child, context.inside(child)
 
     def lines_of(self, element: Element, context: Context = Context()) -> list[str]:
         """The element's content on a canvas of its own."""
@@ -176,10 +245,21 @@ class Renderer:
 
     def _draw(self, node: Element | str, context: Context, canvas: Canvas) -> None:
         if isinstance(node, str):
-            (canvas.write_verbatim if context.verbatim else canvas.write)(node)
-        elif node.tag == "br":
+            if context.white_space.startswith("pre"):
+                canvas.write_lines(node, keep_spaces=context.white_space != "pre-line")
+            else:
+                canvas.write(node)
+            return
+        display = node.style.get("display")
+        is_block = node.tag in BLOCKS or node.tag in CELLS or node.tag in ("caption", "option")
+        if node.tag == "br":
             canvas.line_break()
-        elif node.tag in BLOCKS or node.tag in CELLS or node.tag in ("caption", "option"):
+        elif is_block and display in _INLINE_DISPLAYS and node.tag != "table":
+            # Such items, as in a menu bar, are held apart by margins and not by white space.
+            canvas.write(" ")
+            self._draw_children(node, context, canvas)
+            canvas.write(" ")
+        elif is_block or display in _BLOCK_DISPLAYS:
             self._draw_block(node, context, canvas)
         else:
             self._draw_children(node, context, canvas)
@@ -191,7 +271,7 @@ class Renderer:
         canvas.end_block(spaced)
         canvas.indent(marker)
         if is_list:
-            self._lists.append(_number(block, "start", 1) if block.tag == "ol" else None)
+            self._lists.append(Numbering.of(block))
         (self._draw_table if block.tag == "table" else self._draw_children)(block, context, canvas)
         if is_list:
             self._lists.pop()
@@ -199,16 +279,12 @@ class Renderer:
         canvas.outdent()
 
     def _marker(self, item: Element) -> str:
-        if not self._lists or self._lists[-1] is None:
-            return "* "
-        number = _number(item, "value", self._lists[-1])
-        self._lists[-1] = number + 1
-        return f"{number}. "
+        return (self._lists[-1] if self._lists else Numbering()).next_marker(item)
 
     def _draw_table(self, table: Element, context: Context, canvas: Canvas) -> None:
         rows = list(self._rows(table, context, canvas))
         canvas.end_block()
-        canvas.write_verbatim("\n".join(_align(rows)))
+        canvas.write_lines("\n".join(_align(rows)))
 
     def _rows(self, group: Element, context: Context, above: Canvas) -> Iterator[list[Cell]]:
         """The rows of a table or row group. Captions and stray content are drawn `above` it."""
@@ -238,13 +314,13 @@ class Renderer:
                 min(max(_number(cell, span, 1), 1), _MAX_SPAN) for span in ("colspan", "rowspan")
             )
             covered.update(dict.fromkeys(range(column, column + across), down))
-            yield Cell(column, column + across, self.lines_of(cell, inherited))
+            alignment = _ALIGNMENTS.get(_side(cell) or _side(row), 0.0)
+            yield Cell(column, column + across, self.lines_of(cell, inherited), alignment)
 
 
 def render_page(page: str) -> str:
     """The visible text of one page."""
-    tree = TreeBuilder(page)
-    return "\n".join(Renderer(Visibility(tree.stylesheets)).lines_of(tree.root))
+    return "\n".join(Renderer().lines_of(Visibility(TreeBuilder(page)).styled_body()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

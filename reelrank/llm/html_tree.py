@@ -56,6 +56,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
     depth: int = 0
+    style: dict[str, str] = field(default_factory=dict)
 
 
 def _decode(text: str) -> str:
@@ -63,15 +64,22 @@ def _decode(text: str) -> str:
     return html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Of a repeated attribute, the first counts."""
+    written = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): "".join(values) for name, *values in written}
+
+
 class TreeBuilder:
     """Parses a page into `root`, and gathers the text of its `stylesheets`.
 
-    Any input gives a tree. The html, head and body tags are optional and so are left out of it,
-    and elements nested deeper than MAX_DEPTH become siblings, as they do in browsers.
+    Any input gives a tree. The html and body tags are optional and only add attributes to the
+    `frame`, and elements nested deeper than MAX_DEPTH become siblings, as they do in browsers.
     """
 
     def __init__(self, page: str) -> None:
         self.root = Element("body")
+        self.frame = {"html": Element("html"), "body": self.root}
         self.stylesheets: list[str] = []
         self._open = [self.root]
         self._parse(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
@@ -82,7 +90,10 @@ class TreeBuilder:
             self._add_text(_decode(page[position : markup.start()]))
             position = markup.end()
             is_end, name, attributes = markup.groups()
-            if not name or (tag := name.lower()) in ("html", "head", "body"):
+            if not name or (tag := name.lower()) == "head":
+                continue
+            if tag in self.frame:
+                self.frame[tag].attributes.update(_attributes(attributes))
                 continue
             if is_end:
                 self._end(tag)
@@ -135,11 +146,8 @@ class TreeBuilder:
             self._close({"p"}, _SCOPES)
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
                 self._open.pop()
-        # Of a repeated attribute, the first counts.
-        written = reversed(_ATTRIBUTE.findall(source))
-        attributes = {name.lower(): "".join(values) for name, *values in written}
         closes_itself = source.endswith("/") and (tag == "svg" or self._find({"svg", "math"}))
-        self._insert(Element(tag, attributes), tag not in _VOID and not closes_itself)
+        self._insert(Element(tag, _attributes(source)), tag not in _VOID and not closes_itself)
 
     def _enter_table(self, tag: str) -> bool:
         """Go to where a table part belongs, opening a missing row; False outside any table."""

@@ -1,65 +1,149 @@
-"""Which elements of a page a reader gets to see."""
+"""Which elements of a page a reader gets to see, and in what form."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from reelrank.llm.html_tree import Element
+from reelrank.llm.html_tree import Element, TreeBuilder
 
 # Elements whose content browsers do not show: metadata, code, and fallbacks for embedded media.
 _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
     "template title video".split()
 )
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
-_HIDDEN = {"display": "none"}
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*(display|visibility|white-space|text-align|list-style)(?:-type)?\s*:"
+    r"\s*([a-z-]+)[^;!]*(!\s*important)?"
+)
+_ARGUMENTS = re.compile(r"\([^()]*\)")
+_SELECTOR_PART = re.compile(r"\*|[.#]?[\w-]+|\[[\w-]+(?:=[\w-]*)?\]")
+
+# What a selector can ask of an element, as it is written there: p, .note, #top, [lang=en].
+Marks = frozenset[str]
+
+
+def _marks_of(element: Element) -> Marks:
+    attributes = element.attributes
+    marks = [element.tag, f"#{attributes.get('id', '')}", "*"]
+    marks += (f".{name}" for name in attributes.get("class", "").split())
+    for name, value in attributes.items():
+        marks += f"[{name}]", f"[{name}={value}]"
+    return frozenset(marks)
+
+
+class Selector(NamedTuple):
+    """From the outside in, the marks of each element, and whether it is a child of the last."""
+
+    steps: tuple[tuple[Marks, bool], ...]
+
+    @classmethod
+    def parse(cls, text: str) -> Selector | None:
+        """None for a selector that asks for siblings, states or parts of attribute values."""
+        steps, is_child = [], False
+        for compound in re.sub("[\"']", "", text).replace(">", " > ").split():
+            if compound != ">":
+                parts = _SELECTOR_PART.findall(compound)
+                if "".join(parts) != compound:
+                    return None
+                marks = (part.lower() if part[0].isalpha() else part for part in parts)
+                steps.append((frozenset(marks), is_child))
+            is_child = compound == ">"
+        return cls(tuple(steps)) if steps else None
+
+    @property
+    def specificity(self) -> tuple[int, int, int]:
+        """Its number of ids, of classes and attributes, and of tags."""
+        kinds = [mark[0] for marks, _ in self.steps for mark in marks]
+        return kinds.count("#"), kinds.count(".") + kinds.count("["), sum(map(str.isalpha, kinds))
+
+    def matches(self, path: list[Marks]) -> bool:
+        """Whether it selects the last element of a path from the top of the page."""
+        reached = {-1}
+        for marks, is_child in self.steps:
+            below = range(min(reached, default=len(path)) + 1, len(path))
+            fitting = (depth for depth in below if marks <= path[depth])
+            reached = {depth for depth in fitting if not is_child or depth - 1 in reached}
+        return len(path) - 1 in reached
+
+
+class Declaration(NamedTuple):
+    """A value for one property. Of several, the one that sorts last wins."""
+
+    important: bool
+    inline: bool
+    specificity: tuple[int, ...]
+    place: tuple[int, int]
+    name: str
+    value: str
+
+
+def _declarations(body: str, selector: Selector | None = None, rule: int = 0) -> list[Declaration]:
+    """Those of a numbered `rule`, or without a selector those of a `style` attribute."""
+    weight = (False, selector.specificity) if selector else (True, ())
+    return [
+        Declaration(bool(important), *weight, (rule, place), name, value)
+        for place, (name, value, important) in enumerate(_DECLARATION.findall(body.lower()))
+    ]
 
 
 def _plain_rules(stylesheet: str) -> Iterator[tuple[str, str]]:
     """The selectors and declarations of the rules outside conditions such as @media."""
     parts, depth = re.split(r"([{}])", _COMMENT.sub("", stylesheet)), 0
     for at in range(1, len(parts), 2):
-        if parts[at] == "{" and depth == 0:
+        if parts[at] == "{" and depth == 0 and _DECLARATION.search(parts[at + 1].lower()):
             yield parts[at - 1].rpartition(";")[2], parts[at + 1]
         depth = depth + 1 if parts[at] == "{" else max(depth - 1, 0)
 
 
 class Visibility:
-    """The `display`, `visibility` and `white-space` of a page's elements.
+    """The display, visibility, white-space, text-align and list-style of a page's elements.
 
     From weakest to strongest, they come from the `hidden` attribute or a closed dialog, from the
-    page's own rules for a tag, a class or an id, and from the `style` attribute. Compound
-    selectors, linked stylesheets and scripts are not followed, so when in doubt text is visible.
+    page's own rules by specificity and order, from the `style` attribute, and from what is marked
+    `!important`. Linked stylesheets, scripts and the selectors that `Selector` leaves out are not
+    followed. The body always shows, as pages that hide it do so only until they have loaded.
     """
 
-    def __init__(self, stylesheets: list[str]) -> None:
-        # Per selector and property, the place of the last rule that sets it, and the value.
-        self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
-        rules = (rule for sheet in stylesheets for rule in _plain_rules(sheet))
-        for place, (selectors, body) in enumerate(rules):
-            declared = {name: (place, value) for name, value in _DECLARATION.findall(body.lower())}
-            for selector in map(str.strip, selectors.split(",")):
-                if declared and _SIMPLE_SELECTOR.fullmatch(selector):
-                    self._rules[selector if selector[0] in ".#" else selector.lower()] |= declared
-
-    def style_of(self, element: Element) -> dict[str, str]:
-        """The properties that are set on the element itself."""
+    def __init__(self, tree: TreeBuilder) -> None:
+        self._tree = tree
+        # A rule is filed under one mark of its subject, so an element meets few of the rules.
+        self._rules: dict[str, dict[Selector, dict[str, Declaration]]] = defaultdict(dict)
+        rules = (rule for sheet in tree.stylesheets for rule in _plain_rules(sheet))
+        for number, (selectors, body) in enumerate(rules):
+            listed = _ARGUMENTS.sub("()", selectors).split(",")
+            for selector in filter(None, map(Selector.parse, listed)):
+                rarest = min(selector.steps[-1][0], key=lambda mark: (mark == "*", mark))
+                strongest = self._rules[rarest].setdefault(selector, {})
+                for new in _declarations(body, selector, number):
+                    strongest[new.name] = max(new, strongest.get(new.name, new))
+
+    def styled_body(self) -> Element:
+        """The page's body, with the `style` filled in wherever an ancestor does not hide it."""
+        self._style_children(self._tree.root, [*map(_marks_of, self._tree.frame.values())])
+        return self._tree.root
+
+    def _style_children(self, parent: Element, above: list[Marks]) -> None:
+        for child in parent.children:
+            if isinstance(child, Element):
+                path = [*above, _marks_of(child)] if self._rules else above
+                child.style = self._style_of(child, path)
+                if child.style.get("display") != "none":
+                    self._style_children(child, path)
+
+    def _style_of(self, element: Element, path: list[Marks]) -> dict[str, str]:
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN:
-            return _HIDDEN
-        style = {}
+            return {"display": "none"}
+        declared = _declarations(attributes["style"]) if "style" in attributes else []
+        for mark in path[-1] if self._rules else ():
+            for selector, strongest in self._rules.get(mark, {}).items():
+                if selector.matches(path):
+                    declared += strongest.values()
+        style = {declaration.name: declaration.value for declaration in sorted(declared)}
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style |= _HIDDEN
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in [tag], classes, [f"#{attributes.get('id', '')}"]:
-                rules = (self._rules.get(selector, {}) for selector in selectors)
-                declared = sorted((rule[name], name) for rule in rules for name in rule)
-                style |= {name: value for (_, value), name in declared}
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+            style.setdefault("display", "none")
         return style
