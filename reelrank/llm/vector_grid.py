@@ -19,7 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from reelrank.execution import group_by_block
-from reelrank.functions.arrays import flat_values, list_lengths, place_in_run, to_lists
+from reelrank.functions.arrays import (
+    flat_values,
+    list_entries,
+    list_lengths,
+    list_starts,
+    place_in_run,
+    to_lists,
+)
 from reelrank.llm.batches import struct_of
 from reelrank.validation import require_at_least, require_columns
 
@@ -64,6 +71,34 @@ def kth_largest(tile: np.ndarray, k: int) -> np.ndarray:
     return np.partition(tile, place, axis=1)[:, place]
 
 
+def _copy_groups(matrix: np.ndarray) -> np.ndarray:
+    """A number for each row, from 0 upward, that it shares with its exact copies alone."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    vectors = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), buffers)
+    return np.asarray(vectors.dictionary_encode().indices)
+
+
+def search_without_copies(
+    search_shard: ShardSearch, queries: np.ndarray, rows: np.ndarray, k: int
+) -> Matches:
+    """The result of `search_shard`, at a cost that a mass of equal vectors does not raise.
+
+    Copies tie, so no bound can rule them out. But ties go to the earlier row, so only a vector's
+    first `k` copies can be in a list; and equal queries have the same list.
+    """
+    groups = _copy_groups(rows)
+    by_group = np.argsort(groups, kind="stable")
+    eligible = np.sort(by_group[place_in_run(groups[by_group]) < k])
+    asked_as = _copy_groups(queries)
+    distinct = np.unique(asked_as, return_index=True)[1]
+    found = search_shard(queries[distinct], rows[eligible], k).best(k)
+
+    lengths = np.bincount(found.queries, minlength=len(distinct))
+    owners, places = list_entries(lengths[asked_as])
+    shared = found.take(list_starts(lengths)[asked_as[owners]] + places)
+    return Matches(owners, eligible[shared.rows], shared.scores)
+
+
 def has_integer_vectors(table: DataFrame) -> bool:
     """Whether the components of `embedding` are of an integer type."""
     return isinstance(table.schema["embedding"].dataType.elementType, IntegralType)
@@ -138,7 +173,7 @@ def search_in_blocks(
             return nothing
         query_ids, query_matrix = _to_matrix(block, dimensions)
         row_ids, row_matrix = _to_matrix(shard, dimensions)
-        found = search_shard(query_matrix, row_matrix, k + exclude_own)
+        found = search_without_copies(search_shard, query_matrix, row_matrix, k + exclude_own)
         if exclude_own:
             found = found.take(query_ids[found.queries] != row_ids[found.rows])
         found = found.best(k)

@@ -90,3 +90,17 @@ def test_bounds_spare_nearly_all_pairs_the_exact_product(monkeypatch):
     vectors = np.random.default_rng(4).normal(size=(20_000, 64))
     quantized_search.search_shard(vectors[:50], vectors, 20)
     assert sum(survivors) < 0.01 * 50 * len(vectors)
+
+
+@pytest.mark.parametrize("module", [exact_search, quantized_search])
+def test_a_mass_of_equal_vectors_is_searched_once_with_the_same_result(module):
+    vectors, shapes = np.random.default_rng(5).integers(1, 99, (900, 8)) / 4, []
+    vectors[::3] = 30.0
+
+    def search(queries, rows, k):
+        shapes.append((len(queries), len(rows)))
+        return module.search_shard(queries, rows, k)
+
+    found = vector_grid.search_without_copies(search, vectors[:30], vectors, 5)
+    assert shapes == [(21, 605)]
+    assert np.array_equal(found, module.search_shard(vectors[:30], vectors, 5).best(5))
