@@ -20,15 +20,17 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.execution import group_by_block, task_count
 from reelrank.functions.arrays import flat_values, list_entries, list_lengths, run_starts, to_lists
 from reelrank.llm.batches import bounded_slices, text_of, use_small_batches
+from reelrank.llm.model_store import find_model
 from reelrank.llm.scratch import Tables, scratch_tables
 from reelrank.llm.words import hash_strings, ngram_hashes, split_words, sum_per_list
 from reelrank.sources.storage import materialize, new_folder, scratch_folder
+from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least, require_columns
 
 ALPHA = 0.4
@@ -57,6 +59,18 @@ class NgramCounts:
     order: int
     total_words: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the counts as a new version under `path`, without a shuffle."""
+        sizes = {"size": self.size, "order": self.order, "total_words": self.total_words}
+        with VersionedFolder(spark, path).new_version(kind="n-grams", **sizes) as draft:
+            self.table.write.parquet(draft.path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> NgramCounts:
+        """Read a stored version of the counts, by default the newest."""
+        folder, sizes = find_model(spark, path, "n-grams", version)
+        return cls(spark.read.parquet(folder), **sizes)
+
 
 @dataclass(frozen=True)
 class _Pass:

@@ -11,12 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import run_starts, to_matrix
@@ -28,6 +28,7 @@ from reelrank.llm.batches import (
     use_small_batches,
     with_fields,
 )
+from reelrank.llm.model_store import load_arrays, save_arrays
 from reelrank.validation import require_at_least, require_columns
 
 UNDETERMINED = "und"
@@ -131,6 +132,17 @@ class LanguageModel:
             scores[known] = np.clip(overlaps.max(axis=1) / norms[known], 0, 1)
         return struct_of(lang_pred=pa.array(names, pa.string()), score=scores)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new version under `path`."""
+        settings = {"space": asdict(self.space), "languages": self.languages}
+        save_arrays(spark, path, "language", {"prototypes": self.prototypes}, **settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> LanguageModel:
+        """Read a stored version of a model, by default the newest."""
+        stored = load_arrays(spark, path, "language", version)
+        return cls(ProfileSpace(**stored.pop("space")), **stored)
+
 
 def fit_language_model(docs: DataFrame, space: ProfileSpace = ProfileSpace()) -> LanguageModel:
     """Bundle the whole `text` of every row into the prototype of its `lang`.

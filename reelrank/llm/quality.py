@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import (
@@ -24,6 +24,7 @@ from reelrank.functions.arrays import (
     to_lists,
 )
 from reelrank.llm.batches import map_column, struct_of, text_of, with_fields
+from reelrank.llm.model_store import load_arrays, save_arrays
 from reelrank.llm.words import (
     GOLDEN,
     hash_strings,
@@ -151,6 +152,16 @@ class QualityModel:
         margins = products / np.where(norms > 0, norms, 1) + self.bias
         return (1 + np.tanh(margins / 2)) / 2
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new version under `path`."""
+        arrays = {"ratios": self.ratios, "weights": self.weights}
+        save_arrays(spark, path, "quality", arrays, bias=self.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> QualityModel:
+        """Read a stored version of a model, by default the newest."""
+        return cls(**load_arrays(spark, path, "quality", version))
+
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """doc_id, `good` and `features` of at most so many labelled documents, chosen by hashed id.
