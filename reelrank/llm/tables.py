@@ -20,6 +20,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def files_digest(stored: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of the files that hold a table's rows; reads no text."""
+    file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+    files = stored.selectExpr(f"xxhash64({file}) AS file").distinct()
+    return files.select(F.bit_xor("file")).first()[0]
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; a larger one is left as it is."""
     cores = table.sparkSession.sparkContext.defaultParallelism
