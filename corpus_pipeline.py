@@ -9,21 +9,27 @@ empty, and an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.llm.jaccard import drop_near_duplicates
 from reelrank.llm.language import fit_language_model, keep_known_languages
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import fit_quality_model, keep_good_quality
-from reelrank.llm.tables import on_all_cores, packing_tokenizer, read_corpus_table
+from reelrank.llm.tables import files_digest, on_all_cores, packing_tokenizer, read_corpus_table
 from reelrank.session import get_session
 from reelrank.sources.storage import (
     materialize,
     removing_intermediates,
     scratch_folder,
+    write_measured,
     write_table,
 )
+from reelrank.sources.versioned import VersionedFolder
+
+logger = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -86,15 +92,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def resume(spark: SparkSession, data_dir: str, progress_dir: str) -> DataFrame:
+    """`run`, keeping each stage's table and number of rows under `progress_dir`.
+
+    After a stop, the same call runs only the stages that had not finished. Progress that was made
+    on other input files is refused.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    inputs = [files_digest(docs), files_digest(labels)]
+    for name, stage in STAGES:
+        stored = VersionedFolder(spark, f"{progress_dir}/{name}")
+        if not stored.folders():
+            with removing_intermediates(), stored.new_version(inputs=inputs) as draft:
+                kept = stage(spark, docs, data_dir)
+                draft.notes.update(write_measured(kept, draft.path, rows=F.count("*"))[1])
+        notes = stored.notes()
+        if notes["inputs"] != inputs:
+            raise ValueError(f"{progress_dir} holds progress on other documents or labels")
+        logger.info("stage %s gave %d rows", name, notes["rows"])
+        docs = spark.read.parquet(stored.folder())
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--tables", required=True, help="folder of the documents and labels tables")
     parser.add_argument("--output", required=True, help="new folder for the packed sequences")
+    parser.add_argument("--progress", help="folder for finished stages; a rerun resumes from it")
     args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     with removing_intermediates():
-        run(spark, args.tables).write.parquet(args.output)
+        if args.progress:
+            sequences = resume(spark, args.tables, args.progress)
+        else:
+            sequences = run(spark, args.tables)
+        sequences.write.parquet(args.output)
 
 
 if __name__ == "__main__":
