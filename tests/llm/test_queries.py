@@ -15,7 +15,8 @@ import corpus_pipeline
 from reelrank.llm import queries
 from reelrank.llm.tables import PIECE_MODEL_FILE, tokenizer_path
 from reelrank.sources.storage import materialize
-from tests.helpers import assert_same_rows, rows_of, run_side_by_side
+from reelrank.sources.versioned import VersionedFolder
+from tests.helpers import assert_same_rows, rows_of, run_side_by_side, stop_at_marker
 from tests.llm.made_up import ODD_TEXTS, docs_table, edited, junk, prose
 from tests.llm.test_packing import library_tokens
 
@@ -155,3 +156,25 @@ def test_the_pipeline_of_empty_tables_is_empty(spark, medium_dir, tmp_path, monk
     monkeypatch.setattr("sys.argv", f"pipeline --tables {tmp_path} --output {tmp_path}/out".split())
     corpus_pipeline.main()
     assert spark.read.parquet(f"{tmp_path}/out").collect() == []
+
+
+def test_a_stopped_pipeline_resumes_on_the_same_input_only(spark, tmp_path):
+    texts = [*(prose(n, 60) for n in range(20)), prose(0, 60), "123"]
+    documents = pa.table({"doc_id": range(22), "text": texts, "lang": ["north"] * 22})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "quality": [1]}), tmp_path / "labels.parquet")
+    progress = tmp_path / "progress"
+    with stop_at_marker(lambda path, notes: "/language/" in path):
+        corpus_pipeline.resume(spark, str(tmp_path), str(progress))
+    finished = set(progress.glob("quality/*"))
+
+    sequences = corpus_pipeline.resume(spark, str(tmp_path), str(progress))
+    starts = sequences.selectExpr("inline(pieces)").where("start = 0")
+    assert rows_of(starts, "doc_id") == [(n,) for n in range(20)]
+    assert set(progress.glob("quality/*")) == finished
+    stages = (VersionedFolder(spark, f"{progress}/{name}") for name, _ in corpus_pipeline.STAGES)
+    assert [stage.notes()["rows"] for stage in stages][:3] == [22, 21, 20]
+
+    pq.write_table(documents[:5], tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.resume(spark, str(tmp_path), str(progress))
