@@ -13,6 +13,9 @@ from reelrank.sources.filesystem import list_names, make_folder, move
 from reelrank.sources.storage import new_folder
 
 ARRIVALS = 3
+# Readers strip a byte-order mark that opens a file, and any line may come to open a part file.
+# They skip empty lines, so one in front keeps the mark in place.
+_GUARDED_LINE = r"concat(if(startswith(binary(raw_line), X'EFBBBF'), '\n', ''), string(raw_line))"
 
 
 def unpack_lines(lines: DataFrame) -> str:
@@ -22,11 +25,14 @@ def unpack_lines(lines: DataFrame) -> str:
     Bytes are written as they are, whatever their encoding.
     """
     folder = new_folder(lines.sparkSession, "files")
-    # Readers strip a byte-order mark that opens a file, and any line may come to open a part file.
-    # They skip empty lines, so one in front keeps the mark in place.
-    guard = r"if(startswith(binary(raw_line), X'EFBBBF'), '\n', '')"
-    texts = lines.selectExpr("file_name", f"concat({guard}, string(raw_line))")
-    texts.write.partitionBy("file_name").text(folder)
+    lines.selectExpr("file_name", _GUARDED_LINE).write.partitionBy("file_name").text(folder)
+    return folder
+
+
+def unpack_lines_in_order(lines: DataFrame) -> str:
+    """Like `unpack_lines`, but as part files that, taken by name, hold the lines by `line_no`."""
+    folder = new_folder(lines.sparkSession, "files")
+    lines.orderBy("line_no").selectExpr(_GUARDED_LINE).write.text(folder)
     return folder
 
 

@@ -32,9 +32,24 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder keeps one table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared types; a missing column is an error, not nulls."""
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return _as_declared(spark.read.parquet(table_path(data_dir, name)), name)
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Ranking requests from Parquet if the path ends in `.parquet`, and else from JSON lines."""
+    if path.rstrip("/").endswith(".parquet"):
+        return _as_declared(spark.read.parquet(path), "rank_requests")
+    return spark.read.json(path, RANK_REQUESTS_SCHEMA, mode="FAILFAST")
+
+
+def _as_declared(stored: DataFrame, name: str) -> DataFrame:
     types = dict(field.split() for field in SCHEMAS[name].split(", "))
     require_columns(stored, types, f"table {name}")
     if dict(stored.dtypes).get("rating") in ("float", "double"):

@@ -57,11 +57,15 @@ def run_side_by_side(spark, data_dir, queries):
         return {query: pool.submit(run, query) for query in queries}
 
 
-def run_sql(data_dir, sql):
+def sql_tables(data_dir):
     database = duckdb.connect()
     for table in SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return database.execute(sql)
+    return database
+
+
+def run_sql(data_dir, sql):
+    return sql_tables(data_dir).execute(sql)
 
 
 def parameters_of(table):
