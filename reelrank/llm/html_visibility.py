@@ -35,6 +35,11 @@ def _marks_of(element: Element) -> Marks:
     return frozenset(marks)
 
 
+def _rarest(*marks: Marks) -> str:
+    """An id if there is one, else a class, an attribute or a tag, which is how they sort."""
+    return min(frozenset().union(*marks) - {"*"}, default="*")
+
+
 class Selector(NamedTuple):
     """From the outside in, the marks of each element, and whether it is a child of the last."""
 
@@ -81,6 +86,10 @@ class Declaration(NamedTuple):
     value: str
 
 
+# For each selector, its strongest declaration of each property.
+Rules = dict[Selector, dict[str, Declaration]]
+
+
 def _declarations(body: str, selector: Selector | None = None, rule: int = 0) -> list[Declaration]:
     """Those of a numbered `rule`, or without a selector those of a `style` attribute."""
     weight = (False, selector.specificity) if selector else (True, ())
@@ -110,14 +119,16 @@ class Visibility:
 
     def __init__(self, tree: TreeBuilder) -> None:
         self._tree = tree
-        # A rule is filed under one mark of its subject, so an element meets few of the rules.
-        self._rules: dict[str, dict[Selector, dict[str, Declaration]]] = defaultdict(dict)
+        # Rules are filed by a mark of their subject and one of its ancestors, so that an element
+        # meets few of them.
+        self._rules: dict[str, dict[str, Rules]] = defaultdict(lambda: defaultdict(dict))
         rules = (rule for sheet in tree.stylesheets for rule in _plain_rules(sheet))
         for number, (selectors, body) in enumerate(rules):
             listed = _ARGUMENTS.sub("()", selectors).split(",")
             for selector in filter(None, map(Selector.parse, listed)):
-                rarest = min(selector.steps[-1][0], key=lambda mark: (mark == "*", mark))
-                strongest = self._rules[rarest].setdefault(selector, {})
+                *ancestors, subject = (marks for marks, _ in selector.steps)
+                filed = self._rules[_rarest(subject)][_rarest(*ancestors)]
+                strongest = filed.setdefault(selector, {})
                 for new in _declarations(body, selector, number):
                     strongest[new.name] = max(new, strongest.get(new.name, new))
 
@@ -134,15 +145,20 @@ class Visibility:
                 if child.style.get("display") != "none":
                     self._style_children(child, path)
 
+    def _declared_for(self, path: list[Marks]) -> Iterator[Declaration]:
+        for by_ancestor in filter(None, map(self._rules.get, path[-1])):
+            for filed in filter(None, map(by_ancestor.get, frozenset().union(*path))):
+                for selector, strongest in filed.items():
+                    if selector.matches(path):
+                        yield from strongest.values()
+
     def _style_of(self, element: Element, path: list[Marks]) -> dict[str, str]:
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN:
             return {"display": "none"}
         declared = _declarations(attributes["style"]) if "style" in attributes else []
-        for mark in path[-1] if self._rules else ():
-            for selector, strongest in self._rules.get(mark, {}).items():
-                if selector.matches(path):
-                    declared += strongest.values()
+        if self._rules:
+            declared += self._declared_for(path)
         style = {declaration.name: declaration.value for declaration in sorted(declared)}
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style.setdefault("display", "none")
