@@ -42,6 +42,20 @@ def bounded_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[s
     return budget_slices(sizes + _BYTES_PER_ROW, max_bytes)
 
 
+def text_chunks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each batch has about `max_bytes` of `text`; no text is ever cut."""
+    held, size = [], 0
+    for batch in batches:
+        for rows in bounded_slices(batch["text"], min(max_bytes, SLICE_BYTES)):
+            held.append(batch[rows])
+            size += held[-1].nbytes
+            if size >= max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_column(
     function: Callable[[pa.Array], pa.Array],
     column: Column,
