@@ -15,11 +15,14 @@ from reelrank.llm.exact_search import exact_top_k
 from reelrank.llm.html_text import extract_text
 from reelrank.llm.jaccard import jaccard_components
 from reelrank.llm.language import fit_language_model, identify_language
+from reelrank.llm.lexical_search import build_index, search
 from reelrank.llm.packing import list_pieces, pack_documents
+from reelrank.llm.phrases import mine_collocations
 from reelrank.llm.piece_model import PieceModel
 from reelrank.llm.pieces import decode_pieces, encode_pieces
 from reelrank.llm.quality import fit_quality_model, score_quality
 from reelrank.llm.quantized_search import quantized_neighbours
+from reelrank.llm.substrings import remove_repeats
 from reelrank.llm.tables import (
     PIECE_MODEL_FILE,
     is_held_out,
@@ -234,3 +237,114 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text, with its layout."""
     pages = on_all_cores(read_corpus_table(spark, data_dir, "pages"))
     return extract_text(pages).select("page_id", "url", "text")
+
+
+KEPT_WORDS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead = 13 AS is_whole
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, is_whole AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM worded LEFT JOIN covered USING (doc_id) GROUP BY 1
+"""
+
+
+def kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once the runs of 13 words that earlier ones have are cut out."""
+    spaced = F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")
+    return remove_repeats(_documents(spark, data_dir), min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE is_document GROUP BY id, term
+), sizes AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS words FROM postings
+), scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * docs) // words)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT is_document)
+    JOIN postings USING (term), sizes
+    GROUP BY 1, 2
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the fifty documents that its terms fit best by BM25."""
+    items = read_corpus_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    found = search(build_index(_documents(spark, data_dir)), items, k=50)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), runs AS (
+    SELECT lang, size, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+    )) AS phrase
+    FROM pieces, range(1, 5) sizes(size)
+), counts AS (
+    SELECT lang, size, phrase, count(*) AS f FROM runs GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size >= 2 AND f >= 30
+), scored AS (
+    SELECT c.lang, c.size, c.phrase, c.f AS a, x.f AS l, y.f AS r,
+        (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(words[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored s
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY 1) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates c
+    WHERE c.lang = s.lang AND c.size > s.size AND 100 * c.f >= 80 * s.a
+        AND contains(' ' || c.phrase || ' ', ' ' || s.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    counts = "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"
+    best = mine_collocations(_documents(spark, data_dir), per_language=2_000, min_count=30)
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")

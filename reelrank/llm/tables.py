@@ -16,7 +16,7 @@ FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read documents, labels, pages or embeddings."""
+    """Read documents, labels, pages, embeddings or benchmark."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -20,13 +20,16 @@ from tests.helpers import assert_same_rows, rows_of, run_side_by_side, stop_at_m
 from tests.llm.made_up import ODD_TEXTS, docs_table, edited, junk, prose
 from tests.llm.test_packing import library_tokens
 
-TABLES = ("documents", "embeddings", "labels", "pages")
+TABLES = ("benchmark", "documents", "embeddings", "labels", "pages")
 SQL = {
     queries.near_duplicate_components: queries.NEAR_DUPLICATE_COMPONENTS_SQL,
     queries.backoff_scores: queries.BACKOFF_SCORES_SQL,
     queries.integer_top_matches: queries.INTEGER_TOP_MATCHES_SQL,
     queries.nearest_embeddings: queries.NEAREST_EMBEDDINGS_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
+    queries.kept_words: queries.KEPT_WORDS_SQL,
+    queries.benchmark_matches: queries.BENCHMARK_MATCHES_SQL,
+    queries.top_collocations: queries.TOP_COLLOCATIONS_SQL,
 }
 OTHERS = (
     corpus_pipeline.run,
