@@ -1,76 +1,112 @@
-"""Sequential SGD steps on a matrix of parameters: what one task does in `sgd`."""
+"""Plain SGD steps on a matrix of parameters: what one task does in `sgd`.
+
+Steps are sorted into *rounds* that use no parameter twice. The steps of a round can be taken
+together with the same result as one by one, and the rounds can come in any order. Shuffling them
+shows every user and every movie its own steps in a uniformly random order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 import numpy as np
 
-from reelrank.functions.arrays import run_starts
+from reelrank.functions.arrays import list_entries, list_starts, place_in_run
 
-# Keeps the values of a batch in the processor's cache.
+# A round with fewer steps is taken faster one by one, at about this many times the cost per step.
+NARROW_ROUND, SINGLE_STEP_COST = 7, 6
+# Keeps the values of the steps that are taken together in the processor's cache.
 _LARGEST_BATCH = 384
 
 
-class Gradient(NamedTuple):
-    """How the loss of each example depends on its parameters, by way of the example's score."""
-
-    loss: np.ndarray
-    push: np.ndarray  # minus the derivative of the loss by the score
-    slopes: np.ndarray  # the derivative of the score by every value of every parameter
-
-
-# Takes the examples' values, shaped (examples, parameters, bias and factors), and their targets.
-Objective = Callable[[np.ndarray, np.ndarray], Gradient]
+class Steps(NamedTuple):
+    """Steps in the order to take them, and the sizes of their `rounds`.
 
-
-def sequential_pass(
-    values: np.ndarray,
-    examples: np.ndarray,
-    targets: np.ndarray,
-    objective: Objective,
-    rate: float,
-    regularization: float,
-) -> float:
-    """One SGD step per example, in order, on the rows of `values` that the example names.
-
-    Returns the sum of the losses, each taken just before its step.
+    Each has a target and a row of places, its user's and then its movies', in the distinct `users`
+    followed by the distinct `movies`.
     """
-    losses = np.empty(len(examples))
-    for batch in independent_batches(examples):
-        rows = examples.take(batch, axis=0)
-        current = values.take(rows, axis=0)
-        losses[batch], push, slopes = objective(current, targets[batch])
-        current *= 1 - rate * regularization
-        slopes *= rate * push[:, None, None]
-        values[rows] = np.add(current, slopes, out=current)
-    if not np.isfinite(values).all():
-        raise FloatingPointError("training diverged; lower the learning rate")
-    return float(losses.sum())
-
-
-def independent_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
-    """Batches of examples that share no row, such that every row sees its examples in order.
-
-    Applying the batches one after another is therefore exactly sequential SGD.
+
+    users: np.ndarray
+    movies: np.ndarray
+    places: np.ndarray
+    targets: np.ndarray
+    rounds: np.ndarray
+
+    @classmethod
+    def of(cls, user_ids: np.ndarray, movie_ids: np.ndarray, targets: np.ndarray) -> Steps:
+        """Sort steps, each of a user and a row of one or two movies, into few rounds."""
+        users, user_places = np.unique(user_ids, return_inverse=True)
+        movies, movie_places = np.unique(movie_ids, return_inverse=True)
+        places = np.c_[user_places, len(users) + movie_places].astype(np.int32)
+        # The n-th steps of all busy parameters are placed side by side, so that none waits long.
+        uses = np.bincount(places.ravel())
+        busiest = places[np.arange(len(places)), uses[places].argmax(axis=1)]
+        order = _stable_order(busiest)
+        order = order[_stable_order(place_in_run(busiest[order]))]
+
+        last_round, numbers = [-1] * len(uses), []
+        for a, b, c in zip(*(places[order, column].tolist() for column in (0, 1, -1))):
+            number = max(last_round[a], last_round[b], last_round[c]) + 1
+            last_round[a] = last_round[b] = last_round[c] = number
+            numbers.append(number)
+        numbers = np.array(numbers)
+        order = order[_stable_order(numbers)]
+        return cls(users, movies, places.take(order, axis=0), targets[order], np.bincount(numbers))
+
+    def shuffled(self, random: np.random.Generator) -> Steps:
+        """The same steps, with their rounds in a fresh order."""
+        turns = random.permutation(len(self.rounds))
+        owners, places = list_entries(self.rounds[turns])
+        order = list_starts(self.rounds)[turns][owners] + places
+        reordered = self.places.take(order, axis=0), self.targets[order], self.rounds[turns]
+        return Steps(self.users, self.movies, *reordered)
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of small keys, by way of the much faster plain sort."""
+    return np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys))) & 0xFFFFFFFF
+
+
+class Update(ABC):
+    """A model's update rule, applied in place to `values`: rows of a bias and then factors.
+
+    A step shrinks each of its `width` rows to `keep` times itself and adds multiples of the others.
     """
-    count, width = examples.shape
-    rows = examples.ravel()
-    bits = len(rows).bit_length()
-    by_row = np.sort((rows.astype(np.int64) << bits) + np.arange(len(rows)))
-    uses, used_again = by_row & (2**bits - 1), np.diff(by_row >> bits) == 0
-    follower = np.full(len(rows), count)
-    follower[uses[:-1][used_again]] = uses[1:][used_again] // width
-    waiting_for = np.bincount(follower, minlength=count + 1)
-    # Rows without a further use point at one extra entry, which must never become ready.
-    waiting_for[count] += 1
-    follower = follower.reshape(count, width)
-    ready = np.flatnonzero(waiting_for == 0)
-    while len(ready):
-        for first in range(0, len(ready), _LARGEST_BATCH):
-            yield ready[first : first + _LARGEST_BATCH]
-        released = follower.take(ready, axis=0).ravel()
-        np.subtract.at(waiting_for, released, 1)
-        ready = np.sort(released[waiting_for[released] == 0])
-        ready = ready[run_starts(ready)]
+
+    width: int
+
+    def __init__(self, values: np.ndarray, rate: float, regularization: float) -> None:
+        self.values, self.rate, self.keep = values, rate, 1 - rate * regularization
+        # For a single step: its rows before and after, and the matrix between the two.
+        self.before, self.after = np.empty((2, self.width, values.shape[1]), values.dtype)
+        self.mixer = np.eye(self.width, dtype=values.dtype) * self.keep
+        # NumPy moves a row fastest as one opaque value.
+        self.stored, self.taken, self.made = (
+            matrix.view(f"V{self.before[0].nbytes}").ravel()
+            for matrix in (values, self.before, self.after)
+        )
+
+    def take(self, rows: np.ndarray, targets: np.ndarray, rounds: np.ndarray) -> float:
+        """Take steps on their `rows` of values; returns the sum of the losses just before each."""
+        owners, places = list_entries(rounds)
+        is_wide = rounds[owners] >= NARROW_ROUND
+        begins = np.where(is_wide, places % _LARGEST_BATCH == 0, np.r_[True, is_wide[:-1]])
+        cuts, scores = [*np.flatnonzero(begins).tolist(), len(rows)], np.empty(len(rows))
+        for start, stop, wide in zip(cuts, cuts[1:], is_wide[begins].tolist()):
+            step = self.together if wide else self.one_by_one
+            scores[start:stop] = step(rows[start:stop], targets[start:stop])
+        return float(self.losses(scores).sum())
+
+    @abstractmethod
+    def together(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Take steps that share no row, and return what `losses` needs of each."""
+
+    @abstractmethod
+    def one_by_one(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
+        """`together` for one step after the other, which may share rows."""
+
+    @staticmethod
+    @abstractmethod
+    def losses(scores: np.ndarray) -> np.ndarray:
+        """The loss of each step."""

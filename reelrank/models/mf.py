@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import run_together
+from reelrank.execution import MAX_TASKS, run_together
+from reelrank.functions.arrays import run_starts
 from reelrank.functions.ratings import stable_sum
-from reelrank.models.descent import Gradient
+from reelrank.models.descent import Steps, Update
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
-from reelrank.models.sgd import Cell, SgdSettings, Steps, descend
-from reelrank.models.strata import CopiedIds, Examples, Grid
+from reelrank.models.sgd import Batches, Cell, Page, SgdSettings, descend
+from reelrank.models.strata import Examples, Grid, balance, hot_ids, slot_loads
 from reelrank.operators.ordering import repeat_rows
 from reelrank.operators.split import Split
 from reelrank.sources.storage import scratch_folder, write_measured
 from reelrank.validation import require_columns
 
 MF_SETTINGS = SgdSettings(learning_rate=0.01, regularization=0.1, epochs=15)
+RATINGS_PER_PAGE = 1 << 17
 
 _EXAMPLE = ("user_id", "item_id", "rating")
+# A page holds the bytes of each array of its `Steps`.
+_PAGE_TYPES = Steps(users="<i8", movies="<i8", places="(2,)<i4", targets="<f4", rounds="<i8")
+_PAGE_SCHEMA = ", ".join(["cell int", "page bigint", *(f"{name} binary" for name in Steps._fields)])
 
 
 def fit_mf(
@@ -67,31 +74,26 @@ class _Ratings(NamedTuple):
     def deal(
         cls, counted: DataFrame, settings: SgdSettings, folder: str, mean: float | None = None
     ) -> _Ratings:
-        steps = "if(rating IS NULL, 0, copies)"
+        visits = "if(rating IS NULL, 0, copies)"
         counted, totals = write_measured(
             counted,
             f"{folder}/ratings",
-            count=F.expr(f"coalesce(sum({steps}), 0)"),
+            count=F.expr(f"coalesce(sum({visits}), 0)"),
             sum=stable_sum("rating * copies"),
+            ids=F.expr("approx_count_distinct(user_id) + approx_count_distinct(item_id)"),
         )
         if mean is None and totals["count"]:
             mean = totals["sum"] / totals["count"]
-        sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{steps} AS steps")
-        sides = sides.unpivot("steps", ["user", "movie"], "side", "id").groupBy("side", "id")
-        per_id = sides.agg(F.sum("steps").alias("steps"))
-        ids = CopiedIds.store(per_id, settings.steps_per_copy, f"{folder}/ids")
-
-        rated = repeat_rows(ids.attach(counted.where("rating IS NOT NULL")), numbered_as="repeat")
-        rows = rated.selectExpr(
-            "0 AS layout",
-            "user_id",
-            "item_id",
-            "pmod(xxhash64(item_id, rating, repeat), user_copies) AS user_copy",
-            "pmod(xxhash64(repeat, rating, user_id), item_copies) AS item_copy",
-            f"rating - {float(mean or 0)!r}D AS value",
-        )
-        grid = Grid(settings.num_blocks(totals["count"], ids.count), settings.seed)
-        return cls(ids.rows, Examples.store(rows, grid, f"{folder}/examples"), mean)
+        blocks = settings.num_blocks(totals["count"], totals["ids"])
+        sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{visits} AS steps")
+        steps = single = sides.unpivot("steps", ["user", "movie"], "side", "id")
+        copied = hot_ids(steps, totals["count"] / blocks) if settings.copy_hot_ids else {}
+        for side, ids in copied.items():
+            single = single.where((F.col("side") != side) | ~F.col("id").isin(ids))
+        slot_blocks = {side: balance(own, blocks) for side, own in slot_loads(single).items()}
+        grid = Grid(blocks, settings.seed, slot_blocks, copied)
+        examples = Examples.store(_pages(counted, grid, mean or 0), grid, f"{folder}/examples")
+        return cls(steps.selectExpr("side", "bigint(id) AS id").distinct(), examples, mean)
 
     def fit(
         self,
@@ -100,27 +102,92 @@ class _Ratings(NamedTuple):
         start_from: FactorModel | None = None,
     ) -> FactorModel:
         start = _start(self.ids, settings, start_from)
-        fitted = descend(start, self.examples, shuffled, squared_error, settings, progress_dir)
+        fitted = descend(start, self.examples, shuffled, RatingUpdate, settings, progress_dir)
         return FactorModel(kind=RATING_MODEL, rank=settings.rank, global_mean=self.mean, **fitted)
 
 
-def shuffled(cell: Cell, random: np.random.Generator) -> Steps:
-    """Every rating of a cell once, in a fresh order."""
-    ratings = cell.examples.take(random.permutation(len(cell.examples)))
-    return Steps(ratings["user_id"], ratings["item_id"][:, None], ratings["value"])
-
-
-def squared_error(values: np.ndarray, targets: np.ndarray) -> Gradient:
-    """The objective for (user, movie) examples whose targets are ratings minus the mean.
-
-    Steps follow half the squared error, while the reported loss is the squared error itself.
-    """
-    user, movie = values[:, 0], values[:, 1]
-    product = np.einsum("ij,ij->i", user[:, 1:], movie[:, 1:])
-    error = targets - user[:, 0] - movie[:, 0] - product
-    slopes = values[:, ::-1].copy()
-    slopes[:, :, 0] = 1
-    return Gradient(error**2, error, slopes)
+def _pages(counted: DataFrame, grid: Grid, mean: float) -> DataFrame:
+    """Each cell's ratings in a random order, cut into pages however many they are."""
+    rated = repeat_rows(counted.where("rating IS NOT NULL"), numbered_as="repeat").selectExpr(
+        f"xxhash64({grid.seed}, user_id, item_id, rating, repeat) AS lot",
+        "bigint(user_id) AS user_id",
+        "bigint(item_id) AS item_id",
+        f"float(rating - {float(mean)!r}D) AS target",
+    )
+    blocks = grid.blocks
+    user_block, movie_block = (
+        F.when(F.col(name).isin(grid.copied.get(side, [])), F.pmod(F.hash("lot", name), blocks))
+        .otherwise(grid.block_of(side, name))
+        .alias(f"{side}_block")
+        for side, name in (("user", "user_id"), ("movie", "item_id"))
+    )
+    cell = f"pmod(movie_block - user_block, {blocks}) * {blocks} + user_block AS cell"
+    cells = rated.select("*", user_block, movie_block).selectExpr(cell, *rated.columns)
+    dealt = cells.repartitionById(min(blocks**2, MAX_TASKS), "cell")
+    pages = dealt.sortWithinPartitions(cells.columns).mapInArrow(_cut_pages, _PAGE_SCHEMA)
+    place = f"int(cell div {blocks}) AS shift", f"cell % {blocks} AS block"
+    return pages.selectExpr("*", *place).drop("cell")
+
+
+def _cut_pages(batches: Batches) -> Batches:
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise([*run_starts(batch["cell"].to_numpy()), len(batch)])
+    )
+    for cell, own in groupby(runs, lambda run: run["cell"][:1]):
+        for page, rows in enumerate(_equal_batches(own, RATINGS_PER_PAGE)):
+            users, movies, targets = map(np.asarray, rows.select(["user_id", "item_id", "target"]))
+            arrays = ([array.tobytes()] for array in Steps.of(users, movies[:, None], targets))
+            yield pa.record_batch([cell, [page], *arrays], ["cell", "page", *Steps._fields])
+
+
+def _equal_batches(batches: Batches, size: int) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) > size:
+            rows = pa.concat_batches(held)
+            yield rows[:size]
+            held = [rows[size:]]
+    yield pa.concat_batches(held)
+
+
+def shuffled(page: Page, cell: Cell, random: np.random.Generator) -> Iterator[Steps]:
+    """Every rating of a page once, in a fresh order."""
+    arrays = (np.frombuffer(page[name], kind) for name, kind in _PAGE_TYPES._asdict().items())
+    yield Steps(*arrays).shuffled(random)
+
+
+class RatingUpdate(Update):
+    """Steps on a user and a movie, down half the squared error of a rating minus the mean."""
+
+    width = 2
+    losses = staticmethod(np.square)
+
+    def together(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        user, movie = both = self.values.take(rows.T, axis=0)
+        errors = targets - user[:, 0] - movie[:, 0] - np.vecdot(user[:, 1:], movie[:, 1:])
+        pushes = self.rate * errors
+        moves = both[::-1] * pushes[:, None]
+        moves[:, :, 0] = pushes
+        both *= self.keep
+        both += moves
+        self.stored.put(rows.T, both.view(self.stored.dtype))
+        return errors
+
+    def one_by_one(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
+        before, after, mixer = map(memoryview, (self.before, self.after, self.mixer))
+        (user, movie), errors = self.before[:, 1:], []
+        for own, target in zip(rows, targets.tolist()):
+            self.stored.take(own, 0, self.taken, "clip")
+            user_bias, movie_bias = before[0, 0], before[1, 0]
+            errors.append(error := target - user_bias - movie_bias - float(user.dot(movie)))
+            mixer[0, 1] = mixer[1, 0] = push = self.rate * error
+            self.mixer.dot(self.before, self.after)
+            after[0, 0], after[1, 0] = self.keep * user_bias + push, self.keep * movie_bias + push
+            self.stored.put(own, self.made)
+        return errors
 
 
 def training_rmse(model: FactorModel) -> DataFrame:
@@ -142,7 +209,7 @@ def _start(ids: DataFrame, settings: SgdSettings, stored: FactorModel | None) ->
         return starting_parameters(ids, settings.rank, settings.seed)
     known = stored.parameters.select("side", "id", "bias", "factors").join(ids, ["side", "id"])
     known = known.selectExpr(
-        "side", "id", "float(bias) AS bias", "cast(factors AS array<float>) AS factors", "copies"
+        "side", "id", "float(bias) AS bias", "cast(factors AS array<float>) AS factors"
     )
     new_ids = ids.join(known, ["side", "id"], "left_anti")
     return known.union(starting_parameters(new_ids, settings.rank, settings.seed))

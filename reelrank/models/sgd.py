@@ -1,45 +1,47 @@
 """Stratified stochastic gradient descent (Gemulla et al., 2011), shared by both factor models.
 
-Users and movies are each hashed into B blocks, which cuts the examples into B × B cells. An epoch
-is B turns. In a turn, every user block meets a different movie block, so the B tasks share no
-parameter, and running them side by side is the same as running them one after another. Every step
-is the plain SGD update. B only decides the order of the steps and the size of a task.
-
-Steps on one parameter cannot run side by side, so an account with a third of all ratings would
-set the pace of the whole cluster. `SgdSettings.steps_per_copy` is the one departure from a serial
-fit: an id with more steps per epoch trains as several copies, which are averaged after each epoch.
+Users and movies each fall into B blocks, and an epoch is B turns. In a turn, every user block meets
+a different movie block, so the B tasks share no parameter, and running them side by side is the
+same as running them one after another. Every step is the plain SGD update.
+
+A user block stays in its partition, with its examples, and only movie blocks are shuffled. That
+takes co-partitioned RDDs, as a DataFrame forgets its partitioning in every Arrow function. The
+partitions are cached, and a lost one is computed again from the last state on shared storage.
+
+Steps on one id cannot run side by side, so an epoch lasts at least as long as those of the busiest
+id. `SgdSettings.copy_hot_ids` lifts that limit, and is the only way to depart from a serial fit.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import asdict, dataclass
-from functools import cache, partial
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.defaults import SEED
 from reelrank.functions.arrays import (
     from_matrix,
     list_entries,
-    list_starts,
     places_by_value,
     run_starts,
     to_matrix,
 )
-from reelrank.functions.ratings import stable_sum
-from reelrank.models.descent import Objective, sequential_pass
+from reelrank.models.descent import Steps, Update
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
-from reelrank.models.strata import EXAMPLE, Examples, Grid
+from reelrank.models.strata import SIDES, SLOTS, Examples, Grid, slot_of, write_pages
 from reelrank.sources.storage import new_folder, write_measured
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least
@@ -47,25 +49,26 @@ from reelrank.validation import require_at_least
 logger = logging.getLogger(__name__)
 
 Batches = Iterator[pa.RecordBatch]
-
-_SIDES = ("user", "movie")
-# Spark takes longer to convert single vectors than SGD to train them, so rows hold pages of
-# a side's parameters, or of examples. Rows without a side hold one task's loss in an epoch.
-_LOSS_SCHEMA = "epoch bigint, visits bigint, loss double"
-_STATE_SCHEMA = f"side string, task int, page bigint, data binary, {_LOSS_SCHEMA}"
-_FINAL_SCHEMA = f"{PARAMETERS_SCHEMA}, {_LOSS_SCHEMA}"
-_PARAMETERS_PER_PAGE = 1 << 15
+# What a task holds: its number and a place in order; the kind, whether it is leaving, and the data.
+# The kinds are the two sides, for pages of their parameters, and these two.
+Parcel = tuple[tuple[int, int], tuple[str, bool, Any]]
+_LOSSES, _EXAMPLES = "losses", "examples"
+
+_STATE = pa.schema({"task": "int32", "place": "int64", "kind": "utf8", "data": "binary"})
+_TASK_OF = operator.itemgetter(0)
+_PARAMETERS_PER_PAGE = 1 << 12
 _MAX_BLOCK_BYTES = 128 << 20
-# A fit that need not be resumable writes its state only this often, to cut the lineage.
-_TURNS_PER_WRITE = 15
+# So many states are cached at most, and after so many turns one is written to cut the lineage.
+TURNS_PER_JOB, TURNS_PER_CUT = 8, 32
 
 
 @dataclass(frozen=True)
 class SgdSettings:
     """Settings of one fit, which are stored with the model.
 
-    With `steps_per_copy=None` no id is ever copied, and the fit equals a serial one exactly.
-    `examples_per_cell` trades the work of one task against the number of turns.
+    `examples_per_cell` trades the work of one task against the number of turns. With `copy_hot_ids`
+    the few busiest ids train as one copy per block, and the copies are averaged after each epoch.
+    That spreads their work over all tasks, but each of their steps counts for less.
     """
 
     learning_rate: float
@@ -73,243 +76,272 @@ class SgdSettings:
     epochs: int
     rank: int = RANK
     seed: int = SEED
-    steps_per_copy: int | None = 1_000
-    examples_per_cell: int = 100_000
+    copy_hot_ids: bool = False
+    examples_per_cell: int = 500_000
 
     def __post_init__(self) -> None:
         require_at_least(0, learning_rate=self.learning_rate, regularization=self.regularization)
         require_at_least(0, seed=self.seed)
         require_at_least(1, epochs=self.epochs, rank=self.rank)
         require_at_least(1, examples_per_cell=self.examples_per_cell)
-        if self.steps_per_copy is not None:
-            require_at_least(1, steps_per_copy=self.steps_per_copy)
 
     def num_blocks(self, num_examples: int, num_ids: int) -> int:
-        """Blocks per side, so that a cell's examples and a block's parameters are both bounded."""
+        """Blocks per side, so that a turn's work and a block's parameters are both bounded."""
         by_examples = math.sqrt(num_examples / self.examples_per_cell)
-        return math.ceil(max(2, by_examples, num_ids * 4 * self.rank / _MAX_BLOCK_BYTES))
+        by_size = num_ids * 4 * self.rank / _MAX_BLOCK_BYTES
+        return min(math.ceil(max(2, by_examples, by_size)), SLOTS)
 
 
 class Cell(NamedTuple):
-    """The work of one task: `examples` (user_id, item_id, value) among the sorted `movies`.
-
-    A movie that has copies in several blocks is among the `movies` of only one of them.
-    """
+    """Where a task is in a turn; `movies` are the sorted ids in its movie block."""
 
     epoch: int
-    shift: int
-    block: int
-    examples: np.ndarray
-    movies: np.ndarray
-
-
-class Steps(NamedTuple):
-    """In the order to take them: each step's user, its row of movies, and its target."""
-
-    users: np.ndarray
+    user_block: int
+    movie_block: int
     movies: np.ndarray
-    targets: np.ndarray
 
 
-ChooseSteps = Callable[[Cell, np.random.Generator], Steps]
+# A page of examples is its columns by name. A model says which steps to take for it in a cell.
+Page = dict[str, Any]
+ChooseSteps = Callable[[Page, Cell, np.random.Generator], Iterable[Steps]]
 
 
 def descend(
     start: DataFrame,
     examples: Examples,
     choose_steps: ChooseSteps,
-    objective: Objective,
+    update: type[Update],
     settings: SgdSettings,
     progress_dir: str | None = None,
 ) -> dict[str, Any]:
-    """Train from the parameter rows and `copies` in `start`; returns the fields of a `FactorModel`.
+    """Train from the parameter rows in `start`, and return the fields of a `FactorModel`.
 
     With `progress_dir`, every epoch is stored there, and turns that it already holds from a
     stopped run on the same examples and settings are not run again.
     """
-    spark, blocks = start.sparkSession, examples.grid.blocks
-    steps = {"rate": settings.learning_rate, "regularization": settings.regularization}
-    take_steps = partial(sequential_pass, objective=objective, **steps)
-    worker = _Worker(examples.grid, settings.rank, choose_steps, take_steps)
+    spark, per_epoch = start.sparkSession, examples.grid.blocks
     progress = VersionedFolder(spark, progress_dir or new_folder(spark, "progress"))
     fit = {"settings": asdict(settings), "examples": examples.checksum}
-    if not progress.folders():
-        state, sizes, history = start.mapInArrow(worker.begin, _STATE_SCHEMA), {}, []
-    elif (notes := progress.notes())["fit"] == fit:
-        state = spark.read.parquet(progress.folder())
-        sizes, history = notes["sizes"], notes["history"]
-    else:
+    first, last = progress.latest_version() or 0, settings.epochs * per_epoch
+    notes = progress.notes() if first else {"fit": fit, "history": []}
+    if notes["fit"] != fit:
         raise ValueError(f"{progress_dir} holds progress of other settings or training data")
 
-    # Pickling the worker and parsing the schema would otherwise take most of a turn's planning.
-    pickled, state_type = cloudpickle.dumps(worker), StructType.fromDDL(_STATE_SCHEMA)
-
-    def take_turn(number: int, batches: Batches) -> Batches:
-        return cloudpickle.loads(pickled).take_turn(number, batches)
-
-    @cache
-    def pages_of(stratum: int) -> DataFrame:
-        columns = "'examples'", f"cell % {blocks}", "page", "data", "0L", "0L", "0D"
-        return examples.pages.where(f"stratum = {stratum}").selectExpr(*columns)
-
-    written, superseded, last = progress.latest_version() or 0, None, settings.epochs * blocks
-    for done in range(written + 1, last + 1):
-        if done == written + 1:
-            state = state.where(f"side IS NOT NULL OR epoch > {len(history)}")
-        state = state.union(pages_of(examples.grid.stratum(done - 1)))
-        state = state.repartitionById(blocks, "task")
-        state = state.mapInArrow(partial(take_turn, done - 1), state_type)
-        if done == last:
-            state = state.repartitionById(blocks, "task")
-            state = state.mapInArrow(partial(worker.end, last), _FINAL_SCHEMA)
-        if done in (last, written + _TURNS_PER_WRITE) or (progress_dir and done % blocks == 0):
-            with progress.new_version(done, fit=fit) as draft:
-                finished = range(len(history) + 1, done // blocks + 1)
-                state, sizes, losses = _write(state, draft.path, finished)
-                history += losses
-                draft.notes.update(sizes=sizes, history=history)
-            if superseded:
-                superseded.remove()
-            written, superseded = done, draft
-    parameters = state.where("side IS NOT NULL").select("side", "id", "bias", "factors")
-    return {"parameters": parameters, "settings": asdict(settings), "history": history, **sizes}
-
-
-def _write(
-    state: DataFrame, folder: str, epochs: range
-) -> tuple[DataFrame, dict[str, int], list[list[Any]]]:
-    """Store the state, and total up each side's rows and the losses of the finished `epochs`."""
-    measures = {f"num_{side}s": F.expr(f"count_if(side = '{side}')") for side in _SIDES}
-    for epoch in epochs:
-        measures[f"visits_{epoch}"] = F.expr(f"sum(if(epoch = {epoch}, visits, NULL))")
-        measures[f"loss_{epoch}"] = stable_sum(f"if(epoch = {epoch}, loss, NULL)")
-    stored, totals = write_measured(state, folder, **measures)
-    history = []
-    for epoch in epochs:
-        visits, loss = totals.pop(f"visits_{epoch}") or 0, totals.pop(f"loss_{epoch}")
-        history.append([epoch, visits, loss / visits if visits else None])
-        logger.info("epoch %d: %d examples, mean loss %s", *history[-1])
-    return stored, {name: size or 0 for name, size in totals.items()}, history
-
-
-def _state_row(
-    side: str | None, task: int, page: int, data: bytes, losses: tuple = (0, 0, 0.0)
-) -> pa.RecordBatch:
-    columns = [pa.array([side], pa.string()), pa.array([task], pa.int32()), [page], [data]]
-    names = ["side", "task", "page", "data", "epoch", "visits", "loss"]
-    return pa.record_batch([*columns, *([value] for value in losses)], names)
-
-
-def _records(state: pa.Table, side: str, record: np.dtype) -> np.ndarray:
-    pages = state.filter(pc.equal(state["side"], side)).sort_by("page")["data"]
-    return np.frombuffer(bytearray().join(page.as_buffer() for page in pages), record)
-
-
-def _rows_of(ids: np.ndarray, held: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """For each id, the row of one of its copies among the sorted `held` parameters."""
-    firsts = run_starts(held["id"])
-    places = np.asarray(pc.index_in(ids.ravel(), pa.array(held["id"][firsts]))).reshape(ids.shape)
-    counts = np.diff(firsts, append=len(held))
-    return firsts[places] + (random.random(ids.shape) * counts[places]).astype(int)
+    worker, written = _Worker(examples.grid, settings, choose_steps, update), []
+    with closing(_Tasks(worker, examples)) as tasks:
+        if not first:
+            tasks.begin(start)
+        elif first < last:
+            tasks.load(spark.read.parquet(progress.folder()))
+        for done in range(first + 1, last + 1):
+            tasks.take_turn(done - 1)
+            cuts = done == last or (done - first) % TURNS_PER_CUT == 0
+            if not (cuts or (progress_dir and done % per_epoch == 0)):
+                continue
+            history = tasks.history(done // per_epoch)
+            for finished in history[len(notes["history"]) :]:
+                logger.info("epoch %d: %d examples, mean loss %s", *finished)
+            with progress.new_version(done, fit=fit, history=history) as draft:
+                if done == last:
+                    draft.notes["sizes"] = tasks.write_model(draft.path)
+                else:
+                    tasks.write_state(draft.path, restart=cuts)
+            # Until the lineage is cut, a lost partition may still need an earlier state.
+            while cuts and written:
+                written.pop().remove()
+            notes, written = draft.notes, [*written, draft]
+    parameters = spark.read.schema(PARAMETERS_SCHEMA).parquet(progress.folder())
+    described = {"settings": asdict(settings), "history": notes["history"], **notes["sizes"]}
+    return {"parameters": parameters, **described}
+
+
+class _Tasks:
+    """The state of a fit on the cluster: one partition of parcels per user block."""
+
+    def __init__(self, worker: _Worker, examples: Examples) -> None:
+        self._worker, self._examples, self._spark = worker, examples, examples.pages.sparkSession
+        # Pickling the worker anew would take most of a turn's planning.
+        self._pickled = cloudpickle.dumps(worker)
+        self._held: list[RDD[Parcel]] = []
+        self._states: list[RDD[Parcel]] = []
+        self._pages: dict[str, RDD[Parcel]] = {}
+
+    def begin(self, start: DataFrame) -> None:
+        slotted = start.withColumn("slot", F.expr(slot_of("id")))
+        self.load(slotted.mapInArrow(self._worker.begin, from_arrow_schema(_STATE)))
+
+    def load(self, state: DataFrame) -> None:
+        parcels = state.rdd.map(lambda row: ((row.task, row.place), (row.kind, False, row.data)))
+        self._held = [parcels.partitionBy(self._examples.grid.blocks, _TASK_OF)]
+
+    def take_turn(self, number: int) -> None:
+        if len(self._states) >= TURNS_PER_JOB:
+            self.history(0)
+        pickled = self._pickled
+        state = self._with(self._pages_of(number)).mapPartitionsWithIndex(
+            lambda task, parcels: cloudpickle.loads(pickled).take_turn(number, task, parcels), True
+        )
+        self._states.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        moved = state.mapPartitions(_leaving).partitionBy(self._examples.grid.blocks, _TASK_OF)
+        self._held = [state, moved]
+
+    def history(self, epochs: int) -> list[list[Any]]:
+        """Run the turns so far; returns number, visits and mean loss of the first `epochs`."""
+        own = self._states[-1].values().filter(lambda content: content[0] == _LOSSES)
+        totals = own.map(lambda content: np.frombuffer(content[2])).reduce(operator.add)
+        while len(self._states) > 1:
+            self._states.pop(0).unpersist()
+        return [
+            [epoch, int(visits), loss / visits if visits else None]
+            for epoch, (visits, loss) in enumerate(totals.reshape(-1, 2)[:epochs].tolist(), 1)
+        ]
+
+    def write_state(self, folder: str, restart: bool) -> None:
+        stored = write_pages(self._as_table(self._states[-1]), folder)[0]
+        if restart:
+            self.load(stored)
+
+    def write_model(self, folder: str) -> dict[str, int]:
+        pages = self._as_table(self._with().mapPartitionsWithIndex(self._worker.end))
+        sizes = {f"num_{side}s": F.expr(f"count_if(side = '{side}')") for side in SIDES}
+        parameters = pages.mapInArrow(self._worker.list_parameters, PARAMETERS_SCHEMA)
+        return write_measured(parameters, folder, **sizes)[1]
+
+    def close(self) -> None:
+        for cached in *self._states, *self._pages.values():
+            cached.unpersist()
+
+    def _with(self, *others: RDD[Parcel]) -> RDD[Parcel]:
+        """RDDs that are partitioned alike unite without a shuffle, and in the order given."""
+        return self._spark.sparkContext.union([*self._held, *others])
+
+    def _pages_of(self, number: int) -> RDD[Parcel]:
+        pages, grid, _ = self._examples
+        wanted = "true" if grid.redrawn else f"shift = {grid.schedule(number)[1]}"
+        if wanted not in self._pages:
+            parcels = pages.where(wanted).rdd.map(
+                lambda row: ((row.block, row.page), (_EXAMPLES, False, row.asDict()))
+            )
+            dealt = parcels.repartitionAndSortWithinPartitions(grid.blocks, _TASK_OF)
+            self._pages[wanted] = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._pages[wanted]
+
+    def _as_table(self, parcels: RDD[Parcel]) -> DataFrame:
+        return self._spark.createDataFrame(parcels.map(_as_row), from_arrow_schema(_STATE))
+
+
+def _leaving(parcels: Iterable[Parcel]) -> Iterator[Parcel]:
+    return ((key, (kind, False, data)) for key, (kind, leaves, data) in parcels if leaves)
+
+
+def _as_row(parcel: Parcel) -> tuple[int, int, str, bytes]:
+    (task, place), (kind, _, data) = parcel
+    return task, place, kind, data
 
 
 class _Worker(NamedTuple):
     """What a task does. It keeps the user block of its own number; movie blocks pass through."""
 
     grid: Grid
-    rank: int
+    settings: SgdSettings
     choose_steps: ChooseSteps
-    take_steps: Callable[[np.ndarray, np.ndarray, np.ndarray], float]
+    update: type[Update]
 
     @property
     def _record(self) -> np.dtype:
-        """One copy of a parameter; its `values` are the bias and then the factors."""
-        counters = [("id", "<i8"), ("copies", "<i4"), ("copy", "<i4")]
-        return np.dtype([*counters, ("values", "<f4", self.rank + 1)])
+        """One parameter; its `values` are the bias and then the factors."""
+        return np.dtype([("id", "<i8"), ("values", "<f4", self.settings.rank + 1)])
 
     def begin(self, batches: Batches) -> Batches:
-        """Send parameter rows to the tasks of the first turn."""
+        """Address parameter rows to the tasks of the first turn."""
         for batch in batches:
-            for side in _SIDES:
+            for side in SIDES:
                 if len(rows := batch.filter(pc.equal(batch["side"], side))):
-                    held = np.zeros(len(rows), self._record)
-                    held["id"], held["copies"] = rows["id"], rows["copies"]
+                    held = np.empty(len(rows), self._record)
+                    held["id"] = rows["id"]
                     held["values"] = np.c_[rows["bias"].to_numpy(), to_matrix(rows["factors"])]
-                    yield from self._deal(side, held, 0)
-
-    def take_turn(self, number: int, batches: Batches) -> Batches:
-        """Train on one cell, and send its parameters to the tasks of the next turn."""
-        if not (arrived := list(batches)):
-            return
-        state, (epoch, shift) = pa.Table.from_batches(arrived), self.grid.schedule(number)
-        task = state["task"][0].as_py()
-        users, movies = (self._gather(state, side, number) for side in _SIDES)
-        listed = movies["id"][movies["copy"] == 0]
-        random = np.random.default_rng([self.grid.seed, epoch, shift, task])
-        cell = Cell(epoch, shift, task, _records(state, "examples", EXAMPLE), listed)
-        steps = self.choose_steps(cell, random)
-        movie_rows = len(users) + _rows_of(steps.movies, movies, random)
-        rows = np.c_[_rows_of(steps.users, users, random), movie_rows]
+                    blocks = self.grid.slot_blocks.get(side, np.zeros(SLOTS, int))[rows["slot"]]
+                    dealt = map(_as_row, self._deal(side, held, blocks, 0, 0))
+                    yield pa.record_batch(list(map(list, zip(*dealt))), _STATE)
+
+    def take_turn(self, number: int, task: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        """Train on one cell, a page at a time, and address the movies to their next tasks."""
+        (epoch, shift), settings = self.grid.schedule(number), self.settings
+        (users, movies), losses, pages = self._gather(parcels)
         values = np.concatenate([users["values"], movies["values"]])
-        loss = self.take_steps(values, rows, steps.targets)
+        update = self.update(values, settings.learning_rate, settings.regularization)
+        cell = Cell(epoch, task, (task + shift) % self.grid.blocks, movies["id"].copy())
+        user_ids, random = users["id"].copy(), np.random.default_rng([settings.seed, *cell[:3]])
+        for page in pages:
+            for steps in self.choose_steps(page, cell, random):
+                movie_rows = len(users) + cell.movies.searchsorted(steps.movies)
+                rows = np.r_[user_ids.searchsorted(steps.users), movie_rows][steps.places]
+                losses[epoch - 1] += len(rows), update.take(rows, steps.targets, steps.rounds)
+        if not np.isfinite(values).all():
+            raise FloatingPointError("training diverged; lower the learning rate")
         users["values"], movies["values"] = np.split(values, [len(users)])
 
-        yield from state.filter(state["side"].is_null()).to_batches()
-        yield _state_row(None, task, 0, b"", (epoch, len(rows), loss))
-        for side, held in zip(_SIDES, (users, movies)):
-            if (number + 1) % self.grid.blocks:
-                yield from self._send(side, held, task + self._shift(side, number), number + 1)
-            else:
-                yield from self._deal(side, held, number + 1)
-
-    def end(self, number: int, batches: Batches) -> Batches:
-        """After the last turn: one parameter row per id, and the losses."""
-        if not (arrived := list(batches)):
-            return
-        state, parts = pa.Table.from_batches(arrived), []
-        for side in _SIDES:
-            held = self._gather(state, side, number)
-            held = held[held["copy"] == 0]
-            sides, factors = pa.repeat(side, len(held)), from_matrix(held["values"][:, 1:])
-            columns = sides, held["id"], held["values"][:, 0], factors
-            parts.append(pa.table(columns, ["side", "id", "bias", "factors"]))
-        parts.append(state.filter(state["side"].is_null()).select(["epoch", "visits", "loss"]))
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
-
-    def _shift(self, side: str, number: int) -> int:
-        return self.grid.schedule(number)[1] if side == "movie" else 0
-
-    def _first_blocks(self, held: np.ndarray, number: int) -> np.ndarray:
-        return self.grid.first_block(held["id"], self.grid.layout(self.grid.schedule(number)[0]))
-
-    def _send(self, side: str, held: np.ndarray, block: int, number: int) -> Batches:
-        task = (block - self._shift(side, number)) % self.grid.blocks
-        for first in range(0, len(held), _PARAMETERS_PER_PAGE):
-            yield _state_row(side, task, first, held[first:][:_PARAMETERS_PER_PAGE].tobytes())
-
-    def _deal(self, side: str, held: np.ndarray, number: int) -> Batches:
-        """Before an epoch: every block that is to hold a copy of an id gets all the old ones."""
-        rows, places = list_entries(np.minimum(held["copies"], self.grid.blocks))
-        blocks = (self._first_blocks(held, number)[rows] + places) % self.grid.blocks
-        for block, entries in places_by_value(blocks).items():
-            yield from self._send(side, held.take(rows[entries]), block, number)
-
-    def _gather(self, state: pa.Table, side: str, number: int) -> np.ndarray:
-        """A side's block, by id and copy. In a new epoch, copies start from the old ones' mean."""
-        held, blocks = _records(state, side, self._record), self.grid.blocks
-        if number % blocks:
-            return held
-        order = np.lexsort((held["copy"], held["id"]))
-        firsts = run_starts(held["id"][order])
-        counts = np.diff(firsts, append=len(held))
-        single, copied = held.take(order[firsts]), counts > 1
-        values = held["values"][order[np.repeat(copied, counts)]].astype(float)
-        sums = np.add.reduceat(values, list_starts(counts[copied]))
-        single["values"][copied] = sums / counts[copied, None]
-
-        block = state["task"][0].as_py() + self._shift(side, number)
-        first_copy = (block - self._first_blocks(single, number)) % blocks
-        rows, places = list_entries(-((first_copy - single["copies"]) // blocks))
-        fresh = single.take(rows)
-        fresh["copy"] = first_copy[rows] + blocks * places
-        return fresh
+        yield (task, 0), (_LOSSES, False, losses.tobytes())
+        for side, held, block in ("user", users, task), ("movie", movies, cell.movie_block):
+            yield from self._deal(side, held, np.full(len(held), block), number + 1, task)
+
+    def end(self, task: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        """After the last turn, every id once."""
+        for side, held in zip(SIDES, self._gather(parcels)[0]):
+            is_surplus = np.isin(held["id"], self.grid.copied.get(side, []) if task else [])
+            yield from _paginate(side, held[~is_surplus], task, task)
+
+    def list_parameters(self, batches: Batches) -> Batches:
+        for page in chain.from_iterable(batch.to_pylist() for batch in batches):
+            held = np.frombuffer(page["data"], self._record)
+            sides, factors = pa.repeat(page["kind"], len(held)), from_matrix(held["values"][:, 1:])
+            columns = [sides, held["id"], held["values"][:, 0], factors]
+            yield pa.record_batch(columns, ["side", "id", "bias", "factors"])
+
+    def _deal(
+        self, side: str, held: np.ndarray, blocks: np.ndarray, number: int, sender: int
+    ) -> Iterator[Parcel]:
+        """Address parameters, which have been in `blocks`, to their tasks in turn `number`."""
+        grid, (epoch, shift) = self.grid, self.grid.schedule(number)
+        rows = np.arange(len(held))
+        if number % grid.blocks == 0:
+            if side == "movie" and grid.redrawn:
+                blocks = grid.redrawn_block(epoch, held["id"])
+            is_copied = np.isin(held["id"], grid.copied.get(side, []))
+            rows, copies = list_entries(np.where(is_copied, grid.blocks, 1))
+            blocks = blocks[rows] + copies
+        tasks = (blocks - (shift if side == "movie" else 0)) % grid.blocks
+        for task, own in places_by_value(tasks).items():
+            yield from _paginate(side, held.take(rows[own]), task, sender)
+
+    def _gather(self, parcels: Iterator[Parcel]) -> tuple[list[np.ndarray], np.ndarray, Iterable]:
+        """Both blocks by id, each epoch's visits and loss, and the example pages, still unread."""
+        arrived, pages = {kind: [] for kind in (*SIDES, _LOSSES)}, []
+        for key, (kind, leaves, data) in parcels:
+            if kind == _EXAMPLES:
+                pages = chain([data], (content[2] for _, content in parcels))
+                break
+            if not leaves:
+                arrived[kind].append((key, data))
+        users, movies, losses = (
+            bytearray().join(data for _, data in sorted(own)) for own in arrived.values()
+        )
+        blocks = [_averaged(np.frombuffer(data, self._record)) for data in (users, movies)]
+        totals = np.frombuffer(losses) if losses else np.zeros(2 * self.settings.epochs)
+        return blocks, totals.reshape(-1, 2), pages
+
+
+def _paginate(side: str, held: np.ndarray, task: int, sender: int) -> Iterator[Parcel]:
+    for first in range(0, len(held), _PARAMETERS_PER_PAGE):
+        data = held[first : first + _PARAMETERS_PER_PAGE].tobytes()
+        yield (task, (sender << 32) + first), (side, task != sender, data)
+
+
+def _averaged(held: np.ndarray) -> np.ndarray:
+    """Parameters in order of id, with the copies of an id replaced by their mean."""
+    order = np.argsort(held["id"], kind="stable")
+    firsts = run_starts(held["id"][order])
+    single, counts = held.take(order[firsts]), np.diff(firsts, append=len(held))
+    for row in np.flatnonzero(counts > 1):
+        single["values"][row] = held["values"][order[firsts[row] :][: counts[row]]].mean(axis=0)
+    return single

@@ -1,46 +1,88 @@
-"""The layout of a stratified fit in `sgd`: the copies of each id, its blocks, and the cells."""
+"""The layout of a stratified fit in `sgd`: the block of each id, and the stored examples."""
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple, TypeVar
+import heapq
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelrank.execution import group_by_block
-from reelrank.operators.joins import salted_join
-from reelrank.sources.storage import write_measured
+from reelrank.functions.randomness import hashed_integers
+from reelrank.functions.ratings import stable_sum
+from reelrank.models.descent import NARROW_ROUND, SINGLE_STEP_COST
 
-EXAMPLE = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("value", "<f4")])
-_EXAMPLES_PER_PAGE = 1 << 18
-_PRIME = 2**31 - 1
+SIDES = ("user", "movie")
+# Ids are hashed into slots, and slots are dealt to blocks. This fixes the size of every layout.
+SLOTS = 8192
+MAX_COPIED_IDS = 256
+# An id is hot with more than this share of a block's steps.
+_HOT_SHARE = 1 / 32
+# A page is a large row, and a reader holds a whole row group of them in memory.
+_PAGE_FILES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
-Ids = TypeVar("Ids", Column, np.ndarray)
+
+def slot_of(id_column: str) -> str:
+    """SQL for the slot of an id."""
+    return f"pmod(hash(bigint({id_column})), {SLOTS})"
+
+
+def slot_loads(steps: DataFrame) -> dict[str, np.ndarray]:
+    """From rows of `side`, `id` and whole `steps`, each side's steps per slot."""
+    by_slot = steps.groupBy(F.expr(f"{slot_of('id')} AS slot"))
+    sums = (F.expr(f"sum(if(side = '{side}', steps, 0)) AS {side}") for side in SIDES)
+    totals = by_slot.agg(*sums).toArrow()
+    slots = totals["slot"].to_numpy()
+    return {side: np.bincount(slots, totals[side].to_numpy(), SLOTS) for side in SIDES}
+
+
+def hot_ids(steps: DataFrame, steps_per_block: float) -> dict[str, list[int]]:
+    """Each side's hot ids among rows of `side`, `id` and `steps`; at most MAX_COPIED_IDS in all."""
+    totals = steps.groupBy("side", "id").agg(stable_sum("steps").alias("steps"))
+    hot = totals.where(F.col("steps") > _HOT_SHARE * steps_per_block)
+    hottest = hot.orderBy(F.desc("steps"), "side", "id").take(MAX_COPIED_IDS)
+    return {side: [row.id for row in hottest if row.side == side] for side in SIDES}
+
+
+def balance(loads: np.ndarray, blocks: int) -> np.ndarray:
+    """A block for each slot, so that the blocks' steps take about equally long.
+
+    The costliest slot goes first, each to the block with the least so far. What the few busiest
+    slots have beyond the others will be taken one by one, and weighs accordingly.
+    """
+    ordinary = np.sort(loads)[-min(NARROW_ROUND * blocks, len(loads))]
+    costs = 1 + loads + (SINGLE_STEP_COST - 1) * (loads - ordinary).clip(0)
+    lightest, dealt = [(0.0, block) for block in range(blocks)], np.empty(len(loads), np.int16)
+    for slot in np.argsort(-costs, kind="stable"):
+        total, dealt[slot] = lightest[0]
+        heapq.heapreplace(lightest, (total + costs[slot], lightest[0][1]))
+    return dealt
 
 
 class Grid(NamedTuple):
     """How ids fall into `blocks`, and which blocks meet when.
 
-    The copies of an id lie in consecutive blocks. If `redrawn`, every epoch has its own layout.
+    `slot_blocks` has the block of each slot, per side. If `redrawn` is above 0, movies are instead
+    hashed into so many of the blocks, anew for every epoch. Every block has a copy of the `copied`
+    ids of its side.
     """
 
     blocks: int
     seed: int
-    redrawn: bool = False
+    slot_blocks: Mapping[str, np.ndarray]
+    copied: Mapping[str, list[int]]
+    redrawn: int = 0
 
-    def layout(self, epoch: int) -> int:
-        return epoch if self.redrawn else 0
+    def block_of(self, side: str, id_column: str) -> Column:
+        """The fixed block of each id."""
+        listed = ",".join(map(str, self.slot_blocks[side].tolist()))
+        return F.split(F.lit(listed), ",").cast("array<int>")[F.expr(slot_of(id_column))]
 
-    def first_block(self, ids: Ids, layout: Column | int) -> Ids:
-        """The block of each id's copy 0, by arithmetic that Spark and NumPy both do alike."""
-        mixed = (ids % _PRIME + _PRIME) % _PRIME
-        for offset, step in np.random.default_rng(self.seed).integers(_PRIME, size=(3, 2)).tolist():
-            shifted = (mixed + offset + layout * step) % _PRIME
-            mixed = shifted * shifted % _PRIME
-        return mixed % self.blocks
+    def redrawn_block(self, epoch: int, *ids: np.ndarray) -> np.ndarray:
+        """The block of each movie in an epoch; more ids, such as a user's, choose among copies."""
+        return hashed_integers(np.array(self.redrawn), self.seed, epoch, *ids)
 
     def schedule(self, number: int) -> tuple[int, int]:
         """For a fit's turn `number` from 0, its epoch and how far the movie blocks are shifted."""
@@ -48,83 +90,32 @@ class Grid(NamedTuple):
         shifts = np.random.default_rng([self.seed, earlier_epochs]).permutation(self.blocks)
         return earlier_epochs + 1, int(shifts[place])
 
-    def stratum(self, number: int) -> int:
-        """The layout and shift of a turn, as one number."""
-        epoch, shift = self.schedule(number)
-        return self.layout(epoch) * self.blocks + shift
-
-
-class CopiedIds(NamedTuple):
-    """Stored `rows` of side, id and `copies`; of all `count` ids, `num_copied` have several."""
-
-    rows: DataFrame
-    count: int
-    num_copied: int
-
-    @classmethod
-    def store(cls, ids: DataFrame, steps_per_copy: int | None, path: str) -> CopiedIds:
-        """Give every side and id as many copies as its `steps` per epoch call for."""
-        copies = f"greatest(bigint(ceil(steps / {steps_per_copy})), 1)" if steps_per_copy else "1L"
-        rows = ids.selectExpr("side", "bigint(id) AS id", f"{copies} AS copies")
-        counts = {"count": F.count("*"), "num_copied": F.expr("count_if(copies > 1)")}
-        stored, measured = write_measured(rows, path, **counts)
-        return cls(stored, **measured)
-
-    def attach(self, examples: DataFrame) -> DataFrame:
-        """Add the `user_copies` and `item_copies` of each example's ids."""
-        for side, name in ("user", "user"), ("movie", "item"):
-            copied = self.rows.where(f"side = '{side}' AND copies > 1")
-            copied = copied.selectExpr(f"id AS {name}_id", f"copies AS {name}_copies")
-            examples = salted_join(examples, copied, f"{name}_id", "left", self.num_copied)
-        return examples.fillna(1, ["user_copies", "item_copies"])
-
 
 class Examples(NamedTuple):
-    """Stored pages of EXAMPLE records, each for one `cell`: a `stratum` and a user block."""
+    """Stored `pages` of examples, by user `block` and numbered as `page`.
+
+    With fixed movie blocks a page serves only the turns of its `shift`, and otherwise all.
+    """
 
     pages: DataFrame
     grid: Grid
     checksum: int | None
 
     @classmethod
-    def store(cls, rows: DataFrame, grid: Grid, path: str) -> Examples:
-        """Deal rows of layout, user_id, user_copy, item_id, item_copy and value to their cells.
-
-        Each page also has the `total` of its values.
-        """
-        blocks = grid.blocks
-
-        def paginate(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by([(name, "ascending") for name in EXAMPLE.names])
-            examples = np.rec.fromarrays([cell[name] for name in EXAMPLE.names], EXAMPLE)
-            pages = np.array_split(examples, math.ceil(len(cell) / _EXAMPLES_PER_PAGE))
-            columns = {
-                "cell": pa.repeat(key[0], len(pages)),
-                "page": np.arange(len(pages)),
-                "total": [page["value"].sum(dtype=float) for page in pages],
-                "data": [page.tobytes() for page in pages],
-            }
-            return pa.table(columns)
-
-        layout = F.col("layout").cast("bigint")
-        user_block, movie_block = (
-            grid.first_block(F.col(f"{name}_id").cast("bigint"), layout) + F.col(f"{name}_copy")
-            for name in ("user", "item")
-        )
-        stratum = layout * blocks + F.pmod(movie_block - user_block, blocks)
-        cell = (stratum * blocks + user_block % blocks).cast("int").alias("cell")
-        tasks = max(blocks * blocks, rows.sparkSession.sparkContext.defaultParallelism)
-        pages = group_by_block(rows.select(cell, *EXAMPLE.names), "cell", tasks).applyInArrow(
-            paginate, "cell int, page bigint, total double, data binary"
-        )
-        pages = pages.withColumn("stratum", F.expr(f"int(cell div {blocks})"))
-        checksum = F.expr("bit_xor(xxhash64(cell, page, data))")
-        stored, measured = write_measured(pages, path, "stratum", checksum=checksum)
+    def store(cls, pages: DataFrame, grid: Grid, path: str) -> Examples:
+        checksum = F.bit_xor(F.xxhash64(*pages.columns))
+        by_shift = None if grid.redrawn else "shift"
+        stored, measured = write_pages(pages, path, by_shift, checksum=checksum)
         return cls(stored, grid, **measured)
 
-    def totals(self) -> np.ndarray:
-        """The sum of the values in each cell, by layout, shift and user block."""
-        pages = self.pages.select("cell", "page", "total").toArrow().sort_by("page")
-        sums = np.bincount(pages["cell"].to_numpy(), pages["total"].to_numpy())
-        blocks = self.grid.blocks
-        return np.pad(sums, (0, -len(sums) % blocks**2)).reshape(-1, blocks, blocks)
+
+def write_pages(
+    pages: DataFrame, path: str, partition_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows of about a megabyte each, and return them with any aggregates of them."""
+    observation = Observation()
+    if measures:
+        pages = pages.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    pages.write.options(**_PAGE_FILES).parquet(path, partitionBy=partition_by)
+    stored = pages.sparkSession.read.schema(pages.schema).parquet(path)
+    return stored, observation.get if measures else {}

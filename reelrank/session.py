@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A training task belongs where its users are cached, not where its movies come from.
+    "spark.shuffle.reduceLocality.enabled": "false",
     # Jobs repeat many stages; keeping their generated code spares compiling it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Local sockets cut the delay of every task that runs an Arrow function.

@@ -1,33 +1,41 @@
 """The SGD arithmetic inside a task, against single steps worked out by hand."""
 
+from collections import Counter
+from itertools import permutations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.models.bpr import pairwise_loss
-from reelrank.models.descent import independent_batches, sequential_pass
-from reelrank.models.mf import squared_error
+from reelrank.models.bpr import RankingUpdate
+from reelrank.models.descent import NARROW_ROUND, Steps
+from reelrank.models.mf import RatingUpdate
+from reelrank.models.strata import SLOTS, balance
+from tests.helpers import assert_near_expectation
+
+both_ways = pytest.mark.parametrize("way", ["together", "one_by_one"])
 
 
-def after_pass(start, examples, targets, objective, rate, regularization):
+def after_step(rule, way, start, rows, target, rate, regularization):
     values = np.array(start, float)
-    loss = sequential_pass(
-        values, np.array(examples), np.array(targets), objective, rate, regularization
-    )
-    return values, loss
+    update = rule(values, rate, regularization)
+    scores = getattr(update, way)(np.array([rows]), np.array([target]))
+    return values, update.losses(np.array(scores)).item()
 
 
-def test_one_rating_step():
+@both_ways
+def test_one_rating_step(way):
     start = [[0.1, 0.1, 0.2], [-0.2, 0.3, -0.1]]
-    values, loss = after_pass(start, [[0, 1]], [5 - 3.5], squared_error, 0.01, 0.1)
+    values, loss = after_step(RatingUpdate, way, start, [0, 1], 5 - 3.5, 0.01, 0.1)
     assert loss == pytest.approx(1.59**2)
     assert np.allclose(values, [[0.1158, 0.10467, 0.19821], [-0.1839, 0.30129, -0.09672]])
 
 
-def test_one_ranking_step():
+@both_ways
+def test_one_ranking_step(way):
     start = [[0.0, 0.1, 0.2], [-0.2, 0.3, -0.1], [0.1, -0.2, 0.4]]
-    values, loss = after_pass(start, [[0, 1, 2]], [0], pairwise_loss, 0.05, 0.01)
+    values, loss = after_step(RankingUpdate, way, start, [0, 1, 2], 0, 0.05, 0.01)
     expected = [
         [0, 0.114615, 0.185235],
         [-0.170569, 0.302783, -0.094084],
@@ -37,26 +45,55 @@ def test_one_ranking_step():
     assert np.allclose(values, expected, atol=1e-6)
 
 
-@pytest.mark.parametrize("objective, width", [(squared_error, 2), (pairwise_loss, 3)])
-def test_a_pass_in_batches_equals_one_step_at_a_time(objective, width):
+def skewed_steps(count, movies_per_step):
     random = np.random.default_rng(0)
-    start, targets = random.normal(0, 0.3, (40, 5)), random.normal(size=300)
-    examples = [[random.integers(20), *random.permutation(20)[: width - 1] + 20] for _ in targets]
-    stepwise, total = start, 0.0
-    for example, target in zip(examples, targets):
-        stepwise, loss = after_pass(stepwise, [example], [target], objective, 0.05, 0.1)
+    users, liked = random.zipf(1.2, (2, count)) % 500
+    movies = np.c_[liked, (liked + random.integers(1, 500, count)) % 500]
+    return Steps.of(users, movies[:, :movies_per_step], random.normal(size=count)).shuffled(random)
+
+
+@pytest.mark.parametrize("rule", [RatingUpdate, RankingUpdate])
+def test_a_pass_in_rounds_equals_one_step_at_a_time(rule):
+    steps = skewed_steps(2000, rule.width - 1)
+    assert steps.rounds.min() < NARROW_ROUND < steps.rounds.max()
+    values = np.random.default_rng(1).normal(0, 0.3, (steps.places.max() + 1, 5))
+    values[: len(steps.users), 0] = 0
+    stepwise, total = values, 0.0
+    for rows, target in zip(steps.places, steps.targets):
+        stepwise, loss = after_step(rule, "together", stepwise, rows, target, 0.05, 0.1)
         total += loss
-    values, loss = after_pass(start, examples, targets, objective, 0.05, 0.1)
-    assert np.allclose(values, stepwise, atol=1e-5) and loss == pytest.approx(total)
+    loss = rule(values, 0.05, 0.1).take(steps.places, steps.targets, steps.rounds)
+    assert np.allclose(values, stepwise, atol=1e-9) and loss == pytest.approx(total)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(5, 9)), min_size=1))
-def test_batches_share_no_row_and_keep_each_rows_order(pairs):
-    examples = np.array(pairs)
-    batches = list(independent_batches(examples))
-    order = np.concatenate(batches)
-    assert sorted(order) == list(range(len(pairs)))
-    assert all(len(np.unique(examples[batch])) == 2 * len(batch) for batch in batches)
-    for row in range(10):
-        assert (np.diff(order[(examples[order] == row).any(axis=1)]) > 0).all()
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(-2, 2)), min_size=1))
+def test_rounds_hold_every_step_once_and_no_parameter_twice(pairs):
+    users, movies = np.array(pairs).T
+    steps = Steps.of(users, movies[:, None], np.arange(len(pairs)))
+    steps = steps.shuffled(np.random.default_rng(0))
+    assert sorted(steps.targets) == list(range(len(pairs))) and steps.rounds.sum() == len(pairs)
+    assert (np.r_[steps.users, steps.movies][steps.places] == np.array(pairs)[steps.targets]).all()
+    for places in np.split(steps.places, np.cumsum(steps.rounds)):
+        assert len(np.unique(places)) == places.size
+
+
+def test_there_are_hardly_more_rounds_than_the_busiest_id_has_steps():
+    steps = skewed_steps(20_000, 1)
+    assert len(steps.rounds) < 1.25 * np.bincount(steps.places.ravel()).max()
+
+
+def test_a_user_meets_their_steps_in_every_order_equally_often():
+    steps = Steps.of(np.array([1, 1, 1, 2, 2]), np.array([[7], [8], [9], [7], [8]]), np.arange(5))
+    random = np.random.default_rng(0)
+    orders = (steps.shuffled(random).targets for _ in range(3000))
+    counts = Counter(tuple(order[order < 3]) for order in orders)
+    assert_near_expectation(counts, dict.fromkeys(permutations(range(3)), 500))
+
+
+def test_blocks_are_balanced_by_steps_and_a_dominant_id_gets_one_to_itself():
+    loads = np.random.default_rng(0).pareto(2.5, SLOTS) * 1000
+    loads[5] = loads.sum() / 2
+    blocks = balance(loads, 8)
+    others = np.delete(np.bincount(blocks, loads), blocks[5])
+    assert (blocks == blocks[5]).sum() == 1 and others.max() < 1.2 * others.mean()
