@@ -60,13 +60,24 @@ def best_matches(
     Ties go by target id. `excluded` lists (query id, target id) pairs and may repeat them.
     """
     require_at_least(1, k=k)
+    asking = queries._replace(rows=queries.rows.select("id", "factors"))
+    return match_within_cells(*deal_to_cells(asking, targets, excluded), k, cosine)
+
+
+def deal_to_cells(
+    queries: Vectors, targets: Vectors, excluded: DataFrame | None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a `cell`, so that each query meets each target once; and how many there are.
+
+    A query gets the array of its `excluded` targets in that cell.
+    """
     cores = queries.rows.sparkSession.sparkContext.defaultParallelism
     rows = _num_blocks(queries.count, cores)
     columns = _num_blocks(targets.count, cores // rows)
     column_of_target = f"pmod(hash(id), {columns})"
 
     every_column = f"explode(sequence(0, {columns - 1})) AS column"
-    left = queries.rows.selectExpr("id", "factors", every_column)
+    left = queries.rows.selectExpr("*", every_column)
     if excluded is None:
         left = left.withColumn("excluded", F.expr("cast(NULL AS array<bigint>)"))
     else:
@@ -82,7 +93,7 @@ def best_matches(
     right = targets.rows.repartition(min(senders, MAX_TASKS), "id").withColumn(
         "cell", F.expr(f"explode(sequence({column_of_target}, {rows * columns - 1}, {columns}))")
     )
-    return match_within_cells(left, right, rows * columns, k, cosine)
+    return left, right, rows * columns
 
 
 def match_within_cells(
@@ -137,7 +148,7 @@ def _match_cell(
     left_norm = _norms(left) if cosine else np.ones(len(left))
     right_norm = _norms(right) if cosine else np.ones(len(right))
 
-    excluded = _excluded_places(queries["excluded"], target_ids)
+    excluded = excluded_places(queries["excluded"], target_ids)
     if narrow:
         shortlists = narrow(queries, targets.rename_columns({"vector": "factors"}), excluded, k)
     else:
@@ -154,7 +165,7 @@ def _match_cell(
     return pa.table(list(map(np.concatenate, zip(*found))), list(_MATCH_COLUMNS))
 
 
-def _excluded_places(excluded: pa.ChunkedArray, target_ids: np.ndarray) -> Places:
+def excluded_places(excluded: pa.ChunkedArray, target_ids: np.ndarray) -> Places:
     """Where the excluded ids that are among the sorted `target_ids` lie in the cell."""
     ids, rows = flat_values(excluded), list_entries(list_lengths(excluded))[0]
     columns = np.searchsorted(target_ids, ids).clip(max=len(target_ids) - 1)

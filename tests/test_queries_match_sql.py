@@ -68,6 +68,7 @@ EQUIVALENT_SQL = {
     scoring.rank_requests_by_mf: scoring.REQUESTS_BY_PREDICTION_SQL,
     scoring.recommend_full_catalog: scoring.BEST_UNRATED_SQL,
     scoring.similar_movies_by_factors: scoring.NEAREST_MOVIES_SQL,
+    evaluation.pairwise_ranking_accuracy: evaluation.PAIRWISE_ACCURACY_SQL,
     evaluation.popularity_threshold_sweep: evaluation.THRESHOLD_SWEEP_SQL,
     evaluation.evaluate_co_likes: evaluation.CO_LIKE_METRICS_SQL,
     evaluation.popularity_rolling_backtest: evaluation.ROLLING_BACKTEST_SQL,

@@ -6,14 +6,18 @@ import numpy as np
 import pytest
 
 from reelrank.execution import local_table
+from reelrank.models import ranking_accuracy
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
+from reelrank.models.ranking_accuracy import pairwise_accuracy
 from reelrank.models.recommend import recommend_among, recommend_from_catalog
 from reelrank.operators import nearest
+from reelrank.operators.feedback import Feedback
+from reelrank.operators.split import Split
 from reelrank.queries import scoring
 from reelrank.queries.inputs import stored_ranking_model
 from reelrank.sources.tables import read_table
-from tests.helpers import assert_same_rows, rows_of, run_sql, session_setting
+from tests.helpers import assert_same_rows, ratings_table, rows_of, run_sql, session_setting
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 
@@ -113,3 +117,32 @@ def test_vectors_of_different_lengths_are_refused(spark):
     rows = [("user", 1, 0.0, [1.0, 2.0]), ("movie", 1, 0.0, [1.0])]
     with pytest.raises(ValueError, match="differ in length"):
         model_of(spark, rows, RATING_MODEL)
+
+
+def test_pairwise_accuracy_counts_every_pair_and_every_tie(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", 20)
+    monkeypatch.setattr(ranking_accuracy, "SCORES_PER_CHUNK", 50)
+    random = np.random.default_rng(2)
+    users, movies = (random.normal(size=(n, 9)).astype(np.float32).astype(float) for n in (30, 50))
+    movies[::4], users[3] = movies[0], 0
+    sides = ("user", users.tolist()), ("movie", movies.tolist())
+    rows = [(side, n, row[0], row[1:]) for side, matrix in sides for n, row in enumerate(matrix)]
+    # The last users and movies are unknown to the model, and the very last movie is not in train.
+    is_seen, is_relevant = random.random((2, 35, 60)) < np.array([0.3, 0.06])[:, None, None]
+    is_seen[0], is_seen[:, -1], is_relevant[:4, -1] = True, False, True
+    train, test = (
+        ratings_table(spark, [(*pair, 5.0, 0) for pair in np.argwhere(marks).tolist()])
+        for marks in (is_seen, is_relevant)
+    )
+    scores, expected = np.zeros((35, 60)), []
+    scores[:30, :50] = (users[:, None, 1:] * movies[:, 1:]).sum(axis=2) + movies[:, 0]
+    for user, own in enumerate(scores):
+        pool = is_seen.any(axis=0) & ~is_seen[user] & ~is_relevant[user]
+        if (leads := own[is_relevant[user], None] - own[pool]).size:
+            wins, ties = (leads > 0).sum(), (leads == 0).sum()
+            expected.append((user, leads.size, wins, ties, (wins + ties / 2) / leads.size))
+    feedback = Feedback.of(Split.of(train, test))
+    found = pairwise_accuracy(model_of(spark, rows, RANKING_MODEL), feedback)
+    assert_same_rows(found.collect(), expected)
+    with pytest.raises(ValueError, match="needs a ranking model"):
+        pairwise_accuracy(model_of(spark, rows, RATING_MODEL), feedback)
