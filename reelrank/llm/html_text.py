@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,11 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrank.llm.batches import map_column, struct_of, text_of, with_fields
-from reelrank.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, TreeBuilder
+from reelrank.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    LISTS,
+    ROW_GROUPS,
+    Element,
+    Step,
+    TreeBuilder,
+    walk,
+)
 from reelrank.llm.html_visibility import Visibility
 
-MAX_COLUMN_WIDTH = 80
-_MAX_SPAN = 32
 _COLUMN_GAP = 2
 
 # Elements that browsers set off by a margin, indent, or show with their white space intact.
@@ -48,14 +57,29 @@ _ROMAN_NUMERALS = list(
 _SPACES = re.compile("  +")
 
 
+class Layout(NamedTuple):
+    """Limits on white space, which keep a page's text in proportion to its markup.
+
+    They never affect which words show, and words stay apart. A cell widens its column to at most
+    `column_width`, and a longer line shifts only what follows it. No indent or gap between cells
+    is wider than `padding`. Inside `nested_tables` others, a table's cells come one below another.
+    """
+
+    column_width: int = 80
+    padding: int = 200
+    nested_tables: int = 16
+
+
 class Canvas:
     """Lines of text, filled from the top."""
 
-    def __init__(self) -> None:
+    def __init__(self, max_indent: int) -> None:
+        self._max_indent = max_indent
         self.lines: list[str] = []
         self._line: list[str] = []
         self._space_due = self._blank_due = False
-        self._margins: list[str] = []
+        self._margin: list[str] = []
+        self._outer_widths: list[int] = []
 
     def write(self, text: str) -> None:
         """Add running text, in which any white space is one space."""
@@ -88,17 +112,18 @@ class Canvas:
         if self._line:
             if self._blank_due and self.lines and self.lines[-1]:
                 self.lines.append("")
-            self.lines.append("".join(self._margins + self._line))
-            self._margins = [" " * len(margin) for margin in self._margins]
+            self.lines.append("".join(self._margin + self._line))
+            self._margin = [" "] * min(len(self._margin), self._max_indent)
             self._line, self._blank_due = [], False
         self._blank_due |= spaced
 
     def indent(self, marker: str) -> None:
         """Begin the next line with `marker`, and further lines with as many spaces."""
-        self._margins.append(marker)
+        self._outer_widths.append(len(self._margin))
+        self._margin += marker
 
     def outdent(self) -> None:
-        self._margins.pop()
+        del self._margin[self._outer_widths.pop() :]
 
     def finish(self) -> list[str]:
         """All lines, without empty ones at the end."""
@@ -124,16 +149,52 @@ def _display_width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(character) in "WF") for character in spacing)
 
 
-def _align(rows: list[list[Cell]]) -> Iterator[str]:
-    """A table's lines. Text beyond MAX_COLUMN_WIDTH shifts only the rest of its own line."""
-    ending_at = defaultdict(list)
-    for cell in (cell for row in rows for cell in row if cell.lines):
-        width = max(_display_width(line[:MAX_COLUMN_WIDTH]) for line in cell.lines)
+class _Spans:
+    """Where the cells of a row group go, given those that reach down from earlier rows."""
+
+    def __init__(self) -> None:
+        self._row = self._column = 0
+        # In ascending order, the columns where a covered stretch begins and where it ends.
+        self._edges: list[int] = []
+        self._ending_in: dict[int, list[int]] = defaultdict(list)
+
+    def place(self, across: int, down: int) -> tuple[int, int]:
+        """The columns of the row's next cell, which ends where another is in its way.
+
+        A cell that reaches 0 rows `down` reaches to the end of the group.
+        """
+        start, edge = self._column, bisect_right(self._edges, self._column)
+        if edge % 2:
+            start, edge = self._edges[edge], edge + 1
+        self._column = stop = min([start + max(across, 1), *self._edges[edge : edge + 1]])
+        if down > 1 or down == 0:
+            self._toggle([start, stop])
+            self._ending_in[self._row + down - 1] += start, stop
+        return start, stop
+
+    def end_row(self) -> None:
+        self._toggle(self._ending_in.pop(self._row, []))
+        self._row, self._column = self._row + 1, 0
+
+    def _toggle(self, columns: list[int]) -> None:
+        for column in columns:
+            edge = bisect_right(self._edges, column)
+            if edge and self._edges[edge - 1] == column:
+                del self._edges[edge - 1]
+            else:
+                self._edges.insert(edge, column)
+
+
+def _align(rows: list[list[Cell]], layout: Layout) -> Iterator[str]:
+    """A table's lines."""
+    cells, ending_at = [cell for row in rows for cell in row if cell.lines], defaultdict(list)
+    for cell in cells:
+        width = min(max(map(_display_width, cell.lines)), layout.column_width)
         ending_at[cell.stop].append((cell.start, width + _COLUMN_GAP))
-    offsets = [0]
-    for column in range(1, max(ending_at, default=0) + 1):
+    offsets, offset = {}, 0
+    for column in sorted({cell.start for cell in cells} | ending_at.keys()):
         ends = (offsets[start] + width for start, width in ending_at[column])
-        offsets.append(max([offsets[-1], *ends]))
+        offsets[column] = offset = max([offset, *ends])
 
     for row in rows:
         by_line = defaultdict(list)
@@ -147,7 +208,8 @@ def _align(rows: list[list[Cell]]) -> Iterator[str]:
         for entries in by_line.values():
             parts, used = [], 0
             for offset, text in entries:
-                parts.append(" " * max(offset - used, _COLUMN_GAP if parts else 0) + text)
+                gap = max(min(offset - used, layout.padding), _COLUMN_GAP if parts else 0)
+                parts.append(" " * gap + text)
                 used += _display_width(parts[-1])
             yield "".join(parts).rstrip(" ")
 
@@ -201,10 +263,11 @@ class Numbering:
 
 
 class Context(NamedTuple):
-    """What an element inherits: whether its text shows, and with which white space."""
+    """What an element inherits: whether its text shows, its white space, and how many `tables`."""
 
     visible: bool = True
     white_space: str = "normal"
+    tables: int = 0
 
     def inside(self, element: Element) -> Context:
         """The context of the element's content."""
@@ -214,13 +277,14 @@ class Context(NamedTuple):
         hidden = visibility in ("hidden", "collapse")
         visible = visibility in ("visible", "initial") or (self.visible and not hidden)
         white_space = "pre" if element.tag in _PREFORMATTED else self.white_space
-        return Context(visible, element.style.get("white-space", white_space))
+        return Context(visible, element.style.get("white-space", white_space), self.tables)
 
 
 class Renderer:
     """Draws the styled elements of one page."""
 
-    def __init__(self) -> None:
+    def __init__(self, layout: Layout) -> None:
+        self._layout = layout
         self._lists: list[Numbering] = []
 
     def _shown(self, parent: Element, context: Context) -> Iterator[tuple[Element | str, Context]]:
@@ -233,17 +297,17 @@ class Renderer:
             elif child.style.get("display") != "none" and (not folded or child.tag == "summary"):
                 yield child, context.inside(child)
 
-    def lines_of(self, element: Element, context: Context = Context()) -> list[str]:
-        """The element's content on a canvas of its own."""
-        canvas = Canvas()
-        self._draw_children(element, context, canvas)
+    def lines_of(self, element: Element) -> list[str]:
+        """The element's content as lines of text."""
+        canvas = Canvas(self._layout.padding)
+        walk(self._draw_children(element, Context(), canvas))
         return canvas.finish()
 
-    def _draw_children(self, element: Element, context: Context, canvas: Canvas) -> None:
+    def _draw_children(self, element: Element, context: Context, canvas: Canvas) -> Step:
         for child, inherited in self._shown(element, context):
-            self._draw(child, inherited, canvas)
+            yield from self._draw(child, inherited, canvas)
 
-    def _draw(self, node: Element | str, context: Context, canvas: Canvas) -> None:
+    def _draw(self, node: Element | str, context: Context, canvas: Canvas) -> Step:
         if isinstance(node, str):
             if context.white_space.startswith("pre"):
                 canvas.write_lines(node, keep_spaces=context.white_space != "pre-line")
@@ -257,14 +321,14 @@ class Renderer:
         elif is_block and display in _INLINE_DISPLAYS and node.tag != "table":
             # Such items, as in a menu bar, are held apart by margins and not by white space.
             canvas.write(" ")
-            self._draw_children(node, context, canvas)
+            yield self._draw_children(node, context, canvas)
             canvas.write(" ")
         elif is_block or display in _BLOCK_DISPLAYS:
-            self._draw_block(node, context, canvas)
+            yield self._draw_block(node, context, canvas)
         else:
-            self._draw_children(node, context, canvas)
+            yield self._draw_children(node, context, canvas)
 
-    def _draw_block(self, block: Element, context: Context, canvas: Canvas) -> None:
+    def _draw_block(self, block: Element, context: Context, canvas: Canvas) -> Step:
         is_list = block.tag in LISTS
         spaced = block.tag in _SPACED and not (is_list and self._lists)
         marker = self._marker(block) if block.tag == "li" else "  " * (block.tag in _INDENTED)
@@ -272,7 +336,13 @@ class Renderer:
         canvas.indent(marker)
         if is_list:
             self._lists.append(Numbering.of(block))
-        (self._draw_table if block.tag == "table" else self._draw_children)(block, context, canvas)
+        if block.tag == "table" and context.tables < self._layout.nested_tables:
+            rows: list[list[Cell]] = []
+            yield self._add_rows(block, context._replace(tables=context.tables + 1), canvas, rows)
+            canvas.end_block()
+            canvas.write_lines("\n".join(_align(rows, self._layout)))
+        else:
+            yield self._draw_children(block, context, canvas)
         if is_list:
             self._lists.pop()
         canvas.end_block(spaced)
@@ -281,61 +351,54 @@ class Renderer:
     def _marker(self, item: Element) -> str:
         return (self._lists[-1] if self._lists else Numbering()).next_marker(item)
 
-    def _draw_table(self, table: Element, context: Context, canvas: Canvas) -> None:
-        rows = list(self._rows(table, context, canvas))
-        canvas.end_block()
-        canvas.write_lines("\n".join(_align(rows)))
-
-    def _rows(self, group: Element, context: Context, above: Canvas) -> Iterator[list[Cell]]:
-        """The rows of a table or row group. Captions and stray content are drawn `above` it."""
-        # For each column that a cell from an earlier row reaches into, the rows that it has left.
-        covered: dict[int, int] = {}
-        for row, row_context in self._shown(group, context):
+    def _add_rows(self, group: Element, context: Context, above: Canvas, rows: list) -> Step:
+        """Add the rows of a table or row group. Captions and stray content are drawn `above` it."""
+        spans = _Spans()
+        for row, inherited in self._shown(group, context):
             tag = "" if isinstance(row, str) else row.tag
             if tag in ROW_GROUPS:
-                yield from self._rows(row, row_context, above)
+                yield self._add_rows(row, inherited, above, rows)
             elif tag == "tr":
-                yield list(self._cells(row, row_context, covered, above))
-                covered = {column: left - 1 for column, left in covered.items() if left > 1}
+                rows.append([])
+                yield self._add_cells(row, inherited, spans, above, rows[-1])
+                spans.end_row()
             else:
-                self._draw(row, row_context, above)
+                yield self._draw(row, inherited, above)
 
-    def _cells(
-        self, row: Element, context: Context, covered: dict[int, int], above: Canvas
-    ) -> Iterator[Cell]:
-        column = 0
+    def _add_cells(
+        self, row: Element, context: Context, spans: _Spans, above: Canvas, cells: list[Cell]
+    ) -> Step:
         for cell, inherited in self._shown(row, context):
             if isinstance(cell, str) or cell.tag not in CELLS:
-                self._draw(cell, inherited, above)
+                yield self._draw(cell, inherited, above)
                 continue
-            while column in covered:
-                column += 1
-            across, down = (
-                min(max(_number(cell, span, 1), 1), _MAX_SPAN) for span in ("colspan", "rowspan")
-            )
-            covered.update(dict.fromkeys(range(column, column + across), down))
+            canvas = Canvas(self._layout.padding)
+            yield self._draw_children(cell, inherited, canvas)
+            columns = spans.place(_number(cell, "colspan", 1), _number(cell, "rowspan", 1))
             alignment = _ALIGNMENTS.get(_side(cell) or _side(row), 0.0)
-            yield Cell(column, column + across, self.lines_of(cell, inherited), alignment)
+            cells.append(Cell(*columns, canvas.finish(), alignment))
 
 
-def render_page(page: str) -> str:
+def render_page(page: str, layout: Layout = Layout()) -> str:
     """The visible text of one page."""
-    return "\n".join(Renderer().lines_of(Visibility(TreeBuilder(page)).styled_body()))
+    return "\n".join(Renderer(layout).lines_of(Visibility(TreeBuilder(page)).styled_body()))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Add `text`: all that a reader sees of `html`, navigation and footers included.
 
     Blocks begin a line, and paragraphs, headings, lists and tables are set off by a blank one. List
     items get bullets or numbers and hanging indents, table cells line up in columns, and
     preformatted text keeps its white space. See `Visibility` for what counts as hidden.
 
-    Broken markup is repaired and never an error. A null or empty page gives an empty text. Pages
-    are rendered whole and one by one, without a shuffle, so repeats give repeats. An earlier `text`
-    column is replaced, and an empty table stays empty.
+    Broken markup is repaired and never an error. Pages of any length, depth and width are rendered
+    whole, with white space as `layout` allows. A null or empty page gives an empty text. Nothing is
+    shuffled, so repeats give repeats. An earlier `text` column is replaced, and an empty table
+    stays empty.
     """
 
     def render(batch: pa.Array) -> pa.StructArray:
-        return struct_of(text=pa.array(map(render_page, batch.to_pylist()), pa.string()))
+        texts = [render_page(page, layout) for page in batch.to_pylist()]
+        return struct_of(text=pa.array(texts, pa.string()))
 
     return with_fields(pages, map_column(render, text_of(pages, "html"), "text string"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 
-MAX_DEPTH = 128
+# A step of a walk over the tree. Instead of calling another step, it yields it.
+Step = Iterator["Step"]
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -55,10 +57,19 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
-    depth: int = 0
     style: dict[str, str] = field(default_factory=dict)
 
 
+def walk(first: Step) -> None:
+    """Run a step and all that it yields, on a stack of its own so that any depth will do."""
+    stack = [first]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+
+
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and no character has one.
     return html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
@@ -70,18 +81,54 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in written}
 
 
+class _OpenElements:
+    """The stack of open elements. Finding one takes no longer when there are thousands."""
+
+    def __init__(self, root: Element) -> None:
+        self.top = root
+        self._stack: list[Element | None] = [root]
+        self._depths: dict[str, list[int]] = {}
+
+    def find(self, tags: Set[str], limits: Set[str] = frozenset()) -> int:
+        """The depth of the innermost open element of `tags` inside all `limits`, or 0."""
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(limits) else 0
+
+    def _innermost(self, tags: Set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in self._depths.keys() & tags], default=0)
+
+    def push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._stack))
+        self._stack.append(element)
+        self.top = element
+
+    def pop(self, depth: int = -1) -> None:
+        """Close one element, the innermost of its tag. Those inside it stay open."""
+        tag, self._stack[depth] = self._stack[depth].tag, None
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+        while not self._stack[-1]:
+            self._stack.pop()
+        self.top = self._stack[-1]
+
+    def close_from(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            self.pop()
+
+
 class TreeBuilder:
     """Parses a page into `root`, and gathers the text of its `stylesheets`.
 
-    Any input gives a tree. The html and body tags are optional and only add attributes to the
-    `frame`, and elements nested deeper than MAX_DEPTH become siblings, as they do in browsers.
+    Any input gives a tree, of any depth. The html and body tags are optional and only add
+    attributes to the `frame`.
     """
 
     def __init__(self, page: str) -> None:
         self.root = Element("body")
         self.frame = {"html": Element("html"), "body": self.root}
         self.stylesheets: list[str] = []
-        self._open = [self.root]
+        self._open = _OpenElements(self.root)
         self._parse(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
 
     def _parse(self, page: str) -> None:
@@ -99,42 +146,29 @@ class TreeBuilder:
                 self._end(tag)
                 continue
             self._start(tag, attributes)
-            if tag in _RAW_TEXT and self._open[-1].tag == tag:
+            if tag in _RAW_TEXT and self._open.top.tag == tag:
                 end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, position)
                 content = page[position : end.start() if end else None]
                 position += len(content)
                 self._add_text(_decode(content) if tag == "textarea" else content)
-                media = self._open[-1].attributes.get("media", "all")
+                media = self._open.top.attributes.get("media", "all")
                 if tag == "style" and media in ("all", "screen"):
                     self.stylesheets.append(content)
         self._add_text(_decode(page[position:]))
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._open[-1].children.append(text)
+            self._open.top.children.append(text)
 
-    def _find(self, tags: frozenset[str] | set[str], limits: frozenset[str] = frozenset()) -> int:
-        """The depth of the innermost open element of `tags` inside all `limits`, or 0."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in limits:
-                break
-        return 0
-
-    def _close(self, tags: frozenset[str] | set[str], limits: frozenset[str]) -> bool:
-        if depth := self._find(tags, limits):
-            del self._open[depth:]
+    def _close(self, tags: Set[str], limits: Set[str]) -> bool:
+        if depth := self._open.find(tags, limits):
+            self._open.close_from(depth)
         return depth > 0
 
     def _insert(self, element: Element, stays_open: bool = True) -> None:
-        # Misnested tags close elements that remain ancestors, so the open ones understate depth.
-        while stays_open and self._open[-1].depth >= MAX_DEPTH:
-            self._open.pop()
-        element.depth = self._open[-1].depth + 1
-        self._open[-1].children.append(element)
+        self._open.top.children.append(element)
         if stays_open:
-            self._open.append(element)
+            self._open.push(element)
 
     def _start(self, tag: str, source: str) -> None:
         if tag in _TABLE_PARTS:
@@ -144,9 +178,9 @@ class TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
-            if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+            if tag in HEADINGS and self._open.top.tag in HEADINGS:
                 self._open.pop()
-        closes_itself = source.endswith("/") and (tag == "svg" or self._find({"svg", "math"}))
+        closes_itself = source.endswith("/") and (tag == "svg" or self._open.find({"svg", "math"}))
         self._insert(Element(tag, _attributes(source)), tag not in _VOID and not closes_itself)
 
     def _enter_table(self, tag: str) -> bool:
@@ -154,14 +188,14 @@ class TreeBuilder:
         parents = {"table"}
         if tag == "tr" or tag in CELLS:
             parents |= ROW_GROUPS | ({"tr"} if tag in CELLS else set())
-        if depth := self._find(parents, _tags("template")):
-            del self._open[depth + 1 :]
-            if tag in CELLS and self._open[-1].tag != "tr":
+        if depth := self._open.find(parents, _tags("template")):
+            self._open.close_from(depth + 1)
+            if tag in CELLS and self._open.top.tag != "tr":
                 self._insert(Element("tr"))
         return depth > 0
 
     def _end(self, tag: str) -> None:
-        if tag == self._open[-1].tag:
+        if tag == self._open.top.tag:
             self._open.pop()
         elif tag in ("p", "br"):
             if not self._close({tag}, _SCOPES):
@@ -170,6 +204,6 @@ class TreeBuilder:
             self._close({tag}, _tags("" if tag == "template" else "table template"))
         elif tag in BLOCKS or tag in _SCOPES:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES - {"button"})
-        elif not self._close({tag}, _SCOPES | BLOCKS) and (depth := self._find({tag}, _SCOPES)):
+        elif not self._close({tag}, _SCOPES | BLOCKS) and (at := self._open.find({tag}, _SCOPES)):
             # An inline element ends here, but the blocks that began inside it go on.
-            del self._open[depth]
+            self._open.pop(at)

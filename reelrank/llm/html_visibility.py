@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from reelrank.llm.html_tree import Element, TreeBuilder
+from reelrank.llm.html_tree import Element, Step, TreeBuilder, walk
 
 # Elements whose content browsers do not show: metadata, code, and fallbacks for embedded media.
 _NEVER_SHOWN = frozenset(
@@ -19,6 +20,7 @@ _DECLARATION = re.compile(
     r"(?:^|;)\s*(display|visibility|white-space|text-align|list-style)(?:-type)?\s*:"
     r"\s*([a-z-]+)[^;!]*(!\s*important)?"
 )
+_ANY_SCREEN = re.compile(r"(?is)\s*@media\s(?:.*,)?\s*+(?:only\s+)?(?:screen|all)\s*+(?:,.*)?")
 _ARGUMENTS = re.compile(r"\([^()]*\)")
 _SELECTOR_PART = re.compile(r"\*|[.#]?[\w-]+|\[[\w-]+(?:=[\w-]*)?\]")
 
@@ -35,11 +37,6 @@ def _marks_of(element: Element) -> Marks:
     return frozenset(marks)
 
 
-def _rarest(*marks: Marks) -> str:
-    """An id if there is one, else a class, an attribute or a tag, which is how they sort."""
-    return min(frozenset().union(*marks) - {"*"}, default="*")
-
-
 class Selector(NamedTuple):
     """From the outside in, the marks of each element, and whether it is a child of the last."""
 
@@ -65,15 +62,6 @@ class Selector(NamedTuple):
         kinds = [mark[0] for marks, _ in self.steps for mark in marks]
         return kinds.count("#"), kinds.count(".") + kinds.count("["), sum(map(str.isalpha, kinds))
 
-    def matches(self, path: list[Marks]) -> bool:
-        """Whether it selects the last element of a path from the top of the page."""
-        reached = {-1}
-        for marks, is_child in self.steps:
-            below = range(min(reached, default=len(path)) + 1, len(path))
-            fitting = (depth for depth in below if marks <= path[depth])
-            reached = {depth for depth in fitting if not is_child or depth - 1 in reached}
-        return len(path) - 1 in reached
-
 
 class Declaration(NamedTuple):
     """A value for one property. Of several, the one that sorts last wins."""
@@ -86,8 +74,17 @@ class Declaration(NamedTuple):
     value: str
 
 
-# For each selector, its strongest declaration of each property.
-Rules = dict[Selector, dict[str, Declaration]]
+# Steps of selectors, filed by their least common mark so that an element has to try few of them.
+Steps = dict[str, dict[Marks, "_Stage"]]
+
+
+@dataclass(eq=False)
+class _Stage:
+    """The selectors that begin with the same steps: what they declare here, and how they go on."""
+
+    declared: dict[str, Declaration] = field(default_factory=dict)
+    children: Steps = field(default_factory=dict)
+    descendants: Steps = field(default_factory=dict)
 
 
 def _declarations(body: str, selector: Selector | None = None, rule: int = 0) -> list[Declaration]:
@@ -99,13 +96,17 @@ def _declarations(body: str, selector: Selector | None = None, rule: int = 0) ->
     ]
 
 
-def _plain_rules(stylesheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of the rules outside conditions such as @media."""
+def _screen_rules(stylesheet: str) -> Iterator[tuple[str, str]]:
+    """The selectors and declarations of the rules that hold on every screen."""
     parts, depth = re.split(r"([{}])", _COMMENT.sub("", stylesheet)), 0
     for at in range(1, len(parts), 2):
-        if parts[at] == "{" and depth == 0 and _DECLARATION.search(parts[at + 1].lower()):
-            yield parts[at - 1].rpartition(";")[2], parts[at + 1]
-        depth = depth + 1 if parts[at] == "{" else max(depth - 1, 0)
+        selectors = parts[at - 1].rpartition(";")[2]
+        if parts[at] == "}":
+            depth = max(depth - 1, 0)
+        elif depth or not _ANY_SCREEN.fullmatch(selectors):
+            if depth == 0 and _DECLARATION.search(parts[at + 1].lower()):
+                yield selectors, parts[at + 1]
+            depth += 1
 
 
 class Visibility:
@@ -118,48 +119,63 @@ class Visibility:
     """
 
     def __init__(self, tree: TreeBuilder) -> None:
-        self._tree = tree
-        # Rules are filed by a mark of their subject and one of its ancestors, so that an element
-        # meets few of them.
-        self._rules: dict[str, dict[str, Rules]] = defaultdict(lambda: defaultdict(dict))
-        rules = (rule for sheet in tree.stylesheets for rule in _plain_rules(sheet))
-        for number, (selectors, body) in enumerate(rules):
-            listed = _ARGUMENTS.sub("()", selectors).split(",")
-            for selector in filter(None, map(Selector.parse, listed)):
-                *ancestors, subject = (marks for marks, _ in selector.steps)
-                filed = self._rules[_rarest(subject)][_rarest(*ancestors)]
-                strongest = filed.setdefault(selector, {})
-                for new in _declarations(body, selector, number):
-                    strongest[new.name] = max(new, strongest.get(new.name, new))
+        self._tree, self._start = tree, _Stage()
+        rules = [
+            (selector, body)
+            for sheet in tree.stylesheets
+            for selectors, body in _screen_rules(sheet)
+            for selector in map(Selector.parse, _ARGUMENTS.sub("()", selectors).split(","))
+            if selector
+        ]
+        uses = Counter(mark for rule in rules for marks, _ in rule[0].steps for mark in marks)
+        for number, (selector, body) in enumerate(rules):
+            stage = self._start
+            for marks, is_child in selector.steps:
+                steps = stage.children if is_child else stage.descendants
+                stage = steps.setdefault(min(marks, key=uses.get), {}).setdefault(marks, _Stage())
+            for new in _declarations(body, selector, number):
+                stage.declared[new.name] = max(new, stage.declared.get(new.name, new))
+        # The stages that the current element's ancestors have reached and that look further down.
+        self._open = {self._start} if rules else set()
 
     def styled_body(self) -> Element:
         """The page's body, with the `style` filled in wherever an ancestor does not hide it."""
-        self._style_children(self._tree.root, [*map(_marks_of, self._tree.frame.values())])
+        reached = []
+        for element in self._tree.frame.values():
+            reached = self._reached_by(element, reached)
+            self._open.update(reached)
+        walk(self._style_children(self._tree.root, reached))
         return self._tree.root
 
-    def _style_children(self, parent: Element, above: list[Marks]) -> None:
+    def _style_children(self, parent: Element, of_parent: list[_Stage]) -> Step:
         for child in parent.children:
             if isinstance(child, Element):
-                path = [*above, _marks_of(child)] if self._rules else above
-                child.style = self._style_of(child, path)
+                reached = self._reached_by(child, of_parent) if self._open else []
+                child.style = _style_of(child, reached)
                 if child.style.get("display") != "none":
-                    self._style_children(child, path)
-
-    def _declared_for(self, path: list[Marks]) -> Iterator[Declaration]:
-        for by_ancestor in filter(None, map(self._rules.get, path[-1])):
-            for filed in filter(None, map(by_ancestor.get, frozenset().union(*path))):
-                for selector, strongest in filed.items():
-                    if selector.matches(path):
-                        yield from strongest.values()
-
-    def _style_of(self, element: Element, path: list[Marks]) -> dict[str, str]:
-        tag, attributes = element.tag, element.attributes
-        if tag in _NEVER_SHOWN:
-            return {"display": "none"}
-        declared = _declarations(attributes["style"]) if "style" in attributes else []
-        if self._rules:
-            declared += self._declared_for(path)
-        style = {declaration.name: declaration.value for declaration in sorted(declared)}
-        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style.setdefault("display", "none")
-        return style
+                    opened = {stage for stage in reached if stage.descendants} - self._open
+                    self._open |= opened
+                    yield self._style_children(child, reached)
+                    self._open -= opened
+
+    def _reached_by(self, element: Element, of_parent: list[_Stage]) -> list[_Stage]:
+        marks = _marks_of(element)
+        offers = [stage.descendants for stage in self._open] + [own.children for own in of_parent]
+        return [stage for wanted, stage in _steps_to_try(offers, marks) if wanted <= marks]
+
+
+def _steps_to_try(offers: list[Steps], marks: Marks) -> list[tuple[Marks, _Stage]]:
+    return [step for own in offers for mark in own.keys() & marks for step in own[mark].items()]
+
+
+def _style_of(element: Element, reached: list[_Stage]) -> dict[str, str]:
+    tag, attributes = element.tag, element.attributes
+    if tag in _NEVER_SHOWN:
+        return {"display": "none"}
+    declared = _declarations(attributes["style"]) if "style" in attributes else []
+    for stage in reached:
+        declared += stage.declared.values()
+    style = {declaration.name: declaration.value for declaration in sorted(declared)}
+    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        style.setdefault("display", "none")
+    return style
