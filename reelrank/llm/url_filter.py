@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -15,7 +16,6 @@ from reelrank.llm.words import sum_per_list
 from reelrank.validation import require_columns
 
 VERDICTS = ("allow", "block")
-MAX_RULE_SHAPES = 5_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -45,23 +45,50 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
     return tidy.where(F.col("verdict").isin(*VERDICTS)).where(well_formed)
 
 
-def _lookup_keys(rules: DataFrame) -> Column:
-    """The keys of all rules that could fit a row's host and path.
+def _host_suffixes(rules: DataFrame) -> Column:
+    """A row's host and its parent domains, as far as some rule's host has as many labels."""
+    labels = F.expr("size(split(host, '[.]'))")
+    deepest = rules.select(F.max(labels)).first()[0] or 1
+    return F.transform(
+        F.sequence(F.lit(1), F.least(labels, F.lit(deepest))),
+        lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
+    )
 
-    Only host suffixes and path prefixes of a length that some rule has are worth looking up.
+
+def _rule_keys(rules: DataFrame, hosts: Column) -> Column:
+    """For each of a row's listed `hosts`, the keys of the rules that could fit its path.
+
+    Only prefixes of a length that some rule has are looked up. The rules have at most two such
+    shapes for each character of their longest path.
     """
-    shape = "struct(verdict, size(split(host, '[.]')) AS labels, length(path) AS length)"
-    shapes = rules.selectExpr(f"to_json({shape})").distinct().head(MAX_RULE_SHAPES + 1)
-    if len(shapes) > MAX_RULE_SHAPES:
-        raise ValueError(f"rules have over {MAX_RULE_SHAPES} pairs of host depth and path length")
-    listed = F.lit(f"[{','.join(row[0] for row in shapes)}]")
+    shapes = rules.selectExpr("to_json(collect_set(struct(verdict, length(path) AS length)))")
+    known = F.from_json(F.lit(shapes.first()[0]), "array<struct<verdict: string, length: int>>")
+
+    def keys_of(host: Column) -> Column:
+        fitting = F.filter(known, lambda shape: shape["length"] <= F.octet_length("path"))
+        return F.transform(
+            fitting, lambda shape: _key(shape["verdict"], host, F.left("path", shape["length"]))
+        )
+
+    return F.flatten(F.transform(hosts, keys_of))
 
-    def key_for(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return _key(shape["verdict"], suffix, F.left("path", shape["length"]))
 
-    known = F.from_json(listed, "array<struct<verdict: string, labels: int, length: int>>")
-    return F.array_distinct(F.transform(known, key_for))
+def _with_listed(
+    pages: DataFrame, name: str, keys: Column, listed: DataFrame, max_bytes: int
+) -> DataFrame:
+    """Add those of each page's `keys` that a table of one column lists, by a cascade over all."""
+    # Spark cannot always plan an Arrow function whose argument has nested lambdas.
+    keyed = with_fields(pages, F.struct(keys.alias(name)))
+    universe = keyed.select(F.explode(name).alias("key"))
+    cascade = BloomCascade.build(listed.toDF("key"), universe, max_bytes)
+
+    def keep_listed(lists: pa.Array) -> pa.Array:
+        candidates = lists.flatten()
+        fits = cascade.holds(candidates)
+        return to_lists(candidates.filter(fits), sum_per_list(fits, list_lengths(lists)))
+
+    kept = map_column(keep_listed, F.col(name), "array<string>")
+    return with_fields(keyed, F.struct(kept.alias(name)))
 
 
 def judge_urls(
@@ -73,9 +100,10 @@ def judge_urls(
     if the path starts with the rule's. The longest rule wins, then the longer host, then block.
     `rule` is its host and path; where none fits it is null and the verdict is `default`.
 
-    The cascade is built over all keys that these very pages look up, so verdicts are exact and the
-    pages are never shuffled, however long the list and however dominant a host. `pages` must give
-    the same rows each time it is read.
+    One cascade tells which hosts have rules, and only their pages look up paths in a second. Both
+    are built over all keys that these very pages look up, so verdicts are exact and the pages are
+    never shuffled, however long the list and however dominant a host. `pages` must give the same
+    rows each time it is read.
 
     A null URL fits no rule, and repeated rows get the same verdict. A rule's null path is empty.
     Rules without a plain host, with another verdict, or with a path that does not start with `/`
@@ -84,14 +112,9 @@ def judge_urls(
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, got {default!r}")
     rules, located = _usable_rules(rules), with_host_and_path(pages)
-    keys = _lookup_keys(rules)
-    listed = rules.select(_key(*map(F.col, rules.columns)).alias("key"))
-    cascade = BloomCascade.build(listed, located.select(F.explode(keys).alias("key")), max_bytes)
-
-    def keep_listed(lists: pa.Array) -> pa.Array:
-        candidates = lists.flatten()
-        fits = cascade.holds(candidates)
-        return to_lists(candidates.filter(fits), sum_per_list(fits, list_lengths(lists)))
+    found, listed = f"_{uuid.uuid4().hex}", rules.select(_key(*map(F.col, rules.columns)))
+    by_host = _with_listed(located, found, _host_suffixes(rules), rules.select("host"), max_bytes)
+    by_rule = _with_listed(by_host, found, _rule_keys(rules, F.col(found)), listed, max_bytes)
 
     def with_precedence(key: Column) -> Column:
         verdict = F.substring_index(key, " ", 1)
@@ -99,7 +122,7 @@ def judge_urls(
         host_length = F.length(F.substring_index(rule, "/", 1))
         return F.struct(F.length(rule), host_length, verdict.alias("verdict"), rule.alias("rule"))
 
-    fitting = map_column(keep_listed, keys, "array<string>")
-    winner = F.array_max(F.transform(fitting, with_precedence))
+    winner = F.array_max(F.transform(found, with_precedence))
     verdict = F.coalesce(winner["verdict"], F.lit(default))
-    return with_fields(located, F.struct(winner["rule"].alias("rule"), verdict.alias("verdict")))
+    decision = F.struct(winner["rule"].alias("rule"), verdict.alias("verdict"))
+    return with_fields(by_rule, decision).drop(found)

@@ -1,9 +1,12 @@
 """URL rules and the Bloom filter cascade, against plain lookups."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
 from reelrank.execution import local_table
+from reelrank.llm import url_filter
 from reelrank.llm.bloom_cascade import BloomCascade
 from reelrank.llm.url_filter import judge_urls
 from tests.helpers import in_order, rows_of
@@ -51,6 +54,49 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def plain_verdict(by_host, host, path):
+    labels = host.split(".")
+    fitting = [
+        (len(domain + prefix), len(domain), verdict, domain + prefix)
+        for domain in (".".join(labels[n:]) for n in range(len(labels)))
+        for verdict, prefix in by_host.get(domain, [])
+        if path.startswith(prefix)
+    ]
+    return max(fitting, default=(0, 0, "allow", None))[2:]
+
+
+def test_a_long_list_of_many_shapes_equals_a_plain_matcher(spark):
+    chance, by_host = random.Random(0), {}
+    depths = chance.choices(range(1, 25), k=40_000)
+    hosts = [".".join(chance.choices("abc", k=depth)) + f".t{depth % 9}" for depth in depths]
+    paths = ["/" + "".join(chance.choices("xé/", k=150)) for _ in range(3)]
+
+    def address():
+        return chance.choice(hosts), chance.choice(paths)[: chance.randrange(150)]
+
+    rules = [(chance.choice(["allow", "block"]), *address()) for _ in range(100_000)]
+    assert len({(verdict, host.count("."), len(path)) for verdict, host, path in rules}) > 5000
+    for verdict, host, path in rules:
+        by_host.setdefault(host, []).append((verdict, path))
+    starts = chance.choices(["{}", "www.{}", "{}x"], k=1000)
+    asked = [(start.format(host), path) for start, (host, path) in zip(starts, iter(address, None))]
+    pages = local_table(spark, [(f"https://{host}{path}",) for host, path in asked], "url string")
+    found = rows_of(judge_urls(pages, rules_table(spark, rules)), "host", "path", "verdict", "rule")
+    assert found == in_order((*page, *plain_verdict(by_host, *page)) for page in asked)
+
+
+def test_an_unlisted_host_looks_up_no_path(spark, monkeypatch):
+    build, universes = BloomCascade.build, []
+
+    def noting(listed, universe, max_bytes):
+        universes.append(rows_of(universe))
+        return build(listed, universe, max_bytes)
+
+    monkeypatch.setattr(url_filter.BloomCascade, "build", noting)
+    judge_urls(local_table(spark, [("http://a.net/es/",)], "url string"), rules_table(spark, RULES))
+    assert universes == [[("a.net",), ("net",)], []]
+
+
 def test_no_rules_leave_the_default_and_no_pages_give_no_rows(spark):
     pages = local_table(spark, [("http://a.test/",)], "url string")
     judged = judge_urls(pages, rules_table(spark, []), default="block")
