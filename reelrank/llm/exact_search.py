@@ -37,7 +37,9 @@ def search_shard(queries: np.ndarray, rows: np.ndarray, k: int) -> Matches:
         for some_rows in tiles(len(rows), ROWS_PER_TILE):
             tile = queries[some_queries] @ rows[some_rows].T
             if working_type is object:
-                tile = tile.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+                if abs(tile).max() > _MAX_SCORE:
+                    raise OverflowError("an inner product passes 64 bits; search as doubles")
+                tile = tile.astype(np.int64)
             query, row = np.nonzero(tile >= kth_largest(tile, k)[:, None])
             scores = tile[query, row].astype(np.int64 if integers else np.float64)
             chosen = Matches(query + some_queries.start, row + some_rows.start, scores)
@@ -58,7 +60,7 @@ def exact_top_k(
     Both tables have vec_id and embedding. With `exclude_own`, a query skips the row of its own id.
     Ties go to the smaller vec_id, and a query with fewer than `k` candidates gets them all.
 
-    If both tables hold integers, scores are exact bigints, held at ±(2⁶³ - 1) beyond that range.
+    If both tables hold integers, scores are exact bigints, and one beyond that range is an error.
     Otherwise they are doubles.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. An id counts

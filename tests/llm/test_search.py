@@ -53,12 +53,14 @@ def test_only_the_exact_search_takes_zero_vectors(spark):
     assert quantized_neighbours(table, table, 1).collect() == []
 
 
-@pytest.mark.parametrize("size", [2**5, 2**20, 2**30, 2**62])
+@pytest.mark.parametrize("size", [2**5, 2**20, 2**30, 2**31])
 def test_integer_scores_are_exact_until_they_leave_64_bits(size):
     rows = np.array([[size, 1], [size, 2], [-size, 0]])
     found = exact_search.search_shard(np.array([[size + 1, 1]]), rows, 3)
     exact = [(size + 1) * size + 2, (size + 1) * size + 1, -(size + 1) * size]
-    assert found.scores.tolist() == [max(min(score, 2**63 - 1), 1 - 2**63) for score in exact]
+    assert found.scores.tolist() == exact
+    with pytest.raises(OverflowError, match="64 bits"):
+        exact_search.search_shard(np.array([[2**62, 1]]), rows, 3)
 
 
 @pytest.mark.parametrize("module", [exact_search, quantized_search])
