@@ -192,7 +192,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add `decoded`: the text that the sentencepiece library makes of `ids`.
 
-    A null list is empty, and a null or out-of-range id counts as the unknown piece.
+    A null list is empty, and a null or out-of-range id counts as the unknown piece. Lists of any
+    length are decoded whole and repeated rows alike. An earlier `decoded` column is replaced, and
+    an empty table stays empty.
     """
     require_columns(encoded, ["ids"], "encoded")
     decoded = map_column(PieceDecoder(model).decode, F.col("ids"), "string")

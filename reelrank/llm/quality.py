@@ -7,6 +7,7 @@ scaled vectors by dual coordinate descent (Hsieh et al., 2008).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ from reelrank.llm.words import (
 )
 from reelrank.validation import require_at_least, require_columns
 
+logger = logging.getLogger(__name__)
+
 FEATURE_BITS = 20
 WORD_ORDER = 2
 SHAPE_ORDER = 4
@@ -233,7 +236,13 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
 def keep_good_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that `score_quality` predicts to be good."""
+    """The rows, unchanged, that `score_quality` predicts to be good.
+
+    A model that had no examples of one class tells no texts apart, and then all rows stay.
+    """
+    if not model.weights.any():
+        logger.warning("the quality model needs good and bad examples; keeping all documents")
+        return docs
 
     def is_good(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts) >= min_score)

@@ -6,6 +6,7 @@ import pytest
 
 from reelrank.execution import local_table
 from reelrank.llm.quality import (
+    QualityModel,
     dual_coordinate_descent,
     fit_quality_model,
     keep_good_quality,
@@ -56,6 +57,42 @@ def test_features_are_indicators_of_one_text_alone():
     assert together[1] == together[2]
 
 
+def plain_features(text):
+    def kind(byte):
+        sign = chr(byte)
+        return "a" if sign.islower() or byte > 127 else "A" * sign.isupper() or "0" * sign.isdigit()
+
+    words = text.encode().split()
+    shapes = [
+        (kind(word[0]) or word[0], kind(word[-1]) or word[-1], word == before)
+        for before, word in zip([None, *words], words)
+    ]
+    runs = [(words, 1), (words, 2), *((shapes, length) for length in range(1, 5))]
+    ngrams = (zip(*(tokens[n:] for n in range(length))) for tokens, length in runs)
+    return {len(words).bit_length()}.union(*ngrams)
+
+
+def test_scores_equal_a_dense_machine_on_plain_ngrams():
+    texts, good = [text for _, text in examples(range(40))], np.arange(24) % 4 > 0
+    sets = list(map(plain_features, texts))
+    names = list(set().union(*sets))
+    has = np.array([[name in own for name in names] for own in sets])
+    shares = [has[:24][good == label].mean(axis=0) + 0.5 / 6 for label in (True, False)]
+    scaled = has * np.log(shares[0] / shares[1])
+    inputs = np.c_[scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(40)]
+    # The same dual problem, solved by projected gradient steps on all examples at once.
+    signed, duals = inputs[:24] * (2 * good - 1)[:, None], np.zeros(24)
+    kernel = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - kernel @ duals) / 48, 0, 10)
+    expected = 1 / (1 + 7 ** -(inputs @ (duals @ signed)))
+
+    features = [np.array(own) for own in ngram_features(pa.array(texts)).to_pylist()]
+    assert list(map(len, features)) == pytest.approx(list(map(len, sets)), abs=1)
+    found = QualityModel.fit(features[:24], good, cost=10).scores(pa.array(texts))
+    assert found == pytest.approx(expected, abs=0.015)
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     docs = docs_table(spark, examples(range(1000, 1100))).selectExpr("*", "'mine' AS score")
     kept = keep_good_quality(docs, model)
@@ -95,3 +132,4 @@ def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     model = fit_quality_model(docs_table(spark, examples(range(4))), labels_table(spark, labels))
     assert model.scores(pa.array(["any text", ""])) == pytest.approx([score, score])
+    assert keep_good_quality(docs_table(spark, examples(range(4))), model, 0.9).count() == 4
