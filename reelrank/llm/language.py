@@ -36,6 +36,7 @@ MIN_COSINE = 0.1
 MAX_LANGUAGES = 2_000
 _SLICE_BYTES = 1 << 18
 _NGRAMS_PER_PRODUCT = 256
+_RARE_BELOW_ONE_IN = 32
 _GAP = ord(" ")
 
 
@@ -99,6 +100,15 @@ class ProfileSpace:
         signs = np.stack([self.letter_vector(point) for point in alphabet.tolist()])
         rotated = [np.roll(signs, turns, axis=1) for turns in reversed(range(self.order))]
         bundles = np.zeros((groups.max() + 1, self.dimensions))
+        rows = groups[rows]
+        # A product with all groups would be mostly zeros for n-grams that few have, as is the rule
+        # in large alphabets. Those come last, group by group, and meet only their own.
+        holders = np.diff(run_starts(codes), append=len(codes))
+        is_rare = np.repeat(holders * _RARE_BELOW_ONE_IN < len(bundles), holders)
+        rare = np.flatnonzero(is_rare)
+        order = np.r_[np.flatnonzero(~is_rare), rare[np.argsort(rows[rare], kind="stable")]]
+        codes, rows, weights = codes[order], rows[order], weights[order]
+
         bounds = np.r_[run_starts(codes), len(codes)]
         for at in range(0, len(bounds) - 1, _NGRAMS_PER_PRODUCT):
             edges = bounds[at : at + _NGRAMS_PER_PRODUCT + 1]
@@ -106,9 +116,10 @@ class ProfileSpace:
             bound = np.ones((width, self.dimensions), np.int8)
             for vectors, places in zip(rotated, np.unravel_index(codes[edges[:-1]], shape)):
                 bound *= vectors[places]
-            cells = groups[rows[entries]] * width + np.repeat(np.arange(width), np.diff(edges))
-            usage = np.bincount(cells, weights[entries], len(bundles) * width).reshape(-1, width)
-            bundles += usage.astype(np.float32) @ bound.astype(np.float32)
+            first, stop = rows[entries].min(), rows[entries].max() + 1
+            cells = (rows[entries] - first) * width + np.repeat(np.arange(width), np.diff(edges))
+            usage = np.bincount(cells, weights[entries], (stop - first) * width).reshape(-1, width)
+            bundles[first:stop] += usage.astype(np.float32) @ bound.astype(np.float32)
         return bundles
 
 

@@ -1,5 +1,6 @@
 """Language identification: profiles against a plain construction, accuracy and odd rows."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,29 @@ def test_profiles_equal_binding_and_bundling_letter_by_letter(order):
     assert (found == [plain_profile(space, text) for text in texts]).all()
 
 
+def test_profiles_of_many_texts_in_a_large_alphabet_are_exact():
+    chance, space = random.Random(0), ProfileSpace(dimensions=64)
+    signs = [chr(0x4E00 + n) for n in range(3000)]
+    texts = [f"{''.join(chance.choices(signs, k=n))} {prose(n, 3)}" for n in range(100)]
+    found = space.bundle(pa.array(texts), np.arange(len(texts)))
+    assert (found == [plain_profile(space, text) for text in texts]).all()
+
+
+def test_the_score_is_the_greatest_plain_cosine(model):
+    texts = [prose(7, 30), prose(8, 2, "south"), f"{prose(1, 9)} {prose(2, 9, 'south')}", "Qqq"]
+    prototypes = {
+        name: sum(plain_profile(model.space, text) for text, lang in EXAMPLES if lang == name)
+        for name in SYLLABLES
+    }
+    for text, found in zip(texts, model.identify(pa.array(texts)).to_pylist()):
+        profile = plain_profile(model.space, text)
+        cosine, name = max(
+            (profile @ own / np.linalg.norm(profile) / np.linalg.norm(own), name)
+            for name, own in prototypes.items()
+        )
+        assert found == {"lang_pred": name, "score": pytest.approx(max(cosine, 0))}
+
+
 def test_prototypes_sum_all_rows_however_they_are_divided(spark):
     rows = [*EXAMPLES, EXAMPLES[0], (None, "mute"), ("42", "mute"), ("no language", None)]
     model = fit_language_model(examples_table(spark, rows).repartition(5))
