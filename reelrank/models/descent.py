@@ -2,7 +2,8 @@
 
 Steps are sorted into *rounds* that use no parameter twice. The steps of a round can be taken
 together with the same result as one by one, and the rounds can come in any order. Shuffling them
-shows every user and every movie its own steps in a uniformly random order.
+shows every user and every movie its own steps in a uniformly random order. Only where one user has
+rated one movie dozens of times, as a shared account does, is a round a short run of such repeats.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from reelrank.functions.arrays import list_entries, list_starts, place_in_run
+from reelrank.functions.arrays import list_entries, list_starts, place_in_run, run_starts
 
 # A round with fewer steps is taken faster one by one, at about this many times the cost per step.
 NARROW_ROUND, SINGLE_STEP_COST = 7, 6
 # Keeps the values of the steps that are taken together in the processor's cache.
 _LARGEST_BATCH = 384
+REPEATS_PER_RUN = 32
 
 
 class Steps(NamedTuple):
@@ -36,23 +39,14 @@ class Steps(NamedTuple):
     @classmethod
     def of(cls, user_ids: np.ndarray, movie_ids: np.ndarray, targets: np.ndarray) -> Steps:
         """Sort steps, each of a user and a row of one or two movies, into few rounds."""
-        users, user_places = np.unique(user_ids, return_inverse=True)
-        movies, movie_places = np.unique(movie_ids, return_inverse=True)
-        places = np.c_[user_places, len(users) + movie_places].astype(np.int32)
-        # The n-th steps of all busy parameters are placed side by side, so that none waits long.
-        uses = np.bincount(places.ravel())
-        busiest = places[np.arange(len(places)), uses[places].argmax(axis=1)]
-        order = _stable_order(busiest)
-        order = order[_stable_order(place_in_run(busiest[order]))]
-
-        last_round, numbers = [-1] * len(uses), []
-        for a, b, c in zip(*(places[order, column].tolist() for column in (0, 1, -1))):
-            number = max(last_round[a], last_round[b], last_round[c]) + 1
-            last_round[a] = last_round[b] = last_round[c] = number
-            numbers.append(number)
-        numbers = np.array(numbers)
-        order = order[_stable_order(numbers)]
-        return cls(users, movies, places.take(order, axis=0), targets[order], np.bincount(numbers))
+        users, movies = (pa.array(ids.ravel()).dictionary_encode() for ids in (user_ids, movie_ids))
+        movie_places = len(users.dictionary) + movies.indices.to_numpy().reshape(movie_ids.shape)
+        places = np.c_[users.indices.to_numpy(), movie_places]
+        numbers = _runs_of_repeats(places) if places.shape[1] == 2 else np.full(len(places), -1)
+        numbers[numbers < 0] = numbers.max() + 1 + _disjoint_rounds(places[numbers < 0])
+        order = _stable_order(numbers)
+        arrays = places.take(order, axis=0), targets[order], np.bincount(numbers)
+        return cls(users.dictionary.to_numpy(), movies.dictionary.to_numpy(), *arrays)
 
     def shuffled(self, random: np.random.Generator) -> Steps:
         """The same steps, with their rounds in a fresh order."""
@@ -63,6 +57,34 @@ class Steps(NamedTuple):
         return Steps(self.users, self.movies, *reordered)
 
 
+def _runs_of_repeats(places: np.ndarray) -> np.ndarray:
+    """For each step on a pair, the number of its full run of that pair's repeats, or -1."""
+    pairs = places.view(np.int64).ravel()
+    order, numbers = np.argsort(pairs, kind="stable"), np.full(len(pairs), -1)
+    repeats = np.diff(run_starts(pairs[order]), append=len(pairs))
+    owners, ranks = list_entries(repeats)
+    in_runs = order[ranks < (repeats - repeats % REPEATS_PER_RUN)[owners]]
+    numbers[in_runs] = np.arange(len(in_runs)) // REPEATS_PER_RUN
+    return numbers
+
+
+def _disjoint_rounds(places: np.ndarray) -> np.ndarray:
+    """A round for each step: the first after all those that its parameters have been given."""
+    # The n-th steps of all busy parameters take their turn together, so that none waits long.
+    uses = np.bincount(places.ravel())
+    busiest = places[np.arange(len(places)), uses[places].argmax(axis=1)]
+    order = _stable_order(busiest)
+    order = order[_stable_order(place_in_run(busiest[order]))]
+    last, given, numbers = [-1] * len(uses), [], np.empty_like(order)
+    for a, b, c in zip(*(memoryview(places[:, column][order]) for column in (0, 1, -1))):
+        # Written out, since `max` would take as long as all the rest.
+        latest = last[a] if last[a] > last[b] else last[b]
+        last[a] = last[b] = last[c] = latest = 1 + (latest if latest > last[c] else last[c])
+        given.append(latest)
+    numbers[order] = given
+    return numbers
+
+
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable `argsort` of small keys, by way of the much faster plain sort."""
     return np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys))) & 0xFFFFFFFF
@@ -80,7 +102,8 @@ class Update(ABC):
         self.values, self.rate, self.keep = values, rate, 1 - rate * regularization
         # For a single step: its rows before and after, and the matrix between the two.
         self.before, self.after = np.empty((2, self.width, values.shape[1]), values.dtype)
-        self.mixer = np.eye(self.width, dtype=values.dtype) * self.keep
+        self.shrinker = np.eye(self.width, dtype=values.dtype) * self.keep
+        self.mixer = self.shrinker.copy()
         # NumPy moves a row fastest as one opaque value.
         self.stored, self.taken, self.made = (
             matrix.view(f"V{self.before[0].nbytes}").ravel()
@@ -93,8 +116,9 @@ class Update(ABC):
         is_wide = rounds[owners] >= NARROW_ROUND
         begins = np.where(is_wide, places % _LARGEST_BATCH == 0, np.r_[True, is_wide[:-1]])
         cuts, scores = [*np.flatnonzero(begins).tolist(), len(rows)], np.empty(len(rows))
-        for start, stop, wide in zip(cuts, cuts[1:], is_wide[begins].tolist()):
-            step = self.together if wide else self.one_by_one
+        is_run = rows[:, 0] == np.roll(rows[:, 0], -1)
+        for start, stop, wide, run in zip(cuts, cuts[1:], is_wide[begins], is_run[begins]):
+            step = (self.repeatedly if run else self.together) if wide else self.one_by_one
             scores[start:stop] = step(rows[start:stop], targets[start:stop])
         return float(self.losses(scores).sum())
 
@@ -106,6 +130,10 @@ class Update(ABC):
     def one_by_one(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
         """`together` for one step after the other, which may share rows."""
 
+    def repeatedly(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
+        """`one_by_one` for steps that all have the same rows."""
+        return self.one_by_one(rows, targets)
+
     @staticmethod
     @abstractmethod
     def losses(scores: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.execution import MAX_TASKS, run_together
 from reelrank.functions.arrays import run_starts
 from reelrank.functions.ratings import stable_sum
-from reelrank.models.descent import Steps, Update
+from reelrank.models.descent import SINGLE_STEP_COST, Steps, Update
 from reelrank.models.factor_model import RATING_MODEL, FactorModel, starting_parameters
 from reelrank.models.sgd import Batches, Cell, Page, SgdSettings, descend
 from reelrank.models.strata import Examples, Grid, balance, hot_ids, slot_loads
@@ -86,7 +86,9 @@ class _Ratings(NamedTuple):
             mean = totals["sum"] / totals["count"]
         blocks = settings.num_blocks(totals["count"], totals["ids"])
         sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{visits} AS steps")
-        steps = single = sides.unpivot("steps", ["user", "movie"], "side", "id")
+        steps = sides.unpivot("steps", ["user", "movie"], "side", "id")
+        # Repeats are taken in runs, and so are cheap even for the busiest ids.
+        single = steps.withColumn("steps", F.ceil(F.col("steps") / SINGLE_STEP_COST))
         copied = hot_ids(steps, totals["count"] / blocks) if settings.copy_hot_ids else {}
         for side, ids in copied.items():
             single = single.where((F.col("side") != side) | ~F.col("id").isin(ids))
@@ -166,7 +168,7 @@ class RatingUpdate(Update):
     losses = staticmethod(np.square)
 
     def together(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        user, movie = both = self.values.take(rows.T, axis=0)
+        user, movie = both = self.values.take(rows.T, axis=0, mode="clip")
         errors = targets - user[:, 0] - movie[:, 0] - np.vecdot(user[:, 1:], movie[:, 1:])
         pushes = self.rate * errors
         moves = both[::-1] * pushes[:, None]
@@ -189,6 +191,23 @@ class RatingUpdate(Update):
             self.stored.put(own, self.made)
         return errors
 
+    def repeatedly(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
+        """A step only stretches the sum of both vectors and their difference, each by a number."""
+        user, movie = self.values[rows[0, 0]], self.values[rows[0, 1]]
+        middle, half_gap = (user[1:] + movie[1:]) / 2, (user[1:] - movie[1:]) / 2
+        plus, minus = float(middle.dot(middle)), float(half_gap.dot(half_gap))
+        user_bias, movie_bias, a, b, errors = float(user[0]), float(movie[0]), 1.0, 1.0, []
+        for target in targets.tolist():
+            errors.append(error := target - user_bias - movie_bias - a * a * plus + b * b * minus)
+            push = self.rate * error
+            a, b = a * (self.keep + push), b * (self.keep - push)
+            user_bias, movie_bias = self.keep * user_bias + push, self.keep * movie_bias + push
+        middle *= a
+        half_gap *= b
+        user[0], user[1:] = user_bias, middle + half_gap
+        movie[0], movie[1:] = movie_bias, middle - half_gap
+        return errors
+
 
 def training_rmse(model: FactorModel) -> DataFrame:
     """Per `epoch`, the ratings visited and the RMSE of their errors just before each update."""

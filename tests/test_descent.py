@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.models.bpr import RankingUpdate
-from reelrank.models.descent import NARROW_ROUND, Steps
+from reelrank.models.descent import NARROW_ROUND, REPEATS_PER_RUN, Steps
 from reelrank.models.mf import RatingUpdate
 from reelrank.models.strata import SLOTS, balance
 from tests.helpers import assert_near_expectation
 
-both_ways = pytest.mark.parametrize("way", ["together", "one_by_one"])
+both_ways = pytest.mark.parametrize("way", ["together", "one_by_one", "repeatedly"])
 
 
 def after_step(rule, way, start, rows, target, rate, regularization):
@@ -56,6 +56,8 @@ def skewed_steps(count, movies_per_step):
 def test_a_pass_in_rounds_equals_one_step_at_a_time(rule):
     steps = skewed_steps(2000, rule.width - 1)
     assert steps.rounds.min() < NARROW_ROUND < steps.rounds.max()
+    has_runs = np.unique(steps.places, axis=0, return_counts=True)[1].max() > REPEATS_PER_RUN
+    assert has_runs == (rule is RatingUpdate)
     values = np.random.default_rng(1).normal(0, 0.3, (steps.places.max() + 1, 5))
     values[: len(steps.users), 0] = 0
     stepwise, total = values, 0.0
@@ -67,19 +69,21 @@ def test_a_pass_in_rounds_equals_one_step_at_a_time(rule):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(-2, 2)), min_size=1))
-def test_rounds_hold_every_step_once_and_no_parameter_twice(pairs):
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(-2, 2)), min_size=1), st.integers(1, 50))
+def test_rounds_hold_every_step_once_and_no_parameter_twice(pairs, repeats):
+    pairs += pairs[:2] * repeats
     users, movies = np.array(pairs).T
     steps = Steps.of(users, movies[:, None], np.arange(len(pairs)))
     steps = steps.shuffled(np.random.default_rng(0))
     assert sorted(steps.targets) == list(range(len(pairs))) and steps.rounds.sum() == len(pairs)
     assert (np.r_[steps.users, steps.movies][steps.places] == np.array(pairs)[steps.targets]).all()
     for places in np.split(steps.places, np.cumsum(steps.rounds)):
-        assert len(np.unique(places)) == places.size
+        is_run = len(places) == REPEATS_PER_RUN and (places == places[0]).all()
+        assert is_run or len(np.unique(places)) == places.size
 
 
 def test_there_are_hardly_more_rounds_than_the_busiest_id_has_steps():
-    steps = skewed_steps(20_000, 1)
+    steps = skewed_steps(20_000, 2)
     assert len(steps.rounds) < 1.25 * np.bincount(steps.places.ravel()).max()
 
 
