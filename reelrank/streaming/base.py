@@ -5,8 +5,10 @@ Rows may arrive months late and must still count, so no job sets a watermark.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,6 @@ from reelrank.sources.lines import name_lines
 from reelrank.sources.storage import removing_intermediates
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 
-BY_USER_BUCKET = "pmod(hash(bigint(user_id)), 16)"
-
 # State that never expires belongs on disk. These apply unless the session has its own values.
 _OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +26,7 @@ _OFF_HEAP_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -46,14 +47,12 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key for as long as the stream lives, in RocksDB.
+    """Keep the first row of each key for as long as the stream lives.
 
     Streaming deduplication has no map-side step, so each task first thins out its own rows.
     Otherwise a row that is re-sent millions of times would pile up in one task.
     """
-    names, conf = list(keys), stream.sparkSession.conf
-    for setting, value in _OFF_HEAP_STATE.items():
-        conf.set(setting, conf.get(setting, value))
+    names = list(keys)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,6 +63,20 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(names)
 
 
+@contextmanager
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks while a stream starts, which copies them."""
+    with _STARTING:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in missing:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
 class StreamJob(ABC):
     """A stream whose batches become versions of tables under `folder`.
 
@@ -73,6 +86,7 @@ class StreamJob(ABC):
 
     output: AppendTable | KeyedTable | SnapshotTable
     output_mode = "append"
+    remembers_every_key = False
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark, self.stream, self.folder = stream.sparkSession, stream, folder
@@ -80,12 +94,9 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, or without one stop when what has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process)
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.folder}/checkpoint")
-        )
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
+        with _with_defaults(self.spark, _OFF_HEAP_STATE if self.remembers_every_key else {}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""

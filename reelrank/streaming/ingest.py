@@ -31,6 +31,8 @@ class CleanRatings(StreamJob):
 class DropResentRatings(StreamJob):
     """Appends each distinct rating row once, however late a copy of it comes."""
 
+    remembers_every_key = True
+
     def __init__(self, ratings: DataFrame, folder: str) -> None:
         super().__init__(drop_repeats(ratings, RATING_COLUMNS), folder)
         self.output = AppendTable(self.spark, f"{folder}/ratings", RATINGS_SCHEMA)

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from reelrank.defaults import HOLDOUT_SIZE, LIKE_THRESHOLD, LIST_LENGTH
+from reelrank.functions.arrays import place_in_run
 from reelrank.functions.dates import epoch_to_date
 from reelrank.functions.ratings import is_like, mean_rating
-from reelrank.operators.cleaning import RATING_COLUMNS, keep_clean
-from reelrank.operators.joins import as_lookup, broadcast_if_small
+from reelrank.operators.cleaning import RATING_COLUMNS, titles_of
+from reelrank.operators.joins import as_lookup, broadcast_if_small, is_small
 from reelrank.operators.served_lists import WEEK_SECONDS, like_times, likes_after_showings, showings
-from reelrank.operators.split import held_out, latest_rows
-from reelrank.sources.storage import scratch_folder, write_table
+from reelrank.operators.split import TIME_ORDER, held_out
+from reelrank.sources.storage import materialize, scratch_folder, write_table
 from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from reelrank.streaming.base import BY_USER_BUCKET, StreamJob
+from reelrank.streaming.base import StreamJob
 
 _MAX_DAYS = 200 * 366
 _BY_MONTH = "12 * year(rating_date) + month(rating_date)"
 _PERIODS_PER_PART = 4
+_SALTS = 16
 _DAY_TOTALS = ("num_rows", "users", "num_ratings", "likes", "rating_sum")
 _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
@@ -76,28 +87,71 @@ class DailyActivity(StreamJob):
 class LatestRatings(StreamJob):
     """Each user's `n` latest clean ratings, which are the current test set.
 
-    One more row than that is kept per user, to know who has more than `n`. A batch rewrites only
-    the users it contains, and reads only their buckets.
+    One more row than that is kept as the user's state, to know who has more than `n`. A batch looks
+    up only the users it contains, and stores only those whose rows it changed.
     """
 
+    output_mode = "update"
+    remembers_every_key = True
+
     def __init__(self, ratings: DataFrame, movies: DataFrame, folder: str, n: int = HOLDOUT_SIZE):
-        super().__init__(ratings, folder)
-        self.movies, self.n = movies, n
+        clean = _with_titled_movie(ratings.to(StructType.fromDDL(RATINGS_SCHEMA)), movies)
+        by_user = clean.mapInArrow(partial(_thin_to_latest, n + 1), clean.schema).groupBy("user_id")
         schema = f"{RATINGS_SCHEMA}, recency int"
-        self.output = KeyedTable(
-            self.spark, f"{folder}/latest", schema, ["user_id"], BY_USER_BUCKET
+        changed = by_user.applyInPandasWithState(
+            lambda key, frames, state: _merge_latest(n + 1, frames, state),
+            schema,
+            f"latest array<struct<{RATINGS_SCHEMA}>>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
         )
+        super().__init__(changed, folder)
+        self.n, self.output = n, KeyedTable(self.spark, f"{folder}/latest", schema, ["user_id"])
 
     def result(self) -> DataFrame:
         latest = held_out(self.output.read(), self.n)
         return latest.select("user_id", "recency", "item_id", "rating", "ts_epoch")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        fresh = keep_clean(batch.select(*RATING_COLUMNS), self.movies)
-        users = fresh.select("user_id").distinct()
-        stored = self.output.read(before=version, parts=self.output.parts_of(batch))
-        held = stored.join(users, "user_id", "left_semi").drop("recency")
-        self.output.commit(latest_rows(held.unionByName(fresh), self.n + 1), version)
+        # The table may read its new rows twice, and the state must see them only once.
+        self.output.commit(materialize(batch, "latest"), version)
+
+
+def _with_titled_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`keep_clean` for a stream, whose hot movies cannot be looked for beforehand."""
+    titled = titles_of(movies).select("item_id")
+    if is_small(titled):
+        return ratings.join(F.broadcast(titled), "item_id", "left_semi").select(*ratings.columns)
+    dealt = ratings.withColumn("salt", F.pmod(F.hash(*ratings.columns), _SALTS))
+    copied = titled.withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return dealt.join(copied, ["item_id", "salt"], "left_semi").select(*ratings.columns)
+
+
+def _thin_to_latest(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each task sends on only the rows that can matter, so a hot account sends few."""
+    for batch in batches:
+        newest_first = batch.sort_by([(key, "ascending") for key in ("user_id", *TIME_ORDER)])[::-1]
+        yield newest_first.filter(place_in_run(newest_first["user_id"].to_numpy()) < count)
+
+
+def _merge_latest(
+    count: int, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    def age(row: tuple) -> list[float]:
+        values = (row[RATING_COLUMNS.index(name)] for name in TIME_ORDER)
+        return [math.inf if value is None else value for value in values]
+
+    latest = before = [tuple(row) for row in state.get[0]] if state.exists else []
+    for frame in frames:
+        arrived = [
+            (user, movie, None if pd.isna(stars) else stars, None if pd.isna(time) else int(time))
+            for user, movie, stars, time in zip(*(frame[name].tolist() for name in RATING_COLUMNS))
+        ]
+        latest = heapq.nlargest(count, latest + arrived, age)
+    if latest != before:
+        state.update((latest,))
+        numbered = [(*row, recency) for recency, row in enumerate(latest, 1)]
+        yield pd.DataFrame(numbered, columns=[*RATING_COLUMNS, "recency"], dtype=object)
 
 
 class ListHits(StreamJob):
@@ -106,6 +160,7 @@ class ListHits(StreamJob):
     Both inputs run as one stream, so one checkpoint covers them. A batch logs its showings and
     likes and then matches again only those showings that it can affect: the same user and
     movie, close enough in time. The log is stored by time, and only those weeks of it are read.
+    A hit can only become earlier, so hits are appended and never rewritten.
     """
 
     def __init__(
@@ -122,7 +177,11 @@ class ListHits(StreamJob):
         self.within = within
         by_time = f"coalesce(served_epoch, liked_epoch, 0) div {_PERIODS_PER_PART * within}"
         self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA, by_time)
-        self.output = KeyedTable(self.spark, f"{folder}/hits", _HIT_SCHEMA, ["list_id", "item_id"])
+        self.output = AppendTable(self.spark, f"{folder}/hits", _HIT_SCHEMA)
+
+    def result(self) -> DataFrame:
+        hits = self.output.read().groupBy("list_id", "item_id", "recommender", "user_id")
+        return hits.agg(F.min("liked_epoch").alias("liked_epoch"))
 
     def _store(self, batch: DataFrame, version: int) -> None:
         self.events.commit(batch.distinct(), version)

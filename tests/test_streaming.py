@@ -87,7 +87,7 @@ def test_online_updates_learn_alike_after_a_restart_and_from_reversed_rows(
 YEAR = 365 * 24 * 3600
 
 
-@pytest.mark.parametrize("log", ["visits", "latest", "likes", "events"])
+@pytest.mark.parametrize("log", ["visits", "events"])
 def test_a_small_batch_reads_only_its_parts_of_the_log_and_leaves_nothing_behind(
     spark, tmp_path, monkeypatch, without_broadcasts, log
 ):
@@ -97,13 +97,7 @@ def test_a_small_batch_reads_only_its_parts_of_the_log_and_leaves_nothing_behind
     (tmp_path / "lists").mkdir()
     lists = watch_rows(spark, str(tmp_path / "lists"), SERVED_LISTS_SCHEMA)
     ratings = watch_rows(spark, inbox, RATINGS_SCHEMA)
-    movies = local_table(spark, MOVIES, MOVIES_SCHEMA)
-    job = {
-        "visits": DailyActivity(ratings, folder),
-        "latest": LatestRatings(ratings, movies, folder),
-        "likes": SimilarTitles(ratings, movies, folder, MOVIES[0][1]),
-        "events": ListHits(lists, ratings, folder),
-    }[log]
+    job = DailyActivity(ratings, folder) if log == "visits" else ListHits(lists, ratings, folder)
     job.catch_up()
     shared_before = list_names(spark, shared_root(spark))
 
@@ -121,6 +115,27 @@ def test_a_small_batch_reads_only_its_parts_of_the_log_and_leaves_nothing_behind
     assert list_names(spark, shared_root(spark)) == shared_before
 
 
+@pytest.mark.parametrize("kind", ["latest", "similar"])
+def test_a_batch_touches_only_the_state_of_its_own_users(spark, tmp_path, kind):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    ratings_table(spark, [(user, 2, 5.0, 0) for user in range(3000)]).write.parquet(f"{inbox}/1")
+    inputs = watch_rows(spark, inbox, RATINGS_SCHEMA), local_table(spark, MOVIES, MOVIES_SCHEMA)
+    if kind == "latest":
+        job, expected = LatestRatings(*inputs, folder, n=1), [(n, 1, 1, 4.0, 9) for n in range(10)]
+    else:
+        job, expected = SimilarTitles(*inputs, folder, MOVIES[0][1]), [(MOVIES[1][1], 1, 10)]
+    before = spark.conf.getAll, list_names(spark, shared_root(spark))
+    job.catch_up()
+    ratings_table(spark, [(user, 1, 4.0, 9) for user in range(10)]).write.parquet(f"{inbox}/2")
+    query = job.start()
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert sum(state.numRowsTotal for state in states) >= 3000
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) < 1500
+    assert rows_of(job.result()) == expected
+    assert (spark.conf.getAll, list_names(spark, shared_root(spark))) == before
+
+
 def test_copies_in_later_batches_are_dropped_by_state_on_disk(spark, tmp_path):
     rows = [(user, 1, 5.0, 0) for user in range(5)]
     source = Replay.of_rows(ratings_table(spark, rows * 3), late_copies=True)
