@@ -7,21 +7,22 @@ that they share at least two within their *prefixes*, and such pairs are found i
 - A large set scans the inverted lists of its prefix, and counts how often it meets each other set.
 
 Subsets grow with the square of a set's size but give short lists; single shingles are few but
-their lists can be long. The boundary is the size with the least estimated total cost. Every
-candidate is then verified on the whole sets, so the boundary never changes the result.
+their lists can be long. The boundary is the size with the least estimated total cost. Pairs that
+the sets' bitmaps rule out are dropped where they meet, and every other candidate is verified on the
+whole sets, so the boundary never changes the result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.scratch import Tables
+from reelrank.llm.set_pairs import BITMAP_WORDS, bitmaps, intersect_pairs
 from reelrank.operators.joins import as_lookup
 
 LONG_LIST = 12
@@ -29,7 +30,8 @@ _LISTS_PER_VOTE = 16
 # Shuffling an entry into its list costs about as much as this many comparisons within the list.
 _ENTRY_COST = 8
 _COST_SAMPLE = 16
-_MAX_SMALL_PREFIX = 32
+# A list with more sets outside its main family is compared in several parts.
+SETS_PER_PART = 512
 
 
 class SetJoin:
@@ -40,12 +42,12 @@ class SetJoin:
 
     def __init__(self, sets: DataFrame, threshold: Fraction, tables: Tables) -> None:
         self._sets, self._threshold, self._tables = sets, threshold, tables
+        self._totals = sets.selectExpr("count(*)", "coalesce(avg(size), 1)").first()
         self._prefixes = tables.store(self._find_prefixes())
 
     def links(self, boundary: int | None = None) -> DataFrame:
         """Every similar pair once, as a, b and the size of their `intersection` and `union`."""
-        alone = self._prefixes.withColumn("family", F.col("set_id"))
-        return self._compare(self._candidates(alone, boundary)).where("similar")
+        return self._compare(self._candidates(self._alone(), boundary)).where("similar")
 
     def spanning_links(self, boundary: int | None = None) -> DataFrame:
         """Enough of `links` to connect the same sets, without all pairs of a mass of near copies.
@@ -54,8 +56,7 @@ class SetJoin:
         *family*, and the join leaves out the pairs within a family, and only those. If masses of
         sets remain strays, further hubs are chosen among them, for as long as that pays.
         """
-        strays = self._prefixes.selectExpr("*", "set_id AS family", "true AS stray")
-        links, _, is_crowded = self._try_hubs(strays)
+        links, _, is_crowded = self._try_hubs(self._alone().withColumn("stray", F.lit(True)))
         families, has_paid = links.select("a", "b"), True
         if is_crowded:
             families = connected_components(links, self._tables)
@@ -66,6 +67,9 @@ class SetJoin:
         others = self._compare(self._candidates(self._in_families(families), boundary))
         return links.union(others.where("similar"))
 
+    def _alone(self) -> DataFrame:
+        return self._prefixes.withColumn("family", F.col("set_id"))
+
     def _in_families(self, families: DataFrame) -> DataFrame:
         joined = self._prefixes.join(families.toDF("set_id", "label"), "set_id", "left")
         return joined.selectExpr("*", "coalesce(label, set_id) AS family", "label IS NULL AS stray")
@@ -109,7 +113,7 @@ class SetJoin:
         heaviest = votes.where("stray").groupBy("shingle").agg(F.expr("max(struct(weight, a)) hub"))
         offered = votes.join(as_lookup(heaviest), "shingle")
         chosen = offered.groupBy("a", "stray").agg(F.expr("max(hub).a AS b")).where("a != b")
-        tried = self._tables.store(self._compare(chosen, "stray"))
+        tried = self._tables.store(self._compare(chosen))
 
         per_hub = tried.groupBy("b").agg(
             F.expr("count(*) AS compared"),
@@ -135,31 +139,44 @@ class SetJoin:
             with_first = f"transform(filter({places}, j -> j > i), j -> {subset})"
             entries = f"flatten(transform({firsts}, i -> {with_first}))"
         listed = prefixes.selectExpr("*", f"{1 + subsets} AS hits", f"inline({entries})")
-        return listed.withColumn("reach", F.expr("shared - place + 1")).drop("prefix")
-
-    def cheapest_boundary(self) -> int:
-        """The power of two below which sets should count as small, from a sample of whole lists."""
-        max_size = int(_MAX_SMALL_PREFIX / max(1 - self._threshold, Fraction(1, 1000)))
-        classes = range(max_size.bit_length() - 1)
-        undecided = self._prefixes.where(f"size < {2 ** len(classes)}")
-        singles, subsets = (self._entries(undecided, kind, _COST_SAMPLE) for kind in (False, True))
-        size_class = F.expr("length(bin(size)) - 1 AS size_class")
-        list_length = F.sum("count").over(Window.partitionBy("hits", "key"))
-        costs = (
-            singles.union(subsets)
-            .groupBy("hits", "key", size_class)
-            .count()
-            .withColumn("cost", F.col("count").cast("double") * (_ENTRY_COST + list_length))
-            .groupBy("size_class")
-            .agg(F.expr("sum(if(hits = 2, cost, -cost))"))
+        ahead = "shared - place + 1 AS reach", "size(prefix) - 1 - place AS places_after"
+        return listed.selectExpr("*", *ahead).drop("prefix")
+
+    def cheapest_boundary(self, prefixes: DataFrame | None = None) -> int:
+        """The power of two below which sets should count as small, from a sample of whole lists.
+
+        Subsets are sampled only up to the last size at which they could win with empty lists.
+        """
+        prefixes = self._alone() if prefixes is None else prefixes
+        singles, fewest_subsets = self._list_costs(prefixes, False)
+        hopeful = np.flatnonzero(np.cumsum(fewest_subsets - singles) < 0)
+        if not len(hopeful):
+            return 1
+        classes = min(hopeful[-1], np.flatnonzero(fewest_subsets < singles)[-1]) + 1
+        subsets = self._list_costs(prefixes.where(f"size < {2**classes}"), True)[0]
+        return 2 ** int(np.r_[0, np.cumsum(subsets - singles)[:classes]].argmin())
+
+    def _list_costs(self, prefixes: DataFrame, subsets: bool) -> np.ndarray:
+        """Per power of two of the size, the cost of its entries, and of just listing its subsets.
+
+        An entry meets each family in its list about once.
+        """
+        families = "sum(count_if(set_id = family)) OVER (PARTITION BY key)"
+        lists = self._entries(prefixes, subsets, _COST_SAMPLE).groupBy(
+            "key", F.expr("length(bin(size)) - 1 AS size_class")
+        )
+        per_list = lists.agg(
+            F.expr(f"double(count(*)) * ({_ENTRY_COST} + {families}) AS cost"),
+            F.expr(f"double(sum(places_after)) * {_ENTRY_COST} AS listing"),
         )
-        extra_cost = Counter(dict(costs.collect()))
-        totals = list(accumulate((extra_cost[size_class] for size_class in classes), initial=0))
-        return 2 ** totals.index(min(totals))
+        costs = np.zeros((2, 64))
+        for size_class, *sums in per_list.groupBy("size_class").sum("cost", "listing").collect():
+            costs[:, size_class] = sums
+        return costs
 
     def _candidates(self, prefixes: DataFrame, boundary: int | None) -> DataFrame:
         """Pairs (a, b) from different families that share two shingles early in their prefixes."""
-        boundary = self.cheapest_boundary() if boundary is None else boundary
+        boundary = self.cheapest_boundary(prefixes) if boundary is None else boundary
         small = prefixes.where(f"size < {boundary}")
         in_reach_of_large = prefixes.where(f"size >= {self._least_overlap(f'{boundary}L')}")
         entries = self._entries(small, True).union(self._entries(in_reach_of_large, False))
@@ -172,26 +189,31 @@ class SetJoin:
         marked = entries.join(as_lookup(mixed_lists).hint("merge"), "key")
         columns = "key", "hits", "set_id", "size", "reach", "family"
         entries = self._tables.store(marked.selectExpr(*columns, "family = main_family AS main"))
+        parts = F.expr(f"ceil(count_if(NOT main) / {SETS_PER_PART}) AS parts")
+        long_lists = as_lookup(entries.groupBy("key").agg(parts).where("parts > 1"))
+        entries = entries.join(long_lists, "key", "left").fillna(1, "parts")
+        entries = self._tables.store(entries.join(bitmaps(self._sets).hint("merge"), "set_id"))
         # The smaller set of a pair must reach an overlap that is enough for its own size.
         smaller = entries.where(self._is_enough("reach", "size", "size"))
+        smaller = smaller.withColumn("part", F.expr("pmod(xxhash64(set_id), parts)"))
         meets = F.expr("explode(if(main, array(false), array(false, true)))")
         larger = entries.withColumn("main", meets)
+        larger = larger.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
 
-        met = smaller.alias("a").join(larger.alias("b").hint("merge"), ["key", "hits", "main"])
+        same_part = ["key", "hits", "main", "part"]
+        met = smaller.alias("a").join(larger.alias("b").hint("merge"), same_part)
+        apart = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in BITMAP_WORDS)
         possible = (
             met.where("a.family != b.family AND (a.size, a.set_id) < (b.size, b.set_id)")
             .where(f"hits = 2 OR b.size >= {boundary}")
             .where(self._is_enough("least(a.reach, b.reach, a.size)", "a.size", "b.size"))
+            .where(self._is_enough(f"((a.size + b.size - ({apart})) div 2)", "a.size", "b.size"))
         )
         pairs = possible.selectExpr("a.set_id AS a", "b.set_id AS b", "hits").groupBy("a", "b")
         return pairs.agg(F.sum("hits").alias("hits")).where("hits >= 2").drop("hits")
 
-    def _compare(self, pairs: DataFrame, *carried: str) -> DataFrame:
-        whole = self._sets.select("set_id", "shingles").hint("merge")
-        both = pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
-        # The generator keeps a filter from intersecting the sets a second time.
-        common = "explode(array(bigint(size(array_intersect(of_a, of_b))))) AS intersection"
-        sized = both.selectExpr("*", "bigint(size(of_a)) + size(of_b) AS total", common)
-        similar = f"{self._is_enough('intersection', 'total', '0')} AS similar"
-        union = "total - intersection AS union"
-        return sized.selectExpr("a", "b", "intersection", union, similar, *carried)
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        """Add the sizes of `intersection` and `union`, and whether the pair is `similar`."""
+        compared = intersect_pairs(*self._tables.store_counted(pairs), self._sets, *self._totals)
+        is_similar = self._is_enough("intersection", "intersection", "union")
+        return compared.withColumn("similar", F.expr(is_similar))
