@@ -19,7 +19,7 @@ from reelrank.functions.arrays import list_entries, list_starts, place_in_run, r
 # A round with fewer steps is taken faster one by one, at about this many times the cost per step.
 NARROW_ROUND, SINGLE_STEP_COST = 7, 6
 # Keeps the values of the steps that are taken together in the processor's cache.
-_LARGEST_BATCH = 384
+_LARGEST_BATCH = 256
 REPEATS_PER_RUN = 32
 
 
