@@ -36,7 +36,8 @@ MIN_COSINE = 0.1
 MAX_LANGUAGES = 2_000
 _SLICE_BYTES = 1 << 18
 _NGRAMS_PER_PRODUCT = 256
-_RARE_BELOW_ONE_IN = 32
+# Binding an n-gram's vector once more costs about as much as adding it to so many groups.
+_BINDING_COST = 128
 _GAP = ord(" ")
 
 
@@ -104,7 +105,7 @@ class ProfileSpace:
         # A product with all groups would be mostly zeros for n-grams that few have, as is the rule
         # in large alphabets. Those come last, group by group, and meet only their own.
         holders = np.diff(run_starts(codes), append=len(codes))
-        is_rare = np.repeat(holders * _RARE_BELOW_ONE_IN < len(bundles), holders)
+        is_rare = np.repeat((holders - 1) * _BINDING_COST < len(bundles), holders)
         rare = np.flatnonzero(is_rare)
         order = np.r_[np.flatnonzero(~is_rare), rare[np.argsort(rows[rare], kind="stable")]]
         codes, rows, weights = codes[order], rows[order], weights[order]
