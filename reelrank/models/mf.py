@@ -80,22 +80,23 @@ class _Ratings(NamedTuple):
             f"{folder}/ratings",
             count=F.expr(f"coalesce(sum({visits}), 0)"),
             sum=stable_sum("rating * copies"),
-            ids=F.expr("approx_count_distinct(user_id) + approx_count_distinct(item_id)"),
         )
         if mean is None and totals["count"]:
             mean = totals["sum"] / totals["count"]
-        blocks = settings.num_blocks(totals["count"], totals["ids"])
         sides = counted.selectExpr("user_id AS user", "item_id AS movie", f"{visits} AS steps")
-        steps = sides.unpivot("steps", ["user", "movie"], "side", "id")
-        # Repeats are taken in runs, and so are cheap even for the busiest ids.
-        single = steps.withColumn("steps", F.ceil(F.col("steps") / SINGLE_STEP_COST))
-        copied = hot_ids(steps, totals["count"] / blocks) if settings.copy_hot_ids else {}
-        for side, ids in copied.items():
-            single = single.where((F.col("side") != side) | ~F.col("id").isin(ids))
+        by_id = sides.unpivot("steps", ["user", "movie"], "side", "id").groupBy("side", "id")
+        # Repeats are taken in runs, and so weigh less than other steps of a busy id.
+        sums = "sum(steps) AS steps", f"sum(ceil(steps / {SINGLE_STEP_COST})) AS load"
+        ids, sizes = write_measured(by_id.agg(*map(F.expr, sums)), f"{folder}/ids", n=F.count("*"))
+
+        blocks, single = settings.num_blocks(totals["count"], sizes["n"]), ids
+        copied = hot_ids(ids, totals["count"] / blocks) if settings.copy_hot_ids else {}
+        for side, hot in copied.items():
+            single = single.where((F.col("side") != side) | ~F.col("id").isin(hot))
         slot_blocks = {side: balance(own, blocks) for side, own in slot_loads(single).items()}
         grid = Grid(blocks, settings.seed, slot_blocks, copied)
         examples = Examples.store(_pages(counted, grid, mean or 0), grid, f"{folder}/examples")
-        return cls(steps.selectExpr("side", "bigint(id) AS id").distinct(), examples, mean)
+        return cls(ids.selectExpr("side", "bigint(id) AS id"), examples, mean)
 
     def fit(
         self,

@@ -29,10 +29,10 @@ def slot_of(id_column: str) -> str:
     return f"pmod(hash(bigint({id_column})), {SLOTS})"
 
 
-def slot_loads(steps: DataFrame) -> dict[str, np.ndarray]:
-    """From rows of `side`, `id` and whole `steps`, each side's steps per slot."""
-    by_slot = steps.groupBy(F.expr(f"{slot_of('id')} AS slot"))
-    sums = (F.expr(f"sum(if(side = '{side}', steps, 0)) AS {side}") for side in SIDES)
+def slot_loads(ids: DataFrame) -> dict[str, np.ndarray]:
+    """From rows of `side`, `id` and a `load` of whole steps, each side's load per slot."""
+    by_slot = ids.groupBy(F.expr(f"{slot_of('id')} AS slot"))
+    sums = (F.expr(f"sum(if(side = '{side}', load, 0)) AS {side}") for side in SIDES)
     totals = by_slot.agg(*sums).toArrow()
     slots = totals["slot"].to_numpy()
     return {side: np.bincount(slots, totals[side].to_numpy(), SLOTS) for side in SIDES}

@@ -30,7 +30,7 @@ from reelrank.streaming.base import StreamJob
 _MAX_DAYS = 200 * 366
 _BY_MONTH = "12 * year(rating_date) + month(rating_date)"
 _PERIODS_PER_PART = 4
-_SALTS = 16
+_SALTS = 8
 _DAY_TOTALS = ("num_rows", "users", "num_ratings", "likes", "rating_sum")
 _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
