@@ -6,7 +6,7 @@ same as running them one after another. Every step is the plain SGD update.
 
 A user block stays in its partition, with its examples, and only movie blocks are shuffled. That
 takes co-partitioned RDDs, as a DataFrame forgets its partitioning in every Arrow function. The
-partitions are cached, and a lost one is computed again from the last state on shared storage.
+partitions are cached, and a lost one is computed again from the last checkpoint.
 
 Steps on one id cannot run side by side, so an epoch lasts at least as long as those of the busiest
 id. `SgdSettings.copy_hot_ids` lifts that limit, and is the only way to depart from a serial fit.
@@ -18,7 +18,7 @@ import logging
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import asdict, dataclass
 from itertools import chain
 from typing import Any, NamedTuple
@@ -42,7 +42,7 @@ from reelrank.functions.arrays import (
 from reelrank.models.descent import Steps, Update
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANK
 from reelrank.models.strata import SIDES, SLOTS, Examples, Grid, slot_of, write_pages
-from reelrank.sources.storage import new_folder, write_measured
+from reelrank.sources.storage import mark_checkpoint, new_folder, write_measured
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least
 
@@ -58,7 +58,7 @@ _STATE = pa.schema({"task": "int32", "place": "int64", "kind": "utf8", "data": "
 _TASK_OF = operator.itemgetter(0)
 _PARAMETERS_PER_PAGE = 1 << 12
 _MAX_BLOCK_BYTES = 128 << 20
-# So many states are cached at most, and after so many turns one is written to cut the lineage.
+# So many states are cached at most, and after so many turns a checkpoint cuts the lineage.
 TURNS_PER_JOB, TURNS_PER_CUT = 8, 32
 
 
@@ -127,7 +127,7 @@ def descend(
     if notes["fit"] != fit:
         raise ValueError(f"{progress_dir} holds progress of other settings or training data")
 
-    worker, written = _Worker(examples.grid, settings, choose_steps, update), []
+    worker, superseded = _Worker(examples.grid, settings, choose_steps, update), None
     with closing(_Tasks(worker, examples)) as tasks:
         if not first:
             tasks.begin(start)
@@ -135,8 +135,7 @@ def descend(
             tasks.load(spark.read.parquet(progress.folder()))
         for done in range(first + 1, last + 1):
             tasks.take_turn(done - 1)
-            cuts = done == last or (done - first) % TURNS_PER_CUT == 0
-            if not (cuts or (progress_dir and done % per_epoch == 0)):
+            if done < last and (done % per_epoch or not progress_dir):
                 continue
             history = tasks.history(done // per_epoch)
             for finished in history[len(notes["history"]) :]:
@@ -145,11 +144,10 @@ def descend(
                 if done == last:
                     draft.notes["sizes"] = tasks.write_model(draft.path)
                 else:
-                    tasks.write_state(draft.path, restart=cuts)
-            # Until the lineage is cut, a lost partition may still need an earlier state.
-            while cuts and written:
-                written.pop().remove()
-            notes, written = draft.notes, [*written, draft]
+                    tasks.write_state(draft.path)
+            if superseded:
+                superseded.remove()
+            notes, superseded = draft.notes, draft
     parameters = spark.read.schema(PARAMETERS_SCHEMA).parquet(progress.folder())
     described = {"settings": asdict(settings), "history": notes["history"], **notes["sizes"]}
     return {"parameters": parameters, **described}
@@ -165,6 +163,7 @@ class _Tasks:
         self._held: list[RDD[Parcel]] = []
         self._states: list[RDD[Parcel]] = []
         self._pages: dict[str, RDD[Parcel]] = {}
+        self._checkpoint = ExitStack()
 
     def begin(self, start: DataFrame) -> None:
         slotted = start.withColumn("slot", F.expr(slot_of("id")))
@@ -175,13 +174,18 @@ class _Tasks:
         self._held = [parcels.partitionBy(self._examples.grid.blocks, _TASK_OF)]
 
     def take_turn(self, number: int) -> None:
-        if len(self._states) >= TURNS_PER_JOB:
-            self.history(0)
         pickled = self._pickled
         state = self._with(self._pages_of(number)).mapPartitionsWithIndex(
             lambda task, parcels: cloudpickle.loads(pickled).take_turn(number, task, parcels), True
         )
         self._states.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        if (number + 1) % TURNS_PER_CUT == 0:
+            delete = mark_checkpoint(self._spark, state)
+            self.history(0)
+            self._checkpoint.close()
+            self._checkpoint.callback(delete)
+        elif len(self._states) > TURNS_PER_JOB:
+            self.history(0)
         moved = state.mapPartitions(_leaving).partitionBy(self._examples.grid.blocks, _TASK_OF)
         self._held = [state, moved]
 
@@ -196,10 +200,8 @@ class _Tasks:
             for epoch, (visits, loss) in enumerate(totals.reshape(-1, 2)[:epochs].tolist(), 1)
         ]
 
-    def write_state(self, folder: str, restart: bool) -> None:
-        stored = write_pages(self._as_table(self._states[-1]), folder)[0]
-        if restart:
-            self.load(stored)
+    def write_state(self, folder: str) -> None:
+        write_pages(self._as_table(self._states[-1]), folder)
 
     def write_model(self, folder: str) -> dict[str, int]:
         pages = self._as_table(self._with().mapPartitionsWithIndex(self._worker.end))
@@ -210,6 +212,7 @@ class _Tasks:
     def close(self) -> None:
         for cached in *self._states, *self._pages.values():
             cached.unpersist()
+        self._checkpoint.close()
 
     def _with(self, *others: RDD[Parcel]) -> RDD[Parcel]:
         """RDDs that are partitioned alike unite without a shuffle, and in the order given."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+def mark_checkpoint(spark: SparkSession, rdd: RDD) -> Callable[[], None]:
+    """Have the next job store an RDD in the shared folder; returns what deletes that copy again.
+
+    Unlike a written table, a checkpoint keeps the RDD's partitioning.
+    """
+    context, root = spark.sparkContext, shared_root(spark)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    rdd.checkpoint()
+    cleaner, number = context._jsc.sc().cleaner(), rdd.id()
+    return lambda: cleaner.get().doCleanCheckpoint(number) if cleaner.isDefined() else None
+
+
 def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet to a path that does not exist yet."""
     # Factor values hardly repeat, and trying a dictionary on them doubles the time to write.
