@@ -19,10 +19,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
+def is_folder_with(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a path is a folder that holds `name`."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.isDirectory(location) and system.exists(_locate(spark, f"{path}/{name}")[1])
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
