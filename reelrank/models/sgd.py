@@ -66,9 +66,9 @@ TURNS_PER_JOB, TURNS_PER_CUT = 8, 32
 class SgdSettings:
     """Settings of one fit, which are stored with the model.
 
-    `examples_per_cell` trades the work of one task against the number of turns. With `copy_hot_ids`
-    the few busiest ids train as one copy per block, and the copies are averaged after each epoch.
-    That spreads their work over all tasks, but each of their steps counts for less.
+    `examples_per_cell` and `min_blocks` trade the work of one task against the number of turns.
+    With `copy_hot_ids` the few busiest ids train as one copy per block, and the copies are averaged
+    after each epoch. That spreads their work over all tasks, but each of their steps counts less.
     """
 
     learning_rate: float
@@ -78,18 +78,19 @@ class SgdSettings:
     seed: int = SEED
     copy_hot_ids: bool = False
     examples_per_cell: int = 500_000
+    min_blocks: int = 2
 
     def __post_init__(self) -> None:
         require_at_least(0, learning_rate=self.learning_rate, regularization=self.regularization)
         require_at_least(0, seed=self.seed)
         require_at_least(1, epochs=self.epochs, rank=self.rank)
-        require_at_least(1, examples_per_cell=self.examples_per_cell)
+        require_at_least(1, examples_per_cell=self.examples_per_cell, min_blocks=self.min_blocks)
 
     def num_blocks(self, num_examples: int, num_ids: int) -> int:
         """Blocks per side, so that a turn's work and a block's parameters are both bounded."""
         by_examples = math.sqrt(num_examples / self.examples_per_cell)
         by_size = num_ids * 4 * self.rank / _MAX_BLOCK_BYTES
-        return min(math.ceil(max(2, by_examples, by_size)), SLOTS)
+        return min(math.ceil(max(self.min_blocks, by_examples, by_size)), SLOTS)
 
 
 class Cell(NamedTuple):
