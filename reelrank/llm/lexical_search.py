@@ -29,7 +29,7 @@ from reelrank.llm.posting_lists import Postings, best_documents
 from reelrank.llm.words import split_words, string_bytes, to_binary
 from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.operators.ordering import top_per_group
-from reelrank.sources.storage import materialize_counted, new_folder, write_measured
+from reelrank.sources.storage import materialize, new_folder, write_measured
 from reelrank.sources.versioned import VersionedFolder
 from reelrank.validation import require_at_least, require_columns
 
@@ -131,9 +131,11 @@ def search(
     require_at_least(1, k=k)
     require_at_least(0, **bm25._asdict(), rest_of_b=100 - bm25.b_percent)
     spark = queries.sparkSession
-    terms, num_blocks, num_terms = _query_terms(queries)
-    wanted = terms.groupBy("term").agg(F.collect_set("block").alias("blocks"))
-    joined = index.rows.join(broadcast_if_small(wanted, num_terms, row_bytes=64), "term", "left")
+    terms, num_blocks, term_bytes = _query_terms(queries)
+    wanted = terms.groupBy(F.col("term").alias("key")).agg(F.collect_set("block").alias("blocks"))
+    # No term has a space, so the segments' own rows match nothing and do not pile up in one task.
+    keyed = index.rows.withColumn("key", F.expr("coalesce(term, concat(' ', segment))"))
+    joined = keyed.join(broadcast_if_small(wanted, 1, term_bytes), "key", "left").drop("key")
     lists, measured = write_measured(
         joined.where("term IS NULL OR blocks IS NOT NULL"),
         new_folder(spark, "postings"),
@@ -164,16 +166,18 @@ def search(
 
 
 def _query_terms(queries: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each query's distinct terms and its `block`, and the numbers of blocks and of rows."""
+    """Each query's distinct terms and its `block`, the number of blocks, and all rows' bytes."""
 
     def list_terms(texts: pa.Array) -> pa.Array:
         return to_lists(*split_terms(texts))
 
     term = F.explode(map_column(list_terms, text_of(queries), "array<string>")).alias("term")
     listed = queries.select(F.expr("bigint(query_id) AS query_id"), term).dropna().distinct()
-    terms, num_terms = materialize_counted(listed, "query-terms")
-    num_blocks = math.ceil(terms.select("query_id").distinct().count() / QUERIES_PER_BLOCK) or 1
-    return terms.withColumn("block", F.pmod(F.hash("query_id"), num_blocks)), num_blocks, num_terms
+    terms = materialize(listed, "query-terms")
+    sizes = terms.selectExpr("count(DISTINCT query_id)", "nvl(sum(64 + octet_length(term)), 0)")
+    num_queries, size = sizes.first()
+    num_blocks = math.ceil(num_queries / QUERIES_PER_BLOCK) or 1
+    return terms.withColumn("block", F.pmod(F.hash("query_id"), num_blocks)), num_blocks, size
 
 
 def _index_segments(segment_bytes: int, batches: Batches) -> Batches:
