@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from reelrank.execution import group_by_block
 from reelrank.llm.batches import SLICE_BYTES, map_column, text_of
 from reelrank.llm.tokenization import DocumentTokenizer
-from reelrank.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_ID
+from reelrank.llm.word_cache import TOKEN_ID
 from reelrank.operators.ordering import repeat_rows
 from reelrank.validation import require_at_least, require_columns
 
@@ -153,7 +153,7 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
     dealt, num_groups = _deal(texts, group_bytes)
-    tokens = map_column(tokenizer.encode, F.col("text"), "binary", CACHED_SLICE_BYTES)
+    tokens = map_column(tokenizer.encode, F.col("text"), "binary", tokenizer.slice_bytes)
     encoded = dealt.select("group", "doc_id", tokens.alias("tokens"))
     return group_by_block(encoded, "group", num_groups).applyInArrow(pack_group, SEQUENCES_SCHEMA)
 

@@ -46,6 +46,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def packing_tokenizer(folder: str | None = None) -> DocumentTokenizer:
+def packing_tokenizer(folder: str | None = None, **settings: int) -> DocumentTokenizer:
     """The tokenizer of the training sequences."""
-    return DocumentTokenizer(tokenizer_path(PACKING_TOKENIZER_FILE, folder), END_OF_DOCUMENT)
+    path = tokenizer_path(PACKING_TOKENIZER_FILE, folder)
+    return DocumentTokenizer(path, END_OF_DOCUMENT, **settings)

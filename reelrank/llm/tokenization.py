@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from reelrank.functions.arrays import list_starts
-from reelrank.llm.word_cache import TOKEN_ID, WordCache
+from reelrank.llm.word_cache import CACHED_SLICE_BYTES, CACHED_WORDS, TOKEN_ID, WordCache
 from reelrank.llm.words import cut_at, split_words, string_bytes, sum_per_list, to_binary
 
 _WORDS_PER_CALL = 256
@@ -35,12 +35,15 @@ def _split_bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class DocumentTokenizer:
     """Encodes texts without special tokens and closes each with `end_id`.
 
-    The file is read on the machine that submits the job, and travels with the tasks.
+    The file is read on the machine that submits the job, and travels with the tasks. A task
+    remembers the ids of `cached_words` words, and encodes texts in slices of a size to match. Fewer
+    take less memory and more time, and give the same ids.
     """
 
-    def __init__(self, path: str, end_id: int) -> None:
+    def __init__(self, path: str, end_id: int, cached_words: int = CACHED_WORDS) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._end_id = end_id
+        self._end_id, self._cached_words = end_id, cached_words
+        self.slice_bytes = 1 + CACHED_SLICE_BYTES * cached_words // CACHED_WORDS
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,7 +61,8 @@ class DocumentTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words if self._works_by_word else self._encode_each)
+        encode = self._encode_words if self._works_by_word else self._encode_each
+        return WordCache(encode, self._cached_words)
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:

@@ -15,6 +15,7 @@ from reelrank.llm.words import string_bytes, sum_per_list
 TOKEN_ID = np.dtype("<u4")
 # The more text is encoded at once, the smaller the share of its words that must be looked up.
 CACHED_SLICE_BYTES = 4 << 20
+CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 64
 
 
@@ -22,7 +23,7 @@ class WordCache:
     """Remembers what `encode_words` gave for up to `max_words` words."""
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], max_words: int = 500_000
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], max_words: int = CACHED_WORDS
     ) -> None:
         self._encode_words = encode_words
         self._max_words = max_words

@@ -29,8 +29,9 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
     parts = [*"aAsSé'.,!#~1 \n\x85\u0301İΣ", "'ll", "'T", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
     texts = [*ODD_TEXTS[1:], prose(1, 500), *(junk(seed, 100) for seed in range(3))]
     texts += ["".join(chance.choices(parts, k=8)) for _ in range(5000)]
-    found = DocumentTokenizer(tokenizer_path(name), 2).encode(pa.array(texts))
-    assert found.to_pylist() == library_tokens(texts, name)
+    tokenizer = DocumentTokenizer(tokenizer_path(name), 2, cached_words=1000)
+    for _ in range(2):
+        assert tokenizer.encode(pa.array(texts)).to_pylist() == library_tokens(texts, name)
 
 
 def test_a_document_joins_the_cheapest_sequence_not_the_emptiest():
@@ -51,6 +52,34 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     assert len(sequences) == -(-sum(lengths) // capacity)
 
 
+def plain_packing(lengths, capacity, parity):
+    """The assignment rule, looking through all sequences for every piece."""
+    rests = [length % capacity for length in lengths]
+    sequences = [[] for _ in range(-(-sum(rests) // capacity))]
+
+    def room(pieces):
+        return capacity - sum(length for *_, length in pieces)
+
+    def cost(pieces):
+        return sum(length + length**2 / parity for *_, length in pieces)
+
+    for document, left in sorted(enumerate(rests), key=lambda entry: -entry[1]):
+        whole = [pieces for pieces in sequences if room(pieces) >= left]
+        while left:
+            chosen = min(whole, key=cost) if whole else max(sequences, key=room)
+            chosen.append((document, lengths[document] - left, min(left, room(chosen))))
+            left -= chosen[-1][-1]
+    for document, length in enumerate(lengths):
+        sequences += [[(document, n * capacity, capacity)] for n in range(length // capacity)]
+    return sequences
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 40), max_size=40), st.integers(1, 24), st.sampled_from([1, 8, 64]))
+def test_the_assignment_equals_a_plain_replay(lengths, capacity, parity):
+    assert balance(lengths, capacity, parity) == plain_packing(lengths, capacity, parity)
+
+
 def test_costs_are_more_even_than_by_cutting_a_stream():
     lengths = np.random.default_rng(1).integers(20, 1500, 2000)
     balanced = [
