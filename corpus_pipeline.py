@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import argparse
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,25 +33,34 @@ from reelrank.sources.versioned import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
+Languages = Sequence[str] | None
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that resemble those which the `labels` table marks as bad.
 
-    Rows are judged by their text alone, repeats alike. If no document is labelled, all stay.
+    Rows are judged by their text alone, repeats alike. Unless some documents are labelled good and
+    some bad there is nothing to judge by, and all stay with a warning.
     """
     docs = on_all_cores(docs)
     labels = read_corpus_table(spark, data_dir, "labels")
     return keep_good_quality(docs, fit_quality_model(docs, labels))
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in none of the languages that `lang` names.
+def filter_language(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Languages = None
+) -> DataFrame:
+    """Drop the documents without letters, and those whose text is in none of `languages`.
 
-    If no document names its language there is nothing to judge by, and all stay.
+    By default those are all that `lang` names; asking for another is an error. If no document names
+    its language there is nothing to judge by, and all stay. Rows are judged by their text alone,
+    repeats alike, and a tie goes to the language that sorts first.
     """
     docs = on_all_cores(docs)
     model = fit_language_model(docs)
-    return keep_known_languages(docs, model) if model.languages else docs
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"no document to learn {sorted(unknown)} from; found {model.languages}")
+    return keep_known_languages(docs, model, languages) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,6 +76,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay all tokens into sequences of 4,096: a row for each, with its ids and its pieces.
 
     Every row is packed, also an empty or repeated one, and ends with the end-of-document id.
+    Documents of equal length are placed in the order of their ids.
     """
     return pack_documents(on_all_cores(docs), packing_tokenizer())
 
@@ -77,13 +89,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _stages_for(languages: Languages) -> list[tuple[str, Callable[..., DataFrame]]]:
+    return list(dict(STAGES, language=partial(filter_language, languages=languages)).items())
+
+
+def run(spark: SparkSession, sf_dir: str, languages: Languages = None) -> DataFrame:
     """Apply the stages to the `documents` table in a folder, and return the packed sequences.
 
     Every stage is written to the shared folder and read again, so a lost executor costs only its
     tasks of the current stage. Only the last stage's table is kept.
     """
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (last_name, last_stage) = _stages_for(languages)
     docs = read_corpus_table(spark, sf_dir, "documents")
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in filters:
@@ -92,15 +108,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
-def resume(spark: SparkSession, data_dir: str, progress_dir: str) -> DataFrame:
+def resume(
+    spark: SparkSession, data_dir: str, progress_dir: str, languages: Languages = None
+) -> DataFrame:
     """`run`, keeping each stage's table and number of rows under `progress_dir`.
 
     After a stop, the same call runs only the stages that had not finished. Progress that was made
-    on other input files is refused.
+    on other input files or for other languages is refused.
     """
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    inputs = [files_digest(docs), files_digest(labels)]
-    for name, stage in STAGES:
+    inputs = [files_digest(docs), files_digest(labels), *sorted(languages or ())]
+    for name, stage in _stages_for(languages):
         stored = VersionedFolder(spark, f"{progress_dir}/{name}")
         if not stored.folders():
             with removing_intermediates(), stored.new_version(inputs=inputs) as draft:
@@ -108,7 +126,7 @@ def resume(spark: SparkSession, data_dir: str, progress_dir: str) -> DataFrame:
                 draft.notes.update(write_measured(kept, draft.path, rows=F.count("*"))[1])
         notes = stored.notes()
         if notes["inputs"] != inputs:
-            raise ValueError(f"{progress_dir} holds progress on other documents or labels")
+            raise ValueError(f"{progress_dir} holds progress on other documents or settings")
         logger.info("stage %s gave %d rows", name, notes["rows"])
         docs = spark.read.parquet(stored.folder())
     return docs
@@ -120,15 +138,16 @@ def main() -> None:
     parser.add_argument("--tables", required=True, help="folder of the documents and labels tables")
     parser.add_argument("--output", required=True, help="new folder for the packed sequences")
     parser.add_argument("--progress", help="folder for finished stages; a rerun resumes from it")
+    parser.add_argument("--languages", nargs="+", help="those to keep; by default all that occur")
     args = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     with removing_intermediates():
         if args.progress:
-            sequences = resume(spark, args.tables, args.progress)
+            sequences = resume(spark, args.tables, args.progress, args.languages)
         else:
-            sequences = run(spark, args.tables)
+            sequences = run(spark, args.tables, args.languages)
         sequences.write.parquet(args.output)
 
 
