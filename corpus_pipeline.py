@@ -34,6 +34,8 @@ from reelrank.sources.versioned import VersionedFolder
 logger = logging.getLogger(__name__)
 
 Languages = Sequence[str] | None
+# The join before it leaves the executors' heaps at their largest, so packing keeps a small cache.
+_CACHED_WORDS = 125_000
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Every row is packed, also an empty or repeated one, and ends with the end-of-document id.
     Documents of equal length are placed in the order of their ids.
     """
-    return pack_documents(on_all_cores(docs), packing_tokenizer())
+    return pack_documents(on_all_cores(docs), packing_tokenizer(cached_words=_CACHED_WORDS))
 
 
 STAGES = [
