@@ -1,7 +1,9 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
 import hashlib
+import re
 import zlib
+from html.parser import HTMLParser
 
 import duckdb
 import numpy as np
@@ -79,6 +81,20 @@ def test_languages_are_right_on_held_out_documents(result_of, docs):
     assert (rows.lang_pred == rows.lang).mean() >= 0.98
 
 
+def test_held_out_labels_change_no_score(spark, result_of, docs, medium_dir, tmp_path):
+    labels = pd.read_parquet(f"{medium_dir}/labels.parquet")
+    for name, table, column, flipped in (
+        ("labels", labels, "quality", 1 - labels.quality),
+        ("documents", docs, "lang", "other"),
+    ):
+        is_held_out = [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in table.doc_id]
+        changed = table.assign(**{column: table[column].mask(is_held_out, flipped)})
+        changed.to_parquet(tmp_path / f"{name}.parquet")
+    for query in queries.quality_scores, queries.document_languages:
+        unchanged = [row.values() for row in result_of(query).to_pylist()]
+        assert_same_rows(query(spark, str(tmp_path)).collect(), unchanged)
+
+
 def test_piece_digests_equal_the_librarys(result_of, docs):
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL_FILE))
     expected = []
@@ -104,8 +120,29 @@ def test_pieces_cover_all_tokens_with_little_padding(result_of, docs):
     assert filled.max() <= 4096 and filled.mean() > 0.99 * 4096
 
 
-def test_pages_show_their_menu_and_footer_but_no_code(result_of):
-    for text in result_of(queries.page_texts)["text"].to_pylist():
+class VisibleText(HTMLParser):
+    """The standard library's reading of a well-formed page without hidden elements."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.text, self.is_shown = "", True
+        self.feed(page)
+
+    def handle_starttag(self, tag, attributes):
+        self.is_shown = tag not in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.is_shown = True
+
+    def handle_data(self, data):
+        self.text += data * self.is_shown
+
+
+def test_pages_show_their_menu_and_footer_but_no_code(result_of, medium_dir):
+    found = result_of(queries.page_texts).to_pandas()
+    pages = pd.read_parquet(f"{medium_dir}/pages.parquet").merge(found, "left", "page_id")
+    for page, text in zip(pages.html, pages.text):
+        assert re.sub(r"[\s*]", "", text) == re.sub(r"[\s*]", "", VisibleText(page).text)
         assert text.startswith("* ") and "©" in text and "track(" not in text and "</" not in text
 
 
@@ -152,6 +189,24 @@ def test_each_stage_takes_odd_rows(spark, small_dir, name, stage):
         assert rows_of(result) == rows_of(docs if name == "quality" else docs.distinct())
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_labels_of_one_class_cannot_empty_the_corpus(spark, tmp_path, caplog, quality):
+    labels = pa.table({"doc_id": range(9), "quality": [quality] * 9})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    docs = docs_table(spark, [(n, prose(n, 50)) for n in range(20)])
+    assert rows_of(corpus_pipeline.filter_quality(spark, docs, str(tmp_path))) == rows_of(docs)
+    assert "needs good and bad examples" in caplog.text
+
+
+def test_the_language_stage_keeps_the_wanted_languages(spark):
+    docs = docs_table(spark, [(n, prose(n, 50, ("north", "south")[n % 2])) for n in range(6)])
+    docs = docs.selectExpr("*", "get(array('north', 'south'), int(doc_id)) AS lang")
+    stage = dict(corpus_pipeline._stages_for(["south"]))["language"]
+    assert rows_of(stage(spark, docs, ""), "doc_id") == [(1,), (3,), (5,)]
+    with pytest.raises(ValueError, match="no document to learn"):
+        corpus_pipeline.filter_language(spark, docs, "", ["west"])
+
+
 def test_the_pipeline_of_empty_tables_is_empty(spark, medium_dir, tmp_path, monkeypatch):
     for table in TABLES:
         empty = pq.read_schema(f"{medium_dir}/{table}.parquet").empty_table()
