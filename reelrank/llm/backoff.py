@@ -20,7 +20,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.execution import group_by_block, task_count
@@ -40,6 +40,7 @@ NGRAMS_PER_BUCKET = 3_000_000
 # The key of the n-gram of no words, whose count is the number of words.
 EMPTY_NGRAM = 0
 _BYTES_PER_WORD = 6
+_PLACE_BITS = 33
 # A chunk is one large row, and a reader holds a whole row group of them in memory.
 _CHUNK_FILES = {
     "compression": "none",
@@ -183,7 +184,10 @@ def _from_chunk(docs: pa.BinaryScalar) -> pa.RecordBatch:
 
 
 def _join_counts(chunks: DataFrame, model: NgramCounts, part: _Pass) -> DataFrame:
-    """Per chunk and bucket, the model's `counts` of the chunk's distinct n-grams, in key order."""
+    """Per chunk and bucket, the model's `counts` of the chunk's distinct n-grams, in key order.
+
+    The keys do not travel back, only their sum, by which the chunk can tell that they are its own.
+    """
     order = model.order
 
     def explode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,23 +200,28 @@ def _join_counts(chunks: DataFrame, model: NgramCounts, part: _Pass) -> DataFram
         ngrams = pa.array(flat_values(exploded["ngrams"]), pa.int64())
         places = pc.index_in(ngrams, counted["ngram"].combine_chunks())
         counts = counted["count"].combine_chunks().take(places).fill_null(0)
-        lists = to_lists(counts, list_lengths(exploded["ngrams"]))
-        return exploded.select(["chunk", "bucket"]).append_column("counts", [lists])
+        lengths = list_lengths(exploded["ngrams"])
+        answers = to_lists(counts, lengths), sum_per_list(ngrams.to_numpy(), lengths)
+        columns = exploded["chunk"], exploded["bucket"], *answers
+        return pa.table(columns, ["chunk", "bucket", "counts", "key_sum"])
 
     exploded = chunks.mapInArrow(explode_chunks, "bucket int, ngrams array<bigint>, chunk bigint")
     counted = model.table.where(F.col("ngram").between(*part.keys))
     counted = counted.withColumn("bucket", F.expr(f"int(ngram div {part.width})"))
     left, right = (group_by_block(side, "bucket", part.count) for side in (exploded, counted))
-    returns = "chunk bigint, bucket int, counts array<bigint>"
+    returns = "chunk bigint, bucket int, counts array<bigint>, key_sum bigint"
     return left.cogroup(right).applyInArrow(join_bucket, returns)
 
 
 def _log_scores(
-    texts: pa.Array, counts: np.ndarray, order: int, total_words: int, alpha: float, leave_out: bool
+    texts: pa.Array, joined: pa.Table, order: int, total_words: int, alpha: float, leave_out: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words and log score, given the `counts` of the distinct n-grams in key order."""
+    """Each text's words and log score, given their `_join_counts` in order of bucket."""
     ngrams, lengths = _ngrams(texts, order)
-    entries = np.unique(ngrams, return_inverse=True)[1]
+    keys, entries = np.unique(ngrams, return_inverse=True)
+    counts, sizes = flat_values(joined["counts"]), list_lengths(joined["counts"])
+    if len(counts) != len(keys) or any(sum_per_list(keys, sizes) != joined["key_sum"].to_numpy()):
+        raise RuntimeError("the counts that came back are not those of this chunk's n-grams")
     owners, places = list_entries(lengths)
     contexts = np.maximum(total_words - leave_out * lengths[owners], 0)
     scores = -np.log10(contexts + 1.0)
@@ -240,13 +249,13 @@ def score_documents(
     leave_out: bool = False,
     passes: int = PASSES,
 ) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, n_words, log10_score and perplexity.
+    """Per row of `docs` (doc_id, text): doc_id, n_words, log10_score, log10_per_word, perplexity.
 
     `log10_score` sums over all words of the text, the first of which have shorter contexts. A word
     that was never seen scores alpha / (all words + 1). With `leave_out`, for rows that the model
     was counted on, each row's own n-grams are taken off the counts first.
 
-    A null or wordless text has score 0 and a null perplexity. Null and repeated ids are kept,
+    A null or wordless text has score 0 and nulls per word. Null and repeated ids are kept,
     other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"], "docs")
@@ -255,9 +264,8 @@ def score_documents(
     settings = model.order, model.total_words, alpha, leave_out
 
     def sum_chunk(chunk: pa.Table, joined: pa.Table) -> pa.Table:
-        counts = flat_values(joined.sort_by("bucket")["counts"])
         own = _from_chunk(chunk["docs"][0])
-        lengths, scores = _log_scores(own["text"], counts, *settings)
+        lengths, scores = _log_scores(own["text"], joined.sort_by("bucket"), *settings)
         return pa.table({"doc_id": own["doc_id"], "n_words": lengths, "log10_score": scores})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
@@ -270,9 +278,20 @@ def score_documents(
             tables.store(_join_counts(chunks, model, part), {"compression": "zstd"})
             for part in parts
         ]
-        by_chunk = chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, joined).groupBy("chunk"))
-        scores = materialize(by_chunk.applyInArrow(sum_chunk, _SCORES_SCHEMA), "backoff-scores")
-    return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
+        own, answers = _one_chunk_per_task(chunks, reduce(DataFrame.union, joined))
+        summed = own.cogroup(answers).applyInArrow(sum_chunk, _SCORES_SCHEMA)
+        scores = materialize(summed, "backoff-scores")
+    per_word = "try_divide(log10_score, n_words) AS log10_per_word"
+    return scores.selectExpr("*", per_word, "pow(10, -log10_per_word) AS perplexity")
+
+
+def _one_chunk_per_task(chunks: DataFrame, joined: DataFrame) -> list[GroupedData]:
+    """Both tables by chunk, whose id holds the task that made it and its place there."""
+    maker, place = f"shiftright(chunk, {_PLACE_BITS})", f"(chunk & {2**_PLACE_BITS - 1})"
+    makers, places = chunks.selectExpr(f"max({maker}) + 1", f"max({place}) + 1").fillna(1).first()
+    task = F.expr(f"int({place} * {makers} + {maker})")
+    sides = (side.withColumn("task", task) for side in (chunks, joined))
+    return [group_by_block(side, "task", makers * places) for side in sides]
 
 
 def score_against_rest(docs: DataFrame, order: int = 3, alpha: float = ALPHA) -> DataFrame:

@@ -223,7 +223,7 @@ WITH worded AS (
     FROM elsewhere WINDOW text_order AS (PARTITION BY doc_id ORDER BY place)
 )
 SELECT doc_id, count(score) AS n_words, coalesce(sum(log10(score)), 0) AS log10_score,
-    pow(10, -avg(log10(score))) AS perplexity
+    avg(log10(score)) AS log10_per_word, pow(10, -log10_per_word) AS perplexity
 FROM worded LEFT JOIN scored USING (doc_id) GROUP BY 1
 """
 

@@ -31,13 +31,14 @@ def expected_row(doc_id, text, counts, order):
     words = tuple(words_of(text))
     ngrams = (words[max(end - order, 0) : end] for end in range(1, len(words) + 1))
     total = math.fsum(math.log10(word_score(counts, ngram)) for ngram in ngrams)
-    return doc_id, len(words), total, 10 ** (-total / len(words)) if words else None
+    per_word = (total / len(words), 10 ** (-total / len(words))) if words else (None, None)
+    return doc_id, len(words), total, *per_word
 
 
 def test_a_worked_case(spark):
     model = count_ngrams(docs_table(spark, [(1, "a b c"), (2, "A b d")]), passes=1)
     assert (model.total_words, model.size) == (6, 1 + 4 + 3 + 2)
-    [(_, words, score, _)] = rows_of(score_documents(docs_table(spark, [(7, "a b c b z")]), model))
+    _, words, score, *_ = score_documents(docs_table(spark, [(7, "a b c b z")]), model).first()
     assert (words, 10**score) == (5, pytest.approx(2 / 6 * 1 * 1 / 2 * 0.16 * 2 / 6 * 0.064 / 7))
 
 
@@ -59,7 +60,7 @@ def test_a_pruned_model_of_higher_order_scores_new_texts(spark):
     counts = Counter({ngram: n for ngram, n in ngram_counts(corpus, 5).items() if n >= 3})
     found = rows_of(score_documents(docs_table(spark, rows), model, passes=1))
     assert_same_rows(found, [expected_row(*row, counts, 5) for row in rows])
-    assert found == sorted(found, key=lambda row: row[3])
+    assert found == sorted(found, key=lambda row: row[4])
 
 
 def test_an_empty_table_has_no_scores(spark):
