@@ -57,7 +57,7 @@ def find_passages(texts: DataFrame, width: int, tables: Tables) -> DataFrame:
         suspects = tables.store(repeated.groupBy("doc_id").agg(spans))
     marked = texts.join(suspects, "doc_id").withColumn("text_hash", F.xxhash64("text"))
     passages = marked.mapInArrow(partial(_cut_passages, width), from_arrow_schema(_PASSAGE))
-    return tables.store(passages)
+    return tables.store(passages.distinct())
 
 
 def find_sources(passages: DataFrame, width: int, tables: Tables) -> DataFrame:
