@@ -263,7 +263,8 @@ FROM worded LEFT JOIN covered USING (doc_id) GROUP BY 1
 
 def kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once the runs of 13 words that earlier ones have are cut out."""
-    spaced = F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")
+    # Any white space that is not one plain space already.
+    spaced = F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " ")
     return remove_repeats(_documents(spark, data_dir), min_words=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )

@@ -12,11 +12,10 @@ stays where it is. Any other shard is copied to as many tasks as its visitors ne
 from __future__ import annotations
 
 import pickle
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from reelrank.execution import MAX_TASKS, task_count
-from reelrank.functions.arrays import list_entries, places_by_value
+from reelrank.functions.arrays import list_entries, list_starts, places_by_value
 from reelrank.llm.batches import text_chunks, text_of, use_small_batches, with_fields
 from reelrank.llm.passages import find_passages, find_sources, merged_spans
 from reelrank.llm.scratch import Tables, scratch_tables
 from reelrank.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
-from reelrank.llm.words import split_words
+from reelrank.llm.words import split_words, string_bytes
 from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.sources.storage import materialize
 from reelrank.validation import require_at_least, require_columns
@@ -44,12 +43,13 @@ WORDS_PER_LANE = 2_000_000
 BROADCAST_BYTES = 48 << 20
 _MAX_BROADCAST_SHARDS = 64
 _STREAM_BYTES = 8 << 20
+# So many words of a source stay in one shard, which a copy of them then visits once.
+_WORDS_KEPT_TOGETHER = 4096
 _MATCH = pa.schema(dict.fromkeys(("doc_id", "text_hash", "start", "stop"), pa.int64()))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _RESULT = pa.struct(
     {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
 )
-_WORD_WITH_SPACE = re.compile(rb"\S+\s*")
 
 
 def remove_repeats(
@@ -99,10 +99,11 @@ class _Shards:
         sources = links.selectExpr("source_id AS doc_id", "source_start AS start").distinct()
         words = passages.join(as_lookup(sources), key).selectExpr("sum(n_words)").first()[0]
         count = task_count(self._spark, words or 0, words_per_shard)
-        roles = sources.selectExpr(
-            *key, f"int(pmod(xxhash64(doc_id, start), {count})) AS shard", "true AS is_source"
+        own, visited = (
+            f"int(pmod(xxhash64({doc_id}, {start} div {_WORDS_KEPT_TOGETHER}), {count})) AS shard"
+            for doc_id, start in (key, ("source_id", "source_start"))
         )
-        visited = f"int(pmod(xxhash64(source_id, source_start), {count}))"
+        roles = sources.selectExpr(*key, own, "true AS is_source")
         roles = roles.union(links.selectExpr(*key, visited, "false").distinct())
         self._rows = tables.store(passages.join(as_lookup(roles), key))
         size = f"n_words * {MAX_BYTES_PER_WORD} + octet_length(text)"
@@ -135,9 +136,10 @@ class _Shards:
         rows = self._rows.join(broadcast_if_small(lanes, self._count), "shard").withColumn(
             "lane", F.expr(f"explode(if(is_source, sequence(0, lanes - 1), {own_lane}))")
         )
-        tasks = min(lanes.selectExpr("sum(lanes)").first()[0] or 1, MAX_TASKS)
-        dealt = rows.repartition(tasks, "shard", "lane").groupBy("shard", "lane")
-        return dealt.applyInArrow(
+        tasks = min(lanes.selectExpr("sum(lanes - 1) + max(shard) + 1").first()[0] or 1, MAX_TASKS)
+        task = F.expr(f"if(lane = 0, shard, pmod(hash(shard, lane), {tasks}))")
+        dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "shard", "lane").applyInArrow(
             lambda lane: _stream_lane(lane, min_words), from_arrow_schema(_MATCH)
         )
 
@@ -179,12 +181,14 @@ def _matches(automaton: SuffixAutomaton, visits: pa.RecordBatch, min_words: int)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows, encoded = [], texts.cast(pa.large_binary()).to_pylist()
-    for text, count, own in zip(encoded, split_words(texts)[1].tolist(), merged_spans(spans)):
-        if own:
-            words = _WORD_WITH_SPACE.findall(text)
-            for start, stop in own:
-                words[start:stop] = [b""] * (stop - start)
-            text = text[: len(text) - len(text.lstrip())] + b"".join(words)
-        rows.append((text, count, sum(stop - start for start, stop in own), own))
+    data, sizes = string_bytes(texts)
+    is_space, firsts = (data == ord(" ")) | (data - ord("\t") < 5), list_starts(sizes)
+    follows_gap = np.roll(is_space, 1)
+    follows_gap[firsts[sizes > 0]] = True
+    word_starts = np.flatnonzero(follows_gap & ~is_space)
+    per_text, rows = np.split(word_starts, word_starts.searchsorted(firsts[1:])), []
+    for first, end, starts, own in zip(firsts, firsts + sizes, per_text, merged_spans(spans)):
+        cuts = [first, *(starts[n] if n < len(starts) else end for span in own for n in span), end]
+        kept = b"".join(data[start:stop] for start, stop in batched(cuts, 2))
+        rows.append((kept, len(starts), sum(stop - start for start, stop in own), own))
     return pa.array(rows, _RESULT)
