@@ -90,13 +90,14 @@ class StreamJob(ABC):
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark, self.stream, self.folder = stream.sparkSession, stream, folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, or without one stop when what has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         with _with_defaults(self.spark, _OFF_HEAP_STATE if self.remembers_every_key else {}):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""

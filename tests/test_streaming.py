@@ -15,7 +15,7 @@ from reelrank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, SERVED_LISTS_
 from reelrank.streaming.base import StreamJob, watch_rows
 from reelrank.streaming.ingest import DropResentRatings
 from reelrank.streaming.monitoring import DailyActivity, LatestRatings, ListHits
-from reelrank.streaming.recommending import OnlineFactorUpdates, SimilarTitles
+from reelrank.streaming.recommending import OnlineFactorUpdates, SimilarTitles, TopRated
 from tests.helpers import assert_same_rows, ratings_table, rows_of, run_sql, stop_at_marker
 from tests.made_up import MOVIES
 from tests.test_queries_match_sql import EQUIVALENT_SQL
@@ -136,6 +136,59 @@ def test_a_batch_touches_only_the_state_of_its_own_users(spark, tmp_path, kind):
     assert (spark.conf.getAll, list_names(spark, shared_root(spark))) == before
 
 
+def best_titles(rows, titles, min_ratings, n):
+    stars = {}
+    for _, movie, rating, _ in rows:
+        if rating is not None and titles.get(movie) is not None:
+            stars.setdefault(titles[movie], []).append(rating)
+    means = ((-sum(own) / len(own), title, len(own)) for title, own in stars.items())
+    best = sorted(row for row in means if row[2] >= min_ratings)[:n]
+    return sorted((title, rank, count, -mean) for rank, (mean, title, count) in enumerate(best, 1))
+
+
+def test_top_rated_touches_only_changed_titles_until_its_shortlist_runs_out(
+    spark, tmp_path, monkeypatch, without_broadcasts
+):
+    inbox, titles = str(tmp_path / "inbox"), {n: f"Title {n // 2:03d}" for n in range(1000)}
+    movies = local_table(spark, [(*movie, None) for movie in titles.items()], MOVIES_SCHEMA)
+    # All titles tie, the leader falls, the rest of the shortlist falls, and an outsider rises.
+    batches = [
+        [(1, movie, 3.0, 0) for movie in range(999)] + [(1, None, 5.0, 0), (1, 999, None, 0)],
+        [(2, 1, 1.0, 0), (2, 500, 3.0, 0)],
+        [(3, 2, 1.0, 0), (3, 5, 2.0, 0), (3, 6, 2.0, 0)],
+        [(4, 999, 5.0, 0)],
+    ]
+    refills, all_titles = [], TopRated._all_titles
+    monkeypatch.setattr(
+        TopRated, "_all_titles", lambda job, at: refills.append(at) or all_titles(job, at)
+    )
+    for number, rows in enumerate(batches):
+        ratings_table(spark, rows).write.parquet(f"{inbox}/{number}")
+        ratings = watch_rows(spark, inbox, RATINGS_SCHEMA)
+        job = TopRated(ratings, movies, str(tmp_path / "job"), min_ratings=2, n=2, reserve=1)
+        query = job.start()
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert (state.numRowsTotal, state.numRowsUpdated) == (500, len(rows) if number else 500)
+        assert rows_of(job.result()) == best_titles(sum(batches[: number + 1], []), titles, 2, 2)
+    assert refills == [2]
+
+
+def test_top_rated_is_exact_after_every_batch_of_one_run(spark, tmp_path):
+    inbox, titles = str(tmp_path / "inbox"), {n: f"Title {n}" for n in range(6)}
+    movies = local_table(spark, [(*movie, None) for movie in titles.items()], MOVIES_SCHEMA)
+    # Without a reserve, each leader that falls has the state read while the stream is running.
+    batches = [[(1, movie, 4.0, 0) for movie in titles], [(2, 0, 1.0, 0)], [(2, 1, 2.0, 0)]]
+    for number, rows in enumerate(batches):
+        ratings_table(spark, rows).coalesce(1).write.parquet(f"{inbox}/{number}")
+    ratings = watch_rows(spark, inbox, RATINGS_SCHEMA, files_per_batch=1)
+    job = TopRated(ratings, movies, str(tmp_path / "job"), min_ratings=1, n=2, reserve=0)
+    job.catch_up()
+    for version in range(1, len(batches) + 1):
+        expected = best_titles(sum(batches[:version], []), titles, 1, 2)
+        assert rows_of(job.output.read_version(version)) == expected
+
+
 def test_copies_in_later_batches_are_dropped_by_state_on_disk(spark, tmp_path):
     rows = [(user, 1, 5.0, 0) for user in range(5)]
     source = Replay.of_rows(ratings_table(spark, rows * 3), late_copies=True)
