@@ -3,9 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.execution import local_table
+from reelrank.functions.arrays import from_matrix
 from reelrank.models import ranking_accuracy
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
@@ -146,3 +148,28 @@ def test_pairwise_accuracy_counts_every_pair_and_every_tie(spark, monkeypatch, w
     assert_same_rows(found.collect(), expected)
     with pytest.raises(ValueError, match="needs a ranking model"):
         pairwise_accuracy(model_of(spark, rows, RATING_MODEL), feedback)
+
+
+def test_accuracy_reads_a_large_catalog_once_for_many_users_and_stays_exact(monkeypatch):
+    random, matmul, rows_read = np.random.default_rng(3), np.matmul, []
+    factors = random.integers(-64, 64, (200, 8)) / 64
+    vectors = random.integers(-64, 64, (20_000, 9)) / 64
+    # Some movies are equal, and some differ by less than single precision can tell.
+    vectors[:600] = vectors[0]
+    vectors[300:600, -1] += np.arange(-150, 150) * 2.0**-40
+    scores = np.c_[factors, np.ones(200)] @ vectors.T
+    own, excluded = scores[:, [0, 700]], np.tile([0, 400, 700], (200, 1))
+    users = {"factors": factors, "own_scores": own, "excluded": excluded}
+    users = pa.table({"id": range(200)} | {name: from_matrix(m) for name, m in users.items()})
+    movies = pa.table({"item_id": range(20_000), "vector": from_matrix(vectors)})
+
+    def counting(left, right, **options):
+        rows_read.append(len(left))
+        return matmul(left, right, **options)
+
+    monkeypatch.setattr(np, "matmul", counting)
+    found = ranking_accuracy._count_cell(users, movies).sort_by("user_id")
+    leads = own[:, :, None] - np.delete(scores, excluded[0], axis=1)[:, None]
+    assert found["wins"].to_pylist() == (leads > 0).sum(axis=(1, 2)).tolist()
+    assert found["ties"].to_pylist() == (leads == 0).sum(axis=(1, 2)).tolist()
+    assert 0 < sum(rows_read) <= len(vectors)
