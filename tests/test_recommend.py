@@ -13,7 +13,7 @@ from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATIN
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
 from reelrank.models.ranking_accuracy import pairwise_accuracy
 from reelrank.models.recommend import recommend_among, recommend_from_catalog
-from reelrank.operators import nearest
+from reelrank.operators import nearest, pair_products
 from reelrank.operators.feedback import Feedback
 from reelrank.operators.split import Split
 from reelrank.queries import scoring
@@ -173,3 +173,23 @@ def test_accuracy_reads_a_large_catalog_once_for_many_users_and_stays_exact(monk
     assert found["wins"].to_pylist() == (leads > 0).sum(axis=(1, 2)).tolist()
     assert found["ties"].to_pylist() == (leads == 0).sum(axis=(1, 2)).tolist()
     assert 0 < sum(rows_read) <= len(vectors)
+
+
+@pytest.mark.parametrize("num_pairs", [0, 40, 9000])
+def test_large_models_score_a_bounded_share_of_a_cell_at_a_time(spark, monkeypatch, num_pairs):
+    model, with_products = random_case(spark, 400, 300)[0], pair_products._with_products
+    user = "int(if(id % 3 = 0, 7, nullif(id % 421, 1))) AS user_id"
+    movie = "if(id % 2 = 0, 4, nullif(id % 311, 5)) AS item_id"
+    pairs = spark.range(num_pairs).selectExpr("string(nullif(id, 9)) AS note", user, movie)
+    expected = model.score(pairs).collect()
+
+    def bounded(some, users, movies):
+        assert len(some) < 600 and len(users.factors) < 60 and len(movies.factors) < 100
+        return with_products(some, users, movies)
+
+    monkeypatch.setattr(pair_products, "_with_products", bounded)
+    monkeypatch.setattr(pair_products, "PAIRS_AT_ONCE", 512)
+    monkeypatch.setattr(pair_products, "VALUES_PER_BLOCK", 25 * model.rank)
+    monkeypatch.setattr(pair_products, "VALUES_PER_COLUMN", 75 * model.rank)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(model.score(pairs).collect(), expected)
