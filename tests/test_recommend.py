@@ -1,6 +1,7 @@
 """Scoring, and blocked and indexed retrieval, against scoring every pair in memory."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from reelrank.models.ranking_accuracy import pairwise_accuracy
 from reelrank.models.recommend import recommend_among, recommend_from_catalog
 from reelrank.operators import nearest, pair_products
 from reelrank.operators.feedback import Feedback
+from reelrank.operators.metrics import best_scored
 from reelrank.operators.split import Split
 from reelrank.queries import scoring
 from reelrank.queries.inputs import stored_ranking_model
@@ -193,3 +195,15 @@ def test_large_models_score_a_bounded_share_of_a_cell_at_a_time(spark, monkeypat
     monkeypatch.setattr(pair_products, "VALUES_PER_COLUMN", 75 * model.rank)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_same_rows(model.score(pairs).collect(), expected)
+
+
+@pytest.mark.parametrize("kind", [RATING_MODEL, RANKING_MODEL])
+def test_scoring_for_the_best_returns_few_rows_and_the_same_lists(spark, kind):
+    model = replace(random_case(spark, 20, 300)[0], kind=kind, global_mean=3.5)
+    ids = "id div 400 AS user_id", "nullif(id % 400, 5) AS item_id"
+    pairs = spark.range(0, 10_000, 1, 1).selectExpr(*ids)
+    expected = best_scored(model.score(pairs), 3).collect()
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        scored = model.score(pairs, keep_best=3)
+        assert scored.count() < 2000
+        assert_same_rows(best_scored(scored, 3).collect(), expected)
