@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import as_lookup, broadcast_if_small
+from reelrank.operators.joins import as_lookup
 from reelrank.sources.storage import materialize, scratch_folder, write_measured
 
 _MAX_ITERATIONS = 200
@@ -28,8 +29,9 @@ def fit_biases(
     """
     if regularization <= 0:
         raise ValueError("regularization must be positive for the biases to be unique")
-    with scratch_folder(pair_totals.sparkSession, "biases") as scratch:
+    with scratch_folder(pair_totals.sparkSession, "biases") as scratch, ExitStack() as cached:
         system = _BiasSystem(pair_totals, 1 + regularization, f"{scratch}/pairs")
+        cached.callback(system.pairs.unpersist)
         # Updating users and then movies shrinks every error by this share at least, so the
         # size of one such update bounds the error that is left.
         largest_update = tolerance * (1 - system.shrink**-2)
@@ -52,25 +54,35 @@ def fit_biases(
 
 
 class _BiasSystem:
-    """The stored pairs, and the averages over them that make up the normal equations."""
+    """The stored pairs, and the averages over them that make up the normal equations.
+
+    The pairs are cached by user. A user's value is thus made and used in one partition, and is
+    never broadcast, which would take it through the driver in every iteration.
+    """
 
     def __init__(self, pair_totals: DataFrame, shrink: float, path: str) -> None:
         rated = pair_totals.where("num_ratings > 0")
-        self.pairs, totals = write_measured(
+        stored, totals = write_measured(
             rated.select("user_id", "item_id", "num_ratings", "rating_sum"),
             path,
             mean=F.expr("coalesce(sum(rating_sum) / sum(num_ratings), 0)"),
         )
         self.shrink, self.mean = shrink, f"{totals['mean']!r}D"
-        sizes = (f"approx_count_distinct({key}) AS {key}" for key in ("user_id", "item_id"))
-        self.sizes = self.pairs.selectExpr(*sizes).first()
+        self.num_movies = stored.selectExpr("approx_count_distinct(item_id)").first()[0]
+        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.pairs = stored.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+        self.pairs.persist()
 
     def average(self, key: str, total: str, values: DataFrame | None = None) -> DataFrame:
         """Per `key`, the shrunk mean `value` of a per-pair total that may use the other side's."""
         pairs = self.pairs
         if values is not None:
             other = values.columns[0]
-            pairs = pairs.join(as_lookup(values.select(other, "value"), self.sizes[other]), other)
+            values = values.select(other, "value")
+            if other == "user_id":
+                pairs = pairs.join(values.hint("merge"), other)
+            else:
+                pairs = pairs.join(as_lookup(values, self.num_movies), other)
         return pairs.groupBy(key).agg(
             F.expr(f"sum({total}) / sum(num_ratings) / {self.shrink!r}D AS value"),
             F.expr("sum(num_ratings) AS num_ratings"),
@@ -97,7 +109,7 @@ class _BiasSystem:
         updates = movies.selectExpr("item_id", "update AS value")
         users = self.average("user_id", "num_ratings * value", updates)
         echo = self.average("item_id", "num_ratings * value", users).select("item_id", "value")
-        joined = movies.join(broadcast_if_small(echo, self.sizes["item_id"]), "item_id")
+        joined = movies.join(echo.hint("merge"), "item_id")
         return joined.selectExpr(*movies.columns, "update - value AS response")
 
     def baselines(self, movies: DataFrame) -> DataFrame:

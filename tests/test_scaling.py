@@ -127,3 +127,18 @@ def test_lost_shuffle_output_is_recomputed_alike(spark, odd_dir, without_broadca
         outputs = tracker.shuffleStatuses().apply(shuffle).mapStatuses()
         tracker.unregisterMapOutput(shuffle, 0, outputs[0].location())
     assert shuffles and rows_of(result) == before
+
+
+def test_fitting_biases_broadcasts_only_the_movies_once_per_iteration(spark, monkeypatch):
+    broadcasts, write = [], storage.write_parquet
+
+    def note_and_write(table, *arguments):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        broadcasts.append(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
+        write(table, *arguments)
+
+    monkeypatch.setattr(storage, "write_parquet", note_and_write)
+    columns = "id div 3 AS user_id", "id % 7 AS item_id", "double(id % 5) AS rating"
+    fit_biases(rating_totals(spark.range(60).selectExpr(*columns), "user_id", "item_id"))
+    assert len(broadcasts) > 3 and all(keys in ([], ["item_id"]) for keys in broadcasts)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
