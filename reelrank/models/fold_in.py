@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.execution import group_by_block, task_count
-from reelrank.functions.arrays import from_matrix, list_starts, to_matrix
+from reelrank.functions.arrays import from_matrix, list_starts, run_starts, to_matrix
+from reelrank.functions.batches import Batches
 from reelrank.models.factor_model import FactorModel
 from reelrank.operators.joins import as_lookup, broadcast_if_small
 from reelrank.sources.storage import materialize_counted
@@ -52,14 +55,28 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, regularization: float
     )
     few = equations.where("spread IS NULL").select(*condensed.columns).union(condensed)
 
-    def solve(block: pa.Table) -> pa.Table:
-        return _solve(block, regularization)
+    def solve(batches: Batches) -> Batches:
+        for some in _whole_users(batches):
+            yield from _solve(some, regularization).to_batches()
 
-    return group_by_block(few.withColumn("block", F.expr(home)), "block", num_blocks).applyInArrow(
+    return few.repartition(num_blocks, "user_id").sortWithinPartitions("user_id").mapInArrow(
         solve, "user_id bigint, num_ratings bigint, bias double, factors array<double>, rmse double"
     )
 
 
+def _whole_users(batches: Batches) -> Iterator[pa.Table]:
+    """Rows that are sorted by user, about a batch at a time, and never cut within a user."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_user = run_starts(batch["user_id"].to_numpy(zero_copy_only=False))[-1]
+        if last_user or (held and held[-1]["user_id"][0] != batch["user_id"][0]):
+            yield pa.Table.from_batches([*held, batch[:last_user]])
+            held = []
+        held.append(batch[last_user:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class _Systems:
     """A block's weighted equations, sorted so that each user's are consecutive."""
 

@@ -30,7 +30,14 @@ from reelrank.queries.inputs import (
     stored_rating_model,
 )
 from reelrank.sources.tables import read_table
-from tests.helpers import parameters_of, ratings_table, rows_of, stop_at_marker
+from tests.helpers import (
+    assert_same_rows,
+    parameters_of,
+    ratings_table,
+    rows_of,
+    session_setting,
+    stop_at_marker,
+)
 from tests.made_up import CLEAN_RATINGS, clustered_ratings
 
 QUICK = SgdSettings(learning_rate=0.05, regularization=0.02, epochs=3, rank=8)
@@ -175,3 +182,19 @@ def test_folded_in_users_equal_the_direct_solution(spark, odd_dir, monkeypatch,
 @pytest.mark.parametrize("query", [training.fit_bias_baseline, training.fold_in_new_users])
 def test_exact_fits_of_empty_tables_are_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_folding_in_holds_a_batch_of_equations_and_not_a_whole_block(spark, monkeypatch):
+    movies = [("movie", movie, 0.0, [movie / 8, 1.0]) for movie in range(7)]
+    model = FactorModel.from_parameters(local_table(spark, movies, PARAMETERS_SCHEMA), RATING_MODEL)
+    ratings = ratings_table(spark, [(n // 7, n % 7, 1.0 + n % 5, 0) for n in range(2800)])
+    expected = fold_in.fold_in_users(model, ratings).drop("factors").collect()
+    solve = fold_in._solve
+
+    def bounded(equations, regularization):
+        assert len(equations) < 5 + 7
+        return solve(equations, regularization)
+
+    monkeypatch.setattr(fold_in, "_solve", bounded)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        assert_same_rows(fold_in.fold_in_users(model, ratings).drop("factors").collect(), expected)
