@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from reelrank.defaults import HOLDOUT_SIZE, LIKE_THRESHOLD, LIST_LENGTH
 from reelrank.functions.arrays import place_in_run
 from reelrank.functions.dates import epoch_to_date
 from reelrank.functions.ratings import is_like, mean_rating
-from reelrank.operators.cleaning import RATING_COLUMNS, titles_of
+from reelrank.operators.cleaning import titles_of
 from reelrank.operators.joins import as_lookup, broadcast_if_small, is_small
 from reelrank.operators.served_lists import WEEK_SECONDS, like_times, likes_after_showings, showings
 from reelrank.operators.split import TIME_ORDER, held_out
@@ -26,11 +26,14 @@ from reelrank.sources.storage import materialize, scratch_folder, write_table
 from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from reelrank.streaming.base import StreamJob
+from reelrank.validation import require_at_least
 
 _MAX_DAYS = 200 * 366
 _BY_MONTH = "12 * year(rating_date) + month(rating_date)"
 _PERIODS_PER_PART = 4
 _SALTS = 8
+# A prime, so that ids which rise in even steps are spread too.
+USER_GROUPS = 8191
 _DAY_TOTALS = ("num_rows", "users", "num_ratings", "likes", "rating_sum")
 _DAY_SCHEMA = (
     "rating_date date, num_rows bigint, users bigint, num_ratings bigint, likes bigint, "
@@ -88,20 +91,32 @@ class LatestRatings(StreamJob):
     """Each user's `n` latest clean ratings, which are the current test set.
 
     One more row than that is kept as the user's state, to know who has more than `n`. A batch looks
-    up only the users it contains, and stores only those whose rows it changed.
+    up only the groups of the users it contains, and stores only the users whose rows it changed.
+
+    Each entry of state costs a Python call, so users share one of `user_groups` entries. Choose a
+    prime that leaves a few thousand users to each at most; a folder must keep its number.
     """
 
     output_mode = "update"
     remembers_every_key = True
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame, folder: str, n: int = HOLDOUT_SIZE):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        movies: DataFrame,
+        folder: str,
+        n: int = HOLDOUT_SIZE,
+        user_groups: int = USER_GROUPS,
+    ) -> None:
+        require_at_least(1, user_groups=user_groups)
         clean = _with_titled_movie(ratings.to(StructType.fromDDL(RATINGS_SCHEMA)), movies)
-        by_user = clean.mapInArrow(partial(_thin_to_latest, n + 1), clean.schema).groupBy("user_id")
-        schema = f"{RATINGS_SCHEMA}, recency int"
-        changed = by_user.applyInPandasWithState(
-            lambda key, frames, state: _merge_latest(n + 1, frames, state),
+        thinned = clean.mapInArrow(partial(_thin_to_latest, n + 1), clean.schema)
+        groups = thinned.withColumn("user_group", F.pmod("user_id", user_groups))
+        schema, fields = f"{RATINGS_SCHEMA}, recency int", to_arrow_schema(clean.schema)
+        changed = groups.groupBy("user_group").applyInPandasWithState(
+            lambda key, frames, state: _merge_latest(n + 1, fields, frames, state),
             schema,
-            f"latest array<struct<{RATINGS_SCHEMA}>>",
+            "latest binary",
             self.output_mode,
             GroupStateTimeout.NoTimeout,
         )
@@ -129,29 +144,36 @@ def _with_titled_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _thin_to_latest(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each task sends on only the rows that can matter, so a hot account sends few."""
-    for batch in batches:
-        newest_first = batch.sort_by([(key, "ascending") for key in ("user_id", *TIME_ORDER)])[::-1]
-        yield newest_first.filter(place_in_run(newest_first["user_id"].to_numpy()) < count)
+    return (_newest(count, batch) for batch in batches)
+
+
+def _newest(count: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each user's latest rows, newest first. Of equal ratings, the later row comes first."""
+    newest_first = rows.sort_by([(key, "ascending") for key in ("user_id", *TIME_ORDER)])[::-1]
+    return newest_first.filter(place_in_run(newest_first["user_id"].to_numpy()) < count)
 
 
 def _merge_latest(
-    count: int, frames: Iterator[pd.DataFrame], state: GroupState
+    count: int, fields: pa.Schema, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    def age(row: tuple) -> list[float]:
-        values = (row[RATING_COLUMNS.index(name)] for name in TIME_ORDER)
-        return [math.inf if value is None else value for value in values]
+    def marked(columns: list[pa.Array], is_new: bool) -> pa.RecordBatch:
+        marks = pa.repeat(is_new, len(columns[0]))
+        return pa.record_batch([*columns, marks], [*fields.names, "is_new"])
 
-    latest = before = [tuple(row) for row in state.get[0]] if state.exists else []
+    held = []
+    if state.exists:
+        held = [marked(pa.ipc.read_record_batch(bytes(state.get[0]), fields).columns, False)]
     for frame in frames:
-        arrived = [
-            (user, movie, None if pd.isna(stars) else stars, None if pd.isna(time) else int(time))
-            for user, movie, stars, time in zip(*(frame[name].tolist() for name in RATING_COLUMNS))
-        ]
-        latest = heapq.nlargest(count, latest + arrived, age)
-    if latest != before:
-        state.update((latest,))
-        numbered = [(*row, recency) for recency, row in enumerate(latest, 1)]
-        yield pd.DataFrame(numbered, columns=[*RATING_COLUMNS, "recency"], dtype=object)
+        arrived = [pa.array(frame[field.name], field.type) for field in fields]
+        held = [_newest(count, pa.concat_batches([marked(arrived, True), *held]))]
+    (latest,) = held
+    users = latest["user_id"]
+    if len(changed := users.filter(latest["is_new"])):
+        latest = latest.select(fields.names)
+        state.update((latest.serialize().to_pybytes(),))
+        rows = latest.filter(pc.is_in(users, changed))
+        columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in fields.names}
+        yield pd.DataFrame({**columns, "recency": place_in_run(columns["user_id"]) + 1})
 
 
 class ListHits(StreamJob):

@@ -199,3 +199,21 @@ def test_copies_in_later_batches_are_dropped_by_state_on_disk(spark, tmp_path):
         query.awaitTermination()
         assert query.lastProgress.numInputRows == 5 and rows_of(job.result()) == rows
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_the_latest_ratings_of_many_users_share_a_bounded_number_of_states(spark, tmp_path):
+    inbox, users = str(tmp_path / "inbox"), range(-100, 100)
+    history = [(user, 2, None, time) for user in users for time in (5, 6)]
+    ratings_table(spark, history).write.parquet(f"{inbox}/1")
+    inputs = watch_rows(spark, inbox, RATINGS_SCHEMA), local_table(spark, MOVIES, MOVIES_SCHEMA)
+    job = LatestRatings(*inputs, str(tmp_path / "job"), n=1, user_groups=7)
+    job.catch_up()
+    # Of these users of one group, only the first has a rating that is late enough to be kept.
+    arrivals = [(0, 1, 4.0, None), (7, 1, 4.0, 4), (14, 2, None, 5)]
+    ratings_table(spark, arrivals).write.parquet(f"{inbox}/2")
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 7
+    assert rows_of(job.output.read_version(2), "user_id", "ts_epoch") == [(0, 6), (0, None)]
+    expected = [(user, 1, 2, None, 6) if user else (0, 1, 1, 4.0, None) for user in users]
+    assert rows_of(job.result()) == expected
