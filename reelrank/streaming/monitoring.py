@@ -22,7 +22,7 @@ from reelrank.operators.cleaning import titles_of
 from reelrank.operators.joins import as_lookup, broadcast_if_small, is_small
 from reelrank.operators.served_lists import WEEK_SECONDS, like_times, likes_after_showings, showings
 from reelrank.operators.split import TIME_ORDER, held_out
-from reelrank.sources.storage import materialize, scratch_folder, write_table
+from reelrank.sources.storage import materialize, materialize_counted, scratch_folder, write_table
 from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from reelrank.streaming.base import StreamJob
@@ -182,6 +182,7 @@ class ListHits(StreamJob):
     Both inputs run as one stream, so one checkpoint covers them. A batch logs its showings and
     likes and then matches again only those showings that it can affect: the same user and
     movie, close enough in time. The log is stored by time, and only those weeks of it are read.
+    Showings without a like nearby, and likes without a showing, are not matched at all.
     A hit can only become earlier, so hits are appended and never rewritten.
     """
 
@@ -213,13 +214,18 @@ class ListHits(StreamJob):
             array(liked_epoch div {self.within}, liked_epoch div {self.within} - 1),
             array(served_epoch div {self.within})
         )) AS period"""
-        keys = ["user_id", "item_id", "period"]
-        touched = self.events.read_version(version).selectExpr(*keys[:2], periods).distinct()
         nearby = {part + step for part in self.events.parts_in(version) for step in (-1, 0, 1)}
-        events = self.events.read(before=version + 1, parts=nearby).selectExpr("*", periods)
-        affected = events.join(as_lookup(touched), keys, "left_semi").drop("period")
+        earlier = self.events.read(before=version, parts=nearby).selectExpr("*", "false AS is_new")
+        events = earlier.union(self.events.read_version(version).selectExpr("*", "true"))
+        # Keys that collide only let more events through to the exact match.
+        key = F.xxhash64("user_id", "item_id", "period")
+        events = events.selectExpr("*", periods).withColumn("key", key)
+        can_hit = "bool_or(is_new) AND bool_or(list_id IS NULL) AND bool_or(list_id IS NOT NULL)"
+        keys = events.groupBy("key").agg(F.expr(f"{can_hit} AS can_hit")).where("can_hit")
+        keys, num_keys = materialize_counted(keys.select("key"), "possible-hits")
+        affected = events.join(broadcast_if_small(keys, num_keys), "key", "left_semi")
         with scratch_folder(self.spark, "affected") as scratch:
-            affected = write_table(affected, scratch)
+            affected = write_table(affected.drop("key", "period", "is_new"), scratch)
             shown = affected.where("list_id IS NOT NULL").drop("liked_epoch")
             likes = affected.where("list_id IS NULL").select("user_id", "item_id", "liked_epoch")
             self.output.commit(likes_after_showings(shown, likes, self.within).distinct(), version)

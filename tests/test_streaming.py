@@ -12,6 +12,7 @@ from reelrank.sources.filesystem import list_names
 from reelrank.sources.replay import Replay, replay
 from reelrank.sources.storage import shared_root
 from reelrank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, SERVED_LISTS_SCHEMA, read_table
+from reelrank.streaming import monitoring
 from reelrank.streaming.base import StreamJob, watch_rows
 from reelrank.streaming.ingest import DropResentRatings
 from reelrank.streaming.monitoring import DailyActivity, LatestRatings, ListHits
@@ -217,3 +218,22 @@ def test_the_latest_ratings_of_many_users_share_a_bounded_number_of_states(spark
     assert rows_of(job.output.read_version(2), "user_id", "ts_epoch") == [(0, 6), (0, None)]
     expected = [(user, 1, 2, None, 6) if user else (0, 1, 1, 4.0, None) for user in users]
     assert rows_of(job.result()) == expected
+
+
+def test_only_showings_and_likes_that_can_meet_are_matched(spark, tmp_path, monkeypatch):
+    sizes, match = [], monitoring.likes_after_showings
+
+    def counting(shown, likes, within):
+        sizes.append((shown.count(), likes.count()))
+        return match(shown, likes, within)
+
+    monkeypatch.setattr(monitoring, "likes_after_showings", counting)
+    served = [(user, "made up", user, YEAR, [1, 2, 3]) for user in range(50)]
+    liked = [(7, 2, 5.0, YEAR + 1), *((user, 9, 5.0, YEAR) for user in range(50))]
+    local_table(spark, served, SERVED_LISTS_SCHEMA).write.parquet(f"{tmp_path}/lists")
+    ratings_table(spark, liked).write.parquet(f"{tmp_path}/ratings")
+    lists = watch_rows(spark, f"{tmp_path}/lists", SERVED_LISTS_SCHEMA)
+    ratings = watch_rows(spark, f"{tmp_path}/ratings", RATINGS_SCHEMA)
+    job = ListHits(lists, ratings, f"{tmp_path}/job")
+    job.catch_up()
+    assert rows_of(job.result()) == [(7, 2, "made up", 7, YEAR + 1)] and sizes == [(1, 1)]
