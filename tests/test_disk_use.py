@@ -4,10 +4,12 @@ import time
 from pathlib import Path
 
 from reelrank.execution import run_together
-from reelrank.models import sgd
+from reelrank.models import mf, sgd
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
-from reelrank.sources.storage import materialize
+from reelrank.sources.storage import materialize, shared_root
+from tests.helpers import assert_same_rows, ratings_table, session_setting
+from tests.made_up import clustered_ratings
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 QUICK = sgd.SgdSettings(learning_rate=0.05, regularization=0.02, epochs=1, rank=4)
@@ -35,3 +37,16 @@ def test_writes_leave_the_cleanup_setting_as_they_found_it(spark):
     chosen.conf.set(CLEANUP, "false")
     materialize(chosen.range(9), "numbers")
     assert chosen.conf.get(CLEANUP, None) == "false"
+
+
+def shared_folders(spark):
+    return {path.name for path in Path(shared_root(spark)).iterdir() if any(path.iterdir())}
+
+
+def test_stored_candidates_are_scored_without_another_copy(spark):
+    ratings = ratings_table(spark, clustered_ratings(users=30))
+    model, pairs = mf.fit_mf(ratings, QUICK), materialize(ratings, "candidates")
+    expected, before = model.score(pairs).collect(), shared_folders(spark)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(model.score(pairs).collect(), expected)
+    assert shared_folders(spark) == before
