@@ -7,6 +7,8 @@ from reelrank.execution import run_together
 from reelrank.models import mf, sgd
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
+from reelrank.plans.full_run import FullRun
+from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies
 from reelrank.sources.storage import materialize, shared_root
 from tests.helpers import assert_same_rows, ratings_table, session_setting
 from tests.made_up import clustered_ratings
@@ -50,3 +52,11 @@ def test_stored_candidates_are_scored_without_another_copy(spark):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_same_rows(model.score(pairs).collect(), expected)
     assert shared_folders(spark) == before
+
+
+def test_a_full_run_keeps_only_its_artifacts(spark, odd_dir, tmp_path):
+    before = shared_folders(spark)
+    run = FullRun(*ratings_and_movies(spark, odd_dir), str(tmp_path), FRONT_PAGE_TITLE, PROTOCOL)
+    run.run()
+    assert shared_folders(spark) == before
+    assert dict(run.sizes().collect())["comparison"] == 3
