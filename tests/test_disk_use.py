@@ -1,8 +1,11 @@
 """What jobs keep on disk and send through shuffles."""
 
 import time
+from dataclasses import replace
 from pathlib import Path
 
+from pyspark import RDD
+
 from reelrank.execution import run_together
 from reelrank.models import mf, sgd
 from reelrank.operators.split import holdout_last_n
@@ -10,7 +13,7 @@ from reelrank.plans.evaluation import Protocol, fit_contenders
 from reelrank.plans.full_run import FullRun
 from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies
 from reelrank.sources.storage import materialize, shared_root
-from tests.helpers import assert_same_rows, ratings_table, session_setting
+from tests.helpers import assert_same_rows, ratings_table, rows_of, session_setting
 from tests.made_up import clustered_ratings
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,3 +63,19 @@ def test_a_full_run_keeps_only_its_artifacts(spark, odd_dir, tmp_path):
     run.run()
     assert shared_folders(spark) == before
     assert dict(run.sizes().collect())["comparison"] == 3
+
+
+def test_variants_share_one_copy_of_the_ratings(spark, monkeypatch):
+    ratings = ratings_table(spark, clustered_ratings(users=30))
+    variants = [QUICK, replace(QUICK, rank=2, epochs=5)]
+    alone = [rows_of(mf.fit_mf(ratings, settings).parameters) for settings in variants]
+    deal, dealt = RDD.repartitionAndSortWithinPartitions, []
+
+    def counting(*arguments):
+        dealt.append(arguments)
+        return deal(*arguments)
+
+    monkeypatch.setattr(RDD, "repartitionAndSortWithinPartitions", counting)
+    assert [rows_of(model.parameters) for model in mf.fit_mf_variants(ratings, variants)] == alone
+    assert len(dealt) == QUICK.min_blocks
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
