@@ -11,6 +11,7 @@ from reelrank.models import mf, sgd
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
 from reelrank.plans.full_run import FullRun
+from reelrank.queries import training
 from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies
 from reelrank.sources.storage import materialize, shared_root
 from tests.helpers import assert_same_rows, ratings_table, rows_of, session_setting
@@ -79,3 +80,10 @@ def test_variants_share_one_copy_of_the_ratings(spark, monkeypatch):
     assert [rows_of(model.parameters) for model in mf.fit_mf_variants(ratings, variants)] == alone
     assert len(dealt) == QUICK.min_blocks
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_training_and_answering_keeps_only_models_and_answers(spark, odd_dir):
+    before = shared_folders(spark)
+    answers = training.rank_requests_with_trained_models(spark, odd_dir)
+    assert [name.split("-")[0] for name in shared_folders(spark) - before] == ["serving"] * 2
+    assert answers.select("model").distinct().count() == 2
