@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
 from pyspark import RDD
 
 from reelrank.execution import run_together
@@ -87,3 +88,27 @@ def test_training_and_answering_keeps_only_models_and_answers(spark, odd_dir):
     answers = training.rank_requests_with_trained_models(spark, odd_dir)
     assert [name.split("-")[0] for name in shared_folders(spark) - before] == ["serving"] * 2
     assert answers.select("model").distinct().count() == 2
+
+
+@pytest.mark.parametrize("warm", [False, True])
+def test_a_movie_travels_only_to_its_raters_and_learns_the_same(spark, monkeypatch, warm):
+    # Made up: 300 movies with two ratings each.
+    ratings = ratings_table(spark, [(n % 97, n // 2, 1.0 + n % 5, 0) for n in range(600)])
+    settings, leaving, grid = replace(QUICK, epochs=2, min_blocks=5), sgd._leaving, mf.Grid
+    start = mf.fit_mf(ratings.where("item_id < 200"), QUICK) if warm else None
+
+    def fit():
+        sent = spark.sparkContext.accumulator(0)
+
+        def weighing(parcels):
+            for parcel in leaving(parcels):
+                sent.add(len(parcel[1][2]))
+                yield parcel
+
+        monkeypatch.setattr(sgd, "_leaving", weighing)
+        return rows_of(mf.fit_mf(ratings, settings, start_from=start).parameters), sent.value
+
+    routed, routed_bytes = fit()
+    monkeypatch.setattr(mf, "Grid", lambda *layout, routed: grid(*layout))
+    in_step, all_bytes = fit()
+    assert routed == in_step and 0 < routed_bytes < 0.6 * all_bytes
