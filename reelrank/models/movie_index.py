@@ -4,6 +4,9 @@ The catalog is cut into 2 √movies clusters, and a user is scored only against
 promise nearly as much as the user's best one. How near is enough is measured before the search,
 on the exact lists of a sample of users. A user with a clear taste thus probes few clusters, and the
 search widens only for users who fall between clusters or have rated most of theirs.
+
+A task holds one column of the index, and users stream past it a block at a time, so more users need
+no more copies of the index. Similar clusters share a column, so a user is sent to few of them.
 """
 
 from __future__ import annotations
@@ -11,34 +14,40 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, SEED
-from reelrank.execution import run_together, task_count
+from reelrank.execution import MAX_TASKS, run_together
 from reelrank.functions.arrays import list_starts, place_in_run, places_by_value, to_matrix
+from reelrank.functions.batches import Batches, by_value
 from reelrank.functions.randomness import hashed_uniform
 from reelrank.models.factor_model import FactorModel
 from reelrank.models.recommend import RECOMMENDATION_COLUMNS, recommend_from_catalog
 from reelrank.operators import nearest
 from reelrank.operators.joins import salted_join
-from reelrank.operators.nearest import Places, Vectors, match_within_cells
+from reelrank.operators.nearest import MATCH_SCHEMA, Places, Vectors, best_of_cells, match_cell
 from reelrank.sources.storage import materialize, materialize_counted
 
 logger = logging.getLogger(__name__)
 
 SAMPLED_PER_CLUSTER = 30
 PROBED_USERS = 500
+BLOCKS_PER_COLUMN = 5
+USERS_PER_BLOCK = 50_000
 _CLUSTERING_PASSES = 8
 # A cluster's promise is the score of a movie this many standard deviations in the user's favour.
 _OPTIMISM = 2.0
 _SCORES_PER_CHUNK = 2_000_000
 # A cell computes the promises again, and must not miss a cluster that lies right on the floor.
 _ROUNDING = 1e-9
+_MOVIE_COLUMNS = ["id", "bias", "factors", "cluster"]
 
 
 def _chunks(rows: np.ndarray | pa.RecordBatch, width: int) -> Iterator[np.ndarray | pa.RecordBatch]:
@@ -60,6 +69,15 @@ def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _chained(centres: np.ndarray) -> list[int]:
+    """An order in which each centre is followed by the nearest of those that are left."""
+    order, halves = [0], np.sum(centres**2, axis=1) / 2
+    for _ in centres[1:]:
+        halves[order[-1]] = np.inf
+        order.append(int(np.argmax(centres @ centres[order[-1]] - halves)))
+    return order
+
+
 class Clusters(NamedTuple):
     """Per cluster, the centre of its movies' factors and bias, and their deviation from it."""
 
@@ -68,13 +86,15 @@ class Clusters(NamedTuple):
 
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> Clusters:
-        """K-means on points in random order."""
+        """K-means on points in random order; similar clusters get neighbouring numbers."""
         centres = points[:count]
         for _ in range(_CLUSTERING_PASSES):
             labels = _nearest_centre(points, centres)
             members = [points[at] for at in places_by_value(labels).values()]
             centres = np.array([own.mean(axis=0) for own in members])
-        return cls(centres, np.array([np.sqrt(own.var(axis=0).mean()) for own in members]))
+        deviations = np.array([np.sqrt(own.var(axis=0).mean()) for own in members])
+        order = _chained(centres)
+        return cls(centres[order], deviations[order])
 
     def promises(self, users: np.ndarray, which: list[int] | slice = slice(None)) -> np.ndarray:
         """What each user may hope to score in each cluster, per unit of their vector's length."""
@@ -114,9 +134,9 @@ class Clusters(NamedTuple):
 
 
 class MovieIndex(NamedTuple):
-    """Stored `movies` with their `cluster` and `column`, and the clusters' `sizes`.
+    """Stored `movies` with their `cluster`, `block` and `column`, and the clusters' `sizes`.
 
-    The clusters are laid end to end and cut into columns of bounded size.
+    The clusters are laid end to end and cut into blocks of bounded size, a few to a column.
     """
 
     clusters: Clusters
@@ -142,8 +162,9 @@ class MovieIndex(NamedTuple):
         start, size = (
             f"array({', '.join(map(str, row))})[cluster]" for row in (list_starts(sizes), sizes)
         )
-        column = f"int(({start} + pmod(xxhash64(id), {size})) div {nearest.VECTORS_PER_BLOCK})"
-        return cls(clusters, sizes, movies.withColumn("column", F.expr(column)))
+        block = f"({start} + pmod(xxhash64(id), {size})) div {nearest.VECTORS_PER_BLOCK} AS block"
+        column = f"int(block div {BLOCKS_PER_COLUMN}) AS column"
+        return cls(clusters, sizes, movies.selectExpr("*", block).selectExpr("*", column))
 
     def margin(self, probed_lists: DataFrame, recall: float) -> float:
         """How far below a user's best promise to search, to find `recall` of some exact lists."""
@@ -163,9 +184,9 @@ class MovieIndex(NamedTuple):
         The floor is lowered until its clusters hold the user's `wanted` number of movies.
         `num_probed` counts those movies.
         """
-        clusters, sizes, block = self.clusters, self.sizes, nearest.VECTORS_PER_BLOCK
-        columns, starts = np.arange(-(-sizes.sum() // block)), list_starts(sizes)[:, None]
-        lies_in = (starts // block <= columns) & (columns <= (starts + sizes[:, None] - 1) // block)
+        clusters, sizes, span = self.clusters, self.sizes, _movies_per_column()
+        columns, starts = np.arange(-(-sizes.sum() // span)), list_starts(sizes)[:, None]
+        lies_in = (starts // span <= columns) & (columns <= (starts + sizes[:, None] - 1) // span)
 
         def find_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in (some for batch in batches for some in _chunks(batch, len(sizes))):
@@ -187,6 +208,54 @@ class MovieIndex(NamedTuple):
         added = "0 AS column", "0D AS floor", "0L AS num_probed"
         return users.mapInArrow(find_columns, users.selectExpr("id", "factors", *added).schema)
 
+    def search(self, users: Vectors, excluded: DataFrame, k: int) -> DataFrame:
+        """The `k` best movies of routed users, without those `excluded` per `id` and `column`."""
+        width = math.ceil(self.sizes.sum() / _movies_per_column())
+        height = math.ceil(excluded.sparkSession.sparkContext.defaultParallelism / width)
+        depth = math.ceil(users.count / height / USERS_PER_BLOCK)
+        # A cell's steps are its blocks of movies and then its blocks of users.
+        steps = BLOCKS_PER_COLUMN + depth
+        movies = self.movies.selectExpr(
+            "*",
+            f"explode(sequence(column, {height * width - 1}, {width})) AS cell",
+            f"block % {BLOCKS_PER_COLUMN} AS step",
+        )
+        visitors = users.rows.unionByName(excluded, allowMissingColumns=True).selectExpr(
+            "*",
+            f"pmod(hash(bigint(id)), {height}) * {width} + column AS cell",
+            f"{BLOCKS_PER_COLUMN} + pmod(xxhash64(bigint(id)), {depth}) AS step",
+        )
+        rows = movies.unionByName(visitors, allowMissingColumns=True).selectExpr(
+            f"cell * {steps}L + step AS step", *_MOVIE_COLUMNS, "floor", "excluded"
+        )
+        cell = F.expr(f"int(step div {steps})")
+        cells = rows.repartitionById(min(height * width, MAX_TASKS), cell)
+        match = partial(_search_cells, self.clusters, steps, k)
+        return best_of_cells(cells.sortWithinPartitions("step").mapInArrow(match, MATCH_SCHEMA), k)
+
+
+def _movies_per_column() -> int:
+    return BLOCKS_PER_COLUMN * nearest.VECTORS_PER_BLOCK
+
+
+def _search_cells(clusters: Clusters, steps: int, k: int, batches: Batches) -> Batches:
+    cell, column = None, []
+    for step, own in by_value(batches, "step"):
+        if step // steps != cell:
+            cell, column = step // steps, []
+        rows = pa.Table.from_batches(list(own))
+        if step % steps < BLOCKS_PER_COLUMN:
+            movies = rows.select(_MOVIE_COLUMNS)
+            column.append(movies.rename_columns({"id": "target_id", "factors": "vector"}))
+            continue
+        is_user = rows["floor"].is_valid()
+        rated = rows.select(["id", "excluded"]).filter(pc.invert(is_user))
+        rows = rows.select(["id", "factors", "floor"]).filter(is_user)
+        excluded = rated["excluded"].take(pc.index_in(rows["id"], rated["id"]))
+        users = rows.append_column("excluded", excluded)
+        for movies in column:
+            yield from match_cell(users, movies, k, narrow=clusters.shortlist).to_batches()
+
 
 def recommend_from_index(
     model: FactorModel,
@@ -216,15 +285,8 @@ def recommend_from_index(
     num_rated = rated.groupBy(F.expr("user_id AS id")).agg(F.expr("count(*) AS num_rated"))
     users = model.side("user").join(num_rated, "id", "left")
     users = users.withColumn("wanted", F.expr(f"{k} + coalesce(num_rated, 0)"))
-    queries = index.route(users, margin).join(excluded.hint("merge"), ["id", "column"], "left")
-
-    width = math.ceil(model.num_movies / nearest.VECTORS_PER_BLOCK)
-    height = task_count(spark, model.num_users, nearest.VECTORS_PER_BLOCK)
-    queries = queries.withColumn("cell", F.expr(f"pmod(hash(id), {height}) * {width} + column"))
-    every_row = F.expr(f"explode(sequence(column, {height * width - 1}, {width}))")
-    targets = index.movies.withColumn("cell", every_row)
-    best = match_within_cells(queries, targets, height * width, k, narrow=index.clusters.shortlist)
-    return best.toDF(*RECOMMENDATION_COLUMNS)
+    routed = Vectors(index.route(users, margin), model.num_users)
+    return index.search(routed, excluded, k).toDF(*RECOMMENDATION_COLUMNS)
 
 
 def probe_users(model: FactorModel, rated: DataFrame, k: int, seed: int = SEED) -> DataFrame:

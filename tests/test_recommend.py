@@ -9,7 +9,7 @@ import pytest
 
 from reelrank.execution import local_table
 from reelrank.functions.arrays import from_matrix
-from reelrank.models import ranking_accuracy
+from reelrank.models import movie_index, ranking_accuracy
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
 from reelrank.models.ranking_accuracy import pairwise_accuracy
@@ -207,3 +207,27 @@ def test_scoring_for_the_best_returns_few_rows_and_the_same_lists(spark, kind):
         scored = model.score(pairs, keep_best=3)
         assert scored.count() < 2000
         assert_same_rows(best_scored(scored, 3).collect(), expected)
+
+
+def test_more_blocks_of_users_need_no_more_copies_of_the_index(spark, monkeypatch):
+    model, rated, _, _ = random_case(spark, 600, 1500)
+    expected, search = recommend_from_index(model, rated).collect(), movie_index._search_cells
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting(clusters, steps, k, batches):
+        batches = list(batches)
+        sent.add(sum(len(batch["cluster"].drop_null()) for batch in batches))
+        return search(clusters, steps, k, batches)
+
+    monkeypatch.setattr(movie_index, "_search_cells", counting)
+    monkeypatch.setattr(movie_index, "USERS_PER_BLOCK", 30)
+    monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", 100)
+    assert_same_rows(recommend_from_index(model, rated).collect(), expected)
+    assert sent.value == 1500 * -(-spark.sparkContext.defaultParallelism // 3)
+
+
+def test_similar_clusters_lie_side_by_side():
+    random = np.random.default_rng(4)
+    points = 20 * np.eye(6)[random.integers(6, size=1200)] + random.normal(size=(1200, 6))
+    tastes = movie_index.Clusters.fit(points, 40).centres.argmax(axis=1)
+    assert np.count_nonzero(np.diff(tastes)) == 5
