@@ -112,3 +112,17 @@ def test_a_movie_travels_only_to_its_raters_and_learns_the_same(spark, monkeypat
     monkeypatch.setattr(mf, "Grid", lambda *layout, routed: grid(*layout))
     in_step, all_bytes = fit()
     assert routed == in_step and 0 < routed_bytes < 0.6 * all_bytes
+
+
+def test_freeing_shuffles_does_not_take_twice_as_long_with_every_turn(spark, monkeypatch):
+    clean, seconds = RDD.cleanShuffleDependencies, []
+
+    def timed(shuffled, blocking):
+        began = time.monotonic()
+        clean(shuffled, blocking)
+        seconds.append(time.monotonic() - began)
+
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", timed)
+    monkeypatch.setattr(sgd, "TURNS_PER_CUT", 100)
+    mf.fit_mf(ratings_table(spark, clustered_ratings(users=30)), replace(QUICK, epochs=14))
+    assert max(seconds) < 10
