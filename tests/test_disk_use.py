@@ -126,3 +126,16 @@ def test_freeing_shuffles_does_not_take_twice_as_long_with_every_turn(spark, mon
     monkeypatch.setattr(sgd, "TURNS_PER_CUT", 100)
     mf.fit_mf(ratings_table(spark, clustered_ratings(users=30)), replace(QUICK, epochs=14))
     assert max(seconds) < 10
+
+
+def test_training_holds_the_ratings_only_as_examples(spark, monkeypatch):
+    root, before, held = Path(shared_root(spark)), shared_folders(spark), []
+
+    def looking(*arguments):
+        folders = shared_folders(spark) - before
+        held.extend(path.name for name in folders for path in (root / name).iterdir())
+        return sgd.descend(*arguments)
+
+    monkeypatch.setattr(mf, "descend", looking)
+    mf.fit_mf(ratings_table(spark, clustered_ratings(users=30)), QUICK)
+    assert sorted(held) == ["examples", "ids"]
