@@ -1,14 +1,17 @@
 """What jobs keep on disk and send through shuffles."""
 
+import re
 import time
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark import RDD
 
-from reelrank.execution import run_together
+from reelrank.execution import local_table, run_together
 from reelrank.models import mf, sgd
+from reelrank.operators.co_likes import recommend_from_neighbours
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
 from reelrank.plans.full_run import FullRun
@@ -139,3 +142,24 @@ def test_training_holds_the_ratings_only_as_examples(spark, monkeypatch):
     monkeypatch.setattr(mf, "descend", looking)
     mf.fit_mf(ratings_table(spark, clustered_ratings(users=30)), QUICK)
     assert sorted(held) == ["examples", "ids"]
+
+
+@pytest.mark.parametrize("with_hot_user", [False, True])
+def test_votes_are_spread_by_movie_only_for_a_hot_user(spark, capsys, with_hot_user):
+    likes = [(n // 3, n % 50) for n in range(300)] + [(-1, n) for n in range(45) if with_hot_user]
+    links = [(n, (n + step) % 50, 1 + n * step % 7) for n in range(50) for step in (1, 2, 9)]
+    fans = local_table(spark, likes, "user_id bigint, item_id bigint")
+    excluded = local_table(spark, [*likes, *likes, (0, None)], "user_id bigint, item_id bigint")
+    neighbours = local_table(spark, links, "item_id long, neighbour_id long, common_users long")
+    found, expected = recommend_from_neighbours(fans, neighbours, excluded, 3), []
+    found.explain()
+    by_pair = re.findall(r"hashpartitioning\(user_id#\w+, item_id", capsys.readouterr().out)
+    assert len(by_pair) == with_hot_user
+    for user in dict(likes):
+        liked, scores = {movie for fan, movie in likes if fan == user}, Counter()
+        for movie, other, votes in links:
+            if movie in liked and other not in liked:
+                scores[other] += votes
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
+        expected += [(user, rank, *entry) for rank, entry in enumerate(best, 1)]
+    assert_same_rows(found.collect(), expected)
