@@ -11,6 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,12 @@ def group_by_block(table: DataFrame, block: str, num_tasks: int) -> GroupedData:
     return table.repartitionById(min(num_tasks, MAX_TASKS), block).groupBy(block)
 
 
+def without_null_lists(table: DataFrame) -> DataFrame:
+    """Make null lists empty. Spark hands a run of null ones to Arrow in quadratic time."""
+    lists = (name for name, kind in table.dtypes if kind.startswith("array"))
+    return table.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order."""
     inheriting = inheritable_thread_target(spark)

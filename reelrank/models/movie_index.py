@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, SEED
-from reelrank.execution import MAX_TASKS, run_together
+from reelrank.execution import MAX_TASKS, run_together, without_null_lists
 from reelrank.functions.arrays import list_starts, place_in_run, places_by_value, to_matrix
 from reelrank.functions.batches import Batches, by_value
 from reelrank.functions.randomness import hashed_uniform
@@ -230,8 +230,9 @@ class MovieIndex(NamedTuple):
         )
         cell = F.expr(f"int(step div {steps})")
         cells = rows.repartitionById(min(height * width, MAX_TASKS), cell)
+        ordered = without_null_lists(cells.sortWithinPartitions("step"))
         match = partial(_search_cells, self.clusters, steps, k)
-        return best_of_cells(cells.sortWithinPartitions("step").mapInArrow(match, MATCH_SCHEMA), k)
+        return best_of_cells(ordered.mapInArrow(match, MATCH_SCHEMA), k)
 
 
 def _movies_per_column() -> int:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import MAX_TASKS, run_together
+from reelrank.execution import MAX_TASKS, run_together, without_null_lists
 from reelrank.functions.arrays import flat_values, place_in_run, to_lists
 from reelrank.functions.batches import Batches, by_value, gathered
 from reelrank.operators.joins import hot_keys
@@ -97,7 +97,7 @@ def attach_products(
     cells = rows.repartitionById(min(grid.height * grid.width, MAX_TASKS), cell)
     returns = stored.selectExpr("*", *(f"double(NULL) AS {name}" for name in _ADDED)).schema
     multiply = partial(_multiply, pairs.columns, depth, thin_out)
-    return cells.sortWithinPartitions("_step").mapInArrow(multiply, returns)
+    return without_null_lists(cells.sortWithinPartitions("_step")).mapInArrow(multiply, returns)
 
 
 class _Grid(NamedTuple):

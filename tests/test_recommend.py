@@ -231,3 +231,19 @@ def test_similar_clusters_lie_side_by_side():
     points = 20 * np.eye(6)[random.integers(6, size=1200)] + random.normal(size=(1200, 6))
     tastes = movie_index.Clusters.fit(points, 40).centres.argmax(axis=1)
     assert np.count_nonzero(np.diff(tastes)) == 5
+
+
+def test_vectors_reach_the_scoring_tasks_without_null_lists_beside_them(spark, monkeypatch):
+    model, multiply = random_case(spark, 20, 30)[0], pair_products._multiply
+    pairs = spark.range(200).selectExpr("id % 23 AS user_id", "nullif(id % 31, 5) AS item_id")
+    pairs = pairs.selectExpr("*", "if(item_id % 2 = 0, array(item_id), NULL) AS notes")
+    expected = model.score(pairs).collect()
+
+    def checked(columns, depth, thin_out, batches):
+        batches = list(batches)
+        assert not any(some[name].null_count for some in batches for name in (*columns, "_vector"))
+        return multiply(columns, depth, thin_out, batches)
+
+    monkeypatch.setattr(pair_products, "_multiply", checked)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(model.score(pairs).collect(), expected)
