@@ -163,3 +163,34 @@ def test_votes_are_spread_by_movie_only_for_a_hot_user(spark, capsys, with_hot_u
         best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         expected += [(user, rank, *entry) for rank, entry in enumerate(best, 1)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_a_fit_holds_the_shuffles_of_one_job_and_can_make_them_again(spark, monkeypatch):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders = [Path(folder.getPath()) for folder in manager.diskBlockManager().localDirs()]
+    ratings = ratings_table(spark, clustered_ratings(users=30))
+    settings, history = replace(QUICK, epochs=2, min_blocks=4), sgd._Tasks.history
+    first, held = [], []
+
+    def noting_the_start(*arguments):
+        first.append(spark._jsc.sc().newShuffleId())
+        return sgd.descend(*arguments)
+
+    def watched(tasks, epochs):
+        finished = history(tasks, epochs)
+        files = (path for folder in folders for path in folder.glob("*/shuffle_*.data"))
+        held.append(sum(n > first[0] for n in {int(path.name.split("_")[1]) for path in files}))
+        return finished
+
+    def forgetful(tasks, epochs):
+        for number in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            manager.master().removeRdd(number, True)
+        return history(tasks, epochs)
+
+    monkeypatch.setattr(mf, "descend", noting_the_start)
+    monkeypatch.setattr(sgd._Tasks, "history", watched)
+    unbroken = rows_of(mf.fit_mf(ratings, settings).parameters)
+    # The job before the last writes the checkpoint.
+    assert held[-2] == 1
+    monkeypatch.setattr(sgd._Tasks, "history", forgetful)
+    assert rows_of(mf.fit_mf(ratings, settings).parameters) == unbroken
