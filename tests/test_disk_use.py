@@ -11,6 +11,8 @@ from pyspark import RDD
 
 from reelrank.execution import local_table, run_together
 from reelrank.models import mf, sgd
+from reelrank.models.factor_model import PARAMETERS_SCHEMA, RATING_MODEL, FactorModel
+from reelrank.models.maintenance import refresh_model
 from reelrank.operators.co_likes import recommend_from_neighbours
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
@@ -194,3 +196,21 @@ def test_a_fit_holds_the_shuffles_of_one_job_and_can_make_them_again(spark, monk
     assert held[-2] == 1
     monkeypatch.setattr(sgd._Tasks, "history", forgetful)
     assert rows_of(mf.fit_mf(ratings, settings).parameters) == unbroken
+
+
+def model_of_users(spark, ids):
+    rows = [("user", id_, 0.5, [0.25] * QUICK.rank) for id_ in ids]
+    parameters = local_table(spark, rows, PARAMETERS_SCHEMA)
+    return FactorModel.from_parameters(parameters, RATING_MODEL, 3.0)
+
+
+def test_a_refreshed_model_is_put_together_without_shuffling_its_vectors(spark, capsys):
+    stored = model_of_users(spark, [1, 2, 2, 8, 9, 9, None])
+    train = ratings_table(spark, [(user, 7, 4.0, 0) for user in (1, 2, 3)])
+    model = refresh_model(stored, train, QUICK)
+    model.parameters.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    origins = {"continued": [1, 2, 2], "new": [3, 7], "untouched": [8, 9, 9, None]}
+    expected = [(origin, id_) for origin, ids in origins.items() for id_ in ids]
+    assert rows_of(model.parameters, "origin", "id") == expected
+    assert (model.num_users, model.num_movies) == (8, 1)
