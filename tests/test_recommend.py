@@ -247,3 +247,37 @@ def test_vectors_reach_the_scoring_tasks_without_null_lists_beside_them(spark, m
     monkeypatch.setattr(pair_products, "_multiply", checked)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_same_rows(model.score(pairs).collect(), expected)
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+@pytest.mark.parametrize("noise, most_scored", [(0.3, 0.25), (30, 1.25)])
+def test_a_large_cell_skips_only_scores_that_cannot_win(monkeypatch, cosine, noise, most_scored):
+    random = np.random.default_rng(7)
+    tastes = random.normal(size=(12, 24))
+    users, movies = (
+        np.round(8 * (tastes[np.arange(n) % 12] + noise * random.normal(size=(n, 24)))) / 8
+        for n in (2_000, 18_000)
+    )
+    biases = np.zeros(18_000) if cosine else random.integers(-8, 8, 18_000) / 8
+    movies[:300], biases[:300] = movies[0], biases[0]
+    if not cosine:
+        users[3], movies[500], biases[500] = 0, 0, 40
+    scores = users @ movies.T + biases
+    if cosine:
+        scores /= np.outer(*(np.linalg.norm(side, axis=1) for side in (users, movies)))
+    excluded = np.c_[scores.argmax(axis=1), random.integers(18_000, size=2_000)]
+    np.put_along_axis(scores, excluded, -np.inf, axis=1)
+    matmul, scored = np.matmul, []
+
+    def counting(left, right, out=None):
+        scored.append(len(left) * right.shape[1])
+        return matmul(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", counting)
+    queries = {"id": range(2_000), "factors": from_matrix(users), "excluded": from_matrix(excluded)}
+    targets = {"target_id": range(18_000), "vector": from_matrix(movies), "bias": biases}
+    found = nearest.match_cell(pa.table(queries), pa.table(targets), 3, cosine).sort_by("query_id")
+    for column in found["target_id"].to_numpy().reshape(-1, 3).T:
+        assert column.tolist() == scores.argmax(axis=1).tolist()
+        scores[np.arange(2_000), column] = -np.inf
+    assert sum(scored) < most_scored * scores.size
