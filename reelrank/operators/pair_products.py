@@ -3,7 +3,8 @@
 Two joins would carry one side's vector through a shuffle with every pair. Instead, pairs are dealt
 to the cells of a grid. A cell's task holds one column of movies, and its users stream past that in
 small blocks, each followed by its pairs. Neither a task's memory nor the number of copies of a
-vector therefore grows with the number of pairs.
+vector therefore grows with the number of pairs. If many users have no pair they are left out, and
+the cheapest grid for the others has more and smaller columns.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 from reelrank.execution import MAX_TASKS, run_together, without_null_lists
 from reelrank.functions.arrays import flat_values, place_in_run, to_lists
 from reelrank.functions.batches import Batches, by_value, gathered
-from reelrank.operators.joins import hot_keys
+from reelrank.operators.joins import broadcast_if_small, hot_keys
 from reelrank.operators.nearest import Vectors, paired_dots
-from reelrank.sources.storage import is_stored, materialize_counted
+from reelrank.sources.storage import is_stored, materialize
 
 # The factor values that a task holds of the movies, and of the users.
 VALUES_PER_COLUMN, VALUES_PER_BLOCK = 64 << 20, 2 << 20
 PAIRS_AT_ONCE = 1 << 16
 # Pairs travel as short lists, which are far smaller and cheaper to sort than a row for each.
 _PAIRS_PER_LIST = 128
+# Picking out the users who have pairs shuffles all users once, which pays up to this share of them.
+_MOST_USERS_PICKED = 0.6
 # A column of movies and a block of users make a *part*. Its rows arrive in this order.
 _KINDS = _MOVIES, _USERS, _PAIRS = range(3)
 _ADDED = ("_user_bias", "_movie_bias", "_product")
@@ -45,10 +48,12 @@ def attach_products(
     With `thin_out`, a task returns only what that function keeps of each batch of results.
     """
     spark = pairs.sparkSession
-    if is_stored(pairs):
-        stored, count = pairs, pairs.count()
-    else:
-        stored, count = materialize_counted(pairs, "pairs-to-score")
+    stored = pairs if is_stored(pairs) else materialize(pairs, "pairs-to-score")
+    count, num_asking = stored.selectExpr("count(*)", "approx_count_distinct(user_id)").first()
+    everybody = users
+    if num_asking < _MOST_USERS_PICKED * users.count:
+        asking = broadcast_if_small(stored.selectExpr("user_id AS id").distinct(), num_asking)
+        users = Vectors(users.rows.join(asking, "id", "left_semi"), num_asking)
     grid = _Grid.of(users.count * rank, movies.count * rank, spark.sparkContext.defaultParallelism)
     blocks, depth = grid.height * grid.depth, grid.depth
     hot_users, hot_movies = run_together(
@@ -77,7 +82,7 @@ def attach_products(
 
     # Finding out which cells need a vector pays only if there are few pairs.
     if count < users.count * (grid.width - 1):
-        user_rows = where_needed(users, "user_id", "_part")
+        user_rows = where_needed(everybody, "user_id", "_part")
     else:
         parts = f"sequence({block}, {grid.width * blocks - 1}, {blocks})"
         user_rows = _copied(users, "user_id", "_user_lane", user_lanes, parts)

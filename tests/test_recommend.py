@@ -17,6 +17,7 @@ from reelrank.models.recommend import recommend_among, recommend_from_catalog
 from reelrank.operators import nearest, pair_products
 from reelrank.operators.feedback import Feedback
 from reelrank.operators.metrics import best_scored
+from reelrank.operators.requests import answer_requests, request_entries
 from reelrank.operators.split import Split
 from reelrank.queries import scoring
 from reelrank.queries.inputs import stored_ranking_model
@@ -281,3 +282,36 @@ def test_a_large_cell_skips_only_scores_that_cannot_win(monkeypatch, cosine, noi
         assert column.tolist() == scores.argmax(axis=1).tolist()
         scores[np.arange(2_000), column] = -np.inf
     assert sum(scored) < most_scored * scores.size
+
+
+def requests_of_few_users(spark):
+    return spark.range(12).selectExpr(
+        "id AS request_id",
+        "if(id = 0, -1, 30 * id) AS user_id",
+        "sequence(0L, 310L) AS candidate_ids",
+        "array(id) AS already_rated_ids",
+        "3 AS top_k",
+    )
+
+
+def assert_tasks_hold_little(spark, monkeypatch, job):
+    """Without broadcasts, `job` gives the same rows from few users and narrow columns."""
+    model, with_products = random_case(spark, 400, 300)[0], pair_products._with_products
+    expected, grid_of = job(model).collect(), pair_products._Grid.of
+
+    def bounded(some, users, movies):
+        assert len(users.factors) <= 11 and len(movies.factors) < 60
+        return with_products(some, users, movies)
+
+    monkeypatch.setattr(pair_products, "_with_products", bounded)
+    monkeypatch.setattr(pair_products._Grid, "of", lambda *sizes: grid_of(*sizes[:2], cores=8))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(job(model).collect(), expected)
+
+
+def test_answering_requests_holds_only_the_users_who_ask(spark, monkeypatch):
+    def answers(model):
+        model = replace(model, kind=RATING_MODEL, global_mean=3.5)
+        return answer_requests(model.score(request_entries(requests_of_few_users(spark))))
+
+    assert_tasks_hold_little(spark, monkeypatch, answers)
