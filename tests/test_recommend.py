@@ -13,7 +13,7 @@ from reelrank.models import movie_index, ranking_accuracy
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
 from reelrank.models.ranking_accuracy import pairwise_accuracy
-from reelrank.models.recommend import recommend_among, recommend_from_catalog
+from reelrank.models.recommend import nearest_movies, recommend_among, recommend_from_catalog
 from reelrank.operators import nearest, pair_products
 from reelrank.operators.feedback import Feedback
 from reelrank.operators.metrics import best_scored
@@ -315,3 +315,11 @@ def test_answering_requests_holds_only_the_users_who_ask(spark, monkeypatch):
         return answer_requests(model.score(request_entries(requests_of_few_users(spark))))
 
     assert_tasks_hold_little(spark, monkeypatch, answers)
+
+
+def test_a_movie_is_kept_from_its_own_list_without_a_join(spark, capsys):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [3.0, 4.0]), (4, [0.0, 0.0])]
+    found = nearest_movies(local_table(spark, rows, "item_id bigint, factors array<float>"), 1)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows_of(found) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 1, 0.6)]
