@@ -17,7 +17,7 @@ from reelrank.models.recommend import nearest_movies, recommend_among, recommend
 from reelrank.operators import nearest, pair_products
 from reelrank.operators.feedback import Feedback
 from reelrank.operators.metrics import best_scored
-from reelrank.operators.requests import answer_requests, request_entries
+from reelrank.operators.requests import answer_requests, request_entries, requested_pairs
 from reelrank.operators.split import Split
 from reelrank.queries import scoring
 from reelrank.queries.inputs import stored_ranking_model
@@ -323,3 +323,15 @@ def test_a_movie_is_kept_from_its_own_list_without_a_join(spark, capsys):
     found.explain()
     assert "Join" not in capsys.readouterr().out
     assert rows_of(found) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 1, 0.6)]
+
+
+def test_recommending_among_candidates_holds_and_returns_few_rows(spark, monkeypatch):
+    pairs, returned = requested_pairs(requests_of_few_users(spark)), []
+
+    def counting(scored, k):
+        returned.append(scored.count())
+        return best_scored(scored, k)
+
+    monkeypatch.setattr("reelrank.models.recommend.best_scored", counting)
+    assert_tasks_hold_little(spark, monkeypatch, lambda model: recommend_among(model, pairs, k=3))
+    assert returned[-1] < pairs.count() / 4
