@@ -20,6 +20,7 @@ from reelrank.plans.full_run import FullRun
 from reelrank.queries import training
 from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies
 from reelrank.sources.storage import materialize, shared_root
+from reelrank.streaming.recommending import OnlineFactorUpdates
 from tests.helpers import assert_same_rows, ratings_table, rows_of, session_setting
 from tests.made_up import clustered_ratings
 
@@ -214,3 +215,22 @@ def test_a_refreshed_model_is_put_together_without_shuffling_its_vectors(spark,
     expected = [(origin, id_) for origin, ids in origins.items() for id_ in ids]
     assert rows_of(model.parameters, "origin", "id") == expected
     assert (model.num_users, model.num_movies) == (8, 1)
+
+
+def test_online_updates_write_vectors_once_and_read_them_unshuffled(
+    spark, monkeypatch, tmp_path, capsys
+):
+    model = model_of_users(spark, [1, 2, 9, 9, None])
+    ratings = ratings_table(spark, [(user, 7, 4.0, 0) for user in (1, 2, 3)])
+    expected = mf.fit_mf(ratings, QUICK, start_from=model, global_mean=3.0).parameters
+    job = OnlineFactorUpdates(ratings, model, str(tmp_path), QUICK)
+    job.output.commit(model.parameters.selectExpr("*", "0 AS version"), 0, mean=3.0)
+    monkeypatch.setattr(sgd._Tasks, "write_model", lambda *_: pytest.fail("written twice"))
+    job._store(ratings, 1)
+    assert rows_of(job.result().where("version = 1").drop("version")) == rows_of(expected)
+    for version, user in (2, 2), (job.output.FULL_COPY_EVERY, 3):
+        job._store(ratings.where(f"user_id = {user}"), version)
+        current = job.result()
+        current.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert rows_of(current) == rows_of(job.output.read()) and current.count() == 7
