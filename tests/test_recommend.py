@@ -335,3 +335,9 @@ def test_recommending_among_candidates_holds_and_returns_few_rows(spark, monkeyp
     monkeypatch.setattr("reelrank.models.recommend.best_scored", counting)
     assert_tasks_hold_little(spark, monkeypatch, lambda model: recommend_among(model, pairs, k=3))
     assert returned[-1] < pairs.count() / 4
+
+
+def test_scoring_requested_pairs_holds_only_the_users_who_ask(spark, monkeypatch):
+    pairs = requested_pairs(requests_of_few_users(spark))
+    pairs = pairs.union(local_table(spark, [(None, 1), (30, None), (30, 1)], PAIR_SCHEMA))
+    assert_tasks_hold_little(spark, monkeypatch, lambda model: model.score(pairs))
