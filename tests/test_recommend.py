@@ -21,7 +21,9 @@ from reelrank.operators.requests import answer_requests, request_entries, reques
 from reelrank.operators.split import Split
 from reelrank.queries import scoring
 from reelrank.queries.inputs import stored_ranking_model
+from reelrank.sources.storage import new_folder
 from reelrank.sources.tables import read_table
+from reelrank.streaming.recommending import AnswerRequests
 from tests.helpers import assert_same_rows, ratings_table, rows_of, run_sql, session_setting
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
@@ -341,3 +343,17 @@ def test_scoring_requested_pairs_holds_only_the_users_who_ask(spark, monkeypatch
     pairs = requested_pairs(requests_of_few_users(spark))
     pairs = pairs.union(local_table(spark, [(None, 1), (30, None), (30, 1)], PAIR_SCHEMA))
     assert_tasks_hold_little(spark, monkeypatch, lambda model: model.score(pairs))
+
+
+def test_a_batch_of_requests_holds_only_the_users_who_ask(spark, monkeypatch, tmp_path):
+    requests, inbox = requests_of_few_users(spark), str(tmp_path / "inbox")
+    requests.write.parquet(inbox)
+
+    def answers(model):
+        stream = spark.readStream.schema(requests.schema).parquet(inbox)
+        job = AnswerRequests(stream, model, new_folder(spark, "answers"))
+        job.catch_up()
+        assert job.result().count() == 36
+        return job.result()
+
+    assert_tasks_hold_little(spark, monkeypatch, answers)
