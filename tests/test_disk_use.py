@@ -12,13 +12,13 @@ from pyspark import RDD
 from reelrank.execution import local_table, run_together
 from reelrank.models import mf, sgd
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RATING_MODEL, FactorModel
-from reelrank.models.maintenance import refresh_model
+from reelrank.models.maintenance import rating_error, refresh_model
 from reelrank.operators.co_likes import recommend_from_neighbours
 from reelrank.operators.split import holdout_last_n
 from reelrank.plans.evaluation import Protocol, fit_contenders
 from reelrank.plans.full_run import FullRun
 from reelrank.queries import training
-from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies
+from reelrank.queries.inputs import FRONT_PAGE_TITLE, ratings_and_movies, stored_rating_model
 from reelrank.sources.storage import materialize, shared_root
 from reelrank.streaming.recommending import OnlineFactorUpdates
 from tests.helpers import assert_same_rows, ratings_table, rows_of, session_setting
@@ -234,3 +234,13 @@ def test_online_updates_write_vectors_once_and_read_them_unshuffled(
         current.explain()
         assert "Exchange hashpartitioning" not in capsys.readouterr().out
         assert rows_of(current) == rows_of(job.output.read()) and current.count() == 7
+
+
+def test_the_error_of_a_large_model_takes_no_copy_of_the_log(spark, odd_dir):
+    model, ratings = stored_rating_model(spark, odd_dir), ratings_and_movies(spark, odd_dir)[0]
+    expected, before = rating_error(model, ratings).collect(), shared_folders(spark)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(rating_error(model, ratings).collect(), expected)
+        assert shared_folders(spark) == before
+        rating_error(model, ratings.where("rand() < 0.5"))
+        assert shared_folders(spark) != before
