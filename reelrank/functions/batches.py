@@ -32,3 +32,8 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
             held, count = [], 0
     if count:
         yield pa.concat_batches(held)
+
+
+def rows_within(batch: pa.RecordBatch, num_bytes: int) -> int:
+    """How many of a batch's rows fit into so many bytes on average; at least one."""
+    return max(num_bytes * len(batch) // max(batch.nbytes, 1), 1)

@@ -1,16 +1,17 @@
 """Dot products of user-movie pairs when neither factor table is small enough to broadcast.
 
 Two joins would carry one side's vector through a shuffle with every pair. Instead, pairs are dealt
-to the cells of a grid. A cell's task holds one column of movies, and its users stream past that in
-small blocks, each followed by its pairs. Neither a task's memory nor the number of copies of a
-vector therefore grows with the number of pairs. If many users have no pair they are left out, and
-the cheapest grid for the others has more and smaller columns.
+to the cells of a grid. A cell's task spills one column of movies to its local disk, and its users
+stream past that in small blocks, each followed by its pairs. The only vectors in its memory are a
+block of users and a page of movies, however large the model, and the number of copies of a vector
+does not grow with the number of pairs. If many users have no pair they are left out, and the
+cheapest grid for the others has more and smaller columns.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,17 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.execution import MAX_TASKS, run_together, without_null_lists
-from reelrank.functions.arrays import flat_values, place_in_run, to_lists
-from reelrank.functions.batches import Batches, by_value, gathered
+from reelrank.functions.arrays import place_in_run, places_in, to_lists, to_matrix
+from reelrank.functions.batches import Batches, by_value, gathered, rows_within
+from reelrank.functions.spilling import SpilledMatrix, spill_file
 from reelrank.operators.joins import broadcast_if_small, hot_keys
 from reelrank.operators.nearest import Vectors, paired_dots
 from reelrank.sources.storage import is_stored, materialize
 
-# The factor values that a task holds of the movies, and of the users.
+# The factor values that a task has of the movies, on disk, and of the users, in memory.
 VALUES_PER_COLUMN, VALUES_PER_BLOCK = 64 << 20, 2 << 20
 PAIRS_AT_ONCE = 1 << 16
+# Enough pairs share a pass over a column that it reads at most so many movies for each.
+_MOVIES_READ_PER_PAIR = 8
 # Pairs travel as short lists, which are far smaller and cheaper to sort than a row for each.
-_PAIRS_PER_LIST = 128
+# Spark hands a task thousands of lists at once, so pairs with more columns get shorter lists.
+_PAIRS_PER_LIST, _BYTES_PER_LIST = 128, 768
 # Picking out the users who have pairs shuffles all users once, which pays up to this share of them.
 _MOST_USERS_PICKED = 0.6
 # A column of movies and a block of users make a *part*. Its rows arrive in this order.
@@ -38,6 +43,7 @@ _KINDS = _MOVIES, _USERS, _PAIRS = range(3)
 _ADDED = ("_user_bias", "_movie_bias", "_product")
 
 Thinning = Callable[[pa.RecordBatch], pa.RecordBatch]
+_Stacking = Callable[[Iterable[np.ndarray]], np.ndarray | SpilledMatrix]
 
 
 def attach_products(
@@ -136,7 +142,8 @@ def _pack(batches: Batches) -> Batches:
     for batch in gathered(batches, PAIRS_AT_ONCE):
         batch = batch.sort_by("_part")
         parts = batch["_part"].to_numpy()
-        starts = np.flatnonzero(place_in_run(parts) % _PAIRS_PER_LIST == 0)
+        longest = min(_PAIRS_PER_LIST, rows_within(batch, _BYTES_PER_LIST))
+        starts = np.flatnonzero(place_in_run(parts) % longest == 0)
         lengths = np.diff(starts, append=len(batch))
         lists = (to_lists(values, lengths) for values in batch.columns[:-1])
         yield pa.record_batch([*lists, parts[starts]], batch.column_names)
@@ -144,16 +151,19 @@ def _pack(batches: Batches) -> Batches:
 
 def _multiply(columns: list[str], depth: int, thin_out: Thinning | None, rows: Batches) -> Batches:
     held: dict[int, _Held] = {}
-    for step, own in by_value(rows, "_step"):
-        movie_step = step - step % (len(_KINDS) * depth) + _MOVIES
-        user_step = step - step % len(_KINDS) + _USERS
-        held = {wanted: held.get(wanted) or _Held([]) for wanted in (user_step, movie_step)}
-        if step in held:
-            held[step] = _Held(own)
-            continue
-        for pairs in gathered(_unpack(own, columns), PAIRS_AT_ONCE // 2):
-            scored = _with_products(pairs, held[user_step], held[movie_step])
-            yield thin_out(scored) if thin_out else scored
+    with spill_file() as file:
+        for step, own in by_value(rows, "_step"):
+            movie_step = step - step % (len(_KINDS) * depth) + _MOVIES
+            user_step = step - step % len(_KINDS) + _USERS
+            stacks = {user_step: _in_memory, movie_step: partial(SpilledMatrix, file)}
+            held = {wanted: held.get(wanted) or _Held([], stacks[wanted]) for wanted in stacks}
+            if step in held:
+                held[step] = _Held(own, stacks[step])
+                continue
+            size = max(PAIRS_AT_ONCE // 2, len(held[movie_step].factors) // _MOVIES_READ_PER_PAIR)
+            for pairs in gathered(_unpack(own, columns), size):
+                scored = _with_products(pairs, held[user_step], held[movie_step])
+                yield thin_out(scored) if thin_out else scored
 
 
 def _unpack(batches: Batches, columns: list[str]) -> Batches:
@@ -164,28 +174,38 @@ def _unpack(batches: Batches, columns: list[str]) -> Batches:
             yield pa.record_batch([values.flatten() for values in lists.columns], columns)
 
 
+def _in_memory(matrices: Iterable[np.ndarray]) -> np.ndarray:
+    values, kind, count = bytearray(), np.float32, 0
+    for matrix in matrices:
+        values.extend(matrix.ravel().data)
+        kind, count = matrix.dtype, count + len(matrix)
+    return np.frombuffer(values, kind).reshape(count or 1, -1)
+
+
 class _Held:
-    """Vectors to look up by id. They are copied out of their batches, which can then be freed."""
-
-    def __init__(self, batches: Iterable[pa.RecordBatch]) -> None:
-        ids, biases = [np.empty(0, np.int64)], [pa.array([], pa.float64())]
-        values, kind = bytearray(), np.float32
-        for batch in batches:
-            ids.append(batch["_id"].to_numpy().copy())
-            biases.append(pa.concat_arrays([batch["_bias"].cast(pa.float64())]))
-            flat = flat_values(batch["_vector"])
-            values.extend(flat.data)
-            kind = flat.dtype
-        self._ids, self._rows = np.unique(np.concatenate(ids), return_index=True)
+    """Vectors to look up by id. `stack` copies them out of their batches, which can be freed."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], stack: _Stacking) -> None:
+        ids, biases = bytearray(), [pa.array([], pa.float64())]
+
+        def matrices() -> Iterator[np.ndarray]:
+            for batch in batches:
+                ids.extend(batch["_id"].to_numpy().data)
+                biases.append(pa.concat_arrays([batch["_bias"].cast(pa.float64())]))
+                yield to_matrix(batch["_vector"])
+
+        self.factors = stack(matrices())
         self.biases = pa.concat_arrays(biases)
-        self.factors = np.frombuffer(values, kind).reshape(len(self.biases) or 1, -1)
+        self._ids = np.frombuffer(ids, np.int64)
+        self._rows = self._ids.argsort(kind="stable")
+        self._ids.sort()
 
     def rows_of(self, ids: pa.Array) -> pa.Array:
         """Where the values of each id are; null for an unknown one."""
         if not len(self._ids):
             return pa.nulls(len(ids), pa.int64())
         wanted = ids.cast(pa.int64()).fill_null(0).to_numpy()
-        places = self._ids.searchsorted(wanted).clip(max=len(self._ids) - 1)
+        places = places_in(self._ids, wanted).clip(max=len(self._ids) - 1)
         is_unknown = (self._ids[places] != wanted) | np.asarray(ids.is_null())
         return pa.array(self._rows[places], mask=is_unknown)
 
@@ -193,8 +213,10 @@ class _Held:
 def _with_products(pairs: pa.RecordBatch, users: _Held, movies: _Held) -> pa.RecordBatch:
     both = user_rows, movie_rows = users.rows_of(pairs["user_id"]), movies.rows_of(pairs["item_id"])
     known, products = np.all([rows.is_valid() for rows in both], axis=0), np.zeros(len(pairs))
-    known_rows = (rows.filter(known).to_numpy() for rows in both)
-    products[known] = paired_dots(users.factors, movies.factors, *known_rows)
+    of_user, of_movie = (rows.filter(known).to_numpy() for rows in both)
+    places = np.flatnonzero(known)
+    for page, some, in_page in movies.factors.pages(of_movie):
+        products[places[some]] = paired_dots(users.factors, page, of_user[some], in_page)
     biases = users.biases.take(user_rows), movies.biases.take(movie_rows)
     added = *biases, pa.array(products, mask=~known)
     return pa.record_batch([*pairs.columns, *added], [*pairs.column_names, *_ADDED])

@@ -1,6 +1,7 @@
 """Scoring, and blocked and indexed retrieval, against scoring every pair in memory."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.execution import local_table
-from reelrank.functions.arrays import from_matrix
+from reelrank.functions.arrays import from_matrix, list_lengths
 from reelrank.models import movie_index, ranking_accuracy
 from reelrank.models.factor_model import PARAMETERS_SCHEMA, RANKING_MODEL, RATING_MODEL, FactorModel
 from reelrank.models.movie_index import MovieIndex, probe_users, recommend_from_index
@@ -357,3 +358,55 @@ def test_a_batch_of_requests_holds_only_the_users_who_ask(spark, monkeypatch, tm
         return job.result()
 
     assert_tasks_hold_little(spark, monkeypatch, answers)
+
+
+def test_a_scoring_task_does_not_keep_its_movie_vectors_in_memory():
+    random = np.random.default_rng(8)
+    users, movies = (np.float32(random.integers(-64, 64, (n, 64)) / 64) for n in (50, 150_001))
+    user_ids, movie_ids = (random.integers(len(side), size=20_000) for side in (users, movies))
+    movie_ids[:2] = 0, len(movies) - 1
+
+    def cell():
+        for step, side in enumerate((movies, users)):
+            for ids in np.array_split(random.permutation(len(side)), 50):
+                rows = {"_id": ids, "_bias": ids / 4, "_vector": from_matrix(side[ids])}
+                yield pa.record_batch(rows | {"_step": np.full(len(ids), step)})
+        lists = (from_matrix(ids.reshape(200, -1)) for ids in (user_ids, movie_ids))
+        yield pa.record_batch([*lists, np.full(200, 2)], ["user_id", "item_id", "_step"])
+
+    def score():
+        return pa.concat_batches(pair_products._multiply(["user_id", "item_id"], 1, None, cell()))
+
+    found = score()
+    assert found["_product"].to_pylist() == (users[user_ids] * movies[movie_ids]).sum(1).tolist()
+    assert found["_movie_bias"].to_pylist() == (movie_ids / 4).tolist()
+    tracemalloc.start()
+    try:
+        score()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < movies.nbytes / 4
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_one_task_scores_several_spilled_columns_in_turn(spark, monkeypatch, kind):
+    model = random_case(spark, 50, 301)[0]
+    factors = f"cast(factors AS array<{kind}>) AS factors"
+    model = replace(model, parameters=model.parameters.selectExpr("side", "id", "bias", factors))
+    ids = "nullif(id % 53, 2) AS user_id", "nullif(id % 311, 5) AS item_id"
+    pairs = spark.range(9000).selectExpr(*ids)
+    expected = model.score(pairs).collect()
+    monkeypatch.setattr("reelrank.functions.spilling.BYTES_PER_PAGE", 230)
+    monkeypatch.setattr(pair_products, "VALUES_PER_COLUMN", 75 * model.rank)
+    monkeypatch.setattr(pair_products, "MAX_TASKS", 1)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(model.score(pairs).collect(), expected)
+
+
+@pytest.mark.parametrize("num_columns", [2, 5, 40])
+def test_pairs_with_more_columns_travel_in_shorter_lists(num_columns):
+    columns = {f"c{number}": np.arange(1000) for number in range(num_columns)}
+    (packed,) = pair_products._pack([pa.record_batch(columns | {"_part": np.zeros(1000, int)})])
+    assert packed["c0"].flatten().to_pylist() == list(range(1000))
+    assert 8 * num_columns * list_lengths(packed["c0"]).max() < 1024
