@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reelrank.functions.batches import rows_within
 from reelrank.sources.lines import name_lines
 from reelrank.sources.storage import removing_intermediates
 from reelrank.sources.versioned import AppendTable, KeyedTable, SnapshotTable
@@ -27,6 +28,7 @@ _OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_BYTES_COPIED_AT_ONCE = 1 << 19
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -50,7 +52,8 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first row of each key for as long as the stream lives.
 
     Streaming deduplication has no map-side step, so each task first thins out its own rows.
-    Otherwise a row that is re-sent millions of times would pile up in one task.
+    Otherwise a row that is re-sent millions of times would pile up in one task. Rows may hold long
+    lists, so those that stay are copied out of their batch a few at a time.
     """
     names = list(keys)
 
@@ -58,7 +61,9 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         for batch in batches:
             numbered = pa.table(batch.select(names)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+            kept, size = firsts["_row_min"].to_numpy(), rows_within(batch, _BYTES_COPIED_AT_ONCE)
+            for first in range(0, len(kept), size):
+                yield batch.take(kept[first : first + size])
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(names)
 

@@ -410,3 +410,32 @@ def test_pairs_with_more_columns_travel_in_shorter_lists(num_columns):
     (packed,) = pair_products._pack([pa.record_batch(columns | {"_part": np.zeros(1000, int)})])
     assert packed["c0"].flatten().to_pylist() == list(range(1000))
     assert 8 * num_columns * list_lengths(packed["c0"]).max() < 1024
+
+
+def test_a_stream_copies_its_requests_a_few_at_a_time(spark, monkeypatch, tmp_path):
+    model, inbox = random_case(spark, 400, 300)[0], str(tmp_path / "inbox")
+    requests = spark.range(0, 1200, 1, 1).selectExpr(
+        "id % 1000 AS request_id",
+        "id % 500 AS user_id",
+        "sequence(0L, 310L) AS candidate_ids",
+        "array(id % 200) AS already_rated_ids",
+        "3 AS top_k",
+    )
+    requests.write.parquet(inbox)
+    expected = answer_requests(model.score(request_entries(requests))).collect()
+    map_in_arrow = type(requests).mapInArrow
+
+    def watching(table, function, schema):
+        def watched(batches):
+            for batch in function(batches):
+                assert batch.nbytes < 1 << 20
+                yield batch
+
+        return map_in_arrow(table, watched, schema)
+
+    monkeypatch.setattr(type(requests), "mapInArrow", watching)
+    stream = spark.readStream.schema(requests.schema).parquet(inbox)
+    job = AnswerRequests(stream, model, new_folder(spark, "answers"))
+    job.catch_up()
+    assert len(expected) == 3000
+    assert_same_rows(job.result().collect(), expected)
